@@ -107,6 +107,8 @@ def heavy_ids(staging: DataFrame, share: float = 0.005) -> DataFrame:
         staging.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.count("*").alias("rows"), *sketches("approx_top_k_accumulate"))
+        # Unlike a global aggregate, a constant group yields nothing from no sketches.
+        .groupBy(F.lit("all"))
         .agg(F.sum("rows").alias("total_rows"), *sketches("approx_top_k_combine"))
         .select("total_rows", F.inline(F.array(*map(top_of, ID_COLUMNS))))
         .select("id_column", F.inline("top").alias("id_value", "rows_estimate"), "total_rows")

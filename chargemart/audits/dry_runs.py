@@ -37,8 +37,9 @@ def resolve_keys(staging: DataFrame, star: Star) -> DataFrame:
     return rows.select("session_id", *FOREIGN_KEYS, "fact_rows")
 
 
-def count_facts(sessions: DataFrame, rules: LoadRules) -> DataFrame:
-    """Add ``fact_rows``: how many facts a load that matches by lookup writes for each session."""
+def count_facts(reports: DataFrame, rules: LoadRules) -> DataFrame:
+    """The sessions of a load that matches by lookup, with the ``fact_rows`` that each would get."""
+    sessions = rules.sessions(rules.judge(reports))
     counted = sessions.withColumn("fact_rows", (~any_null(_LOOKUP_COLUMNS)).cast("long"))
     for dimension in DIMENSIONS:
         if dimension.lookup != dimension.attributes:
@@ -56,7 +57,7 @@ def trace_rows(staging: DataFrame) -> DataFrame:
     stages = [
         staging.select("session_id"),
         reports.select("session_id"),
-        count_facts(ETL.clean(reports), ETL).select("session_id", "fact_rows"),
+        count_facts(reports, ETL).select("session_id", "fact_rows"),
     ]
     survived, fact_rows = F.count("*"), F.coalesce(F.max("fact_rows"), F.lit(0))
     outcome = (
@@ -76,7 +77,7 @@ def compare_loads(staging: DataFrame) -> DataFrame:
     session = ["session_id", "year", "month"]
 
     def outcome(rules: LoadRules) -> DataFrame:
-        counted = count_facts(rules.clean(reports), rules).filter(F.col("fact_rows") > 0)
+        counted = count_facts(reports, rules).filter(F.col("fact_rows") > 0)
         return rules.repaired(FACTS, rules.measure(counted)).select(
             "session_id",
             F.year("start_time").alias("year"),

@@ -21,7 +21,7 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_HASHED_ROW = 48
 
 # A preview first tries this many times the facts that it shows.
-_PREVIEW_MARGIN = 10
+_PREVIEW_MARGIN = 2
 
 
 def list_sessions(

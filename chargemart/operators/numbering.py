@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargemart.operators.relational import sort_rows
+from chargemart.operators.relational import sort_order, sort_rows
 from chargemart.sources.scratch import materialize
 
 # monotonically_increasing_id holds the partition above bit 33 and a row counter below it.
@@ -33,12 +33,25 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str], after: int = 0
 
     ``order`` must tell all rows apart; then the numbers do not depend on the partitioning.
     """
-    sliced = _slice(rows, order)
+    sliced = _fix_positions(sort_rows(rows, *order))
     [(rows_before, count)] = _offsets(sliced, F.lit(1))
     number = (rows_before + _place_in_slice() + after).alias(name)
     return Numbered(sliced.select(number, *rows.columns), after + count)
 
 
+def fill_numbers(rows: DataFrame, name: str, order: Sequence[str], after: int) -> Numbered:
+    """Count on from ``after`` in those rows in which a column is null; the others keep theirs.
+
+    With an empty ``order`` the rows are numbered where they lie, without a shuffle.
+    """
+    is_open = F.col(name).isNull()
+    placed = rows.repartitionByRange(*sort_order(*order)) if order else rows
+    sliced = _fix_positions(placed.sortWithinPartitions(is_open.desc(), *sort_order(*order)))
+    [(open_before, count)] = _offsets(sliced, is_open.cast("int"))
+    filled = sliced.withColumn(name, F.coalesce(name, open_before + _place_in_slice() + after))
+    return Numbered(filled.drop(_POSITION), after + count)
+
+
 def running_total(
     rows: DataFrame, amount: str, order: Sequence[str], name: str, rank: str = "rank"
 ) -> DataFrame:
@@ -46,7 +59,7 @@ def running_total(
 
     The sum of all rows comes along as ``grand_total``. Null amounts count as 0.
     """
-    sliced = _slice(rows, order)
+    sliced = _fix_positions(sort_rows(rows, *order))
     value = F.coalesce(F.col(amount), F.lit(0))
     (rows_before, _), (amount_before, grand_total) = _offsets(sliced, F.lit(1), value)
     so_far = (
@@ -67,9 +80,8 @@ def highest(rows: DataFrame, key: str) -> int:
     return rows.agg(F.max(key)).first()[0] or 0
 
 
-def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    ordered = sort_rows(rows, *order)
-    return materialize(ordered.withColumn(_POSITION, F.monotonically_increasing_id()))
+def _fix_positions(rows: DataFrame) -> DataFrame:
+    return materialize(rows.withColumn(_POSITION, F.monotonically_increasing_id()))
 
 
 def _slice_number() -> Column:
@@ -87,7 +99,8 @@ def _offsets(sliced: DataFrame, *amounts: Column) -> list[tuple[Column, int | De
     slices = range(max(by_slice, default=0) + 1)
     offsets = []
     for index, field in enumerate(subtotals.schema.fields[1:], start=1):
-        sums = list(accumulate((by_slice[s][index] if s in by_slice else 0 for s in slices), initial=0))
+        per_slice = (by_slice[number][index] if number in by_slice else 0 for number in slices)
+        sums = list(accumulate(per_slice, initial=0))
         # One text literal, folded into an array once, however many slices there are.
         table = F.split(F.lit(",".join(map(str, sums))), ",")
         table = table.cast(f"array<{field.dataType.simpleString()}>")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.functions.times import calendar_parts
 from chargemart.model import ENVIRONMENT, FACTS, STATION, TIME, USER, VEHICLE, Dimension
-from chargemart.operators.numbering import Numbered, highest, number_rows
+from chargemart.operators.numbering import fill_numbers, highest, number_rows
 from chargemart.operators.relational import join_null_safe
 from chargemart.sources.warehouse import Warehouse
 from chargemart.star import Star
@@ -20,17 +22,21 @@ _LOOKUP_ORDER = (VEHICLE, ENVIRONMENT, STATION, USER, TIME)
 _UNREACHABLE_KEY = 2**62
 
 
+class Extension(NamedTuple):
+    """The members that some sessions need, one per combination; the new ones lie above a key."""
+
+    members: DataFrame
+    last_old_key: int
+
+
 def distinct_members(sessions: DataFrame, dimension: Dimension) -> DataFrame:
     """The attribute combinations that occur in sessions, null counting as a value."""
-    members = sessions.select(*dimension.attributes).distinct()
-    if dimension is TIME:
-        members = members.withColumns(calendar_parts(F.col("start_time")))
-    return members.select(*dimension.columns)
+    return sessions.select(*dimension.attributes).distinct()
 
 
-def assign_keys(members: DataFrame, dimension: Dimension, after: int = 0) -> Numbered:
-    """Number members in attribute order, which also clusters them by natural id or start."""
-    return number_rows(members, dimension.key, dimension.attributes, after)
+def assign_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """A whole dimension table. Keys follow the attributes, which clusters it by id or start."""
+    return _as_table(number_rows(members, dimension.key, dimension.attributes).rows, dimension)
 
 
 def match_by_lookup(sessions: DataFrame, star: Star) -> DataFrame:
@@ -71,19 +77,34 @@ def add_members(
     dimension: Dimension,
     sessions: DataFrame,
     known: DataFrame | None = None,
-) -> int:
+) -> Extension:
     """Append the members that sessions need and the stored dimension lacks; no key changes.
 
-    ``known`` narrows the stored members to compare with, if the others cannot match. Returns the
-    key after which the new members were numbered.
+    Of stored members that are equal, the one with the lowest key is used. ``known`` narrows the
+    stored members to compare with, if the others cannot match.
     """
+    key, attributes = dimension.key, dimension.attributes
     known = warehouse.read(dimension.table) if known is None else known
-    wanted = distinct_members(sessions, dimension)
-    missing = join_null_safe(wanted, known.drop(dimension.key), dimension.columns, "anti")
-    after = last_key(warehouse, dimension.table, dimension.key)
-    added = assign_keys(missing, dimension, after)
+    # One aggregation does the work of a distinct on each side and a join.
+    needed = (
+        known.select(key, *attributes)
+        .unionByName(sessions.select(*attributes), allowMissingColumns=True)
+        .groupBy(*attributes)
+        .agg(F.min(key).alias(key), F.bool_or(F.isnull(key)).alias("needed"))
+        .filter("needed")
+        .drop("needed")
+    )
+    after = last_key(warehouse, dimension.table, key)
+    members, last = fill_numbers(needed, key, attributes, after)
     with warehouse.transaction():
-        if added.last > after:
-            warehouse.append(dimension.table, added.rows)
-        warehouse.annotate(dimension.table, **{LAST_KEY: added.last})
-    return after
+        if last > after:
+            added = members.filter(F.col(key) > after)
+            warehouse.append(dimension.table, _as_table(added, dimension))
+        warehouse.annotate(dimension.table, **{LAST_KEY: last})
+    return Extension(members, after)
+
+
+def _as_table(members: DataFrame, dimension: Dimension) -> DataFrame:
+    if dimension is TIME:
+        members = members.withColumns(calendar_parts(F.col("start_time")))
+    return members.select(dimension.key, *dimension.columns)

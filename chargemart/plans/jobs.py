@@ -213,8 +213,9 @@ def dim_user_merge(spark: SparkSession, source: str, target: str | None = None)
     """Add new users and user types to the dimension; ``previous_key`` is null for those."""
     warehouse = working_copy(spark, source, target, USER.table)
     pairs = read_staging(spark, source).select(*USER.attributes).dropna().distinct()
-    highest_old_key = add_members(warehouse, USER, standardize_text(pairs, ["user_type"]))
-    previous_key = F.when(F.col(USER.key) <= highest_old_key, F.col(USER.key))
+    with scratch_scope(spark):
+        _, last_old_key = add_members(warehouse, USER, standardize_text(pairs, ["user_type"]))
+    previous_key = F.when(F.col(USER.key) <= last_old_key, F.col(USER.key))
     return warehouse.read(USER.table).select(
         USER.key, previous_key.alias("previous_key"), *USER.columns
     )
@@ -255,4 +256,4 @@ def _rebuild_dimension(
         raise ValueError(f"new keys in {dimension.table} would orphan the facts; reload the star")
     members = ETL.members(staging.clean_staging(read_staging(spark, source)), dimension)
     with scratch_scope(spark):
-        return warehouse.replace(dimension.table, assign_keys(members, dimension).rows)
+        return warehouse.replace(dimension.table, assign_keys(members, dimension))

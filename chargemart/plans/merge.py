@@ -1,8 +1,9 @@
 """Merging a batch of sessions into a filled star.
 
 A correction has the same start as the session that it corrects. So the facts are kept in one
-folder per month of the start, each fact with the identity of its session, and a merge reads and
-rewrites only the months that its batch touches and joins no dimension to find what it replaces.
+folder per month of the start, each fact with the identity of its session, and a merge needs no
+dimension to find what it replaces. It reads only the months of its batch, and rewrites only those
+in which it replaces something.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from chargemart.model import (
     schema_of,
 )
 from chargemart.operators.cleaning import delete_where
-from chargemart.operators.numbering import number_rows
+from chargemart.operators.numbering import fill_numbers
 from chargemart.plans.dimensions import LAST_KEY, add_members, last_key, match_exactly
 from chargemart.plans.reload import create_star
 from chargemart.plans.repairs import add_efficiency
@@ -87,18 +88,25 @@ def merge_sessions(
         changed = changed.union(retracted.select(*_IDENTITY))
     months = BY_MONTH.partitions_of(with_start_month(changed))
 
-    def extend(dimension: Dimension) -> None:
-        add_members(warehouse, dimension, sessions, _candidates(warehouse, dimension, months))
+    def extend(dimension: Dimension) -> tuple[str, DataFrame]:
+        known = _candidates(warehouse, dimension, months)
+        return dimension.table, add_members(warehouse, dimension, sessions, known).members
 
     with warehouse.transaction():
         prepare_for_merges(warehouse)
-        with scratch_scope(warehouse.spark):
-            run_together(warehouse.spark, extend, DIMENSIONS)
-        stored = warehouse.read(FACTS, months)
-        merged, last = _keyed_facts(warehouse, sessions, stored, months)
-        untouched = stored.join(changed, _IDENTITY, "anti")
-        rewritten = untouched.unionByName(merged.select(*stored.columns))
-        warehouse.replace_partitions(FACTS, months, rewritten)
+        members = Star.of(**dict(run_together(warehouse.spark, extend, DIMENSIONS)))
+        # Only identities are shuffled to find the replaced facts, which are usually few.
+        replaced = materialize(
+            warehouse.read(FACTS, months)
+            .select("session_key", *_IDENTITY, *BY_MONTH.partition_by)
+            .join(changed, _IDENTITY, "semi")
+        )
+        after = last_key(warehouse, FACTS, "session_key")
+        merged, last = fill_numbers(_facts(sessions, members, replaced), "session_key", [], after)
+        rewritten = BY_MONTH.partitions_of(replaced)
+        kept = warehouse.read(FACTS, rewritten).join(replaced, "session_key", "anti")
+        added = add_efficiency(merged).select(*kept.columns)
+        warehouse.replace_partitions(FACTS, rewritten, kept.unionByName(added))
         warehouse.annotate(FACTS, **{LAST_KEY: last})
     return merged.select("session_key", "previous_key", "session_id")
 
@@ -117,19 +125,12 @@ def _candidates(warehouse: Warehouse, dimension: Dimension, months: Sequence[Row
     return members.filter(all_of([*nearby, *sound]))
 
 
-def _keyed_facts(
-    warehouse: Warehouse, sessions: DataFrame, stored: DataFrame, months: Sequence[Row]
-) -> tuple[DataFrame, int]:
-    def lowest_of_equals(dimension: Dimension) -> DataFrame:
-        members = _candidates(warehouse, dimension, months).groupBy(*dimension.attributes)
-        return members.agg(F.min(dimension.key).alias(dimension.key))
-
-    members = Star.of(**{d.table: lowest_of_equals(d) for d in DIMENSIONS})
-    previous = stored.groupBy(*_IDENTITY).agg(F.min("session_key").alias("previous_key"))
-    facts = match_exactly(with_start_month(reported_measures(sessions)), members)
-    facts = facts.select(*_MERGEABLE_FACTS.names[1:]).join(previous, _IDENTITY, "left")
-    # Numbering the replacements too leaves gaps in the keys, but takes one pass instead of two.
-    after = last_key(warehouse, FACTS, "session_key")
-    numbered, last = number_rows(facts, "session_key", ["session_id"], after)
-    keyed = numbered.withColumn("session_key", F.coalesce("previous_key", "session_key"))
-    return add_efficiency(keyed), last
+def _facts(sessions: DataFrame, members: Star, replaced: DataFrame) -> DataFrame:
+    """One fact per session; ``session_key`` is still null unless it takes over an old one."""
+    previous = replaced.groupBy(*_IDENTITY).agg(F.min("session_key").alias("previous_key"))
+    return (
+        match_exactly(with_start_month(reported_measures(sessions)), members)
+        .join(previous, _IDENTITY, "left")
+        .withColumn("session_key", F.col("previous_key"))
+        .select(*_MERGEABLE_FACTS.names, "previous_key")
+    )

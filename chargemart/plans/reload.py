@@ -78,13 +78,13 @@ def draft_dimensions(
     if warehouse.note(_REPORTS, "deduplicated") != attempt:
         with warehouse.transaction():
             create_star(warehouse)
-            warehouse.replace(_REPORTS, standardized_reports(staging))
+            warehouse.replace(_REPORTS, rules.judge(standardized_reports(staging)))
             warehouse.annotate(_REPORTS, deduplicated=attempt)
-    sessions = rules.clean(warehouse.read(_REPORTS))
+    sessions = rules.sessions(warehouse.read(_REPORTS))
 
     def write(dimension: Dimension) -> None:
         members = assign_keys(rules.members(sessions, dimension), dimension)
-        warehouse.replace(draft(dimension.table), members.rows)
+        warehouse.replace(draft(dimension.table), members)
 
     if warehouse.note(_REPORTS, "dimensions_drafted") != attempt:
         with scratch_scope(warehouse.spark), warehouse.transaction():
@@ -105,7 +105,8 @@ def _draft_facts(warehouse: Warehouse, sessions: DataFrame, rules: LoadRules) ->
     facts = rules.match(rules.measure(sessions), drafts)
     facts = facts.select(*FOREIGN_KEYS, *FACT_MEASURES, "session_id")
     with scratch_scope(warehouse.spark):
-        keyed = number_rows(facts, "session_key", ["session_id", "station_key", "time_key"])
+        # In this order both a session key and a period of time lie in few row groups.
+        keyed = number_rows(facts, "session_key", ["time_key", "session_id", "station_key"])
         # Repairing on the way out saves a rewrite of the largest table.
         warehouse.replace(draft(FACTS), rules.repaired(FACTS, keyed.rows))
 

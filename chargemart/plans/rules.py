@@ -5,19 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.functions.charging import (
-    REQUIRED,
     STATES_OF_CHARGE,
     hours_to_minutes,
+    is_incomplete,
     rescale_cost,
 )
 from chargemart.model import COLUMN_TYPES, FACTS, TIME, VEHICLE, Dimension
 from chargemart.plans.dimensions import distinct_members, match_by_lookup, match_exactly
 from chargemart.plans.repairs import recompute_day_parts, repair_batteries, repair_facts
-from chargemart.plans.staging import reject_only, repair_then_reject
+from chargemart.plans.staging import is_beyond_repair, is_unloadable, repair_values
 from chargemart.star import Star
 
 Step = Callable[[DataFrame], DataFrame]
@@ -27,17 +27,26 @@ Step = Callable[[DataFrame], DataFrame]
 class LoadRules:
     """What differs between the full loads.
 
-    ``clean`` turns standardized reports into sessions, ``measure`` derives their six measures,
-    ``match`` finds their members, and ``repairs`` revise tables, by name, once they are loaded.
+    ``rejects`` says which standardized reports are no sessions and ``clean`` changes the values
+    of the others. ``measure`` derives a session's six measures and ``match`` finds its members.
+    ``repairs`` revise tables, by name, once they are loaded.
     """
 
     name: str
+    rejects: Callable[[], Column]
     clean: Step
     measure: Step
     match: Callable[[DataFrame, Star], DataFrame]
     keeps_unreachable_members: bool = False
     repairs: Mapping[str, Step] = field(default_factory=dict)
 
+    def judge(self, reports: DataFrame) -> DataFrame:
+        """Add ``rejected``. Stored with the reports, it spares later scans the rules' columns."""
+        return reports.withColumn("rejected", self.rejects())
+
+    def sessions(self, judged: DataFrame) -> DataFrame:
+        return self.clean(judged).filter(~F.col("rejected")).drop("rejected")
+
     def members(self, sessions: DataFrame, dimension: Dimension) -> DataFrame:
         """A dimension's members before they get keys."""
         if not self.keeps_unreachable_members:
@@ -74,26 +83,35 @@ def guarded_measures(sessions: DataFrame) -> DataFrame:
     return reported_measures(sessions.withColumns(typed))
 
 
-def _complete_sessions(reports: DataFrame) -> DataFrame:
-    return repair_then_reject(reports).dropna(subset=[*REQUIRED, "temperature_c"])
-
-
 # Clean first, then load. A session is repeated for every charger type of its station and every
 # pair of labels reported for its start and end.
-ETL = LoadRules("etl", repair_then_reject, guarded_measures, match_by_lookup)
+ETL = LoadRules(
+    "etl",
+    rejects=is_beyond_repair,
+    clean=repair_values,
+    measure=guarded_measures,
+    match=match_by_lookup,
+)
 
 # Load first, then repair. Sessions repeat as above; those without battery, age or temperature
 # leave members behind but no fact.
 ELT = LoadRules(
     "elt",
-    reject_only,
-    reported_measures,
-    match_by_lookup,
+    rejects=is_unloadable,
+    clean=lambda reports: reports,
+    measure=reported_measures,
+    match=match_by_lookup,
     keeps_unreachable_members=True,
     repairs={VEHICLE.table: repair_batteries, TIME.table: recompute_day_parts, FACTS: repair_facts},
 )
 
 # Clean first, then exactly one fact per complete session. This is the one to use for totals.
-SINGLE_GRAIN = LoadRules("single_grain", _complete_sessions, guarded_measures, match_exactly)
+SINGLE_GRAIN = LoadRules(
+    "single_grain",
+    rejects=lambda: is_beyond_repair() | is_incomplete(),
+    clean=lambda reports: repair_values(reports).dropna(subset=["temperature_c"]),
+    measure=guarded_measures,
+    match=match_exactly,
+)
 
 LOAD_RULES = {rules.name: rules for rules in (ETL, ELT, SINGLE_GRAIN)}

@@ -41,8 +41,9 @@ _ZERO_FILLED = ", ".join(
 _EFFICIENCY = f"""CASE WHEN distance_driven_km > 0
     THEN {rounded_quotient("energy_consumed_kwh", "distance_driven_km", 4)}
     END::DECIMAL(12,4) AS charging_efficiency"""
-_SESSION_KEY = """row_number() OVER (ORDER BY session_id, charger_type, day_of_week, time_of_day)
-    AS session_key"""
+_SESSION_KEY = """row_number() OVER (
+    ORDER BY start_time, end_time, day_of_week, time_of_day, session_id, charger_type
+) AS session_key"""
 
 
 def latest(staging: str = "staging_sessions") -> str:
@@ -211,16 +212,15 @@ FROM (
     WHERE user_id IS NOT NULL AND user_type IS NOT NULL
     EXCEPT SELECT user_id, user_type FROM dim_user)"""
 
+# Without session_key, since any unused key will do for an inserted fact.
 UPSERTED_FACTS = f"""
 WITH old AS (FROM {facts_with("user", "time", "station", join="LEFT JOIN")}),
 batch AS (FROM ({LATEST_REPORTS}) WHERE {IDENTIFIED} AND {VALID})
-SELECT session_key, session_key AS previous_key, NULL::BIGINT AS session_id, 'kept' AS action,
+SELECT session_key AS previous_key, NULL::BIGINT AS session_id, 'kept' AS action,
     user_id, start_time, station_id, energy_consumed_kwh, charging_cost_usd
 FROM old ANTI JOIN batch USING (user_id, start_time, station_id)
 UNION ALL
-SELECT coalesce(lowest, row_number() OVER (ORDER BY session_id)
-        + (SELECT coalesce(max(session_key), 0) FROM old)),
-    lowest, session_id, if(lowest IS NULL, 'inserted', 'updated'),
+SELECT lowest, session_id, if(lowest IS NULL, 'inserted', 'updated'),
     user_id, start_time, station_id, energy_consumed_kwh, charging_cost_usd
 FROM batch NATURAL LEFT JOIN (
     SELECT user_id, start_time, station_id, min(session_key) AS lowest FROM old GROUP BY ALL)"""

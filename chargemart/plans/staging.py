@@ -6,7 +6,7 @@ session altogether, even if an earlier report was valid.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.functions.charging import (
@@ -14,6 +14,7 @@ from chargemart.functions.charging import (
     STATES_OF_CHARGE,
     is_incomplete,
     is_invalid,
+    lacks_battery,
     rescale_cost,
 )
 from chargemart.model import LABELS, SESSION_IDENTITY
@@ -36,30 +37,33 @@ def standardized_reports(staging: DataFrame) -> DataFrame:
     return standardize_text(latest_reports(staging), LABELS)
 
 
-def repair_then_reject(reports: DataFrame) -> DataFrame:
-    """Rescale costs in cents, fill missing numbers and then drop invalid reports.
+def repair_values(reports: DataFrame) -> DataFrame:
+    """Rescale costs that are in cents and fill missing numbers.
 
-    The order matters twice. A missing battery becomes 0 and so gets its report dropped, and the
-    mean temperature includes the reports that are about to be dropped.
+    It runs before any report is rejected, so the mean temperature includes rejected reports.
     """
-    repaired = (
+    return (
         reports.withColumn("charging_cost_usd", rescale_cost(F.col("charging_cost_usd")))
         .transform(fill_with_zero, [*NEVER_NEGATIVE, *STATES_OF_CHARGE, "battery_capacity_kwh"])
         .transform(replace_with_mean, "temperature_c")
     )
-    return delete_where(repaired, is_invalid())
 
 
-def reject_only(reports: DataFrame) -> DataFrame:
-    """Drop invalid and incomplete reports and change no value."""
-    return delete_where(reports, is_invalid() | is_incomplete())
+def is_beyond_repair() -> Column:
+    """What cleaning first rejects. Filling in 0 does not help a report without a battery."""
+    return is_invalid() | lacks_battery()
+
+
+def is_unloadable() -> Column:
+    """What loading first rejects."""
+    return is_invalid() | is_incomplete()
 
 
 def clean_staging(staging: DataFrame) -> DataFrame:
     """Staging as the clean-first load sees it."""
-    return repair_then_reject(standardized_reports(staging))
+    return delete_where(repair_values(standardized_reports(staging)), is_beyond_repair())
 
 
 def check_staging(staging: DataFrame) -> DataFrame:
     """Staging as the load-first variant leaves it: fewer rows, the same values."""
-    return reject_only(latest_reports(staging))
+    return delete_where(latest_reports(staging), is_unloadable())

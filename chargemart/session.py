@@ -14,8 +14,10 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # Results never depend on these settings. They let adaptive execution split every join
-# partition that a hot key inflates, and keep sketches hash-aggregated beyond 128 groups.
+# partition that a hot key inflates, keep sketches hash-aggregated beyond 128 groups, and spare
+# Python a dozen calls to the JVM for each operator in an expression.
 RECOMMENDED_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

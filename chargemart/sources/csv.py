@@ -3,13 +3,16 @@
 A record has ``file_name``, ``line_no``, the twenty reported columns, and a ``reason`` that is
 null for a good line. A bad line also keeps its ``line_text``. Line 1 of a file is its header.
 
-Spark's CSV reader converts the values, but it is too forgiving to judge a line: it reads
-"131,5" as 1315 and closes an open quote by itself. A pattern built from the declared schema
-does the judging.
+Spark's own CSV reader is too forgiving for a load that must quarantine bad lines: it reads
+"131,5" as 1315, closes an open quote by itself, shifts fields after a stray byte-order mark and
+cannot number lines. So a line is checked against a pattern built from the declared schema, split
+with built-in functions and cast to the declared types.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,14 +22,6 @@ from chargemart.sources.files import hadoop_path
 from chargemart.sources.scratch import materialize
 
 _SCHEMA = schema_of(*REPORTED_COLUMNS)
-_UNCONVERTED = "unconverted"
-_READER_OPTIONS = {
-    "escape": '"',
-    # No line holds a line break, so only an unquoted empty field is null and "" is empty text.
-    "nullValue": "\n",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "columnNameOfCorruptRecord": _UNCONVERTED,
-}
 
 _ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _PLAIN_DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
@@ -88,15 +83,16 @@ def read_records(lines: DataFrame, with_values: bool = True) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed values of ``line_text`` and the ``reason`` why it is bad, if it is."""
-    line, values = F.col("line_text"), F.col("values")
-    schema = T.StructType([*_SCHEMA, T.StructField(_UNCONVERTED, T.StringType())])
-    judged = lines.withColumn("values", F.from_csv(line, schema.simpleString(), _READER_OPTIONS))
-    judged = judged.withColumn("reason", _fault(line, values))
-    return judged.select(
-        *(name for name in lines.columns if name != "line_text"),
-        *(f"values.{name}" for name in REPORTED_COLUMNS),
-        "reason",
-        F.when(F.col("reason").isNotNull(), line).alias("line_text"),
+    line = F.col("line_text")
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_ANY_FIELD}),"))
+    split = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    texts = {name: F.get("fields", index) for index, name in enumerate(REPORTED_COLUMNS)}
+    return (
+        lines.withColumn("fields", F.transform(split, _unquoted))
+        .withColumns({f.name: texts[f.name].try_cast(f.dataType) for f in _SCHEMA})
+        .withColumn("reason", _fault(line, texts))
+        .withColumn("line_text", F.when(F.isnotnull("reason"), line))
+        .drop("fields")
     )
 
 
@@ -126,42 +122,47 @@ def _number_lines(records: DataFrame) -> DataFrame:
     )
 
 
+def _value_pattern(data_type: T.DataType) -> str:
+    if isinstance(data_type, T.StringType):
+        return "(?s:.*)"
+    return _PLAIN_DECIMAL if isinstance(data_type, T.DecimalType) else _TIME
+
+
 def _field_pattern(data_type: T.DataType) -> str:
     if isinstance(data_type, T.StringType):
         return _ANY_FIELD
-    value = _PLAIN_DECIMAL if isinstance(data_type, T.DecimalType) else _TIME
-    return f'(?:{value}|"{value}"|)'
+    return '(?:{0}|"{0}"|)'.format(_value_pattern(data_type))
 
 
-def _fault(line: Column, values: Column) -> Column:
-    """What is wrong with a line, or null. A good line costs one match and the length checks."""
+def _is(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
 
-    def whole_line_is(pattern: str) -> Column:
-        return line.rlike(rf"\A{pattern}\z")
 
-    def field_is(index: int, pattern: str) -> Column:
-        return line.rlike(rf"\A(?:{_ANY_FIELD},){{{index}}}{pattern}(?:,|\z)")
+def _unquoted(field: Column) -> Column:
+    """The text of a field. An empty one is null unless it is quoted."""
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).when(field != "", field)
 
-    typed = [(index, f) for index, f in enumerate(_SCHEMA) if f.name not in TEXT_LIMITS]
-    malformed = [
-        F.when(~whole_line_is(f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+"), "broken quoting"),
-        F.when(~whole_line_is(",".join([_ANY_FIELD] * len(_SCHEMA))), "wrong number of fields"),
+
+def _fault(line: Column, texts: Mapping[str, Column]) -> Column:
+    """What is wrong with a line, or null. A good line costs only one pattern match."""
+    patterns = F.lit([rf"\A{_value_pattern(f.dataType)}\z" for f in _SCHEMA])
+    first_unreadable = F.array_position(F.zip_with("fields", patterns, F.rlike), False)
+    unreadable = F.lit([f"{name} is unreadable" for name in REPORTED_COLUMNS])
+    malformed = (
+        F.when(~_is(line, f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+"), "broken quoting")
+        .when(F.size("fields") != len(_SCHEMA), "wrong number of fields")
+        .otherwise(F.element_at(unreadable, first_unreadable.cast("int")))
+    )
+    return F.coalesce(
+        F.when(~_is(line, ",".join(_field_pattern(f.dataType) for f in _SCHEMA)), malformed),
         *(
-            F.when(~field_is(index, _field_pattern(f.dataType)), f"{f.name} is unreadable")
-            for index, f in typed
+            F.when(F.isnull(name) & F.isnotnull(text), f"{name} is out of range")
+            for name, text in texts.items()
+            if name not in TEXT_LIMITS
+        ),
+        *(
+            F.when(F.length(name) > limit, f"{name} is longer than {limit} characters")
+            for name, limit in TEXT_LIMITS.items()
         ),
-    ]
-    out_of_range = [
-        F.when(values[f.name].isNull() & ~field_is(index, ""), f"{f.name} is out of range")
-        for index, f in typed
-    ]
-    too_long = [
-        F.when(F.length(values[name]) > limit, f"{name} is longer than {limit} characters")
-        for name, limit in TEXT_LIMITS.items()
-    ]
-    well_formed = whole_line_is(",".join(_field_pattern(f.dataType) for f in _SCHEMA))
-    return (
-        F.when(~well_formed, F.coalesce(*malformed))
-        .when(values[_UNCONVERTED].isNotNull(), F.coalesce(*out_of_range, F.lit("unreadable")))
-        .otherwise(F.coalesce(*too_long))
     )

@@ -153,7 +153,7 @@ class Warehouse:
         self._add(name, self._table(name), rows)
 
     def replace_partitions(self, name: str, partitions: Iterable[Row], rows: DataFrame) -> None:
-        """Put rows in the place of some partitions; the other partitions are not rewritten."""
+        """Remove some partitions and add rows, to any partition. Nothing else is rewritten."""
         table = self._table(name)
         kept = sorted(set(table.folders) - table.folders_of(partitions))
         self._add(name, replace(table, folders=kept), rows)

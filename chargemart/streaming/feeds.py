@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chargemart.functions.charging import is_incomplete, is_invalid
 from chargemart.functions.times import MICROS_PER_HOUR, floor_to, from_micros, to_micros
 from chargemart.model import FACTS, REPORTED_COLUMNS, SESSION_IDENTITY, STAGING_COLUMNS, schema_of
 from chargemart.operators.dedup import keep_last_counting
 from chargemart.plans.merge import merge_sessions, prepare_for_merges, with_start_month
-from chargemart.plans.staging import standardized_reports
+from chargemart.plans.staging import is_unloadable, standardized_reports
 from chargemart.session import run_together
 from chargemart.sources import csv
 from chargemart.sources.layout import BY_MONTH
@@ -93,7 +92,7 @@ def load_star(reports: DataFrame, warehouse: Warehouse, every: str | None = None
             .groupBy(*_IDENTITY, *_MONTH)
             .agg(F.max("session_id").alias("session_id"))
         )
-        unusable = is_invalid() | is_incomplete()
+        unusable = is_unloadable()
         changes = [
             lambda: warehouse.replace_partitions(DECIDING_REPORTS, months, highest),
             lambda: merge_sessions(warehouse, newer.filter(~unusable), newer.filter(unusable)),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chargemart.functions.numbers import total
 from chargemart.model import FACTS
-from chargemart.operators.relational import stack, union_all
+from chargemart.operators.relational import stack
 from chargemart.plans.repairs import drop_outliers
 from chargemart.reports.measures import SESSIONS
 from chargemart.sources.scratch import materialize
@@ -17,6 +17,7 @@ from chargemart.sources.tables import current_table, open_target, read_star
 from chargemart.sources.warehouse import Warehouse
 from chargemart.summaries import maintenance
 from chargemart.summaries.definitions import (
+    GROUPING_ORDER,
     MONTHLY_CITY,
     MONTHLY_USER_TYPE,
     STATION_MONTHLY,
@@ -53,7 +54,7 @@ def summary_build_and_verify(
     warehouse = open_target(spark, target)
     star = read_star(spark, source)
     repeated = maintenance.rebuild_summaries(warehouse, star, verify=[MONTHLY_CITY.name])
-    for row in _previews(warehouse).collect():
+    for row in maintenance.previews(warehouse).collect():
         log.info("%s", row)
     descriptions = {
         name: warehouse.read(name).agg(
@@ -72,7 +73,9 @@ def summary_preview(spark: SparkSession, source: str, target: str | None = None)
     warehouse = open_target(spark, target)
     absent = [name for name in SUMMARIES if name not in warehouse]
     maintenance.refresh_summaries(warehouse, read_star(spark, source), absent)
-    return _previews(warehouse)
+    measures = [SESSIONS, "total_energy_kwh", "total_cost_usd", "avg_cost_usd", "avg_duration_min"]
+    previews = maintenance.previews(warehouse)
+    return previews.select("summary_name", "row_no", *GROUPING_ORDER, *measures)
 
 
 def summary_station_read(
@@ -148,10 +151,3 @@ def _rebuild(spark: SparkSession, source: str, target: str | None, summary: Summ
     warehouse = open_target(spark, target)
     maintenance.rebuild_summaries(warehouse, read_star(spark, source), [summary.name])
     return maintenance.read_summary(warehouse, summary.name)
-
-
-def _previews(warehouse: Warehouse) -> DataFrame:
-    groups = [*STATION_MONTHLY.report.by, "user_type"]
-    measures = [SESSIONS, "total_energy_kwh", "total_cost_usd", "avg_cost_usd", "avg_duration_min"]
-    previews = union_all(maintenance.preview(warehouse, name) for name in SUMMARIES)
-    return previews.select("summary_name", "row_no", *groups, *measures)

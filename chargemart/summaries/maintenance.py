@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chargemart.model import FACTS
 from chargemart.operators.constraints import repeated_keys, require_none
 from chargemart.operators.reconcile import MATCH, reconcile
-from chargemart.operators.relational import sort_order, sort_rows, top_rows
+from chargemart.operators.relational import sort_order, sort_rows, stack, top_rows
 from chargemart.reports.measures import parts_from_parts, values_from_parts
 from chargemart.reports.report import parts_together
 from chargemart.session import run_together
@@ -23,7 +23,7 @@ from chargemart.sources.scratch import materialize, scratch_scope
 from chargemart.sources.tables import replace_tables
 from chargemart.sources.warehouse import Warehouse
 from chargemart.star import Star
-from chargemart.summaries.definitions import SUMMARIES
+from chargemart.summaries.definitions import GROUPING_ORDER, SUMMARIES
 
 log = logging.getLogger(__name__)
 
@@ -124,13 +124,14 @@ def catch_up(warehouse: Warehouse, star: Star, name: str, batches: int = 1) -> i
     return len(starts)
 
 
-def preview(warehouse: Warehouse, name: str, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The first stored rows in the order of the grouping, numbered in ``row_no``."""
-    grain = SUMMARIES[name].report.by
-    first = top_rows(read_summary(warehouse, name), count, *grain)
-    first = first.select(F.lit(name).alias("summary_name"), "*")
-    in_order = Window.partitionBy("summary_name").orderBy(*sort_order(*grain))
-    return first.withColumn("row_no", F.row_number().over(in_order))
+def previews(warehouse: Warehouse, count: int = PREVIEW_ROWS) -> DataFrame:
+    """The first stored rows of each summary in the order of its grouping, numbered in ``row_no``."""
+    firsts = {
+        name: top_rows(read_summary(warehouse, name), count, *summary.report.by)
+        for name, summary in SUMMARIES.items()
+    }
+    in_order = Window.partitionBy("summary_name").orderBy(*sort_order(*GROUPING_ORDER))
+    return stack("summary_name", firsts).withColumn("row_no", F.row_number().over(in_order))
 
 
 def compare_with_live(
