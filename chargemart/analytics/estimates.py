@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chargemart.functions.numbers import AMOUNT
 from chargemart.model import STATION, TIME, USER
+from chargemart.operators.relational import group_by_sets
 from chargemart.star import Star
 
 PERCENTILES = (50, 90, 99)
@@ -46,22 +47,10 @@ def active_users(star: Star) -> DataFrame:
             F.theta_sketch_agg(F.xxhash64("user_id"), _THETA_LG_ENTRIES).alias("users"),
         )
     )
-    grouped = F.array(*(F.grouping(name) == 0 for name in finest))
-    grain = F.coalesce(
-        *(
-            F.when(grouped == F.lit([name in columns for name in finest]), label)
-            for label, columns in _USER_GRAINS.items()
-        )
-    )
     users = F.theta_sketch_estimate(F.theta_union_agg("users", _THETA_LG_ENTRIES))
-    return (
-        sketches.groupingSets(list(_USER_GRAINS.values()), *finest)
-        .agg(
-            grain.alias("grain"),
-            F.sum("sessions").alias("sessions_count"),
-            users.alias("users_estimate"),
-        )
-        .select("grain", *finest, "sessions_count", "users_estimate")
+    figures = [F.sum("sessions").alias("sessions_count"), users.alias("users_estimate")]
+    return group_by_sets(sketches, "grain", _USER_GRAINS, figures).select(
+        "grain", *finest, "sessions_count", "users_estimate"
     )
 
 

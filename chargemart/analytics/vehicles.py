@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chargemart.functions.charging import MAX_ENERGY_KWH
 from chargemart.functions.numbers import hundredths, ratio
-from chargemart.model import ENVIRONMENT, FACTS, VEHICLE
+from chargemart.model import ENVIRONMENT, VEHICLE
 from chargemart.reports.measures import SESSIONS
 from chargemart.reports.report import Report
 from chargemart.star import Star
@@ -31,13 +31,13 @@ def temperature_effect(star: Star) -> DataFrame:
         _driven(star)
         .join(VEHICLE, ENVIRONMENT)
         .dropna(subset=["temperature_c"])
-        .select("vehicle_model", F.col("temperature_c").cast("double").alias("x"), per_km.alias("y"))
+        .withColumns({"x": F.col("temperature_c").cast("double"), "y": per_km})
     )
 
     def varies(name: str) -> Column:
         return F.min(name) < F.max(name)
 
-    covariance = F.covar_pop("x", "y")
+    covariance = F.when(varies("y"), F.covar_pop("x", "y")).otherwise(0.0)
     slope = F.when(varies("x"), ratio(covariance, F.var_pop("x")))
     return points.groupBy("vehicle_model").agg(
         F.count("*").alias(SESSIONS),
@@ -50,4 +50,4 @@ def temperature_effect(star: Star) -> DataFrame:
 def _driven(star: Star) -> Star:
     """The star with only those facts that have a usable energy and distance."""
     usable = (F.col("energy_consumed_kwh") <= MAX_ENERGY_KWH) & (F.col("distance_driven_km") > 0)
-    return star.with_table(FACTS, star.facts.filter(usable))
+    return star.where(usable)

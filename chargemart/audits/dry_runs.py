@@ -39,7 +39,7 @@ def resolve_keys(staging: DataFrame, star: Star) -> DataFrame:
 
 def count_facts(reports: DataFrame, rules: LoadRules) -> DataFrame:
     """The sessions of a load that matches by lookup, with the ``fact_rows`` that each would get."""
-    sessions = rules.sessions(rules.judge(reports))
+    sessions = rules.sessions(rules.screen(reports))
     counted = sessions.withColumn("fact_rows", (~any_null(_LOOKUP_COLUMNS)).cast("long"))
     for dimension in DIMENSIONS:
         if dimension.lookup != dimension.attributes:
@@ -95,7 +95,7 @@ def compare_loads(staging: DataFrame) -> DataFrame:
         .join(outcome(ELT), session, "full")
         .groupBy("year", "month")
         .agg(
-            *(F.coalesce(F.sum(f"{load}_facts"), F.lit(0)).alias(f"{load}_facts") for load in loads),
+            *(F.zeroifnull(F.sum(f"{load}_facts")).alias(f"{load}_facts") for load in loads),
             *(
                 total(F.col(f"{load}_{amount}") * F.col(f"{load}_facts")).alias(f"{load}_{amount}")
                 for amount in amounts

@@ -7,16 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargemart.functions.logic import any_null
 from chargemart.functions.numbers import AMOUNT
-from chargemart.model import (
-    DIMENSIONS,
-    FACT_COLUMNS,
-    PRIMARY_KEYS,
-    STATION,
-    TIME,
-    USER,
-    Dimension,
-)
+from chargemart.model import DIMENSIONS, FACT_COLUMNS, PRIMARY_KEYS, STATION, TIME, USER, Dimension
 from chargemart.operators.constraints import repeated_keys, require_none, require_primary_keys
 from chargemart.operators.relational import stack, union_all
 from chargemart.star import Star
@@ -69,12 +62,12 @@ def dangling_facts(star: Star) -> DataFrame:
     facts = star.facts.select(*FACT_COLUMNS)
     unknown = []
     for dimension in DIMENSIONS:
-        found = F.lit(True).alias(dimension.table)
-        facts = facts.join(star.members(dimension).select(dimension.key, found), dimension.key, "left")
+        found = star.members(dimension).select(dimension.key, F.lit(True).alias(dimension.table))
+        facts = facts.join(found, dimension.key, "left")
         dangles = F.col(dimension.key).isNotNull() & F.col(dimension.table).isNull()
         unknown.append(F.when(dangles, f"unknown {dimension.key}"))
-    judged = facts.select(*FACT_COLUMNS, F.concat_ws(", ", *unknown).alias("reason"))
-    return judged.filter(F.col("reason") != "")
+    checked = facts.select(*FACT_COLUMNS, F.concat_ws(", ", *unknown).alias("reason"))
+    return checked.filter(F.col("reason") != "")
 
 
 def lookup_ambiguity(star: Star) -> DataFrame:
@@ -82,10 +75,7 @@ def lookup_ambiguity(star: Star) -> DataFrame:
 
     def summarize(dimension: Dimension) -> DataFrame:
         values = star.members(dimension).groupBy(*dimension.lookup).count()
-        reachable = F.lit(True)
-        for name in dimension.lookup:
-            reachable &= F.col(name).isNotNull()
-        members = F.col("count")
+        reachable, members = ~any_null(dimension.lookup), F.col("count")
         ambiguous = reachable & (members > 1)
         return values.agg(
             F.sum(members).alias("row_count"),

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargemart.audits import dry_runs, integrity, raw_data
-from chargemart.model import DIMENSIONS, PRIMARY_KEYS
+from chargemart.model import CSV_LINES, DIMENSIONS, PRIMARY_KEYS
 from chargemart.operators.constraints import require_primary_keys
-from chargemart.sources.tables import read_staging, read_star
+from chargemart.plans.staging import clean_staging
+from chargemart.sources.tables import read_staging, read_star, read_table
 
 
 def warehouse_table_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -32,6 +34,16 @@ def fact_repeat_audit(spark: SparkSession, source: str) -> DataFrame:
     return integrity.repeated_sessions(read_star(spark, source))
 
 
+def cleaned_record_count(spark: SparkSession, source: str) -> DataFrame:
+    """How many staging rows the clean-first load would keep, as a check before running it."""
+    return clean_staging(read_staging(spark, source)).agg(F.count("*").alias("cleaned_records"))
+
+
+def csv_redelivery_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Files that came a second time under another name, which skipping by name cannot notice."""
+    return raw_data.redelivered_files(read_table(spark, source, CSV_LINES))
+
+
 def superseded_sessions(spark: SparkSession, source: str) -> DataFrame:
     """Staging rows that a later report replaces, and whether it changed anything."""
     return raw_data.superseded_reports(read_staging(spark, source))

@@ -1,4 +1,4 @@
-"""What staging looks like before any load touches it."""
+"""What deliveries and staging look like before any load touches them."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargemart.functions import charging
-from chargemart.functions.logic import all_of
+from chargemart.functions.logic import all_of, differs
 from chargemart.functions.text import fold_case
 from chargemart.functions.times import day_part
 from chargemart.model import REPORTED_COLUMNS, SESSION_IDENTITY
 from chargemart.operators.dedup import superseded_rows
+from chargemart.operators.relational import join_null_safe
 
 # A profiled value travels in the slot for its kind of type.
 _SLOTS = {
@@ -23,6 +24,24 @@ _SLOTS = {
 }
 
 
+def redelivered_files(lines: DataFrame) -> DataFrame:
+    """Files whose data lines repeat, in the same order, those of a file delivered before.
+
+    A file is reduced to 128 bits by combining a hash of each line and its number, in any order
+    and so without bringing the file together. Headers may differ.
+    """
+    content = ["data_lines", "hash_0", "hash_1"]
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line_text")) for seed in (0, 1)]
+    per_file = lines.filter(F.col("line_no") > 1).groupBy("file_name")
+    files = per_file.agg(F.count("*"), *hashes).toDF("file_name", *content)
+    firsts = files.groupBy(*content).agg(F.min("file_name").alias("first_file_name"))
+    return (
+        join_null_safe(files, firsts, content)
+        .filter(differs(F.col("file_name"), F.col("first_file_name")))
+        .select("file_name", "first_file_name", "data_lines")
+    )
+
+
 def superseded_reports(staging: DataFrame) -> DataFrame:
     """Reports that a later one replaces, and whether that one is a mere copy."""
     kept = F.col("kept")
@@ -67,8 +86,8 @@ def column_profile(staging: DataFrame, columns: Sequence[str] = REPORTED_COLUMNS
     def slots(name: str) -> Column:
         kind = type(staging.schema[name].dataType)
         filled = (
-            (F.col(name) if isinstance(slot_type, kind) else F.lit(None)).cast(slot_type).alias(slot)
-            for slot, slot_type in _SLOTS.items()
+            (F.col(name) if isinstance(held, kind) else F.lit(None)).cast(held).alias(slot)
+            for slot, held in _SLOTS.items()
         )
         return F.struct(F.lit(name).alias("column_name"), *filled)
 

@@ -51,7 +51,8 @@ LOOKUP_AMBIGUITY = " UNION ALL ".join(
 )
 
 REPEATED_SESSIONS = f"""
-SELECT user_id, station_id, start_time, count(*) AS fact_rows, min(session_key) AS first_session_key,
+SELECT user_id, station_id, start_time, count(*) AS fact_rows,
+    min(session_key) AS first_session_key,
     coalesce(sum(energy_consumed_kwh) FILTER (copy > 1), 0)::DECIMAL(18,2) AS excess_energy_kwh,
     coalesce(sum(charging_cost_usd) FILTER (copy > 1), 0)::DECIMAL(18,2) AS excess_cost_usd
 FROM (
@@ -60,6 +61,15 @@ FROM (
     FROM {facts_with("user", "station", "time")} WHERE {IDENTIFIED})
 GROUP BY ALL HAVING count(*) > 1"""
 
+CLEANED_COUNT = f"SELECT count(*) AS cleaned_records FROM ({CLEANED_STAGING})"
+
+REDELIVERED_FILES = """
+SELECT file_name, min(file_name) OVER (PARTITION BY content) AS first_file_name,
+    len(content) AS data_lines
+FROM (SELECT file_name, list(line_no || ':' || line_text ORDER BY line_no) AS content
+      FROM session_csv_lines WHERE line_no > 1 GROUP BY file_name)
+QUALIFY file_name <> first_file_name"""
+
 SUPERSEDED_REPORTS = f"""
 SELECT old.session_id, user_id, start_time, station_id, kept.session_id AS kept_session_id,
     {" AND ".join(f"(old.{c} IS NOT DISTINCT FROM kept.{c})" for c in REPORTED_COLUMNS)}

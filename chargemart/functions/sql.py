@@ -49,7 +49,9 @@ IMPOSSIBLE_CHARGE = (
 )
 VALID = f"({NEGATIVE_READING} OR {IMPOSSIBLE_CHARGE} OR battery_capacity_kwh <= 0) IS NOT TRUE"
 IDENTIFIED = "(user_id || station_id || start_time) IS NOT NULL"
-COMPLETE = f"({IDENTIFIED} AND (user_type || vehicle_model || location_city || end_time) IS NOT NULL)"
+COMPLETE = (
+    f"({IDENTIFIED} AND (user_type || vehicle_model || location_city || end_time) IS NOT NULL)"
+)
 WITHIN_LIMITS = """(
     greatest(charging_duration_min - 1000, energy_consumed_kwh - 500,
              soc_end_pct - 100, -soc_start_pct) > 0) IS NOT TRUE"""

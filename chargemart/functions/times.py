@@ -58,3 +58,7 @@ def from_micros(micros: Column) -> Column:
 def floor_to(micros: Column, step: int) -> Column:
     """The start of the period of ``step`` microseconds that holds a time."""
     return micros - F.pmod(micros, F.lit(step))
+
+
+def hour_start(moment: Column) -> Column:
+    return from_micros(floor_to(to_micros(moment), MICROS_PER_HOUR))

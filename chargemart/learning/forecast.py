@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from chargemart.analytics.cities import daily_energy
 from chargemart.functions.charging import has_plausible_energy
 from chargemart.functions.numbers import ratio, total
-from chargemart.model import FACTS
 from chargemart.operators.cleaning import fill_with_zero
 from chargemart.reports.measures import SESSIONS
 from chargemart.sources.scratch import materialize
@@ -34,7 +33,7 @@ _WEEKDAYS = range(7)
 def forecast_energy(star: Star, first_day: str, days: int) -> DataFrame:
     """Per city and day: the forecast, what happened, and the last known week as a baseline."""
     origin = F.lit(first_day).cast("date")
-    daily = materialize(daily_energy(star.with_table(FACTS, star.facts.filter(has_plausible_energy()))))
+    daily = materialize(daily_energy(star.where(has_plausible_energy())))
     history = daily.filter(F.col("date") < origin).withColumn(
         "weeks_ago", F.floor((F.datediff(origin, "date") - 1) / 7)
     )

@@ -24,14 +24,14 @@ def user_segments(spark: SparkSession, source: str, segments: int = 5) -> DataFr
 def missing_energy_model(
     spark: SparkSession, source: str, learn_before: str = "2024-10-01"
 ) -> DataFrame:
-    """Estimates for missing meter values, and for held-out facts to judge them by."""
+    """Estimates for missing meter values, and for held-out facts to measure them by."""
     return estimate_energy(read_star(spark, source), learn_before)
 
 
 def user_type_model(
     spark: SparkSession, source: str, learn_before: str = "2025-10-01"
 ) -> DataFrame:
-    """Suggested types for reports without one, and for held-out reports to judge them by."""
+    """Suggested types for reports without one, and for held-out reports to measure them by."""
     return suggest_user_types(read_staging(spark, source), learn_before)
 
 

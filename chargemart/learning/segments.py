@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from chargemart.functions.charging import STATES_OF_CHARGE, has_plausible_energy
 from chargemart.functions.logic import all_of
 from chargemart.learning.features import SEED, in_fixed_order
-from chargemart.model import FACTS
 from chargemart.reports.measures import SESSIONS
 from chargemart.reports.report import Report
 from chargemart.sources.scratch import materialize
@@ -27,7 +26,7 @@ _HABITS = {
 def charging_habits(star: Star) -> DataFrame:
     """Per user, the mean energy and states of charge of their plausible sessions."""
     plausible = all_of(F.col(name).between(0, 100) for name in STATES_OF_CHARGE)
-    star = star.with_table(FACTS, star.facts.filter(plausible & has_plausible_energy()))
+    star = star.where(plausible & has_plausible_energy())
     sums = Report(["user_id"], [SESSIONS, *_HABITS.values()]).parts(star)
     means = [
         (F.col(f"{measure}_sum") / F.col(SESSIONS)).cast("double").alias(habit)

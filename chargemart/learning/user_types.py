@@ -48,8 +48,8 @@ def suggest_user_types(staging: DataFrame, learn_before: str) -> DataFrame:
         return scored.select("session_id", "role", label, nothing)
     labels = [row["label"] for row in commonest]
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels) + 1}}
-    class_number = F.array_position(F.lit(labels), label).cast("double")
-    training = training.select("session_id", "features", class_number.alias("class", metadata=classes))
+    class_number = F.array_position(F.lit(labels), label).alias("class", metadata=classes)
+    training = training.select("session_id", "features", class_number)
     forest = RandomForestClassifier(
         labelCol="class",
         numTrees=12,

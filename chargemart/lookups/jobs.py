@@ -14,7 +14,7 @@ from chargemart.lookups import listings, selective
 from chargemart.model import FACTS, STATION, TIME, USER
 from chargemart.operators.relational import stack
 from chargemart.sources.layout import Layout
-from chargemart.sources.tables import current_table, open_target, read_star, replace_tables
+from chargemart.sources.tables import current_star, open_target, read_star, replace_tables
 from chargemart.star import Star
 
 
@@ -32,11 +32,9 @@ def fact_layout_and_lookups(
 ) -> DataFrame:
     """A user's facts, and those with one vehicle, from facts sorted by user and vehicle."""
     facts = _arranged(spark, source, target, {FACTS: selective.FACTS_BY_USER}).facts
-    found = {
-        "user": selective.facts_with_keys(facts, user_key=user_key),
-        "user_vehicle": selective.facts_with_keys(facts, user_key=user_key, vehicle_key=vehicle_key),
-    }
-    return stack("lookup", found)
+    of_user = selective.facts_with_keys(facts, user_key=user_key)
+    with_vehicle = selective.facts_with_keys(of_user, vehicle_key=vehicle_key)
+    return stack("lookup", {"user": of_user, "user_vehicle": with_vehicle})
 
 
 def sessions_by_natural_id(
@@ -95,6 +93,21 @@ def sessions_with_date_and_station(
     return listings.list_sessions(read_star(spark, source), listings.DATE_AND_STATION, strategy)
 
 
+def sessions_by_sort_merge_join(spark: SparkSession, source: str) -> DataFrame:
+    """The listing with date and station, by sorting both sides; it suits any size."""
+    return sessions_with_date_and_station(spark, source, strategy="merge")
+
+
+def sessions_by_hash_join(spark: SparkSession, source: str) -> DataFrame:
+    """The listing with user and vehicle, by shuffling both sides but sorting neither."""
+    return sessions_with_user_and_vehicle(spark, source, strategy="shuffle_hash")
+
+
+def sessions_by_broadcast_join(spark: SparkSession, source: str) -> DataFrame:
+    """The listing with user and vehicle, without moving the facts while the dimensions fit."""
+    return sessions_with_user_and_vehicle(spark, source, strategy="broadcast")
+
+
 def session_list_preview(spark: SparkSession, source: str, count: int = 100) -> DataFrame:
     """The first facts with their user and vehicle model, as a quick look at a large star."""
     return listings.first_sessions(read_star(spark, source), listings.USER_AND_VEHICLE, count)
@@ -115,10 +128,7 @@ def _arranged(
 ) -> Star:
     """The source's star, with the named tables read from the target in the given layouts."""
     warehouse = open_target(spark, target)
+    star = current_star(warehouse, source)
     unarranged = [name for name in layouts if warehouse.layout(name) != layouts[name]]
-    tables = {name: current_table(warehouse, source, name) for name in unarranged}
-    replace_tables(warehouse, tables, layouts)
-    star = read_star(spark, source)
-    for name in layouts:
-        star = star.with_table(name, warehouse.read(name))
-    return star
+    replace_tables(warehouse, {name: star.table(name) for name in unarranged}, layouts)
+    return current_star(warehouse, source)

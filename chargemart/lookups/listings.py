@@ -62,10 +62,8 @@ def first_sessions(star: Star, shown: Mapping[Dimension, str], count: int) -> Da
 def compare_strategies(star: Star, shown: Mapping[Dimension, str]) -> DataFrame:
     """The size and an order-free checksum of one listing under each strategy; all must agree."""
     checksum = F.bit_xor(F.xxhash64("session_key", *shown.values())).alias("checksum")
-    results = {
-        strategy: list_sessions(star, shown, strategy).agg(F.count("*").alias("row_count"), checksum)
-        for strategy in STRATEGIES
-    }
+    figures = [F.count("*").alias("row_count"), checksum]
+    results = {name: list_sessions(star, shown, name).agg(*figures) for name in STRATEGIES}
     return stack("strategy", results)
 
 

@@ -16,7 +16,6 @@ from chargemart.star import Star
 FACTS_BY_USER = Layout(
     sort_by=["user_key", "vehicle_key", "session_key"], bloom_filters=["vehicle_key"]
 )
-FACTS_BY_STATION = Layout(sort_by=["station_key", "time_key", "session_key"])
 FACTS_BY_TIME = Layout(sort_by=["time_key", "session_key"])
 MEMBERS_BY_NATURAL_ID = {
     USER.table: Layout(sort_by=["user_id", "user_key"]),

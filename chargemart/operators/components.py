@@ -48,5 +48,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _settled(links: DataFrame) -> bool:
     """Whether the links form stars: a node that links to a root has no other link at all."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("is_upper_end", "end"))
-    degrees = ends.groupBy("end").agg(F.max("is_upper_end").alias("leaves"), F.count("*").alias("n"))
-    return degrees.filter((F.col("leaves") == 1) & (F.col("n") > 1)).isEmpty()
+    degrees = ends.groupBy("end").agg(F.max("is_upper_end"), F.count("*"))
+    return degrees.toDF("end", "has_root", "links").filter("has_root = 1 AND links > 1").isEmpty()

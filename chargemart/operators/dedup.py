@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargemart.functions.logic import any_null
-from chargemart.operators.relational import join_null_safe
+from chargemart.sources.scratch import materialize
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -35,16 +35,19 @@ def keep_last_counting(rows: DataFrame, keys: Sequence[str], order: str, count:
 def superseded_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The rows that ``keep_last`` removes, each with the row kept instead in the struct ``kept``.
 
-    Every row meets only its group's last row, never all the later ones.
+    Only keys are shuffled to find the repeated ones, and every row then meets just its group's
+    last row, never all the later ones.
     """
-    identified = rows.dropna(subset=list(keys))
-    last_of_several = (
-        keep_last_counting(identified.withColumn("versions", F.lit(1)), keys, order, "versions")
+    repeated = materialize(
+        rows.dropna(subset=list(keys))
+        .groupBy(*keys)
+        .agg(F.max(order).alias("last"), F.count("*").alias("versions"))
         .filter(F.col("versions") > 1)
-        .select(*keys, F.struct(*rows.columns).alias("kept"))
     )
-    paired = join_null_safe(identified, last_of_several, keys)
-    return paired.filter(F.col(order) < F.col("kept")[order])
+    versions = materialize(rows.join(repeated, list(keys)))
+    is_last = F.col(order) == F.col("last")
+    kept = versions.filter(is_last).select("last", F.struct(*rows.columns).alias("kept"))
+    return versions.filter(~is_last).join(kept, "last").select(*rows.columns, "kept")
 
 
 def _apart_if_null(keys: Sequence[str], order: str) -> Column:

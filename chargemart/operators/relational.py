@@ -1,4 +1,4 @@
-"""Sorting, stacking and joining with explicit treatment of nulls."""
+"""Sorting, stacking, grouping and joining with explicit treatment of nulls."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ def sort_rows(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def top_rows(rows: DataFrame, count: int, *keys: str) -> DataFrame:
-    """The first rows in the order of the keys. Each task keeps only ``count``; nothing sorts all."""
+    """The first rows in the order of the keys. Each task sends on only ``count`` rows."""
     return sort_rows(rows, *keys).limit(count)
 
 
@@ -38,6 +38,20 @@ def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def group_by_sets(
+    rows: DataFrame, label: str, sets: Mapping[str, Sequence[str]], aggregates: Iterable[Column]
+) -> DataFrame:
+    """Aggregate by several named grouping sets in one pass; ``label`` says which a row is of."""
+    columns = list(dict.fromkeys(name for grouping in sets.values() for name in grouping))
+    present = F.array(*(F.grouping(name) == 0 for name in columns))
+    names = (
+        F.when(present == F.lit([column in grouping for column in columns]), name)
+        for name, grouping in sets.items()
+    )
+    grouped = rows.groupingSets(list(sets.values()), *columns)
+    return grouped.agg(F.coalesce(*names).alias(label), *aggregates)
+
+
 def join_null_safe(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.audits.integrity import dangling_facts, table_counts
-from chargemart.model import DIMENSIONS, FACTS, PRIMARY_KEYS, Dimension
+from chargemart.model import DIMENSIONS, FACTS, PRIMARY_KEYS
 from chargemart.operators.constraints import require_primary_keys
 from chargemart.operators.relational import stack
 from chargemart.plans.reload import create_star
-from chargemart.session import run_together
 from chargemart.sources.scratch import materialize
+from chargemart.sources.tables import append_tables
 from chargemart.sources.warehouse import Warehouse
 from chargemart.star import Star
 
@@ -25,20 +25,15 @@ def import_star(warehouse: Warehouse, export: Star) -> DataFrame:
     with an unknown foreign key goes to ``rejected_facts``. Returns, per table, ``rows_read``,
     ``rows_rejected`` and ``rows_loaded``, the size of the stored table afterwards.
     """
-
-    def append_members(dimension: Dimension) -> None:
-        warehouse.append(dimension.table, export.members(dimension))
-
     create_star(warehouse)
     with warehouse.transaction():
-        run_together(warehouse.spark, append_members, DIMENSIONS)
+        append_tables(warehouse, {d.table: export.members(d) for d in DIMENSIONS})
         incoming = warehouse.star().with_table(FACTS, export.facts)
         all_facts = warehouse.read(FACTS).unionByName(export.facts)
         require_primary_keys({**incoming.tables(), FACTS: all_facts}, PRIMARY_KEYS)
         rejected = materialize(dangling_facts(incoming))
-        warehouse.create(REJECTED_FACTS, rejected.schema)
-        warehouse.append(REJECTED_FACTS, rejected)
-        warehouse.append(FACTS, export.facts.join(rejected, "session_key", "anti"))
+        accepted = export.facts.join(rejected, "session_key", "anti")
+        append_tables(warehouse, {FACTS: accepted, REJECTED_FACTS: rejected})
     counts = {
         "rows_read": table_counts(export.tables()),
         "rows_loaded": table_counts(warehouse.star().tables()),

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargemart.model import REPORTED_COLUMNS, SCHEMAS, STAGING
 from chargemart.operators.constraints import require_none
 from chargemart.operators.numbering import highest, running_total
-from chargemart.session import run_together
 from chargemart.sources import csv
 from chargemart.sources.scratch import scratch_scope
-from chargemart.sources.tables import replace_tables
+from chargemart.sources.tables import append_tables, replace_tables
 from chargemart.sources.warehouse import Warehouse
 
 REJECTED_LINES = "rejected_lines"
@@ -25,15 +22,6 @@ CHECKED_BAD_LINES = "checked_bad_lines"
 LINES_PER_CHUNK = 50_000
 
 
-class _Delivery(NamedTuple):
-    sessions: DataFrame
-    rejected: DataFrame
-    ledger: DataFrame
-
-    def tables(self) -> dict[str, DataFrame]:
-        return {STAGING: self.sessions, REJECTED_LINES: self.rejected, LOADED_FILES: self.ledger}
-
-
 def load_staging(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -> DataFrame:
     """Replace staging by the good lines, numbered from 1 in order of file name and line.
 
@@ -44,7 +32,7 @@ def load_staging(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -
         records = csv.read_records(lines)
         if strict:
             require_none(csv.bad_lines(records), "bad line in a strict load")
-        return replace_tables(warehouse, _number_sessions(records, after=0).tables())[STAGING]
+        return replace_tables(warehouse, _number_sessions(records, after=0))[STAGING]
 
 
 def append_staging(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -59,10 +47,7 @@ def append_staging(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     with scratch_scope(warehouse.spark), warehouse.transaction():
         warehouse.create(STAGING, SCHEMAS[STAGING])
         after = highest(warehouse.read(STAGING), "session_id")
-        tables = _number_sessions(csv.read_records(lines), after).tables()
-        for name, rows in tables.items():
-            warehouse.create(name, rows.schema)
-        run_together(warehouse.spark, lambda name: warehouse.append(name, tables[name]), tables)
+        append_tables(warehouse, _number_sessions(csv.read_records(lines), after))
     return warehouse.read(LOADED_FILES).join(offered.distinct(), "file_name", "semi")
 
 
@@ -85,8 +70,11 @@ def _chunk() -> Column:
     return F.expr(f"line_no div {LINES_PER_CHUNK}").alias("chunk")
 
 
-def _number_sessions(records: DataFrame, after: int) -> _Delivery:
-    """Count good lines per chunk, sum those counts in order, then number within each chunk."""
+def _number_sessions(records: DataFrame, after: int) -> dict[str, DataFrame]:
+    """The rows that records add to staging, to the quarantine and to the ledger of files.
+
+    Good lines are counted per chunk, the counts summed in order, and each chunk numbered alone.
+    """
     place = ["file_name", "chunk"]
     counts = records.groupBy("file_name", _chunk()).agg(
         F.count_if(csv.is_good_line()).alias("good"), F.count_if(csv.is_bad_line()).alias("bad")
@@ -108,4 +96,4 @@ def _number_sessions(records: DataFrame, after: int) -> _Delivery:
         F.when(added > 0, id_before + 1).alias("first_session_id"),
         F.when(added > 0, id_before + added).alias("last_session_id"),
     )
-    return _Delivery(sessions, csv.bad_lines(records), ledger)
+    return {STAGING: sessions, REJECTED_LINES: csv.bad_lines(records), LOADED_FILES: ledger}

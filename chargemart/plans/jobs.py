@@ -30,7 +30,7 @@ from chargemart.model import (
     Dimension,
 )
 from chargemart.operators.cleaning import standardize_text
-from chargemart.plans import ingest, merge, repairs, staging
+from chargemart.plans import consolidation, ingest, merge, repairs, staging
 from chargemart.plans.chain import run_chain
 from chargemart.plans.dimensions import add_members, assign_keys
 from chargemart.plans.history import user_type_versions
@@ -42,11 +42,12 @@ from chargemart.sources.catalog import register_database
 from chargemart.sources.layout import BY_MONTH
 from chargemart.sources.scratch import scratch_scope
 from chargemart.sources.tables import (
-    current_table,
+    current_star,
     open_target,
     read_staging,
     read_star,
     read_table,
+    replace_tables,
     working_copy,
 )
 from chargemart.sources.warehouse import Warehouse
@@ -188,17 +189,17 @@ def vehicle_battery_repair(
 ) -> DataFrame:
     """Replace missing or impossible battery sizes in the vehicle dimension by the mean."""
     warehouse = open_target(spark, target)
-    vehicles = current_table(warehouse, source, VEHICLE.table)
+    vehicles = current_star(warehouse, source).members(VEHICLE)
     flagged = vehicles.withColumn("repaired", lacks_battery())
-    return warehouse.replace(VEHICLE.table, repairs.repair_batteries(flagged))
+    return _store_revision(warehouse, VEHICLE.table, repairs.repair_batteries(flagged), "repaired")
 
 
 def time_of_day_recompute(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Overwrite the reported day parts in the time dimension with those of the start times."""
     warehouse = open_target(spark, target)
     changed = differs(F.col("time_of_day"), day_part(F.col("start_time")))
-    flagged = current_table(warehouse, source, TIME.table).withColumn("changed", changed)
-    return warehouse.replace(TIME.table, repairs.recompute_day_parts(flagged))
+    flagged = current_star(warehouse, source).members(TIME).withColumn("changed", changed)
+    return _store_revision(warehouse, TIME.table, repairs.recompute_day_parts(flagged), "changed")
 
 
 def fact_efficiency_and_outlier_repair(
@@ -206,7 +207,23 @@ def fact_efficiency_and_outlier_repair(
 ) -> DataFrame:
     """Add kWh per km to the fact table and delete its outliers."""
     warehouse = open_target(spark, target)
-    return warehouse.replace(FACTS, repairs.repair_facts(current_table(warehouse, source, FACTS)))
+    return warehouse.replace(FACTS, repairs.repair_facts(current_star(warehouse, source).facts))
+
+
+def fact_repeat_repair(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Restore the grain: keep only the first fact of every session that was stored repeatedly."""
+    warehouse = open_target(spark, target)
+    return warehouse.replace(FACTS, consolidation.first_facts(current_star(warehouse, source)))
+
+
+def dimension_duplicate_merge(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Merge members that are equal in every column; returns the facts, pointing to those kept."""
+    warehouse = open_target(spark, target)
+    with scratch_scope(spark):
+        merged = consolidation.merge_equal_members(current_star(warehouse, source))
+        return replace_tables(warehouse, merged.tables())[FACTS]
 
 
 def dim_user_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -248,6 +265,14 @@ def user_type_history(spark: SparkSession, source: str, target: str | None = Non
     return open_target(spark, target).replace("dim_user_history", versions)
 
 
+def _store_revision(warehouse: Warehouse, name: str, rows: DataFrame, flag: str) -> DataFrame:
+    """Replace a table and read it back with a flag that does not become one of its columns."""
+    with warehouse.transaction():
+        stored = warehouse.replace(name, rows)
+        warehouse.drop_column(name, flag)
+    return stored
+
+
 def _rebuild_dimension(
     spark: SparkSession, source: str, target: str | None, dimension: Dimension
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chargemart.functions.charging import is_invalid
@@ -44,12 +44,16 @@ _IDENTITY = list(SESSION_IDENTITY)
 _MERGEABLE_FACTS = schema_of(*FACT_COLUMNS, "session_id", *_IDENTITY, *BY_MONTH.partition_by)
 
 
-def with_start_month(rows: DataFrame, moment: str = "start_time") -> DataFrame:
+def with_start_month(rows: DataFrame) -> DataFrame:
     """Add the ``year`` and ``month`` under which a merged table files a row."""
-    parts = calendar_parts(F.col(moment))
+    parts = calendar_parts(F.col("start_time"))
     return rows.withColumns({name: parts[name] for name in BY_MONTH.partition_by})
 
 
+def start_months(rows: DataFrame) -> list[Row]:
+    return BY_MONTH.partitions_of(with_start_month(rows))
+
+
 def identified_facts(star: Star) -> DataFrame:
     """The facts with their session's identity, each part null where its member is missing."""
     own = [name for name in star.facts.columns if name not in (*_IDENTITY, *BY_MONTH.partition_by)]
@@ -71,22 +75,23 @@ def prepare_for_merges(warehouse: Warehouse) -> None:
 def upsert_staging(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     """Merge the latest report of each identified session, unless that report is invalid."""
     latest = standardized_reports(staging.dropna(subset=_IDENTITY))
-    return merge_sessions(warehouse, materialize(delete_where(latest, is_invalid())))
+    with scratch_scope(warehouse.spark):
+        batch = materialize(delete_where(latest, is_invalid()))
+        changes = merge_sessions(warehouse, batch, start_months(batch))
+        return materialize(changes, outlive_scope=True)
 
 
 def merge_sessions(
-    warehouse: Warehouse, sessions: DataFrame, retracted: DataFrame | None = None
+    warehouse: Warehouse, batch: DataFrame, months: Sequence[Row], retracts: Column | None = None
 ) -> DataFrame:
-    """Give each session exactly one fact, and remove the facts of the retracted ones.
+    """Give each session of a batch exactly one fact or, where ``retracts`` holds, none.
 
     A session takes over the lowest key of the facts that it replaces, or else gets a new one.
-    Both inputs are read several times and hold one row per identity. All six tables change in
-    one transaction. Returns ``session_key``, ``previous_key`` and ``session_id`` of each session.
+    The batch is read several times, holds one row per identity and starts within ``months``. All
+    six tables change in one transaction. Returns ``session_key``, ``previous_key`` and
+    ``session_id`` of each fact written.
     """
-    changed = sessions.select(*_IDENTITY)
-    if retracted is not None:
-        changed = changed.union(retracted.select(*_IDENTITY))
-    months = BY_MONTH.partitions_of(with_start_month(changed))
+    sessions = batch if retracts is None else delete_where(batch, retracts)
 
     def extend(dimension: Dimension) -> tuple[str, DataFrame]:
         known = _candidates(warehouse, dimension, months)
@@ -99,7 +104,7 @@ def merge_sessions(
         replaced = materialize(
             warehouse.read(FACTS, months)
             .select("session_key", *_IDENTITY, *BY_MONTH.partition_by)
-            .join(changed, _IDENTITY, "semi")
+            .join(batch, _IDENTITY, "semi")
         )
         after = last_key(warehouse, FACTS, "session_key")
         merged, last = fill_numbers(_facts(sessions, members, replaced), "session_key", [], after)

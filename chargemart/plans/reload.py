@@ -78,7 +78,7 @@ def draft_dimensions(
     if warehouse.note(_REPORTS, "deduplicated") != attempt:
         with warehouse.transaction():
             create_star(warehouse)
-            warehouse.replace(_REPORTS, rules.judge(standardized_reports(staging)))
+            warehouse.replace(_REPORTS, rules.screen(standardized_reports(staging)))
             warehouse.annotate(_REPORTS, deduplicated=attempt)
     sessions = rules.sessions(warehouse.read(_REPORTS))
 

@@ -40,12 +40,12 @@ class LoadRules:
     keeps_unreachable_members: bool = False
     repairs: Mapping[str, Step] = field(default_factory=dict)
 
-    def judge(self, reports: DataFrame) -> DataFrame:
+    def screen(self, reports: DataFrame) -> DataFrame:
         """Add ``rejected``. Stored with the reports, it spares later scans the rules' columns."""
         return reports.withColumn("rejected", self.rejects())
 
-    def sessions(self, judged: DataFrame) -> DataFrame:
-        return self.clean(judged).filter(~F.col("rejected")).drop("rejected")
+    def sessions(self, screened: DataFrame) -> DataFrame:
+        return self.clean(screened).filter(~F.col("rejected")).drop("rejected")
 
     def members(self, sessions: DataFrame, dimension: Dimension) -> DataFrame:
         """A dimension's members before they get keys."""

@@ -16,6 +16,7 @@ from chargemart.functions.sql import (
 from chargemart.model import (
     ATTRIBUTES,
     COLUMN_TYPES,
+    DIMENSIONS,
     FACT_MEASURES,
     LABELS,
     REPORTED_COLUMNS,
@@ -99,7 +100,8 @@ def _csv_value(position: int, name: str) -> str:
     if name.endswith("_time"):
         moment = f"try_strptime({text}, '%Y-%m-%d %H:%M:%S')"
         return f"if({moment}::VARCHAR = {text} AND length({text}) = 19, {moment}, NULL)"
-    number = f"TRY_CAST(round(TRY_CAST({text} AS DECIMAL(38,18)), 2) AS {COLUMN_TYPES[name].simpleString()})"
+    rounded = f"round(TRY_CAST({text} AS DECIMAL(38,18)), 2)"
+    number = f"TRY_CAST({rounded} AS {COLUMN_TYPES[name].simpleString()})"
     return rf"if(regexp_full_match({text}, '-?\d+(\.\d+)?'), {number}, NULL)"
 
 
@@ -202,6 +204,21 @@ FROM dim_time t"""
 
 REPAIRED_FACTS = f"SELECT *, {_EFFICIENCY} FROM fact_charging_sessions WHERE {WITHIN_LIMITS}"
 
+FIRST_FACTS = f"""
+SELECT fact_charging_sessions.* FROM {facts_with("user", "time", "station", join="LEFT JOIN")}
+QUALIFY NOT {IDENTIFIED}
+    OR session_key = min(session_key) OVER (PARTITION BY user_id, start_time, station_id)"""
+
+_KEPT_KEYS = " ".join(
+    f"""LEFT JOIN (SELECT {d.key}, min({d.key}) OVER (PARTITION BY {", ".join(d.columns)}) AS kept
+        FROM {d.table}) {d.table} USING ({d.key})"""
+    for d in DIMENSIONS
+)
+REPOINTED_FACTS = f"""
+SELECT f.* REPLACE (
+    {", ".join(f"coalesce({d.table}.kept, f.{d.key}) AS {d.key}" for d in DIMENSIONS)})
+FROM fact_charging_sessions f {_KEPT_KEYS}"""
+
 MERGED_USERS = f"""
 SELECT user_key, user_key AS previous_key, user_id, user_type FROM dim_user
 UNION ALL

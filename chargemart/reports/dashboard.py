@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,20 +42,26 @@ def trend(star: Star, grains: Sequence[str] = GRAINS) -> DataFrame:
 def cube(star: Star) -> DataFrame:
     """Usage and exact distinct users for every subset of the axes, named in ``grouped_by``.
 
-    The facts shrink to one row per cell and user before the cube multiplies them by sixteen.
-    The distinct count shuffles by user, so the grand total is no hot key.
+    Spark's own ``cube`` with a distinct count would shuffle every user sixteen times. Here each
+    user's cells, of which even the busiest has few, meet in one task and are rolled up there.
+    Only totals per cell are shuffled after that, and the users in them simply add up.
     """
-    per_user = star.join(TIME, USER, STATION).groupBy(*CUBE_AXES, "user_id")
-    axes = F.concat_ws(",", *(F.when(F.grouping(axis) == 0, axis) for axis in CUBE_AXES))
+    subsets = [",".join(axes) or "all" for n in range(5) for axes in combinations(CUBE_AXES, n)]
+    cell = ["grouped_by", *CUBE_AXES]
+    per_user = (
+        star.join(TIME, USER, STATION)
+        .groupBy("user_id", *CUBE_AXES)
+        .agg(*parts_from_facts(_USAGE))
+        .repartition("user_id")
+        .withColumn("grouped_by", F.explode(F.lit(subsets)))
+        .withColumns({a: F.when(F.col("grouped_by").contains(a), F.col(a)) for a in CUBE_AXES})
+        .groupBy("user_id", *cell)
+        .agg(*parts_from_parts(_USAGE))
+    )
     return (
-        per_user.agg(*parts_from_facts(_USAGE))
-        .cube(*CUBE_AXES)
-        .agg(
-            F.when(axes == "", "all").otherwise(axes).alias("grouped_by"),
-            *parts_from_parts(_USAGE),
-            F.count_distinct("user_id").alias("users_count"),
-        )
-        .select("grouped_by", *CUBE_AXES, *_USAGE, "users_count")
+        per_user.groupBy(*cell)
+        .agg(*parts_from_parts(_USAGE), F.count("user_id").alias("users_count"))
+        .select(*cell, *_USAGE, "users_count")
     )
 
 

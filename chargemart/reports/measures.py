@@ -54,7 +54,7 @@ def parts_from_parts(measures: Iterable[str]) -> list[Column]:
     sums, counts = _parts(measures)
     return [
         *(total(part).alias(part) for part in sums),
-        *(F.sum(part).alias(part) for part in counts),
+        *(F.coalesce(F.sum(part), F.lit(0)).alias(part) for part in counts),
     ]
 
 

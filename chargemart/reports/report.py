@@ -2,43 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargemart.functions.charging import battery_bucket
-from chargemart.model import DIMENSIONS, ENVIRONMENT, TIME, VEHICLE, Dimension
-from chargemart.operators.relational import sort_rows
+from chargemart.model import TIME, Dimension
+from chargemart.operators.relational import group_by_sets, sort_rows
+from chargemart.reports.attributes import dimension_of, with_derived, with_filters
 from chargemart.reports.measures import parts_from_facts, parts_from_parts, values_from_parts
 from chargemart.sources.scratch import materialize
 from chargemart.star import Star
 
-# Attributes that are computed from a dimension's columns instead of stored.
-DERIVED_ATTRIBUTES: dict[str, tuple[Dimension, Callable[[], Column]]] = {
-    "battery_bucket": (VEHICLE, lambda: battery_bucket(F.col("battery_capacity_kwh"))),
-    "age_years": (VEHICLE, lambda: F.floor("vehicle_age_years").cast("int")),
-    "temp_rounded": (ENVIRONMENT, lambda: F.round("temperature_c", 1)),
-    "temp_band": (ENVIRONMENT, lambda: (F.floor(F.col("temperature_c") / 5) * 5).cast("int")),
-    "month_start": (TIME, lambda: F.trunc("date", "month")),
-}
-
-_COMPARISONS: dict[str, Callable[[Column, object], Column]] = {
-    "below": lambda value, bound: value < bound,
-    "at_most": lambda value, bound: value <= bound,
-    "at_least": lambda value, bound: value >= bound,
-    "above": lambda value, bound: value > bound,
-}
-
 
 @dataclass(frozen=True)
 class Report:
     """A question to the star. Only the dimensions that it names are joined.
 
-    ``by`` lists the grouping attributes; null is a group. ``where`` maps attributes to a value,
-    a list of values or bounds such as ``{"at_least": 0, "below": 10}``; null passes no filter.
-    ``order`` lists output columns, with a leading minus for descending.
+    ``by`` lists the grouping attributes; null is a group. ``where`` holds filters as in
+    ``with_filters``. ``order`` lists output columns, with a leading minus for descending.
     """
 
     by: Sequence[str]
@@ -51,16 +34,22 @@ class Report:
     def columns(self) -> list[str]:
         return [*self.by, *self.measures]
 
+    @property
+    def dimensions(self) -> list[Dimension]:
+        """In join order: those that filter, then time, while the facts are still narrow."""
+        grouping = sorted(map(dimension_of, self.by), key=lambda dimension: dimension is not TIME)
+        return list(dict.fromkeys([*map(dimension_of, self.where), *grouping]))
+
     def run(self, star: Star) -> DataFrame:
         return self.present(self.parts(star))
 
     def parts(self, star: Star) -> DataFrame:
         """The additive parts of the measures, one row per group."""
-        star, dimensions = self._narrow(star), self._dimensions()
+        star, dimensions = with_filters(with_derived(star, self.by), self.where), self.dimensions
         if len(dimensions) == 1 and TIME not in dimensions:
             # One row per member reaches the join, however many facts a busy member has.
             per_member = star.facts.groupBy(dimensions[0].key)
-            return self._roll_up(per_member.agg(*parts_from_facts(self.measures)), star)
+            return _roll_up(self, per_member.agg(*parts_from_facts(self.measures)), star)
         return star.join(*dimensions).groupBy(*self.by).agg(*parts_from_facts(self.measures))
 
     def present(self, parts: DataFrame) -> DataFrame:
@@ -69,80 +58,36 @@ class Report:
         rows = sort_rows(rows, *self.order) if self.order else rows
         return rows if self.limit is None else rows.limit(self.limit)
 
-    def _dimensions(self) -> list[Dimension]:
-        """In join order: those that filter, then time, while the facts are still narrow."""
-        grouping = sorted(_owners(self.by), key=lambda dimension: dimension is not TIME)
-        return list(dict.fromkeys([*_owners(self.where), *grouping]))
-
-    def _narrow(self, star: Star) -> Star:
-        """The star with the derived attributes added to its dimensions and the filters applied."""
-        for name in dict.fromkeys([*self.by, *self.where]):
-            [dimension] = _owners([name])
-            members = star.members(dimension)
-            if name in DERIVED_ATTRIBUTES:
-                members = members.withColumn(name, DERIVED_ATTRIBUTES[name][1]())
-            if name in self.where:
-                for condition in _conditions(F.col(name), self.where[name]):
-                    members = members.filter(condition)
-            star = star.with_table(dimension.table, members)
-        return star
-
-    def _roll_up(self, keyed_parts: DataFrame, star: Star) -> DataFrame:
-        """Finish parts that hold time attributes already but only keys of other dimensions."""
-        for dimension in self._dimensions():
-            if dimension is not TIME:
-                keyed_parts = keyed_parts.join(star.members(dimension), dimension.key)
-        return keyed_parts.groupBy(*self.by).agg(*parts_from_parts(self.measures))
-
-    def _keyed_grain(self) -> frozenset[str]:
-        of_time = [name for name in self.by if _owners([name]) == [TIME]]
-        return frozenset([*of_time, *(d.key for d in self._dimensions() if d is not TIME)])
-
 
 def parts_together(star: Star, reports: Mapping[str, Report]) -> dict[str, DataFrame]:
     """The parts of several reports, joining the facts to the time dimension only once.
 
-    That join shuffles two tables of the same size and dominates a report's cost. Reports that
-    group by time without filtering it share one pass through grouping sets.
+    That join shuffles two tables of the same size and dominates a report's cost. So the
+    unfiltered reports that need it share one pass, each as a grouping set.
     """
-    sharing = {
-        name: report
+    sharing = {name: r for name, r in reports.items() if TIME in r.dimensions and not r.where}
+    parts = _shared_parts(star, sharing) if len(sharing) > 1 else {}
+    return {name: parts[name] if name in parts else r.parts(star) for name, r in reports.items()}
+
+
+def _shared_parts(star: Star, reports: Mapping[str, Report]) -> dict[str, DataFrame]:
+    def grain(report: Report) -> list[str]:
+        """The report's time attributes, and keys in the place of its other attributes."""
+        return sorted({n if dimension_of(n) is TIME else dimension_of(n).key for n in report.by})
+
+    star = with_derived(star, [name for report in reports.values() for name in report.by])
+    grains = {str(grain(report)): grain(report) for report in reports.values()}
+    measures = [name for report in reports.values() for name in report.measures]
+    parts = materialize(group_by_sets(star.join(TIME), "grain", grains, parts_from_facts(measures)))
+    return {
+        name: _roll_up(report, parts.filter(F.col("grain") == str(grain(report))), star)
         for name, report in reports.items()
-        if TIME in _owners(report.by) and TIME not in _owners(report.where)
     }
-    if len(sharing) < 2:
-        return {name: report.parts(star) for name, report in reports.items()}
-    grains = {name: report._keyed_grain() for name, report in sharing.items()}
-    columns = sorted(frozenset().union(*grains.values()))
-    measures = [measure for report in sharing.values() for measure in report.measures]
-    grouped_by = F.array(*(F.grouping(column) == 0 for column in columns))
-    timed = Report([name for name in columns if name in DERIVED_ATTRIBUTES], [])._narrow(star)
-    shared = materialize(
-        timed.join(TIME)
-        .groupingSets(sorted(map(sorted, set(grains.values()))), *columns)
-        .agg(grouped_by.alias("grouped_by"), *parts_from_facts(measures))
-    )
-
-    def parts(name: str, report: Report) -> DataFrame:
-        if name not in sharing:
-            return report.parts(star)
-        own = F.col("grouped_by") == F.lit([column in grains[name] for column in columns])
-        return report._roll_up(shared.filter(own), report._narrow(star))
-
-    return {name: parts(name, report) for name, report in reports.items()}
-
-
-def _owners(attributes: Iterable[str]) -> list[Dimension]:
-    owner = {name: dimension for dimension in DIMENSIONS for name in dimension.columns}
-    owner |= {name: dimension for name, (dimension, _) in DERIVED_ATTRIBUTES.items()}
-    if unknown := [name for name in attributes if name not in owner]:
-        raise ValueError(f"unknown attributes {unknown}; choose from {list(owner)}")
-    return list(dict.fromkeys(owner[name] for name in attributes))
-
-
-def _conditions(attribute: Column, wanted: object) -> list[Column]:
-    if isinstance(wanted, Mapping):
-        return [_COMPARISONS[comparison](attribute, bound) for comparison, bound in wanted.items()]
-    if isinstance(wanted, (list, tuple, set)):
-        return [attribute.isin(list(wanted))]
-    return [attribute == wanted]
+
+
+def _roll_up(report: Report, parts: DataFrame, star: Star) -> DataFrame:
+    """Finish parts that hold time attributes already, but only the keys of other dimensions."""
+    for dimension in report.dimensions:
+        if dimension is not TIME:
+            parts = parts.join(star.members(dimension), dimension.key)
+    return parts.groupBy(*report.by).agg(*parts_from_parts(report.measures))

@@ -13,15 +13,18 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results never depend on these settings. They let adaptive execution split every join
-# partition that a hot key inflates, keep sketches hash-aggregated beyond 128 groups, and spare
-# Python a dozen calls to the JVM for each operator in an expression.
+# Results never depend on these settings.
 RECOMMENDED_SETTINGS = {
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Split every join partition that a hot key inflates.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep sketches hash-aggregated beyond the default of 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # One load generates more classes than the default cache holds, so each batch would recompile.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spare Python a dozen calls to the JVM for each operator in an expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -21,6 +21,9 @@ from chargemart.model import REPORTED_COLUMNS, TEXT_LIMITS, schema_of
 from chargemart.sources.files import hadoop_path
 from chargemart.sources.scratch import materialize
 
+GOOD_LINE_COLUMNS = ("file_name", "line_no", *REPORTED_COLUMNS)
+BAD_LINE_COLUMNS = ("file_name", "line_no", "reason", "line_text")
+
 _SCHEMA = schema_of(*REPORTED_COLUMNS)
 
 _ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -39,11 +42,11 @@ def is_bad_line() -> Column:
 
 
 def good_lines(records: DataFrame) -> DataFrame:
-    return records.filter(is_good_line()).select("file_name", "line_no", *REPORTED_COLUMNS)
+    return records.filter(is_good_line()).select(*GOOD_LINE_COLUMNS)
 
 
 def bad_lines(records: DataFrame) -> DataFrame:
-    return records.filter(is_bad_line()).select("file_name", "line_no", "reason", "line_text")
+    return records.filter(is_bad_line()).select(*BAD_LINE_COLUMNS)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

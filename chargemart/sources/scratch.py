@@ -36,12 +36,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/chargemart/{purpose}_{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, outlive_scope: bool = False) -> DataFrame:
     """Compute rows once, durably, and return them as a plain scan."""
     folder = new_folder(rows.sparkSession, "scratch")
     rows.write.parquet(folder)
     made = _made_in_scope.get()
-    if made is not None:
+    if made is not None and not outlive_scope:
         made.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -51,7 +51,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving the block, the folders that ``materialize`` made inside it.
 
     Use it around work that ends in a write. DataFrames materialized inside must not be read
-    afterwards.
+    afterwards, unless they were told to outlive the scope.
     """
     made: list[str] = []
     token = _made_in_scope.set(made)

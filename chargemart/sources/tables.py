@@ -6,7 +6,7 @@ folder per table. A *target* is always a warehouse.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +58,26 @@ def replace_tables(
         return dict(zip(tables, run_together(warehouse.spark, write, tables)))
 
 
+def append_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
+    """Add rows to several tables side by side, creating those absent, and publish them together."""
+
+    def write(name: str) -> None:
+        warehouse.create(name, tables[name].schema)
+        warehouse.append(name, tables[name])
+
+    with warehouse.transaction():
+        run_together(warehouse.spark, write, tables)
+
+
+def merge_into(
+    warehouse: Warehouse, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Upsert: ``combine`` reduces rows and the stored partitions they touch to new content."""
+    partitions = warehouse.layout(name).partitions_of(rows)
+    both = warehouse.read(name, partitions).select(*rows.columns).union(rows)
+    warehouse.replace_partitions(name, partitions, combine(both))
+
+
 def working_copy(spark: SparkSession, source: str, target: str | None, *names: str) -> Warehouse:
     """The target warehouse, after copying from the source those named tables that it lacks.
 
@@ -70,6 +90,10 @@ def working_copy(spark: SparkSession, source: str, target: str | None, *names: s
     return warehouse
 
 
-def current_table(warehouse: Warehouse, source: str, name: str) -> DataFrame:
-    """The table that a job rewrites whole: the warehouse's own if it has one, else the source's."""
-    return warehouse.read(name) if name in warehouse else read_table(warehouse.spark, source, name)
+def current_star(warehouse: Warehouse, source: str) -> Star:
+    """The warehouse's own tables where it has them, and otherwise the source's.
+
+    Jobs that rewrite a table whole start here, since a copy would only be replaced.
+    """
+    own, names, origin = warehouse.star(), set(warehouse.tables), read_star(warehouse.spark, source)
+    return Star(lambda name: (own if name in names else origin).table(name))

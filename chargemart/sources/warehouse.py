@@ -16,7 +16,6 @@ from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargemart.sources import files
@@ -102,7 +101,8 @@ class Warehouse:
             for folder in table.folders
         }
         loads = files.list_nested(self.spark, self.location, 2)
-        return sorted({f"{self.location}/{load}" for load in loads if f"/{LOAD_ID}=" in load} - used)
+        written = {f"{self.location}/{load}" for load in loads if f"/{LOAD_ID}=" in load}
+        return sorted(written - used)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -158,6 +158,13 @@ class Warehouse:
         kept = sorted(set(table.folders) - table.folders_of(partitions))
         self._add(name, replace(table, folders=kept), rows)
 
+    def drop_column(self, name: str, column: str) -> None:
+        """Take a column out of a table without rewriting it."""
+        with self.transaction():
+            table = self._table(name)
+            schema = T.StructType([f for f in table.schema if f.name != column])
+            self.tables[name] = replace(table, schema=schema)
+
     def annotate(self, name: str, **notes: int | str) -> None:
         with self.transaction():
             table = self._table(name)
@@ -180,11 +187,11 @@ class Warehouse:
 
     def _scan(self, name: str, table: StoredTable) -> DataFrame:
         if not table.folders:
-            typed_nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema]
-            return self.spark.range(1).select(*typed_nulls).limit(0)
+            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in table.schema]
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         reader = self.spark.read.schema(table.schema).option("basePath", self.path(name))
         rows = reader.parquet(*(f"{self.path(name)}/{folder}" for folder in table.folders))
-        return rows.select(*table.schema.names)
+        return rows.selectExpr(*(f"`{column}`" for column in table.schema.names))
 
     def _add(self, name: str, table: StoredTable, rows: DataFrame) -> None:
         declared = {(f.name, f.dataType.simpleString()) for f in table.schema}

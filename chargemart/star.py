@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from chargemart.model import DIMENSIONS, FACTS, STAR_TABLES, Dimension
 
@@ -46,6 +46,10 @@ class Star:
         """The same star with other rows in the place of one table."""
         return Star(lambda wanted: rows if wanted == name else self.table(wanted))
 
+    def where(self, condition: Column) -> Star:
+        """The same star with only the facts that meet a condition on their own columns."""
+        return self.with_table(FACTS, self.facts.filter(condition))
+
     def join(self, *dimensions: Dimension, how: str = "inner") -> DataFrame:
         """The facts with the columns of their members in the given dimensions.
 

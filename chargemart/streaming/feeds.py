@@ -6,19 +6,27 @@ rewrites only the months that it touches. No result depends on the batches or th
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chargemart.functions.times import MICROS_PER_HOUR, floor_to, from_micros, to_micros
-from chargemart.model import FACTS, REPORTED_COLUMNS, SESSION_IDENTITY, STAGING_COLUMNS, schema_of
+from chargemart.functions.times import hour_start
+from chargemart.model import FACTS, SESSION_IDENTITY, STAGING_COLUMNS, schema_of
 from chargemart.operators.dedup import keep_last_counting
-from chargemart.plans.merge import merge_sessions, prepare_for_merges, with_start_month
+from chargemart.plans.merge import (
+    merge_sessions,
+    prepare_for_merges,
+    start_months,
+    with_start_month,
+)
 from chargemart.plans.staging import is_unloadable, standardized_reports
 from chargemart.session import run_together
 from chargemart.sources import csv
 from chargemart.sources.layout import BY_MONTH
 from chargemart.sources.scratch import materialize
+from chargemart.sources.tables import append_tables, merge_into
 from chargemart.sources.warehouse import Warehouse
 from chargemart.star import Star
 from chargemart.streaming.runner import start_feed
@@ -36,33 +44,35 @@ _MONTH = list(BY_MONTH.partition_by)
 _USAGE_COUNTS = ("reports_count", "sessions_count")
 
 
-def ingest_lines(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def ingest_lines(
+    lines: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Append good CSV lines, typed, to ``ingested_lines`` and bad ones to their quarantine."""
-    selections = {INGESTED_LINES: csv.good_lines, INGESTED_BAD_LINES: csv.bad_lines}
     with warehouse.transaction():
-        warehouse.create(INGESTED_LINES, schema_of("file_name", "line_no", *REPORTED_COLUMNS))
-        warehouse.create(INGESTED_BAD_LINES, schema_of("file_name", "line_no", "reason", "line_text"))
+        warehouse.create(INGESTED_LINES, schema_of(*csv.GOOD_LINE_COLUMNS))
+        warehouse.create(INGESTED_BAD_LINES, schema_of(*csv.BAD_LINE_COLUMNS))
 
     def apply(batch: DataFrame) -> None:
         records = csv.read_records(batch)
-        run_together(
-            warehouse.spark, lambda name: warehouse.append(name, selections[name](records)), selections
-        )
+        good, bad = csv.good_lines(records), csv.bad_lines(records)
+        append_tables(warehouse, {INGESTED_LINES: good, INGESTED_BAD_LINES: bad})
 
     return start_feed(lines, warehouse, INGESTED_LINES, apply, every)
 
 
-def keep_latest(reports: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def keep_latest(
+    reports: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep in ``latest_sessions`` each session's last report and how many it has had."""
     schema = schema_of(*STAGING_COLUMNS, "reports_count", *_MONTH)
     warehouse.create(LATEST_SESSIONS, schema, BY_MONTH)
 
+    def latest(versions: DataFrame) -> DataFrame:
+        return keep_last_counting(versions, _IDENTITY, "session_id", "reports_count")
+
     def apply(batch: DataFrame) -> None:
-        arrived = with_start_month(batch.withColumn("reports_count", F.lit(1).cast("long")))
-        months = BY_MONTH.partitions_of(arrived)
-        versions = warehouse.read(LATEST_SESSIONS, months).unionByName(arrived)
-        latest = keep_last_counting(versions, _IDENTITY, "session_id", "reports_count")
-        warehouse.replace_partitions(LATEST_SESSIONS, months, latest)
+        arrived = with_start_month(batch.withColumn("reports_count", F.lit(1)))
+        merge_into(warehouse, LATEST_SESSIONS, arrived, latest)
 
     return start_feed(reports, warehouse, LATEST_SESSIONS, apply, every)
 
@@ -70,34 +80,28 @@ def keep_latest(reports: DataFrame, warehouse: Warehouse, every: str | None = No
 def load_star(reports: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep one fact per session whose last report is valid and complete, and none otherwise.
 
-    ``deciding_reports`` remembers each session's highest id even if it left no fact, so that an
-    earlier valid report that arrives late cannot bring the session back.
+    ``deciding_reports`` lists every report that has decided a session, even if it left no fact,
+    so that an earlier valid report that arrives late cannot bring the session back. Facts from
+    before the stream count as older than any report in it.
     """
+    schema = schema_of(*_IDENTITY, *_MONTH, "session_id")
     with warehouse.transaction():
         prepare_for_merges(warehouse)
-        warehouse.create(DECIDING_REPORTS, schema_of(*_IDENTITY, *_MONTH, "session_id"), BY_MONTH)
+        warehouse.create(DECIDING_REPORTS, schema, BY_MONTH)
 
     def apply(batch: DataFrame) -> None:
-        identified = with_start_month(batch.dropna(subset=_IDENTITY))
-        months = BY_MONTH.partitions_of(identified)
+        identified = batch.dropna(subset=_IDENTITY)
+        months = start_months(identified)
+        arrived = standardized_reports(identified)
         decided = warehouse.read(DECIDING_REPORTS, months)
-        deciding_ids = decided.select(*_IDENTITY, F.col("session_id").alias("deciding_id"))
-        newer = materialize(
-            standardized_reports(identified)
-            .join(deciding_ids, _IDENTITY, "left")
-            .filter(F.col("deciding_id").isNull() | (F.col("session_id") > F.col("deciding_id")))
-        )
-        highest = (
-            decided.unionByName(newer.select(*decided.columns))
-            .groupBy(*_IDENTITY, *_MONTH)
-            .agg(F.max("session_id").alias("session_id"))
-        )
-        unusable = is_unloadable()
+        outranked = [arrived[name] == decided[name] for name in _IDENTITY]
+        outranked.append(arrived["session_id"] <= decided["session_id"])
+        deciding = materialize(with_start_month(arrived.join(decided, outranked, "anti")))
         changes = [
-            lambda: warehouse.replace_partitions(DECIDING_REPORTS, months, highest),
-            lambda: merge_sessions(warehouse, newer.filter(~unusable), newer.filter(unusable)),
+            lambda: warehouse.append(DECIDING_REPORTS, deciding.select(*schema.names)),
+            lambda: merge_sessions(warehouse, deciding, months, retracts=is_unloadable()),
         ]
-        run_together(warehouse.spark, lambda change: change(), changes)
+        run_together(warehouse.spark, operator.call, changes)
 
     return start_feed(reports, warehouse, FACTS, apply, every)
 
@@ -126,28 +130,25 @@ def count_hourly_usage(
         warehouse.create(HOURLY_USAGE, schema, BY_MONTH)
         warehouse.create(COUNTED_SESSIONS, schema_of(*_IDENTITY, *_MONTH), BY_MONTH)
 
+    def add_up(usage: DataFrame) -> DataFrame:
+        hours = usage.groupBy("station_id", "hour_start", *_MONTH)
+        return hours.agg(*(F.sum(count).alias(count) for count in _USAGE_COUNTS))
+
     def apply(batch: DataFrame) -> None:
         identified = with_start_month(batch.dropna(subset=_IDENTITY))
-        months = BY_MONTH.partitions_of(identified)
-        counted = warehouse.read(COUNTED_SESSIONS, months).withColumn("sessions_count", F.lit(0))
+        counted = warehouse.read(COUNTED_SESSIONS, start_months(identified))
         sessions = materialize(
             identified.groupBy(*_IDENTITY, *_MONTH)
             .agg(F.count("*").alias("reports_count"))
-            .join(counted, [*_IDENTITY, *_MONTH], "left")
+            .join(counted.withColumn("sessions_count", F.lit(0)), [*_IDENTITY, *_MONTH], "left")
             .fillna({"sessions_count": 1})
         )
-        hour_start = from_micros(floor_to(to_micros(F.col("start_time")), MICROS_PER_HOUR))
-        usage = (
-            warehouse.read(HOURLY_USAGE, months)
-            .unionByName(sessions.withColumn("hour_start", hour_start).select(*schema.names))
-            .groupBy("station_id", "hour_start", *_MONTH)
-            .agg(*(F.sum(count).alias(count) for count in _USAGE_COUNTS))
-        )
+        usage = sessions.withColumn("hour_start", hour_start(F.col("start_time")))
         unseen = sessions.filter(F.col("sessions_count") == 1).select(*_IDENTITY, *_MONTH)
         changes = [
-            lambda: warehouse.replace_partitions(HOURLY_USAGE, months, usage),
+            lambda: merge_into(warehouse, HOURLY_USAGE, usage.select(*schema.names), add_up),
             lambda: warehouse.append(COUNTED_SESSIONS, unseen),
         ]
-        run_together(warehouse.spark, lambda change: change(), changes)
+        run_together(warehouse.spark, operator.call, changes)
 
     return start_feed(reports, warehouse, HOURLY_USAGE, apply, every)

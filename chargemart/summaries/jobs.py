@@ -13,7 +13,7 @@ from chargemart.operators.relational import stack
 from chargemart.plans.repairs import drop_outliers
 from chargemart.reports.measures import SESSIONS
 from chargemart.sources.scratch import materialize
-from chargemart.sources.tables import current_table, open_target, read_star
+from chargemart.sources.tables import current_star, open_target, read_star
 from chargemart.sources.warehouse import Warehouse
 from chargemart.summaries import maintenance
 from chargemart.summaries.definitions import (
@@ -98,12 +98,12 @@ def summary_refresh_after_purge(
 ) -> DataFrame:
     """Delete outliers from the facts and show a summary while 'stale' and once 'refreshed'."""
     warehouse = open_target(spark, target)
-    star = read_star(spark, source).with_table(FACTS, current_table(warehouse, source, FACTS))
+    star = current_star(warehouse, source)
     if name not in warehouse:
         maintenance.refresh_summaries(warehouse, star, [name])
-    purged = star.with_table(FACTS, warehouse.replace(FACTS, drop_outliers(star.facts)))
+    warehouse.replace(FACTS, drop_outliers(star.facts))
     stale = maintenance.read_summary(warehouse, name)
-    maintenance.refresh_summaries(warehouse, purged, [name])
+    maintenance.refresh_summaries(warehouse, current_star(warehouse, source), [name])
     return stack("phase", {"stale": stale, "refreshed": maintenance.read_summary(warehouse, name)})
 
 

@@ -20,7 +20,7 @@ from chargemart.reports.measures import parts_from_parts, values_from_parts
 from chargemart.reports.report import parts_together
 from chargemart.session import run_together
 from chargemart.sources.scratch import materialize, scratch_scope
-from chargemart.sources.tables import replace_tables
+from chargemart.sources.tables import merge_into, replace_tables
 from chargemart.sources.warehouse import Warehouse
 from chargemart.star import Star
 from chargemart.summaries.definitions import GROUPING_ORDER, SUMMARIES
@@ -88,14 +88,13 @@ def create_summary(warehouse: Warehouse, star: Star, name: str) -> None:
 
 def merge_facts(warehouse: Warehouse, name: str, new_facts: Star) -> None:
     """Add the facts of a star to a summary, rewriting only the periods that they fall into."""
-    summary = SUMMARIES[name]
-    report = summary.report
+    report = SUMMARIES[name].report
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        return _storable(name, parts.groupBy(*report.by).agg(*parts_from_parts(report.measures)))
+
     with scratch_scope(warehouse.spark):
-        added = materialize(report.parts(new_facts))
-        periods = summary.layout.partitions_of(added)
-        both = warehouse.read(name, periods).select(*added.columns).union(added)
-        merged = both.groupBy(*report.by).agg(*parts_from_parts(report.measures))
-        warehouse.replace_partitions(name, periods, _storable(name, merged))
+        merge_into(warehouse, name, materialize(report.parts(new_facts)), add_up)
 
 
 def catch_up(warehouse: Warehouse, star: Star, name: str, batches: int = 1) -> int:
@@ -125,7 +124,7 @@ def catch_up(warehouse: Warehouse, star: Star, name: str, batches: int = 1) -> i
 
 
 def previews(warehouse: Warehouse, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The first stored rows of each summary in the order of its grouping, numbered in ``row_no``."""
+    """Each summary's first stored rows in the order of its grouping, numbered in ``row_no``."""
     firsts = {
         name: top_rows(read_summary(warehouse, name), count, *summary.report.by)
         for name, summary in SUMMARIES.items()

@@ -147,11 +147,11 @@ _STARTS = [
 
 
 def odd_tables(seed: int, size: int = 400) -> dict[str, list[dict]]:
-    """Tables that keep only the promise of filled, unique keys: nulls, limits and repeats abound."""
+    """Tables with filled, unique keys, in which nulls, limits and repeats otherwise abound."""
     chance = random.Random(seed)
 
     def odd_row() -> dict:
-        row = {name: chance.choice(kinds[chance.random() < 0.12]) for name, kinds in _VALUES.items()}
+        row = {name: chance.choice(pool[chance.random() < 0.12]) for name, pool in _VALUES.items()}
         start = chance.choice(_STARTS) + timedelta(minutes=chance.choice([0, 0, 0, 30, 360, 1440]))
         lasts = timedelta(minutes=chance.choice([30, 30, 90, 90, 1000, 1001, 0, -5]))
         row |= {"start_time": start, "end_time": start + lasts}

@@ -9,7 +9,6 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from chargemart import Star
 from chargemart.analytics import estimates, jobs
@@ -72,7 +71,8 @@ def test_percentiles_are_real_values_of_nearly_the_right_rank(spark, source):
         )
     }
     rows = jobs.approx_session_percentiles(spark, source).collect()
-    assert Counter(row[:3] for row in rows) == Counter((*k, p) for k in values for p in (50, 90, 99))
+    expected_keys = [(*key, percentile) for key in values for percentile in (50, 90, 99)]
+    assert Counter(row[:3] for row in rows) == Counter(expected_keys)
     for charger, measure, percentile, count, estimate in rows:
         group = values[charger, measure]
         assert count == len(group) and estimate in group
@@ -82,9 +82,7 @@ def test_percentiles_are_real_values_of_nearly_the_right_rank(spark, source):
 
 def assert_heavy_ids(staging) -> None:
     rows = staging.select(*estimates.ID_COLUMNS).collect()
-    counts = Counter(
-        (column, value) for row in rows for column, value in row.asDict().items() if value is not None
-    )
+    counts = Counter(cell for row in rows for cell in row.asDict().items() if None not in cell)
     reported = estimates.heavy_ids(staging).collect()
     assert {row[:2] for row in reported} >= {k for k, n in counts.items() if n >= 0.005 * len(rows)}
     for row in reported:

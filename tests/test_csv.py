@@ -80,7 +80,8 @@ def test_odd_rows_survive_a_round_trip_through_a_file(spark, tmp_path):
         for name in ("start_time", "end_time"):
             row[name] = row[name] and row[name].replace(microsecond=0)
     write_csv(tmp_path / "all.csv", map(csv_line, rows))
-    assert rows_of(jobs.csv_folder_load(spark, str(tmp_path))) == rows_of(frame(spark, STAGING, rows))
+    loaded = jobs.csv_folder_load(spark, str(tmp_path))
+    assert rows_of(loaded) == rows_of(frame(spark, STAGING, rows))
 
 
 def test_sessions_are_numbered_in_order_across_files_splits_and_chunks(
@@ -93,7 +94,8 @@ def test_sessions_are_numbered_in_order_across_files_splits_and_chunks(
     for name, line_break in zip(names, ["\n", "\r\n", "\n"]):
         lines = ["bad" if n % 10 == 0 else line_with(user_id=f"{name}:{n}") for n in range(2, 70)]
         write_csv(inbox / name, lines, line_break)
-    (inbox / "z.csv.gz").write_bytes(gzip.compress(f"{GOOD}\n{line_with(user_id='zipped')}".encode()))
+    headed_by_data = "\n".join([GOOD, line_with(user_id="zipped")])
+    (inbox / "z.csv.gz").write_bytes(gzip.compress(headed_by_data.encode()))
 
     staging = ingest.load_staging(warehouse, csv.read_lines(spark, str(inbox)))
 

@@ -99,18 +99,18 @@ def test_battery_buckets(spark):
 def test_day_parts(spark):
     moments = [f"2024-03-10 {hour:02d}:59:59" for hour in (0, 5, 6, 11, 12, 17, 18, 23)]
     expected = [part for part in ("Night", "Morning", "Afternoon", "Evening") for _ in range(2)]
-    assert evaluate(spark, times.day_part, [*moments, None], "timestamp_ntz") == [*expected, "Night"]
+    assert evaluate(spark, times.day_part, moments, "timestamp_ntz") == expected
+    assert evaluate(spark, times.day_part, [None], "timestamp_ntz") == ["Night"]
 
 
 def test_wall_clock_arithmetic_ignores_the_session_zone(spark):
-    def hour_start(moment):
-        return times.from_micros(times.floor_to(times.to_micros(moment), times.MICROS_PER_HOUR))
+    def round_trip(moment):
+        return times.from_micros(times.to_micros(moment))
 
     moments = ["2024-03-10 02:30:00", "1969-12-31 23:59:59.999999", "9999-12-31 23:59:59.999999"]
     expected = [datetime(2024, 3, 10, 2), datetime(1969, 12, 31, 23), datetime(9999, 12, 31, 23)]
-    assert evaluate(spark, hour_start, moments, "timestamp_ntz") == expected
-    round_trip = evaluate(spark, lambda m: times.from_micros(times.to_micros(m)), moments, "timestamp_ntz")
-    assert round_trip == list(map(datetime.fromisoformat, moments))
+    assert evaluate(spark, times.hour_start, moments, "timestamp_ntz") == expected
+    assert list(map(str, evaluate(spark, round_trip, moments, "timestamp_ntz"))) == moments
 
 
 def test_calendar_parts(spark):

@@ -37,6 +37,8 @@ STATEMENTS = {
     loads.vehicle_battery_repair: loads_sql.REPAIRED_VEHICLES,
     loads.time_of_day_recompute: loads_sql.RECOMPUTED_DAY_PARTS,
     loads.fact_efficiency_and_outlier_repair: loads_sql.REPAIRED_FACTS,
+    loads.fact_repeat_repair: loads_sql.FIRST_FACTS,
+    loads.dimension_duplicate_merge: loads_sql.REPOINTED_FACTS,
     loads.dim_user_merge: loads_sql.MERGED_USERS,
     loads.user_type_history: loads_sql.USER_TYPE_VERSIONS,
     reports.monthly_energy_by_city: reports_sql.ENERGY_BY_CITY,
@@ -66,11 +68,16 @@ STATEMENTS = {
     lookups.sessions_in_time_range: lookups_sql.SESSIONS_OF_ONE_MONTH,
     lookups.sessions_with_user_and_vehicle: lookups_sql.WITH_USER_AND_VEHICLE,
     lookups.sessions_with_date_and_station: lookups_sql.WITH_DATE_AND_STATION,
+    lookups.sessions_by_sort_merge_join: lookups_sql.WITH_DATE_AND_STATION,
+    lookups.sessions_by_hash_join: lookups_sql.WITH_USER_AND_VEHICLE,
+    lookups.sessions_by_broadcast_join: lookups_sql.WITH_USER_AND_VEHICLE,
     lookups.session_list_preview: lookups_sql.FIRST_LISTED_SESSIONS,
     audits.warehouse_table_counts: audits_sql.TABLE_COUNTS,
     audits.foreign_key_audit: audits_sql.FOREIGN_KEY_COUNTS,
     audits.dimension_key_audit: audits_sql.LOOKUP_AMBIGUITY,
     audits.fact_repeat_audit: audits_sql.REPEATED_SESSIONS,
+    audits.cleaned_record_count: audits_sql.CLEANED_COUNT,
+    audits.csv_redelivery_audit: audits_sql.REDELIVERED_FILES,
     audits.superseded_sessions: audits_sql.SUPERSEDED_REPORTS,
     audits.staging_rule_report: audits_sql.RULE_BREACHES,
     audits.staging_column_profile: audits_sql.COLUMN_PROFILE,

@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows, and must neither see nor depend on what they predict."""
+"""Models are measured on held-out rows, and must neither see nor depend on what they predict."""
 
 from __future__ import annotations
 
@@ -126,8 +126,8 @@ def test_suggested_types_beat_the_commonest_without_seeing_the_answer(spark, req
     assert right >= max(Counter(row.label for row in tested).values()) + 0.15 * len(tested)
 
     held_out = (F.col("start_time").cast("date") >= "2025-10-01") & (F.trim("user_type") != "")
-    hidden = {"user_type": F.when(held_out, "?").otherwise(F.col("user_type")), "user_id": F.lit("")}
-    blind = suggest_user_types(staging.withColumns(hidden).repartition(3), "2025-10-01")
+    hidden = staging.withColumn("user_type", F.when(held_out, "?").otherwise(F.col("user_type")))
+    blind = suggest_user_types(hidden.drop("user_id").repartition(3), "2025-10-01")
     assert rows_of(blind.drop("label")) == rows_of(suggestions.drop("label"))
 
 
@@ -187,5 +187,6 @@ def test_planted_faults_are_flagged_and_few_other_facts_are(spark, medium):
     cost = F.when(planted, F.col("charging_cost_usd") * 9).otherwise(F.col("charging_cost_usd"))
     after = score_sessions(star.with_table(FACTS, star.facts.withColumn("charging_cost_usd", cost)))
     were_sound = before.filter("anomaly_score < 3 AND cost_per_energy_z IS NOT NULL")
-    faulty = after.join(were_sound.join(star.facts.filter(planted), "session_key"), "session_key", "semi")
+    spoiled = were_sound.join(star.facts.filter(planted), "session_key")
+    faulty = after.join(spoiled, "session_key", "semi")
     assert set(rows_of(faulty, "is_anomaly", "main_reason")) == {(True, "cost_per_energy")}

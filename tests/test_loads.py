@@ -173,7 +173,10 @@ def test_the_chain_resumes_after_any_stage_and_notices_new_files(spark, tmp_path
         run("reload_star")
     with pytest.raises(ConnectionError):
         run("load_staging", "rebuild_summaries")
-    january = [(2024, 1, "New Harbour", Decimal("991.01"), 1230.5, 19), (2024, 1, "O'Darrow", 30, 12, 1)]
+    january = [
+        (2024, 1, "New Harbour", Decimal("991.01"), 1230.5, 19),
+        (2024, 1, "O'Darrow", 30, 12, 1),
+    ]
     assert run("load_staging", "reload_star") == january
     write_csv(inbox / "third.csv", [csv_line(report(40))])
     assert run() == [*january, (2024, 2, "New Harbour", 30, 12, 1)]
@@ -197,12 +200,13 @@ def test_an_import_quarantines_unknown_keys_and_refuses_repeated_ones(spark, war
 
 
 def test_retyping_keeps_the_rows_or_else_the_old_table(spark, warehouse):
-    warehouse.replace("t", spark.createDataFrame([(2, "a"), (None, "b"), (50, "c")], "age int, x string"))
+    rows = [(2, "a"), (50, "c"), (None, "b")]
+    warehouse.replace("t", spark.createDataFrame(rows, "age int, x string"))
     with pytest.raises(PySparkException):
         retype_column(warehouse, "t", "age", T.DecimalType(3, 2))
     retyped = retype_column(warehouse, "t", "age", T.DecimalType(5, 2))
     assert retyped.dtypes == [("age", "decimal(5,2)"), ("x", "string")]
-    assert rows_of(retyped) == [(2, "a"), (50, "c"), (None, "b")]
+    assert rows_of(retyped) == rows
 
 
 def test_repairs_change_nothing_the_second_time(spark, odd, tmp_path):

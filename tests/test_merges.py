@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargemart import Warehouse, read_star
-from chargemart.audits.integrity import foreign_key_report
+from chargemart.audits.integrity import foreign_key_report, repeated_sessions
 from chargemart.model import ATTRIBUTES, DIMENSIONS, FACT_MEASURES, FACTS, STAGING
 from chargemart.plans import jobs as loads
 from chargemart.plans.merge import upsert_staging
 from chargemart.plans.reload import loaded_sessions, reload_star
 from chargemart.plans.rules import ELT, reported_measures
 from chargemart.plans.staging import standardized_reports
+from chargemart.reports.dashboard import flat_sessions
 from chargemart.summaries import jobs as summaries
 from chargemart.summaries import maintenance, sql
 from chargemart.summaries.definitions import MONTHLY_CITY, STATION_MONTHLY, SUMMARIES
@@ -57,7 +58,8 @@ def test_a_correction_collapses_repeated_facts_and_rewrites_one_month(spark, war
 
     assert upsert(correction(50, of=2, energy_consumed_kwh=15)) == [(3, 3, 50)]
     facts = warehouse.read(FACTS)
-    assert rows_of(facts, "session_key", "session_id") == [(1, 1), (2, 1), (3, 50), (5, 40), (6, 41)]
+    assert dict(rows_of(facts, "session_key", "session_id")) == {1: 1, 2: 1, 3: 50, 5: 40, 6: 41}
+    assert facts.count() == 5
     assert facts.filter("session_key = 3 AND charging_efficiency = 0.1").count() == 1
     assert files & set(facts.inputFiles()) == {path for path in files if "month=2" in path}
 
@@ -68,6 +70,22 @@ def test_merging_users_again_inserts_nothing(spark, odd, tmp_path):
     assert second.filter("previous_key IS NULL").count() == 0
 
 
+def test_merging_equal_members_changes_no_session(spark, odd, tmp_path):
+    loads.dimension_duplicate_merge(spark, odd, str(tmp_path))
+    before, after = read_star(spark, odd), read_star(spark, str(tmp_path))
+    assert rows_of(flat_sessions(after)) == rows_of(flat_sessions(before))
+    for dimension in DIMENSIONS:
+        distinct = before.members(dimension).drop(dimension.key).distinct()
+        assert rows_of(after.members(dimension), *dimension.columns) == rows_of(distinct)
+
+
+def test_a_repaired_star_still_takes_upserts(spark, odd, tmp_path):
+    repairs = [loads.vehicle_battery_repair, loads.time_of_day_recompute, loads.fact_repeat_repair]
+    for job in [*repairs, loads.fact_efficiency_and_outlier_repair, loads.fact_session_upsert]:
+        job(spark, odd, str(tmp_path))
+    assert repeated_sessions(read_star(spark, str(tmp_path))).count() == 0
+
+
 def test_a_summary_catches_up_after_a_stop_and_counts_no_fact_twice(
     spark, warehouse, odd, monkeypatch
 ):

@@ -34,7 +34,7 @@ def many_slices(configure):
 @given(st.lists(st.tuples(keys, keys), min_size=10, max_size=30))
 def test_the_last_row_of_each_complete_key_survives(spark, pairs):
     rows = [(*pair, order) for order, pair in enumerate(pairs)]
-    groups = {row: [r for r in rows if r == row or r[:2] == row[:2] and None not in row] for row in rows}
+    groups = {row: [row] if None in row else [r for r in rows if r[:2] == row[:2]] for row in rows}
     last = sorted((row[2], len(group)) for row, group in groups.items() if row == group[-1])
     replaced = sorted((row[2], group[-1][2]) for row, group in groups.items() if row != group[-1])
 
@@ -93,7 +93,7 @@ def test_a_null_condition_deletes_nothing(spark):
 def test_reconciling_finds_all_four_outcomes(spark):
     live = spark.createDataFrame([(1, None), (2, 5), (3, 5), (None, 5)], "k int, v int")
     stored = spark.createDataFrame([(1, None), (2, None), (4, 5), (None, 5)], "k int, v int")
-    known = [(1, "match"), (2, "value_mismatch"), (3, "in_live_not_in_mv"), (4, "in_mv_not_in_live")]
+    known = [*enumerate(["match", "value_mismatch", "in_live_not_in_mv", "in_mv_not_in_live"], 1)]
 
     def statuses(pair_nulls: bool) -> list[tuple]:
         return rows_of(reconcile(live, stored, ["k"], ["v"], pair_nulls), "k", "comparison_status")

@@ -102,7 +102,11 @@ def test_scattered_member_keys_lose_no_facts(spark, small):
 
 @pytest.mark.parametrize(
     ("strategy", "operator"),
-    [("merge", "SortMergeJoin"), ("shuffle_hash", "ShuffledHashJoin"), ("broadcast", "BroadcastHashJoin")],
+    [
+        ("merge", "SortMergeJoin"),
+        ("shuffle_hash", "ShuffledHashJoin"),
+        ("broadcast", "BroadcastHashJoin"),
+    ],
 )
 def test_a_join_strategy_applies_to_both_joins(spark, small, configure, strategy, operator):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
