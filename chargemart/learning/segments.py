@@ -52,6 +52,9 @@ def segment_users(star: Star, segments: int = 5) -> DataFrame:
 
     point = F.array(*(standardized(habit, *scale) for habit, scale in zip(_HABITS, scales)))
     points = users.withColumn("features", array_to_vector(point))
-    k_means = KMeans(k=segments, seed=SEED, maxIter=60, tol=5e-3, predictionCol="segment")
+    # The default block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(
+        k=segments, solver="row", maxIter=60, tol=5e-3, seed=SEED, predictionCol="segment"
+    )
     model = k_means.fit(in_fixed_order(points, "user_id", count))
     return model.transform(points).drop("features")

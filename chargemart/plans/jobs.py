@@ -11,6 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from chargemart.audits.integrity import require_single_grain, require_valid_keys, table_counts
 from chargemart.functions.charging import lacks_battery
@@ -226,6 +227,14 @@ def dimension_duplicate_merge(
         return replace_tables(warehouse, merged.tables())[FACTS]
 
 
+def column_retype(
+    spark: SparkSession, source: str, table: str, column: str, data_type: str
+) -> DataFrame:
+    """Change a column's type, to "decimal(5,2)" for example, in the warehouse at ``source``."""
+    new_type = DataType.fromDDL(data_type)
+    return repairs.retype_column(Warehouse(spark, source), table, column, new_type)
+
+
 def dim_user_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Add new users and user types to the dimension; ``previous_key`` is null for those."""
     warehouse = working_copy(spark, source, target, USER.table)

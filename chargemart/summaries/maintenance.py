@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargemart.model import FACTS
 from chargemart.operators.constraints import repeated_keys, require_none
 from chargemart.operators.reconcile import MATCH, reconcile
 from chargemart.operators.relational import sort_order, sort_rows, stack, top_rows
@@ -113,14 +113,13 @@ def catch_up(warehouse: Warehouse, star: Star, name: str, batches: int = 1) -> i
     first, last = unseen.agg(F.min(key), F.max(key)).first()
     if first is None:
         return 0
-    starts = range(first, last + 1, (last - first) // batches + 1)
-    for start in starts:
-        end = min(start + starts.step - 1, last)
+    span = last - first + 1
+    bounds = sorted({first - 1 + span * part // batches for part in range(batches + 1)})
+    for before, end in pairwise(bounds):
         with warehouse.transaction():
-            batch = star.facts.filter(key.between(start, end))
-            merge_facts(warehouse, name, star.with_table(FACTS, batch))
+            merge_facts(warehouse, name, star.where(key.between(before + 1, end)))
             warehouse.annotate(name, last_session_key=end)
-    return len(starts)
+    return len(bounds) - 1
 
 
 def previews(warehouse: Warehouse, count: int = PREVIEW_ROWS) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from chargemart.cli import JOBS, main
@@ -17,6 +19,11 @@ def test_every_job_has_help(capsys):
         assert "source" in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_files_become_a_star_that_answers_a_question(spark, tmp_path):
     inbox, warehouse, answer = (str(tmp_path / name) for name in ("inbox", "warehouse", "answer"))
     reports = [report(1, temperature_c=-3), report(2, temperature_c=4), report(3)]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from chargemart.analytics import jobs as analytics
@@ -18,6 +21,7 @@ from chargemart.summaries import jobs as summaries
 from chargemart.summaries import sql as summaries_sql
 from tests.comparison import assert_matches_sql
 
+TABLES = ["small", "odd", "empty"]
 STATEMENTS = {
     loads.csv_append_to_staging: loads_sql.APPENDED_FILES,
     loads.csv_file_validation: loads_sql.FILE_VERDICTS,
@@ -107,17 +111,35 @@ SORTED = {
 }
 
 
-@pytest.fixture(params=["small", "odd", "empty"])
-def source(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple, Future]]:
+    """Start all the selected comparisons. Tiny jobs mostly wait, so several run at a time."""
+
+    def compare(job, source: str) -> None:
+        assert_matches_sql(job(spark, source), source, STATEMENTS[job], ordered=job in SORTED)
+
+    selected = [
+        (test.callspec.params["job"], test.callspec.params["tables"])
+        for test in request.session.items
+        if request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (job, tables): pool.submit(compare, job, request.getfixturevalue(tables))
+        for job, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", TABLES)
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, job, source):
-    assert_matches_sql(job(spark, source), source, STATEMENTS[job], ordered=job in SORTED)
+def test_job_matches_its_statement(comparisons, job, tables):
+    comparisons[job, tables].result()
 
 
-def test_upsert_matches_its_statement_and_gives_unique_keys(spark, source):
+@pytest.mark.parametrize("tables", TABLES)
+def test_upsert_matches_its_statement_and_gives_unique_keys(spark, request, tables):
+    source = request.getfixturevalue(tables)
     facts = loads.fact_session_upsert(spark, source)
     assert_matches_sql(facts.drop("session_key"), source, loads_sql.UPSERTED_FACTS)
     keys = facts.select("session_key", "previous_key").collect()

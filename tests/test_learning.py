@@ -78,6 +78,15 @@ def test_users_who_all_charge_alike_share_one_segment(spark, tmp_path):
     assert rows_of(jobs.user_segments(spark, source), "segment") == [(0,)] * 3
 
 
+@pytest.mark.parametrize("count", [1, 2, 4])
+def test_fewer_users_than_segments_get_one_each(spark, tmp_path, count):
+    charge = {"soc_start_pct": 20, "soc_end_pct": 80}
+    facts = [{"session_key": n, "user_key": n, ENERGY: 10 * n, **charge} for n in range(count)]
+    users = [{"user_key": n, "user_id": str(n)} for n in range(count)]
+    source = write_export(tmp_path, dim_user=users, **{FACTS: facts})
+    assert rows_of(jobs.user_segments(spark, source), "segment") == [(n,) for n in range(count)]
+
+
 def test_every_missing_or_held_out_energy_gets_an_estimate(spark, source):
     estimates = jobs.missing_energy_model(spark, source)
     assert_matches_sql(estimates.drop("predicted_kwh"), source, SCORED_FACTS)

@@ -7,7 +7,6 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import types as T
 
 from chargemart import Warehouse, read_star
 from chargemart.audits.dry_runs import trace_rows
@@ -17,7 +16,6 @@ from chargemart.operators.constraints import IntegrityError
 from chargemart.plans import chain, jobs, reload
 from chargemart.plans.importing import REJECTED_FACTS, import_star
 from chargemart.plans.reload import draft_dimensions, loaded_sessions, reload_star
-from chargemart.plans.repairs import retype_column
 from chargemart.plans.rules import ELT, ETL, SINGLE_GRAIN, guarded_measures
 from tests.builders import correction, csv_line, frame, report, rows_of, write_csv, write_export
 
@@ -203,8 +201,8 @@ def test_retyping_keeps_the_rows_or_else_the_old_table(spark, warehouse):
     rows = [(2, "a"), (50, "c"), (None, "b")]
     warehouse.replace("t", spark.createDataFrame(rows, "age int, x string"))
     with pytest.raises(PySparkException):
-        retype_column(warehouse, "t", "age", T.DecimalType(3, 2))
-    retyped = retype_column(warehouse, "t", "age", T.DecimalType(5, 2))
+        jobs.column_retype(spark, warehouse.location, "t", "age", "decimal(3,2)")
+    retyped = jobs.column_retype(spark, warehouse.location, "t", "age", "decimal(5,2)")
     assert retyped.dtypes == [("age", "decimal(5,2)"), ("x", "string")]
     assert rows_of(retyped) == rows
 
