@@ -1,70 +1,59 @@
 """Forecasting each city's daily energy.
 
-One city's days are too noisy to extrapolate. So the forecast multiplies three things, each
-learned from as much history as it stays steady for: the network's recent energy per week, the
-city's share of that, and the weekday's share of the city's week.
+One city's days are too noisy to extrapolate. So the network's weekly energy is extrapolated along
+its recent trend, and then shared out among cities and weekdays, whose shares change more slowly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.analytics.cities import daily_energy
 from chargemart.functions.charging import has_plausible_energy
-from chargemart.functions.numbers import ratio, total
+from chargemart.functions.numbers import AMOUNT
 from chargemart.operators.cleaning import fill_with_zero
 from chargemart.reports.measures import SESSIONS
 from chargemart.sources.scratch import materialize
 from chargemart.star import Star
 
 # The weight of a week relative to the week after it.
-_LEVEL_DECAY = 0.8
+_TREND_DECAY = 0.8
 _SHARE_DECAY = 0.96
 # A city's own weekly pattern counts as much as the network's once it rests on this many sessions.
 _PATTERN_PRIOR_SESSIONS = 2000
+_MIN_WEEKS_FOR_TREND = 4
 
 _ENERGY = "total_energy_kwh"
-_WEEKDAYS = range(7)
 
 
 def forecast_energy(star: Star, first_day: str, days: int) -> DataFrame:
     """Per city and day: the forecast, what happened, and the last known week as a baseline."""
     origin = F.lit(first_day).cast("date")
+    # Week 0 starts on the first day of the forecast, so the past has negative weeks.
+    ahead = F.datediff("date", origin)
+    calendar = {"week": F.floor(ahead / 7).cast("int"), "weekday": F.pmod(ahead, F.lit(7))}
     daily = materialize(daily_energy(star.where(has_plausible_energy())))
-    history = daily.filter(F.col("date") < origin).withColumn(
-        "weeks_ago", F.floor((F.datediff(origin, "date") - 1) / 7)
-    )
-    own, network = F.col("by_weekday"), F.col("network")
-    weekday = F.weekday("date")
+    history = daily.withColumns(calendar).filter(F.col("week") < 0)
 
-    trust = F.col("evidence") / (F.col("evidence") + _PATTERN_PRIOR_SESSIONS)
-    own_share = ratio(F.get(own, weekday), network["weighted"])
-    city_share = ratio(F.col("weighted"), network["weighted"])
-    weekday_share = ratio(F.get(network["by_weekday"], weekday), network["weighted"])
-    share = trust * own_share + (1 - trust) * city_share * weekday_share
-
-    cities = history.groupBy("location_city").agg(
-        *_weighted_energy(),
-        F.sum(F.col(SESSIONS) * _weight(_SHARE_DECAY)).alias("evidence"),
-        _per_weekday(total, F.when(F.col("weeks_ago") == 0, F.col(_ENERGY))).alias("last_week"),
-    )
+    network = _network_weeks(history)
+    outlook = F.lit(_extrapolate(network.sum(axis=1), weeks=days // 7 + 1).tolist())
     forecasts = (
-        cities.withColumn("network", _network(history))
+        _city_patterns(history)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("date", F.date_add(origin, "ahead"))
+        .withColumns(calendar)
         .join(daily, ["location_city", "date"], "left")
         .select(
             "location_city",
             "date",
             F.col(_ENERGY).alias("actual_kwh"),
-            F.get("last_week", weekday).alias("baseline_kwh"),
-            F.coalesce(network["per_week"] * share, F.lit(0.0)).alias("forecast_kwh"),
+            F.get("last_week", "weekday").cast(AMOUNT).alias("baseline_kwh"),
+            (F.get(outlook, "week") * _share_of_week(network)).alias("forecast_kwh"),
         )
     )
-    return fill_with_zero(forecasts, ["actual_kwh", "baseline_kwh"])
+    return fill_with_zero(forecasts, ["actual_kwh"])
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
@@ -77,23 +66,49 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     return forecasts.agg(*errors)
 
 
-def _weight(decay: float) -> Column:
-    return F.pow(F.lit(decay), "weeks_ago")
-
-
-def _per_weekday(aggregate: Callable[[Column], Column], value: Column) -> Column:
-    return F.array(*(aggregate(F.when(F.weekday("date") == day, value)) for day in _WEEKDAYS))
-
-
-def _weighted_energy() -> list[Column]:
-    weighted = F.col(_ENERGY) * _weight(_SHARE_DECAY)
-    by_weekday = _per_weekday(lambda value: F.coalesce(F.sum(value), F.lit(0.0)), weighted)
-    return [F.sum(weighted).alias("weighted"), by_weekday.alias("by_weekday")]
+def _network_weeks(history: DataFrame) -> np.ndarray:
+    """The energy of all cities by week, latest first, and weekday: one number per past day."""
+    days = history.groupBy("week", "weekday").sum(_ENERGY).collect()
+    energy = np.zeros((-min((day.week for day in days), default=-1), 7))
+    for week, weekday, kwh in days:
+        energy[-1 - week, weekday] = kwh
+    return energy
+
+
+def _extrapolate(weekly: np.ndarray, weeks: int) -> np.ndarray:
+    """Continue totals, given latest first, along a line that is flattened where it is uncertain."""
+    past, future = -1 - np.arange(len(weekly)), np.arange(weeks)
+    weights = _TREND_DECAY ** np.arange(len(weekly))
+    centre, level = np.average(past, weights=weights), np.average(weekly, weights=weights)
+    slope = 0.0
+    if len(weekly) >= _MIN_WEEKS_FOR_TREND:
+        leverage = weights * (past - centre) / np.sum(weights * (past - centre) ** 2)
+        slope = leverage @ weekly
+        noise = np.average((weekly - level - slope * (past - centre)) ** 2, weights=weights)
+        if uncertainty := noise * np.sum(leverage**2):
+            slope *= slope**2 / (slope**2 + uncertainty)
+    return np.maximum(level + slope * (future - centre), 0)
+
+
+def _city_patterns(history: DataFrame) -> DataFrame:
+    """Per city: weighted energy by weekday, the sessions behind it, and its last week."""
+
+    def by_weekday(value: Column) -> Column:
+        return F.array(*(F.sum(value * (F.col("weekday") == day).cast("int")) for day in range(7)))
+
+    weight = F.pow(F.lit(_SHARE_DECAY), -1 - F.col("week"))
+    return history.groupBy("location_city").agg(
+        by_weekday(F.col(_ENERGY) * weight).alias("by_weekday"),
+        F.sum(F.col(_ENERGY) * weight).alias("all_week"),
+        F.sum(F.col(SESSIONS) * weight).alias("evidence"),
+        by_weekday(F.when(F.col("week") == -1, F.col(_ENERGY)).otherwise(0)).alias("last_week"),
+    )
 
 
-def _network(history: DataFrame) -> Column:
-    """The same sums over all cities, and the weighted mean energy of a week."""
-    weeks = (F.datediff(F.max("date"), F.min("date")) + 1) / 7 + F.min("weeks_ago")
-    weight_of_all_weeks = (1 - F.pow(F.lit(_LEVEL_DECAY), weeks)) / (1 - _LEVEL_DECAY)
-    per_week = F.sum(F.col(_ENERGY) * _weight(_LEVEL_DECAY)) / weight_of_all_weeks
-    return history.agg(F.struct(*_weighted_energy(), per_week.alias("per_week"))).scalar()
+def _share_of_week(network: np.ndarray) -> Column:
+    """The part of the network's weekly energy that falls on a row's city and weekday."""
+    by_weekday = _SHARE_DECAY ** np.arange(len(network)) @ network
+    all_week = float(by_weekday.sum()) or 1.0
+    as_network = F.col("all_week") * F.get(F.lit((by_weekday / all_week).tolist()), "weekday")
+    trust = F.col("evidence") / (F.col("evidence") + _PATTERN_PRIOR_SESSIONS)
+    return (trust * F.get("by_weekday", "weekday") + (1 - trust) * as_network) / all_week

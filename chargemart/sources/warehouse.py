@@ -158,6 +158,13 @@ class Warehouse:
         kept = sorted(set(table.folders) - table.folders_of(partitions))
         self._add(name, replace(table, folders=kept), rows)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small writes have scattered; its rows and notes stay."""
+        with self.transaction():
+            notes = self._table(name).notes
+            self.replace(name, self.read(name))
+            self.annotate(name, **notes)
+
     def drop_column(self, name: str, column: str) -> None:
         """Take a column out of a table without rewriting it."""
         with self.transaction():

@@ -147,6 +147,7 @@ def test_outlier_limits_at_the_boundary_and_at_the_last_pass(spark):
 
 
 def test_spelling_groups_agree_with_comparing_all_pairs(spark):
+    # Names made up from a tiny alphabet, so that many are one edit apart.
     chance = random.Random(2)
     names = ["".join(chance.choices("ab😀é\t", k=chance.randint(1, 6))) for _ in range(250)]
     counts = Counter(names)

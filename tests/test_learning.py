@@ -165,19 +165,23 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, request,
     assert values(forecast_energy(altered, "2024-12-01", 28)) == pytest.approx(values(forecasts))
 
 
-def test_a_steady_week_is_forecast_as_it_is(spark, tmp_path):
-    days = [date(2024, 12, 1) - timedelta(days=back) for back in range(1, 22)]
+@pytest.mark.parametrize(("weeks", "growth"), [(3, 0), (12, 0.02)])
+def test_a_pattern_without_noise_is_continued_exactly(spark, tmp_path, weeks, growth):
+    def energy(day: date) -> float:
+        return round((10 + day.weekday()) * (1 + growth * ((day - date(2024, 12, 1)).days // 7)), 2)
+
+    days = [date(2024, 12, 1) - timedelta(days=back + 1) for back in range(7 * weeks)]
     source = write_export(
         tmp_path,
         dim_station=[{"station_key": 1, "location_city": "Avon"}],
         dim_time=[{"time_key": key, "date": day} for key, day in enumerate(days)],
         fact_charging_sessions=[
-            {"session_key": key, "time_key": key, "station_key": 1, ENERGY: 10 + day.weekday()}
+            {"session_key": key, "time_key": key, "station_key": 1, ENERGY: energy(day)}
             for key, day in enumerate(days)
         ],
     )
     for row in jobs.city_energy_forecast(spark, source).collect():
-        assert row.forecast_kwh == pytest.approx(10 + row.date.weekday())
+        assert row.forecast_kwh == pytest.approx(energy(row.date))
 
 
 def test_every_fact_within_the_limits_gets_an_anomaly_score(spark, source):

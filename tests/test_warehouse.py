@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,16 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, warehouse):
     assert "year=2023" in shared
 
 
+def test_compacting_keeps_rows_and_notes(spark, warehouse):
+    warehouse.replace("t", dated(spark, (2024, 1)), BY_YEAR)
+    warehouse.append("t", dated(spark, (2024, 2)))
+    warehouse.annotate("t", last_key=2)
+    warehouse.compact("t")
+    assert len(warehouse.read("t").inputFiles()) == 1
+    assert rows_of(warehouse.read("t")) == [(2024, 1), (2024, 2)]
+    assert warehouse.note("t", "last_key") == 2
+
+
 def test_a_batch_applies_once_and_in_order(spark, warehouse):
     warehouse.create("t", spark.range(1).schema)
 
@@ -98,6 +109,14 @@ def test_the_catalog_shows_the_published_state(spark, warehouse):
     assert spark.table("catalog_test.none_yet").count() == 0
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert shared_root(cluster) == "hdfs:///shared"
+
+
 def test_a_scratch_scope_removes_only_what_was_made_inside(spark):
     def file_of(rows) -> Path:
         return Path(rows.inputFiles()[0].removeprefix("file:"))
