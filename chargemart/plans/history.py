@@ -27,20 +27,19 @@ def user_type_versions(staging: DataFrame) -> DataFrame:
         F.coalesce("next_run_from", "next_day_from").alias("valid_to"),
         "sessions_count",
     )
-    return (
-        pieces.groupBy("user_id", "version", "user_type")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max_by("valid_to", "valid_from").alias("valid_to"),
-            F.sum("sessions_count").alias("sessions_count"),
-        )
+    return pieces.groupBy("user_id", "version", "user_type").agg(
+        F.min("valid_from").alias("valid_from"),
+        F.max_by("valid_to", "valid_from").alias("valid_to"),
+        F.sum("sessions_count").alias("sessions_count"),
     )
 
 
 def _runs_within_days(staging: DataFrame) -> DataFrame:
-    typed = staging.select("session_id", "user_id", "start_time", "user_type").dropna()
+    day = F.col("start_time").cast("date")
+    # The join would infer these filters for one side only, and the two could not share a shuffle.
+    typed = staging.filter(day.isNotNull() & F.isnotnull("user_id") & F.isnotnull("user_type"))
     sessions = keep_last(typed, ["start_time", "user_id"], "session_id").withColumns(
-        {"user_type": title_case("user_type"), "day": F.col("start_time").cast("date")}
+        {"user_type": title_case("user_type"), "day": day}
     )
     in_day = Window.partitionBy(*_USER_DAY).orderBy("start_time")
     changes = differs(F.col("user_type"), F.lag("user_type").over(in_day))

@@ -94,7 +94,7 @@ def merge_sessions(
     sessions = batch if retracts is None else delete_where(batch, retracts)
 
     def extend(dimension: Dimension) -> tuple[str, DataFrame]:
-        known = _candidates(warehouse, dimension, months)
+        known = _candidates(warehouse.read(dimension.table), dimension, sessions, months)
         return dimension.table, add_members(warehouse, dimension, sessions, known).members
 
     with warehouse.transaction():
@@ -116,18 +116,21 @@ def merge_sessions(
     return merged.select("session_key", "previous_key", "session_id")
 
 
-def _candidates(warehouse: Warehouse, dimension: Dimension, months: Sequence[Row]) -> DataFrame:
-    """The stored members that a batch could use.
+def _candidates(
+    members: DataFrame, dimension: Dimension, sessions: DataFrame, months: Sequence[Row]
+) -> DataFrame:
+    """The stored members that a batch could use, so that a small one shuffles no large dimension.
 
-    Time members grow with the facts, so only those of the batch's months are read, and only
-    those whose calendar columns agree with their start.
+    A time member is of no use if its calendar columns disagree with its start.
     """
-    members = warehouse.read(dimension.table)
-    if dimension is not TIME:
-        return members
-    nearby = [F.col(name).isin(*{m[name] for m in months}) for name in BY_MONTH.partition_by]
-    sound = [F.col(name) == part for name, part in calendar_parts(F.col("start_time")).items()]
-    return members.filter(all_of([*nearby, *sound]))
+    if dimension is TIME:
+        nearby = [F.col(name).isin(*{m[name] for m in months}) for name in BY_MONTH.partition_by]
+        sound = [F.col(name) == part for name, part in calendar_parts(F.col("start_time")).items()]
+        return members.filter(all_of([*nearby, *sound]))
+    natural_id = [name for name in dimension.attributes if name in _IDENTITY]
+    if natural_id:
+        return members.join(sessions.select(*natural_id).distinct(), natural_id, "semi")
+    return members
 
 
 def _facts(sessions: DataFrame, members: Star, replaced: DataFrame) -> DataFrame:

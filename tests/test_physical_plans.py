@@ -16,6 +16,7 @@ from chargemart.lookups import jobs as lookups
 from chargemart.lookups import listings, selective
 from chargemart.model import FACTS
 from chargemart.plans import jobs as loads
+from chargemart.plans.history import user_type_versions
 from chargemart.reports import jobs as reports
 from chargemart.reports.standard import COST_BY_USER_TYPE
 from chargemart.sources.scratch import materialize
@@ -150,6 +151,10 @@ def test_the_foreign_key_audit_scans_the_facts_once_and_joins_nothing(spark, sma
     assert plan.count(FACTS) == 1 and "Join" not in plan
 
 
+def test_both_sides_of_the_history_join_share_one_scan(spark, small):
+    assert final_plan(user_type_versions(read_staging(spark, small))).count("FileScan") == 1
+
+
 def test_hot_members_are_split_in_star_joins(spark, medium, as_if_large):
     star = read_star(spark, medium)
     star = star.with_table(FACTS, with_hot_value(star.facts, "session_key", "user_key", "time_key"))
