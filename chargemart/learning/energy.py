@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from chargemart.star import Star
 def estimate_energy(star: Star, learn_before: str) -> DataFrame:
     """``predicted_kwh`` for the facts without energy ('missing') and for later ones ('test').
 
-    A random forest learns from the plausible facts that start before ``learn_before``. The test
+    A decision tree learns from the plausible facts that start before ``learn_before``. The test
     facts show how far the estimates can be trusted; their energy reaches no prediction.
     """
     energy, clues = F.col("energy_consumed_kwh"), _clues()
@@ -38,15 +38,8 @@ def estimate_energy(star: Star, learn_before: str) -> DataFrame:
     training = sessions.filter(F.col("role") == "training").withColumn("label", hundredths(energy))
     scored = sessions.filter(F.col("role") != "training")
     if count := training.count():
-        forest = RandomForestRegressor(
-            numTrees=8,
-            maxDepth=8,
-            maxBins=64,
-            minInstancesPerNode=3,
-            featureSubsetStrategy="0.7",
-            seed=SEED,
-        )
-        scored = forest.fit(in_fixed_order(training, "session_key", count)).transform(scored)
+        tree = DecisionTreeRegressor(maxDepth=9, maxBins=64, minInstancesPerNode=5, seed=SEED)
+        scored = tree.fit(in_fixed_order(training, "session_key", count)).transform(scored)
     else:
         scored = scored.withColumn("prediction", F.lit(0.0))
     predicted = (F.col("prediction") / 100).alias("predicted_kwh")

@@ -15,6 +15,8 @@ from chargemart.learning.features import SEED, in_fixed_order, text_code, tree_f
 # The commonest labels get a class each. All others, in practice typing errors, share one more
 # class, which is learned like the rest and suggested as the commonest label.
 _OWN_CLASSES = 24
+_MAX_TREES = 16
+_ROWS_FOR_ONE_TREE = 500_000
 
 _READINGS = (
     "battery_capacity_kwh",
@@ -50,22 +52,27 @@ def suggest_user_types(staging: DataFrame, learn_before: str) -> DataFrame:
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels) + 1}}
     class_number = F.array_position(F.lit(labels), label).alias("class", metadata=classes)
     training = training.select("session_id", "features", class_number)
-    forest = RandomForestClassifier(
-        labelCol="class",
-        numTrees=12,
-        maxDepth=8,
-        minInstancesPerNode=3,
-        featureSubsetStrategy="0.5",
-        seed=SEED,
-    )
     size = sum(row["count"] for row in commonest)
-    model = forest.fit(in_fixed_order(training, "session_id", size))
+    model = _forest(size).fit(in_fixed_order(training, "session_id", size))
     predicted = F.get(F.lit([labels[0], *labels]), F.col("prediction").cast("int"))
     return model.transform(scored).select(
         "session_id", "role", label, predicted.alias("predicted_label")
     )
 
 
+def _forest(rows: int) -> RandomForestClassifier:
+    """More trees steady a model of few rows. With many rows they would add only cost."""
+    trees = min(max(_ROWS_FOR_ONE_TREE // rows, 1), _MAX_TREES)
+    return RandomForestClassifier(
+        labelCol="class",
+        numTrees=trees,
+        maxDepth=8,
+        minInstancesPerNode=3,
+        featureSubsetStrategy="0.5" if trees > 1 else "all",
+        seed=SEED,
+    )
+
+
 def _behaviour() -> list[Column]:
     price = ratio(rescale_cost(F.col("charging_cost_usd")), F.col("energy_consumed_kwh"))
     return [

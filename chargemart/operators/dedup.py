@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from chargemart.functions.logic import any_null
 from chargemart.sources.scratch import materialize
 
+_VERSIONS_PER_SALT = 10_000
+
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Keep, of rows equal in ``keys``, the one with the highest value of the unique ``order``.
@@ -36,7 +38,7 @@ def superseded_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFra
     """The rows that ``keep_last`` removes, each with the row kept instead in the struct ``kept``.
 
     Only keys are shuffled to find the repeated ones, and every row then meets just its group's
-    last row, never all the later ones.
+    last row, never all the later ones. A large group is salted in proportion to its size.
     """
     repeated = materialize(
         rows.dropna(subset=list(keys))
@@ -46,8 +48,12 @@ def superseded_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFra
     )
     versions = materialize(rows.join(repeated, list(keys)))
     is_last = F.col(order) == F.col("last")
-    kept = versions.filter(is_last).select("last", F.struct(*rows.columns).alias("kept"))
-    return versions.filter(~is_last).join(kept, "last").select(*rows.columns, "kept")
+    salts = F.ceil(F.col("versions") / _VERSIONS_PER_SALT)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+    whole_row = F.struct(*rows.columns).alias("kept")
+    kept = versions.filter(is_last).select("last", every_salt, whole_row)
+    earlier = versions.filter(~is_last).withColumn("salt", F.pmod(F.xxhash64(order), salts))
+    return earlier.join(kept, ["last", "salt"]).select(*rows.columns, "kept")
 
 
 def _apart_if_null(keys: Sequence[str], order: str) -> Column:

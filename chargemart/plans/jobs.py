@@ -286,7 +286,7 @@ def _rebuild_dimension(
     spark: SparkSession, source: str, target: str | None, dimension: Dimension
 ) -> DataFrame:
     warehouse = open_target(spark, target)
-    if FACTS in warehouse:
+    if FACTS in warehouse and not warehouse.read(FACTS).isEmpty():
         raise ValueError(f"new keys in {dimension.table} would orphan the facts; reload the star")
     members = ETL.members(staging.clean_staging(read_staging(spark, source)), dimension)
     with scratch_scope(spark):

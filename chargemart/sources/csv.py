@@ -24,6 +24,9 @@ from chargemart.sources.scratch import materialize
 GOOD_LINE_COLUMNS = ("file_name", "line_no", *REPORTED_COLUMNS)
 BAD_LINE_COLUMNS = ("file_name", "line_no", "reason", "line_text")
 
+# Only a line feed ends a line; by default a lone carriage return would too.
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+
 _SCHEMA = schema_of(*REPORTED_COLUMNS)
 
 _ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -51,7 +54,7 @@ def bad_lines(records: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files in a folder and below it, not yet numbered."""
-    return locate_lines(spark.read.text(folder, recursiveFileLookup=True), folder)
+    return locate_lines(spark.read.text(folder, **TEXT_OPTIONS), folder)
 
 
 def locate_lines(text: DataFrame, folder: str) -> DataFrame:
@@ -63,7 +66,7 @@ def locate_lines(text: DataFrame, folder: str) -> DataFrame:
     return text.select(
         F.substr(path, F.lit(len(root) + 2)).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
+        F.rtrim("value", F.lit("\r")).alias("line_text"),
     )
 
 

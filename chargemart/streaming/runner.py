@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from chargemart.model import SCHEMAS
-from chargemart.sources.csv import locate_lines
+from chargemart.sources.csv import TEXT_OPTIONS, locate_lines
 from chargemart.sources.scratch import scratch_scope
 from chargemart.sources.warehouse import Warehouse
 
@@ -29,7 +29,8 @@ def csv_line_stream(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The lines of the CSV files that arrive in a folder."""
-    return locate_lines(_reader(spark, files_per_batch).schema("value string").text(folder), folder)
+    text = _reader(spark, files_per_batch).schema("value string").text(folder, **TEXT_OPTIONS)
+    return locate_lines(text, folder)
 
 
 def start_feed(

@@ -105,6 +105,12 @@ def test_sessions_are_numbered_in_order_across_files_splits_and_chunks(
     assert rejected == [(name, n, "bad") for name in names for n in range(10, 70, 10)]
 
 
+def test_a_carriage_return_inside_a_line_does_not_split_it(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", [line_with(user_id='"a\rb"')], line_break="\r\n")
+    loaded = jobs.csv_folder_load(spark, str(tmp_path))
+    assert rows_of(loaded, "user_id", "user_type") == [("a\rb", "commuter")]
+
+
 def test_a_strict_load_takes_everything_or_nothing(spark, tmp_path):
     inbox, target = tmp_path / "inbox", str(tmp_path / "warehouse")
     write_csv(inbox / "a.csv", [GOOD])

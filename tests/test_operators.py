@@ -44,6 +44,12 @@ def test_the_last_row_of_each_complete_key_survives(spark, pairs):
     assert rows_of(superseded_rows(table, "ab", "id"), "id", "kept.id") == replaced
 
 
+def test_a_group_large_enough_to_be_salted_loses_no_row(spark):
+    rows = spark.range(35_000).withColumn("key", F.lit("hot"))
+    found = superseded_rows(rows, ["key"], "id")
+    assert rows_of(found, "id", "kept.id") == [(n, 34_999) for n in range(34_999)]
+
+
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_numbers_are_gapless_and_independent_of_the_partitioning(spark, many_slices, partitions):
     numbered, last = number_rows(spark.range(500).repartition(partitions), "n", ["-id"], after=10)

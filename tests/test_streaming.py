@@ -14,6 +14,7 @@ from chargemart.audits.integrity import require_single_grain, require_valid_keys
 from chargemart.model import DIMENSIONS, FACTS, SESSION_IDENTITY, STAGING
 from chargemart.plans.sql import CHECKED_SESSIONS, LATEST_REPORTS, LOADED_COLUMNS
 from chargemart.streaming import feeds, jobs
+from chargemart.streaming.runner import table_stream
 from chargemart.summaries.sql import MONTHLY_CITY
 from tests.builders import (
     correction,
@@ -117,6 +118,21 @@ def test_corrections_replace_retract_and_revive_facts_without_moving_keys(spark,
     assert all(old <= new for old, new in zip(members, later_members))
 
 
+def test_a_running_feed_publishes_each_delivery(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    feed = feeds.keep_latest(table_stream(spark, str(inbox), STAGING), warehouse, every="1 second")
+    try:
+        for count, session_id in enumerate([5, 3], start=1):
+            write_table(tmp_path / "upload", STAGING, [correction(session_id, of=1)])
+            (tmp_path / "upload").rename(inbox / f"{count}.parquet")
+            feed.processAllAvailable()
+            published = Warehouse(spark, warehouse.location).read(feeds.LATEST_SESSIONS)
+            assert rows_of(published, "session_id", "reports_count") == [(5, count)]
+    finally:
+        feed.stop()
+
+
 def test_csv_files_are_ingested_once_as_they_arrive(spark, tmp_path):
     inbox, target = tmp_path / "inbox", str(tmp_path / "out")
     write_csv(inbox / "b.csv", [csv_line(report(1)), "made up, and bad", csv_line(report(2))])
