@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargemart.functions.logic import all_of, any_of
+from chargemart.functions.logic import all_of
 from chargemart.functions.times import wall_clock
 from chargemart.model import FACT_COLUMNS, STATION, TIME, USER, Dimension
+from chargemart.operators.pruning import near_keys_of
 from chargemart.sources.layout import Layout
 from chargemart.star import Star
 
@@ -23,10 +24,6 @@ MEMBERS_BY_NATURAL_ID = {
     TIME.table: Layout(sort_by=["start_time", "time_key"]),
 }
 
-# Member keys reach the fact scan as at most this many ranges, one per block of 2**20 keys.
-_MAX_KEY_RANGES = 64
-_KEY_BLOCK_BITS = 20
-
 
 def facts_with_keys(facts: DataFrame, **keys: int) -> DataFrame:
     """The facts that have all the given key values. The filter is evaluated inside the scan."""
@@ -35,18 +32,8 @@ def facts_with_keys(facts: DataFrame, **keys: int) -> DataFrame:
 
 
 def facts_of_members(facts: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """Join the facts to a small selection of members, scanning only the key ranges it covers.
-
-    A join alone pushes nothing into a Parquet scan. The ranges only let it skip row groups; the
-    join decides, so the result is the same however scattered the keys are.
-    """
-    bounds = F.min(key), F.max(key)
-    blocks = members.groupBy(F.shiftright(key, _KEY_BLOCK_BITS).alias("block")).agg(*bounds)
-    ranges = blocks.orderBy("block").drop("block").take(_MAX_KEY_RANGES + 1)
-    if len(ranges) > _MAX_KEY_RANGES:
-        ranges = members.agg(*bounds).collect()
-    nearby = any_of(F.col(key).between(low, high) for low, high in ranges)
-    return facts.select(*FACT_COLUMNS).filter(nearby).join(members, key)
+    """Join the facts to a small selection of members, scanning only the keys near theirs."""
+    return near_keys_of(facts.select(*FACT_COLUMNS), members, key).join(members, key)
 
 
 def facts_with_attribute(star: Star, dimension: Dimension, name: str, value: object) -> DataFrame:

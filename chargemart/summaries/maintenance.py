@@ -13,7 +13,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargemart.model import TIME
 from chargemart.operators.constraints import repeated_keys, require_none
+from chargemart.operators.pruning import near_keys_of
 from chargemart.operators.reconcile import MATCH, reconcile
 from chargemart.operators.relational import sort_order, sort_rows, stack, top_rows
 from chargemart.reports.measures import parts_from_parts, values_from_parts
@@ -87,14 +89,19 @@ def create_summary(warehouse: Warehouse, star: Star, name: str) -> None:
 
 
 def merge_facts(warehouse: Warehouse, name: str, new_facts: Star) -> None:
-    """Add the facts of a star to a summary, rewriting only the periods that they fall into."""
+    """Add the facts of a star to a summary, rewriting only the periods that they fall into.
+
+    The time dimension is as large as all the facts together, so only the batch's part is read.
+    """
     report = SUMMARIES[name].report
+    times = near_keys_of(new_facts.members(TIME), new_facts.facts, TIME.key)
+    added = report.parts(new_facts.with_table(TIME.table, times))
 
     def add_up(parts: DataFrame) -> DataFrame:
         return _storable(name, parts.groupBy(*report.by).agg(*parts_from_parts(report.measures)))
 
     with scratch_scope(warehouse.spark):
-        merge_into(warehouse, name, materialize(report.parts(new_facts)), add_up)
+        merge_into(warehouse, name, materialize(added), add_up)
 
 
 def catch_up(warehouse: Warehouse, star: Star, name: str, batches: int = 1) -> int:
