@@ -11,12 +11,9 @@ from chargemart.functions.numbers import ratio
 from chargemart.functions.text import fold_case
 from chargemart.functions.times import wall_clock
 from chargemart.learning.features import SEED, in_fixed_order, text_code, tree_features
+from chargemart.sources.scratch import materialize, scratch_scope
 
-# The commonest labels get a class each. All others, in practice typing errors, share one more
-# class, which is learned like the rest and suggested as the commonest label.
-_OWN_CLASSES = 24
-_MAX_TREES = 16
-_ROWS_FOR_ONE_TREE = 500_000
+MAX_TRAINING_ROWS = 50_000
 
 _READINGS = (
     "battery_capacity_kwh",
@@ -29,11 +26,14 @@ _READINGS = (
 )
 
 
-def suggest_user_types(staging: DataFrame, learn_before: str) -> DataFrame:
+def suggest_user_types(
+    staging: DataFrame, learn_before: str, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """``predicted_label`` for the reports without a type ('missing') and later ones ('test').
 
-    A random forest learns from the typed reports that start before ``learn_before``. It sees
-    how a session was charged, never who charged it.
+    A random forest learns from the typed reports that start before ``learn_before``, or from a
+    random ``max_training_rows`` of them. Every label among these is a class, and the forest is the
+    same at every size. It sees how a session was charged, never who charged it.
     """
     label = F.col("label")
     is_early = F.col("start_time") < wall_clock(learn_before)
@@ -41,34 +41,46 @@ def suggest_user_types(staging: DataFrame, learn_before: str) -> DataFrame:
     reports = staging.withColumn("label", F.nullif(fold_case("user_type"), F.lit(""))).select(
         "session_id", role.alias("role"), label, tree_features(_behaviour())
     )
-    training = reports.filter(F.col("role") == "training")
+    typed = reports.filter(F.col("role") == "training")
     scored = reports.filter(F.col("role") != "training")
 
-    commonest = training.groupBy(label).count().orderBy(F.desc("count"), label).take(_OWN_CLASSES)
-    if not commonest:
-        nothing = F.lit(None).cast("string").alias("predicted_label")
-        return scored.select("session_id", "role", label, nothing)
-    labels = [row["label"] for row in commonest]
-    classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels) + 1}}
-    class_number = F.array_position(F.lit(labels), label).alias("class", metadata=classes)
-    training = training.select("session_id", "features", class_number)
-    size = sum(row["count"] for row in commonest)
-    model = _forest(size).fit(in_fixed_order(training, "session_id", size))
-    predicted = F.get(F.lit([labels[0], *labels]), F.col("prediction").cast("int"))
+    with scratch_scope(staging.sparkSession):
+        training, size = _sample(typed, max_training_rows)
+        labels = sorted(row["label"] for row in training.select(label).distinct().collect())
+        if not labels:
+            nothing = F.lit(None).cast("string").alias("predicted_label")
+            return scored.select("session_id", "role", label, nothing)
+        classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}
+        class_number = (F.array_position(F.lit(labels), label) - 1).alias("class", metadata=classes)
+        training = training.select("session_id", "features", class_number)
+        model = _forest().fit(in_fixed_order(training, "session_id", size))
+    predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
     return model.transform(scored).select(
         "session_id", "role", label, predicted.alias("predicted_label")
     )
 
 
-def _forest(rows: int) -> RandomForestClassifier:
-    """More trees steady a model of few rows. With many rows they would add only cost."""
-    trees = min(max(_ROWS_FOR_ONE_TREE // rows, 1), _MAX_TREES)
+def _sample(rows: DataFrame, limit: int) -> tuple[DataFrame, int]:
+    """The rows with the lowest hashes. A generous cut first keeps most others out of the sort."""
+    count = rows.count()
+    draw = F.pmod(F.xxhash64("session_id"), F.lit(2**52)) / 2**52
+    likely = rows.filter(draw * count < 2 * limit + 100)
+    return materialize(likely.orderBy(draw, "session_id").limit(limit)), min(count, limit)
+
+
+def _forest() -> RandomForestClassifier:
+    """Entropy halves the classes at each split, so that shallow trees can tell many apart.
+
+    Every split sees all features, since a tree stops growing where its subset has no useful one.
+    """
     return RandomForestClassifier(
         labelCol="class",
-        numTrees=trees,
-        maxDepth=8,
+        numTrees=8,
+        maxDepth=9,
+        maxBins=128,
+        impurity="entropy",
         minInstancesPerNode=3,
-        featureSubsetStrategy="0.5" if trees > 1 else "all",
+        featureSubsetStrategy="all",
         seed=SEED,
     )
 
