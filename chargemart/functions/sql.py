@@ -40,7 +40,11 @@ MEAN_ENERGY = f"{mean('energy_consumed_kwh')} AS avg_energy_kwh"
 MEAN_COST = f"{mean('charging_cost_usd')} AS avg_cost_usd"
 MEAN_MINUTES = f"{mean('charging_duration_min')} AS avg_duration_min"
 
-DAY_PART = "['Night', 'Morning', 'Afternoon', 'Evening'][coalesce(hour(start_time), 0) // 6 + 1]"
+DAY_PART = """CASE
+    WHEN start_time IS NULL OR hour(start_time) < 6 THEN 'Night'
+    WHEN hour(start_time) < 12 THEN 'Morning'
+    WHEN hour(start_time) < 18 THEN 'Afternoon'
+    ELSE 'Evening' END"""
 NEGATIVE_READING = (
     "least(energy_consumed_kwh, charging_cost_usd, distance_driven_km, vehicle_age_years) < 0"
 )
@@ -53,5 +57,5 @@ COMPLETE = (
     f"({IDENTIFIED} AND (user_type || vehicle_model || location_city || end_time) IS NOT NULL)"
 )
 WITHIN_LIMITS = """(
-    greatest(charging_duration_min - 1000, energy_consumed_kwh - 500,
-             soc_end_pct - 100, -soc_start_pct) > 0) IS NOT TRUE"""
+    charging_duration_min > 1000 OR energy_consumed_kwh > 500
+    OR soc_start_pct < 0 OR soc_end_pct > 100) IS NOT TRUE"""

@@ -29,10 +29,11 @@ SELECT station_id, location_city, {ENERGY}, {SESSIONS}
 FROM {facts_with("station")} GROUP BY ALL ORDER BY 3 DESC NULLS FIRST, 1, 2 LIMIT 10"""
 
 ENERGY_BY_BATTERY = f"""
-SELECT coalesce(
-        ['<40', '40-59.99', '60-79.99'][
-            greatest(floor(coalesce(battery_capacity_kwh, 80) / 20), 1)::INTEGER],
-        '>=80') AS battery_bucket,
+SELECT CASE
+        WHEN battery_capacity_kwh < 40 THEN '<40'
+        WHEN battery_capacity_kwh < 60 THEN '40-59.99'
+        WHEN battery_capacity_kwh < 80 THEN '60-79.99'
+        ELSE '>=80' END AS battery_bucket,
     {MEAN_ENERGY}, {SESSIONS}
 FROM {facts_with("vehicle")} GROUP BY ALL ORDER BY 1"""
 
