@@ -2,25 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from heapq import nlargest
+from itertools import pairwise
 
-from chargemart.functions.logic import any_of
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-# Keys reach the scan as one range per block of 2**20, or as one range if there are too many.
-_KEY_BLOCK_BITS = 20
-_MAX_KEY_RANGES = 64
+MAX_KEY_RANGES = 64
+_MAX_BLOCKS = 20_000
 
 
 def near_keys_of(rows: DataFrame, selection: DataFrame, key: str) -> DataFrame:
     """The rows whose integer key lies in the ranges that a selection's keys cover.
 
-    A join alone pushes nothing into a Parquet scan, but these ranges let it skip row groups.
-    Every row that the join would match is kept, however scattered the keys are.
+    A join alone pushes nothing into a Parquet scan, but these ranges let it skip row groups and
+    pages. Every row that the join would match is kept, however scattered the keys are.
+    """
+    return rows.filter(is_near_keys_of(selection, key))
+
+
+def is_near_keys_of(selection: DataFrame, key: str) -> Column:
+    ranges = (f"{key} >= {low}L AND {key} <= {high}L" for low, high in key_ranges(selection, key))
+    return F.expr(" OR ".join(ranges) or "false")
+
+
+def key_ranges(selection: DataFrame, key: str) -> list[tuple[int, int]]:
+    """At most ``MAX_KEY_RANGES`` ranges that cover all keys and leave out the widest gaps.
+
+    Keys are gathered in the finest blocks of which there are few enough to collect.
     """
-    bounds = F.min(key), F.max(key)
-    blocks = selection.groupBy(F.shiftright(key, _KEY_BLOCK_BITS).alias("block")).agg(*bounds)
-    ranges = blocks.dropna().orderBy("block").drop("block").take(_MAX_KEY_RANGES + 1)
-    if len(ranges) > _MAX_KEY_RANGES:
-        ranges = selection.agg(*bounds).collect()
-    return rows.filter(any_of(F.col(key).between(low, high) for low, high in ranges))
+    keys = selection.select(key).dropna()
+    for bits in range(0, 64, 8):
+        blocks = keys.groupBy(F.shiftright(key, bits).alias("block")).agg(F.min(key), F.max(key))
+        spans = blocks.orderBy("block").drop("block").take(_MAX_BLOCKS + 1)
+        if len(spans) <= _MAX_BLOCKS:
+            break
+    inner = range(1, len(spans))
+    widest = nlargest(MAX_KEY_RANGES - 1, inner, key=lambda at: spans[at][0] - spans[at - 1][1])
+    cuts = sorted({0, *widest, len(spans)})
+    return [(spans[start][0], spans[end - 1][1]) for start, end in pairwise(cuts)]
