@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chargemart.analytics import capacity, cities, estimates, users, vehicles
 from chargemart.analytics.outlier_limits import energy_limits
 from chargemart.analytics.spellings import spelling_groups
+from chargemart.sources.scratch import keep_only_result
 from chargemart.sources.tables import read_staging, read_star
 
 
@@ -76,7 +77,7 @@ def approx_heavy_ids(spark: SparkSession, source: str, share: float = 0.005) ->
 
 def adaptive_outlier_limits(spark: SparkSession, source: str) -> DataFrame:
     """An energy outlier limit for each vehicle model, derived from its own sessions."""
-    return energy_limits(read_star(spark, source))
+    return keep_only_result(spark, lambda: energy_limits(read_star(spark, source)))
 
 
 def city_spelling_groups(spark: SparkSession, source: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chargemart.functions.numbers import hundredths
 from chargemart.model import VEHICLE
 from chargemart.operators.relational import join_null_safe
-from chargemart.sources.scratch import materialize
+from chargemart.sources.scratch import materialize, supersede
 from chargemart.star import Star
 
 DEVIATIONS = 3
@@ -34,7 +34,7 @@ def energy_limits(star: Star, max_passes: int = MAX_PASSES) -> DataFrame:
     for passes in range(1, max_passes + 1):
         survivors = join_null_safe(histogram, kept, ["vehicle_model"]).filter(_survives())
         removed_any = (F.sum("count") < F.max("n")).cast("int")
-        kept = materialize(_describe(survivors, F.max("passes") + removed_any, F.max("initial")))
+        kept = supersede(kept, _describe(survivors, F.max("passes") + removed_any, F.max("initial")))
         if kept.filter(F.col("passes") == passes).isEmpty():
             break
     mean = F.col("total").cast("double") / F.col("n") / 100

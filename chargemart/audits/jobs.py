@@ -9,6 +9,7 @@ from chargemart.audits import dry_runs, integrity, raw_data
 from chargemart.model import CSV_LINES, DIMENSIONS, PRIMARY_KEYS
 from chargemart.operators.constraints import require_primary_keys
 from chargemart.plans.staging import clean_staging
+from chargemart.sources.scratch import keep_only_result
 from chargemart.sources.tables import read_staging, read_star, read_table
 
 
@@ -66,9 +67,9 @@ def staging_key_lookup(spark: SparkSession, source: str) -> DataFrame:
 
 def load_grain_audit(spark: SparkSession, source: str) -> DataFrame:
     """Why each staging row gets no fact in the clean-first load, or how many it gets."""
-    return dry_runs.trace_rows(read_staging(spark, source))
+    return keep_only_result(spark, lambda: dry_runs.trace_rows(read_staging(spark, source)))
 
 
 def etl_elt_comparison(spark: SparkSession, source: str) -> DataFrame:
     """Where, month by month, cleaning first and loading first give different warehouses."""
-    return dry_runs.compare_loads(read_staging(spark, source))
+    return keep_only_result(spark, lambda: dry_runs.compare_loads(read_staging(spark, source)))

@@ -10,7 +10,8 @@ from chargemart.learning.anomalies import ANOMALY_THRESHOLD, score_sessions
 from chargemart.learning.energy import estimate_energy
 from chargemart.learning.forecast import forecast_energy, forecast_errors
 from chargemart.learning.segments import segment_users
-from chargemart.learning.user_types import suggest_user_types
+from chargemart.learning.user_types import MAX_TRAINING_ROWS, suggest_user_types
+from chargemart.sources.scratch import keep_only_result
 from chargemart.sources.tables import open_target, read_staging, read_star
 
 log = logging.getLogger(__name__)
@@ -25,14 +26,17 @@ def missing_energy_model(
     spark: SparkSession, source: str, learn_before: str = "2024-10-01"
 ) -> DataFrame:
     """Estimates for missing meter values, and for held-out facts to measure them by."""
-    return estimate_energy(read_star(spark, source), learn_before)
+    return keep_only_result(spark, lambda: estimate_energy(read_star(spark, source), learn_before))
 
 
 def user_type_model(
-    spark: SparkSession, source: str, learn_before: str = "2025-10-01"
+    spark: SparkSession,
+    source: str,
+    learn_before: str = "2025-10-01",
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Suggested types for reports without one, and for held-out reports to measure them by."""
-    return suggest_user_types(read_staging(spark, source), learn_before)
+    return suggest_user_types(read_staging(spark, source), learn_before, max_training_rows)
 
 
 def city_energy_forecast(
@@ -56,4 +60,4 @@ def session_anomaly_scores(
     spark: SparkSession, source: str, threshold: float = ANOMALY_THRESHOLD
 ) -> DataFrame:
     """A score for how badly each fact's energy, cost, duration and charge fit together."""
-    return score_sessions(read_star(spark, source), threshold)
+    return keep_only_result(spark, lambda: score_sessions(read_star(spark, source), threshold))

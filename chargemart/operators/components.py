@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.operators.relational import join_null_safe
-from chargemart.sources.scratch import materialize
+from chargemart.sources.scratch import materialize, supersede
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _settled(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = supersede(links, _small_star(_large_star(links)))
     return links
 
 

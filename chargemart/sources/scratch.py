@@ -7,16 +7,19 @@ nothing, and later readers still get column pruning and true sizes for their joi
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chargemart.sources.files import hadoop_path
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+# For each open scope, outermost first, the folders that it will remove.
+_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("scopes", default=())
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,13 +40,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, outlive_scope: bool = False) -> DataFrame:
-    """Compute rows once, durably, and return them as a plain scan."""
+    """Compute rows once, durably, and return them as a plain scan.
+
+    Rows that outlive the present ``scratch_scope`` belong to the one around it, if there is one.
+    """
     folder = new_folder(rows.sparkSession, "scratch")
     rows.write.parquet(folder)
-    made = _made_in_scope.get()
-    if made is not None and not outlive_scope:
-        made.append(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    if owners := _scopes.get()[: -1 if outlive_scope else None]:
+        owners[-1].append(folder)
+    scan = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _folder_of[scan] = folder
+    return scan
+
+
+def supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next pass of a loop and remove the last, which ``materialize`` returned."""
+    following = materialize(rows)
+    _remove(rows.sparkSession, _folder_of.pop(previous))
+    return following
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize a result, and remove the intermediates that it took."""
+    with scratch_scope(spark):
+        return materialize(compute(), outlive_scope=True)
 
 
 @contextmanager
@@ -54,11 +74,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     afterwards, unless they were told to outlive the scope.
     """
     made: list[str] = []
-    token = _made_in_scope.set(made)
+    token = _scopes.set((*_scopes.get(), made))
     try:
         yield
     finally:
-        _made_in_scope.reset(token)
+        _scopes.reset(token)
         for folder in made:
-            system, location = hadoop_path(spark, folder)
-            system.delete(location, True)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, location = hadoop_path(spark, folder)
+    system.delete(location, True)
