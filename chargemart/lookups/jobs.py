@@ -1,20 +1,22 @@
 """Jobs that fetch or list facts of the star at ``source``.
 
-Those with a ``target`` first store there, unless they find them, tables arranged for their kind
-of read. Later calls with the same target only read.
+Those with a ``target`` answer from copies there that are arranged for their kind of read. A copy
+is written again when its source has changed, and otherwise only read. One access path never
+displaces another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargemart.lookups import listings, selective
-from chargemart.model import FACTS, STATION, TIME, USER
+from chargemart.model import FACTS, STATION, TIME, USER, VEHICLE, Dimension
 from chargemart.operators.relational import stack
-from chargemart.sources.layout import Layout
-from chargemart.sources.tables import current_star, open_target, read_star, replace_tables
+from chargemart.sources.access_paths import layout_for
+from chargemart.sources.tables import mirror, open_target, read_star
 from chargemart.star import Star
 
 
@@ -30,8 +32,8 @@ def fact_layout_and_lookups(
     user_key: int = 101,
     vehicle_key: int = 5,
 ) -> DataFrame:
-    """A user's facts, and those with one vehicle, from facts sorted by user and vehicle."""
-    facts = _arranged(spark, source, target, {FACTS: selective.FACTS_BY_USER}).facts
+    """A user's facts, and those with one vehicle, from facts arranged for both keys."""
+    facts = _arranged(spark, source, target, facts_by=[USER, VEHICLE]).facts
     of_user = selective.facts_with_keys(facts, user_key=user_key)
     with_vehicle = selective.facts_with_keys(of_user, vehicle_key=vehicle_key)
     return stack("lookup", {"user": of_user, "user_vehicle": with_vehicle})
@@ -44,14 +46,11 @@ def sessions_by_natural_id(
     user_id: str = "U-00000101",
     station_id: str = "ST-00000002",
 ) -> DataFrame:
-    """One user's and one station's facts, through dimensions sorted by their natural ids."""
-    layouts = {d.table: selective.MEMBERS_BY_NATURAL_ID[d.table] for d in (USER, STATION)}
-    star = _arranged(spark, source, target, layouts)
-    found = {
-        "user": selective.facts_with_attribute(star, USER, "user_id", user_id),
-        "station": selective.facts_with_attribute(star, STATION, "station_id", station_id),
-    }
-    return stack("lookup", found)
+    """One user's and one station's facts, in one scan of facts arranged for both."""
+    star = _arranged(spark, source, target, facts_by=[USER, STATION], members=[USER, STATION])
+    users = selective.members_where(star, USER, F.col("user_id") == user_id)
+    stations = selective.members_where(star, STATION, F.col("station_id") == station_id)
+    return selective.look_up(star.facts, {"user": [users], "station": [stations]})
 
 
 def sessions_in_time_range(
@@ -62,11 +61,8 @@ def sessions_in_time_range(
     end: str = "2024-04-01",
 ) -> DataFrame:
     """The sessions that start within a period, from times and facts sorted for range reads."""
-    layouts = {
-        TIME.table: selective.MEMBERS_BY_NATURAL_ID[TIME.table],
-        FACTS: selective.FACTS_BY_TIME,
-    }
-    sessions = selective.sessions_between(_arranged(spark, source, target, layouts), start, end)
+    star = _arranged(spark, source, target, facts_by=[TIME], members=[TIME])
+    sessions = selective.sessions_between(star, start, end)
     return sessions.select(
         "session_key",
         "start_time",
@@ -99,12 +95,12 @@ def sessions_by_sort_merge_join(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sessions_by_hash_join(spark: SparkSession, source: str) -> DataFrame:
-    """The listing with user and vehicle, by shuffling both sides but sorting neither."""
+    """The listing with user and vehicle, joining the vehicles by a shuffled hash table."""
     return sessions_with_user_and_vehicle(spark, source, strategy="shuffle_hash")
 
 
 def sessions_by_broadcast_join(spark: SparkSession, source: str) -> DataFrame:
-    """The listing with user and vehicle, without moving the facts while the dimensions fit."""
+    """The listing with user and vehicle, probing a broadcast of the vehicles for each fact."""
     return sessions_with_user_and_vehicle(spark, source, strategy="broadcast")
 
 
@@ -113,22 +109,15 @@ def session_list_preview(spark: SparkSession, source: str, count: int = 100) ->
     return listings.first_sessions(read_star(spark, source), listings.USER_AND_VEHICLE, count)
 
 
-def join_strategy_comparison(spark: SparkSession, source: str) -> DataFrame:
-    """Run both listings under every join algorithm, to confirm that a hint changes no row."""
-    star = read_star(spark, source)
-    compared = {
-        "user_and_vehicle": listings.compare_strategies(star, listings.USER_AND_VEHICLE),
-        "date_and_station": listings.compare_strategies(star, listings.DATE_AND_STATION),
-    }
-    return stack("listing", compared)
-
-
 def _arranged(
-    spark: SparkSession, source: str, target: str | None, layouts: Mapping[str, Layout]
+    spark: SparkSession,
+    source: str,
+    target: str | None,
+    facts_by: Sequence[Dimension],
+    members: Sequence[Dimension] = (),
 ) -> Star:
-    """The source's star, with the named tables read from the target in the given layouts."""
-    warehouse = open_target(spark, target)
-    star = current_star(warehouse, source)
-    unarranged = [name for name in layouts if warehouse.layout(name) != layouts[name]]
-    replace_tables(warehouse, {name: star.table(name) for name in unarranged}, layouts)
-    return current_star(warehouse, source)
+    """The source's star, with the facts and some dimensions read from arranged copies."""
+    warehouse, origin = open_target(spark, target), read_star(spark, source)
+    layout = layout_for(origin.facts, warehouse, *(dimension.key for dimension in facts_by))
+    layouts = {d.table: selective.MEMBERS_BY_NATURAL_ID[d.table] for d in members}
+    return mirror(warehouse, origin, {FACTS: layout, **layouts})

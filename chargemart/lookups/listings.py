@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargemart.model import FACTS, STATION, TIME, USER, VEHICLE, Dimension
-from chargemart.operators.relational import stack, top_rows
+from chargemart.model import ENVIRONMENT, FACTS, STATION, TIME, USER, VEHICLE, Dimension
+from chargemart.operators.relational import top_rows
 from chargemart.star import Star
 
 USER_AND_VEHICLE = {USER: "user_id", VEHICLE: "vehicle_model"}
@@ -17,7 +17,9 @@ DATE_AND_STATION = {TIME: "date", STATION: "station_id"}
 # There is no nested loop: comparing all pairs does not scale. A broadcast join is Spark's way
 # of probing a dimension once per fact without moving the facts.
 STRATEGIES = ("adaptive", "merge", "shuffle_hash", "broadcast")
-MAX_BROADCAST_BYTES = 64 * 2**20
+# A hash table cannot spill, so one is forced only on dimensions that do not grow with the facts.
+HASHABLE = (VEHICLE, ENVIRONMENT)
+MAX_HASHED_BYTES = 64 * 2**20
 _BYTES_PER_HASHED_ROW = 48
 
 # A preview first tries this many times the facts that it shows.
@@ -29,16 +31,18 @@ def list_sessions(
 ) -> DataFrame:
     """``session_key`` and one attribute per dimension, for every fact that has all the members.
 
-    'adaptive' leaves the algorithm to Spark. 'broadcast' applies only to a dimension whose
-    measured size allows it; a larger one is sort-merged.
+    'adaptive' leaves the algorithm to Spark, and 'merge' applies to all joins. 'shuffle_hash' and
+    'broadcast' apply to the dimensions in ``HASHABLE``, and fail if one of them is too large. The
+    growing dimensions are then left to Spark, at every size.
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown join strategy {strategy}; choose from {STRATEGIES}")
     for dimension, attribute in shown.items():
         members = star.members(dimension).select(dimension.key, attribute)
-        if strategy == "broadcast" and not _fits_broadcast(members, attribute):
-            members = members.hint("merge")
-        elif strategy != "adaptive":
+        if strategy == "merge":
+            members = members.hint(strategy)
+        elif strategy != "adaptive" and dimension in HASHABLE:
+            _require_small(members, attribute, dimension.table)
             members = members.hint(strategy)
         star = star.with_table(dimension.table, members)
     return star.join(*shown).select("session_key", *shown.values())
@@ -59,15 +63,8 @@ def first_sessions(star: Star, shown: Mapping[Dimension, str], count: int) -> Da
     return quick if quick.count() == count else first_of(keyed)
 
 
-def compare_strategies(star: Star, shown: Mapping[Dimension, str]) -> DataFrame:
-    """The size and an order-free checksum of one listing under each strategy; all must agree."""
-    checksum = F.bit_xor(F.xxhash64("session_key", *shown.values())).alias("checksum")
-    figures = [F.count("*").alias("row_count"), checksum]
-    results = {name: list_sessions(star, shown, name).agg(*figures) for name in STRATEGIES}
-    return stack("strategy", results)
-
-
-def _fits_broadcast(members: DataFrame, attribute: str) -> bool:
+def _require_small(members: DataFrame, attribute: str, table: str) -> None:
     width = F.coalesce(F.octet_length(F.col(attribute).cast("string")), F.lit(0))
-    size = members.agg(F.sum(width + _BYTES_PER_HASHED_ROW)).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    size = members.agg(F.sum(width + _BYTES_PER_HASHED_ROW)).first()[0] or 0
+    if size > MAX_HASHED_BYTES:
+        raise ValueError(f"{table} is too large for a forced hash table; use 'adaptive' or 'merge'")

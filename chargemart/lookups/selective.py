@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargemart.functions.logic import all_of
+from chargemart.functions.logic import all_of, any_of
 from chargemart.functions.times import wall_clock
-from chargemart.model import FACT_COLUMNS, STATION, TIME, USER, Dimension
-from chargemart.operators.pruning import near_keys_of
+from chargemart.model import FACT_COLUMNS, FACTS, STATION, TIME, USER, Dimension
+from chargemart.operators.pruning import is_near_keys_of, near_keys_of
+from chargemart.session import run_together
 from chargemart.sources.layout import Layout
 from chargemart.star import Star
 
-FACTS_BY_USER = Layout(
-    sort_by=["user_key", "vehicle_key", "session_key"], bloom_filters=["vehicle_key"]
-)
-FACTS_BY_TIME = Layout(sort_by=["time_key", "session_key"])
 MEMBERS_BY_NATURAL_ID = {
     USER.table: Layout(sort_by=["user_id", "user_key"]),
     STATION.table: Layout(sort_by=["station_id", "station_key"]),
@@ -36,14 +35,47 @@ def facts_of_members(facts: DataFrame, members: DataFrame, key: str) -> DataFram
     return near_keys_of(facts.select(*FACT_COLUMNS), members, key).join(members, key)
 
 
-def facts_with_attribute(star: Star, dimension: Dimension, name: str, value: object) -> DataFrame:
-    """The facts of all members that have an attribute value, such as one ``user_id``."""
-    members = star.members(dimension).filter(F.col(name) == value).select(dimension.key)
-    return facts_of_members(star.facts, members, dimension.key).select(*FACT_COLUMNS)
+def members_where(star: Star, dimension: Dimension, condition: Column) -> DataFrame:
+    """The keys of the members that meet a condition, such as all those of one ``user_id``."""
+    return star.members(dimension).filter(condition).select(dimension.key)
+
+
+def look_up(facts: DataFrame, lookups: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
+    """Answer several lookups in one scan: a row per ``lookup`` and fact.
+
+    A lookup is a list of selections, each a column of distinct keys of one dimension, and finds
+    the facts that are in all of them. Only the key ranges that some lookup needs are scanned.
+    """
+    selections = list(dict.fromkeys(chain(*lookups.values())))
+    ranges = run_together(facts.sparkSession, lambda s: is_near_keys_of(s, *s.columns), selections)
+    near = dict(zip(selections, ranges))
+    flags = {selection: f"selected_{number}" for number, selection in enumerate(selections)}
+    found = facts.filter(any_of(all_of(map(near.get, wanted)) for wanted in lookups.values()))
+    for selection, flag in flags.items():
+        found = found.join(selection.withColumn(flag, F.lit(True)), selection.columns, "left")
+    names = [
+        F.when(all_of(F.col(flags[selection]) for selection in wanted), name)
+        for name, wanted in lookups.items()
+    ]
+    return found.select(F.explode(F.array_compact(F.array(*names))).alias("lookup"), *FACT_COLUMNS)
+
+
+def with_members(facts: DataFrame, star: Star, *dimensions: Dimension) -> DataFrame:
+    """Add to a few stored facts their members' columns, null without a member, by pruned scans."""
+
+    def nearby(dimension: Dimension) -> tuple[str, DataFrame]:
+        return dimension.table, near_keys_of(star.members(dimension), facts, dimension.key)
+
+    members = dict(run_together(facts.sparkSession, nearby, dimensions))
+    return Star.of(**members, **{FACTS: facts}).join(*dimensions, how="left")
+
+
+def starts_between(start: str | datetime, end: str | datetime) -> Column:
+    """From ``start`` up to, not including, ``end``."""
+    return (F.col("start_time") >= wall_clock(start)) & (F.col("start_time") < wall_clock(end))
 
 
 def sessions_between(star: Star, start: str | datetime, end: str | datetime) -> DataFrame:
     """The facts that start from ``start`` up to, not including, ``end``, with their times."""
-    started = F.col("start_time")
-    times = star.members(TIME).filter((started >= wall_clock(start)) & (started < wall_clock(end)))
+    times = star.members(TIME).filter(starts_between(start, end))
     return facts_of_members(star.facts, times.select(TIME.key, *TIME.lookup), TIME.key)

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from chargemart.model import FACTS, STAGING
-from chargemart.plans.ingest import load_staging
+from chargemart.plans.ingest import load_folder
 from chargemart.plans.reload import reload_star
 from chargemart.plans.rules import ETL, LoadRules
 from chargemart.sources import csv
@@ -29,7 +29,7 @@ def run_chain(
     warehouse = Warehouse(spark, location)
     run = f"{rules.name} of {csv.folder_fingerprint(spark, input_folder)}"
     stages = {
-        STAGING: lambda: load_staging(warehouse, csv.read_lines(spark, input_folder)),
+        STAGING: lambda: load_folder(warehouse, input_folder),
         FACTS: lambda: reload_star(warehouse, warehouse.read(STAGING), rules, run),
         MONTHLY_CITY.name: lambda: rebuild_summaries(
             warehouse, warehouse.star(), verify=[MONTHLY_CITY.name]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +15,11 @@ from chargemart.sources.scratch import scratch_scope
 from chargemart.sources.tables import append_tables, replace_tables
 from chargemart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 REJECTED_LINES = "rejected_lines"
 LOADED_FILES = "loaded_files"
+SKIPPED_FILES = "skipped_files"
 CHECKED_FILES = "checked_files"
 CHECKED_BAD_LINES = "checked_bad_lines"
 
@@ -22,6 +27,26 @@ CHECKED_BAD_LINES = "checked_bad_lines"
 LINES_PER_CHUNK = 50_000
 
 
+def load_folder(warehouse: Warehouse, folder: str, strict: bool = False) -> DataFrame:
+    """``load_staging`` from all files in a folder. If ``strict``, a skipped file fails it too."""
+    with warehouse.transaction():
+        skipped = record_skipped_files(warehouse, folder)
+        if strict and skipped:
+            raise ValueError(f"a strict load cannot skip {skipped[0]}; rename it")
+        return load_staging(warehouse, csv.read_lines(warehouse.spark, folder), strict)
+
+
+def record_skipped_files(warehouse: Warehouse, folder: str) -> list[str]:
+    """List in ``skipped_files``, with a warning, what cannot be loaded under its present name."""
+    skipped = csv.skipped_files(warehouse.spark, folder)
+    if skipped:
+        log.warning("skipping %d files whose names begin with _ or a dot: %s", len(skipped), skipped)
+    if skipped or SKIPPED_FILES in warehouse:
+        names = F.explode(F.lit(skipped).cast("array<string>")).alias("file_name")
+        warehouse.replace(SKIPPED_FILES, warehouse.spark.range(1, numPartitions=1).select(names))
+    return skipped
+
+
 def load_staging(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -> DataFrame:
     """Replace staging by the good lines, numbered from 1 in order of file name and line.
 
@@ -32,7 +57,7 @@ def load_staging(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -
         records = csv.read_records(lines)
         if strict:
             require_none(csv.bad_lines(records), "bad line in a strict load")
-        return replace_tables(warehouse, _number_sessions(records, after=0))[STAGING]
+        return replace_tables(warehouse, number_sessions(records, after=0))[STAGING]
 
 
 def append_staging(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -47,7 +72,7 @@ def append_staging(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     with scratch_scope(warehouse.spark), warehouse.transaction():
         warehouse.create(STAGING, SCHEMAS[STAGING])
         after = highest(warehouse.read(STAGING), "session_id")
-        append_tables(warehouse, _number_sessions(csv.read_records(lines), after))
+        append_tables(warehouse, number_sessions(csv.read_records(lines), after))
     return warehouse.read(LOADED_FILES).join(offered.distinct(), "file_name", "semi")
 
 
@@ -70,7 +95,7 @@ def _chunk() -> Column:
     return F.expr(f"line_no div {LINES_PER_CHUNK}").alias("chunk")
 
 
-def _number_sessions(records: DataFrame, after: int) -> dict[str, DataFrame]:
+def number_sessions(records: DataFrame, after: int) -> dict[str, DataFrame]:
     """The rows that records add to staging, to the quarantine and to the ledger of files.
 
     Good lines are counted per chunk, the counts summed in order, and each chunk numbered alone.

@@ -21,7 +21,9 @@ from chargemart.model import (
     CSV_LINES,
     DIMENSIONS,
     ENVIRONMENT,
+    FACT_COLUMNS,
     FACTS,
+    LABELS,
     STAGING,
     STAR_TABLES,
     STATION,
@@ -36,11 +38,11 @@ from chargemart.plans.chain import run_chain
 from chargemart.plans.dimensions import add_members, assign_keys
 from chargemart.plans.history import user_type_versions
 from chargemart.plans.importing import import_star
-from chargemart.plans.reload import draft_dimensions, loaded_sessions, reload_star
+from chargemart.plans.orphans import REPAIRED_KEYS, adopt_orphans
+from chargemart.plans.reload import create_star, draft_dimensions, loaded_sessions, reload_star
 from chargemart.plans.rules import ELT, ETL, LOAD_RULES, SINGLE_GRAIN
 from chargemart.sources import csv
 from chargemart.sources.catalog import register_database
-from chargemart.sources.layout import BY_MONTH
 from chargemart.sources.scratch import scratch_scope
 from chargemart.sources.tables import (
     current_star,
@@ -60,12 +62,14 @@ def csv_folder_load(
     spark: SparkSession, source: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Replace staging by the CSV files in the folder ``source``, setting bad lines aside."""
-    return ingest.load_staging(open_target(spark, target), csv.read_lines(spark, source), strict)
+    return ingest.load_folder(open_target(spark, target), source, strict)
 
 
 def csv_folder_append(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append to staging those CSV files in the folder ``source`` that are not loaded yet."""
-    return ingest.append_staging(open_target(spark, target), csv.read_lines(spark, source))
+    warehouse = open_target(spark, target)
+    ingest.record_skipped_files(warehouse, source)
+    return ingest.append_staging(warehouse, csv.read_lines(spark, source))
 
 
 def csv_folder_to_summaries(
@@ -180,9 +184,9 @@ def warehouse_create_and_import(
 ) -> DataFrame:
     """Create the warehouse and its catalog database, and import a star with its keys enforced."""
     warehouse = open_target(spark, target)
-    counts = import_star(warehouse, read_star(spark, source))
+    create_star(warehouse)
     register_database(warehouse, database)
-    return counts
+    return import_star(warehouse, read_star(spark, source))
 
 
 def vehicle_battery_repair(
@@ -227,6 +231,16 @@ def dimension_duplicate_merge(
         return replace_tables(warehouse, merged.tables())[FACTS]
 
 
+def unknown_member_repair(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Point null and dangling foreign keys to an all-null member, so that no report loses a fact.
+
+    ``repaired_keys`` counts each fact's keys that this run changed.
+    """
+    warehouse = working_copy(spark, source, target, *(d.table for d in DIMENSIONS))
+    facts = adopt_orphans(warehouse, current_star(warehouse, source).facts)
+    return facts.select(*FACT_COLUMNS, REPAIRED_KEYS)
+
+
 def column_retype(
     spark: SparkSession, source: str, table: str, column: str, data_type: str
 ) -> DataFrame:
@@ -249,9 +263,7 @@ def dim_user_merge(spark: SparkSession, source: str, target: str | None = None)
 
 def fact_session_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge staging into the star; returns every fact as 'inserted', 'updated' or 'kept'."""
-    warehouse = working_copy(spark, source, target, *(d.table for d in DIMENSIONS))
-    if FACTS not in warehouse:
-        warehouse.replace(FACTS, merge.identified_facts(read_star(spark, source)), BY_MONTH)
+    warehouse = merge.mergeable_copy(spark, source, target)
     changes = merge.upsert_staging(warehouse, read_staging(spark, source))
     kept, inserted = F.col("session_id").isNull(), F.col("previous_key").isNull()
     facts = warehouse.read(FACTS).drop("session_id").join(changes, "session_key", "left")
@@ -288,6 +300,8 @@ def _rebuild_dimension(
     warehouse = open_target(spark, target)
     if FACTS in warehouse and not warehouse.read(FACTS).isEmpty():
         raise ValueError(f"new keys in {dimension.table} would orphan the facts; reload the star")
-    members = ETL.members(staging.clean_staging(read_staging(spark, source)), dimension)
+    members = ETL.members(staging.repaired_reports(read_staging(spark, source)), dimension)
+    # Labels are standardized once per distinct spelling of a member, not once per report.
+    members = standardize_text(members, set(LABELS) & set(dimension.attributes)).distinct()
     with scratch_scope(spark):
         return warehouse.replace(dimension.table, assign_keys(members, dimension))

@@ -2,15 +2,15 @@
 
 A correction has the same start as the session that it corrects. So the facts are kept in one
 folder per month of the start, each fact with the identity of its session, and a merge needs no
-dimension to find what it replaces. It reads only the months of its batch, and rewrites only those
-in which it replaces something.
+dimension to find what it replaces. It searches only the months of its batch, appends the new
+facts, and rewrites only the files, of bounded size, that hold a replaced one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chargemart.functions.charging import is_invalid
@@ -30,30 +30,23 @@ from chargemart.model import (
 from chargemart.operators.cleaning import delete_where
 from chargemart.operators.numbering import fill_numbers
 from chargemart.plans.dimensions import LAST_KEY, add_members, last_key, match_exactly
+from chargemart.plans.filing import mergeable, start_months, with_start_month
 from chargemart.plans.reload import create_star
 from chargemart.plans.repairs import add_efficiency
 from chargemart.plans.rules import reported_measures
 from chargemart.plans.staging import standardized_reports
 from chargemart.session import run_together
-from chargemart.sources.layout import BY_MONTH
+from chargemart.sources.access_paths import declare_access_paths, with_access_paths
+from chargemart.sources.layout import AS_COMPUTED, BY_MONTH
 from chargemart.sources.scratch import materialize, scratch_scope
-from chargemart.sources.warehouse import Warehouse
+from chargemart.sources.tables import read_star, working_copy
+from chargemart.sources.warehouse import FILE, Warehouse
 from chargemart.star import Star
 
 _IDENTITY = list(SESSION_IDENTITY)
 _MERGEABLE_FACTS = schema_of(*FACT_COLUMNS, "session_id", *_IDENTITY, *BY_MONTH.partition_by)
 
 
-def with_start_month(rows: DataFrame) -> DataFrame:
-    """Add the ``year`` and ``month`` under which a merged table files a row."""
-    parts = calendar_parts(F.col("start_time"))
-    return rows.withColumns({name: parts[name] for name in BY_MONTH.partition_by})
-
-
-def start_months(rows: DataFrame) -> list[Row]:
-    return BY_MONTH.partitions_of(with_start_month(rows))
-
-
 def identified_facts(star: Star) -> DataFrame:
     """The facts with their session's identity, each part null where its member is missing."""
     own = [name for name in star.facts.columns if name not in (*_IDENTITY, *BY_MONTH.partition_by)]
@@ -65,11 +58,25 @@ def identified_facts(star: Star) -> DataFrame:
 
 def prepare_for_merges(warehouse: Warehouse) -> None:
     """Create the star if absent, and refile facts from a reload or an import by month, once."""
+    layout = mergeable(warehouse.layout(FACTS))
     with warehouse.transaction():
-        warehouse.create(FACTS, _MERGEABLE_FACTS, BY_MONTH)
+        warehouse.create(FACTS, _MERGEABLE_FACTS, layout)
         create_star(warehouse)
-        if warehouse.layout(FACTS) != BY_MONTH:
-            warehouse.replace(FACTS, identified_facts(warehouse.star()), BY_MONTH)
+        if warehouse.layout(FACTS).partition_by != layout.partition_by:
+            warehouse.replace(FACTS, identified_facts(warehouse.star()), layout)
+
+
+def mergeable_copy(
+    spark: SparkSession, source: str, target: str | None, *access_paths: str
+) -> Warehouse:
+    """The target warehouse, after copying the tables of the star that it lacks from the source."""
+    warehouse = working_copy(spark, source, target, *(d.table for d in DIMENSIONS))
+    if FACTS not in warehouse:
+        layout = with_access_paths(mergeable(AS_COMPUTED), *access_paths)
+        warehouse.replace(FACTS, identified_facts(read_star(spark, source)), layout)
+    prepare_for_merges(warehouse)
+    declare_access_paths(warehouse, *access_paths)
+    return warehouse
 
 
 def upsert_staging(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
@@ -102,16 +109,16 @@ def merge_sessions(
         members = Star.of(**dict(run_together(warehouse.spark, extend, DIMENSIONS)))
         # Only identities are shuffled to find the replaced facts, which are usually few.
         replaced = materialize(
-            warehouse.read(FACTS, months)
-            .select("session_key", *_IDENTITY, *BY_MONTH.partition_by)
+            warehouse.read(FACTS, months, located=True)
+            .select("session_key", *_IDENTITY, FILE)
             .join(batch, _IDENTITY, "semi")
         )
         after = last_key(warehouse, FACTS, "session_key")
         merged, last = fill_numbers(_facts(sessions, members, replaced), "session_key", [], after)
-        rewritten = BY_MONTH.partitions_of(replaced)
-        kept = warehouse.read(FACTS, rewritten).join(replaced, "session_key", "anti")
+        rewritten = [file for (file,) in replaced.select(FILE).distinct().collect()]
+        kept = warehouse.read_files(FACTS, rewritten).join(replaced, "session_key", "anti")
         added = add_efficiency(merged).select(*kept.columns)
-        warehouse.replace_partitions(FACTS, rewritten, kept.unionByName(added))
+        warehouse.replace_files(FACTS, rewritten, kept.unionByName(added))
         warehouse.annotate(FACTS, **{LAST_KEY: last})
     return merged.select("session_key", "previous_key", "session_id")
 

@@ -1,8 +1,8 @@
 """The full reload of the star from staging.
 
 The new tables are written as drafts and switched in together, so readers see the old star until
-the new one is whole. A reload that is given a ``run`` name and stops is continued, not redone,
-by the next reload with that name.
+the new one is whole. Every table keeps its layout. A reload that is given a ``run`` name and stops
+is continued, not redone, by the next reload with that name.
 """
 
 from __future__ import annotations
@@ -21,12 +21,14 @@ from chargemart.model import (
     FACTS,
     FOREIGN_KEYS,
     SCHEMAS,
+    SESSION_IDENTITY,
     STAGING,
     STAR_TABLES,
     Dimension,
 )
 from chargemart.operators.numbering import number_rows
 from chargemart.plans.dimensions import assign_keys
+from chargemart.plans.filing import with_start_month
 from chargemart.plans.rules import ETL, LoadRules
 from chargemart.plans.staging import standardized_reports
 from chargemart.session import run_together
@@ -36,7 +38,8 @@ from chargemart.star import Star
 
 log = logging.getLogger(__name__)
 
-_REPORTS = draft("standardized_reports")
+_STANDARDIZED = "standardized_reports"
+_REPORTS = draft(_STANDARDIZED)
 
 
 def create_star(warehouse: Warehouse) -> None:
@@ -66,6 +69,7 @@ def reload_star(
         _repair_dimensions(warehouse, rules)
         run_together(warehouse.spark, lambda check: check(warehouse.star()), checks)
     counts = dict(table_counts({STAGING: sessions, **warehouse.star().tables()}).collect())
+    warehouse.discard_draft(_STANDARDIZED)
     log.info("%s load finished; cleaned staging rows and table sizes: %s", rules.name, counts)
     return counts
 
@@ -84,7 +88,7 @@ def draft_dimensions(
 
     def write(dimension: Dimension) -> None:
         members = assign_keys(rules.members(sessions, dimension), dimension)
-        warehouse.replace(draft(dimension.table), members)
+        _write_draft(warehouse, dimension.table, members, rules)
 
     if warehouse.note(_REPORTS, "dimensions_drafted") != attempt:
         with scratch_scope(warehouse.spark), warehouse.transaction():
@@ -103,16 +107,22 @@ def loaded_sessions(star: Star) -> DataFrame:
 def _draft_facts(warehouse: Warehouse, sessions: DataFrame, rules: LoadRules) -> None:
     drafts = Star(lambda name: warehouse.read(draft(name)))
     facts = rules.match(rules.measure(sessions), drafts)
-    facts = facts.select(*FOREIGN_KEYS, *FACT_MEASURES, "session_id")
+    columns = [*FOREIGN_KEYS, *FACT_MEASURES, "session_id"]
+    if warehouse.layout(FACTS).partition_by:
+        facts = with_start_month(facts.select(*columns, *SESSION_IDENTITY))
+    else:
+        facts = facts.select(*columns)
     with scratch_scope(warehouse.spark):
         # In this order both a session key and a period of time lie in few row groups.
         keyed = number_rows(facts, "session_key", ["time_key", "session_id", "station_key"])
-        # Repairing on the way out saves a rewrite of the largest table.
-        warehouse.replace(draft(FACTS), rules.repaired(FACTS, keyed.rows))
+        _write_draft(warehouse, FACTS, keyed.rows, rules)
 
 
-def _repair_dimensions(warehouse: Warehouse, rules: LoadRules) -> None:
-    def repair(name: str) -> None:
-        warehouse.replace(name, rules.repaired(name, warehouse.read(name)))
+def _write_draft(warehouse: Warehouse, name: str, rows: DataFrame, rules: LoadRules) -> None:
+    """Repairing on the way out saves writing the large tables twice."""
+    warehouse.replace(draft(name), rules.repaired(name, rows), warehouse.layout(name))
+
 
-    run_together(warehouse.spark, repair, [name for name in rules.repairs if name != FACTS])
+def _repair_dimensions(warehouse: Warehouse, rules: LoadRules) -> None:
+    for name, repair in rules.repairs_after_lookup.items():
+        warehouse.replace(name, repair(warehouse.read(name)))

@@ -29,7 +29,8 @@ class LoadRules:
 
     ``rejects`` says which standardized reports are no sessions and ``clean`` changes the values
     of the others. ``measure`` derives a session's six measures and ``match`` finds its members.
-    ``repairs`` revise tables, by name, once they are loaded.
+    ``repairs`` revise tables, by name, as they are written. Those that change a column by which
+    members are found must wait for the facts, and are ``repairs_after_lookup``.
     """
 
     name: str
@@ -39,6 +40,7 @@ class LoadRules:
     match: Callable[[DataFrame, Star], DataFrame]
     keeps_unreachable_members: bool = False
     repairs: Mapping[str, Step] = field(default_factory=dict)
+    repairs_after_lookup: Mapping[str, Step] = field(default_factory=dict)
 
     def screen(self, reports: DataFrame) -> DataFrame:
         """Add ``rejected``. Stored with the reports, it spares later scans the rules' columns."""
@@ -102,7 +104,8 @@ ELT = LoadRules(
     measure=reported_measures,
     match=match_by_lookup,
     keeps_unreachable_members=True,
-    repairs={VEHICLE.table: repair_batteries, TIME.table: recompute_day_parts, FACTS: repair_facts},
+    repairs={TIME.table: recompute_day_parts, FACTS: repair_facts},
+    repairs_after_lookup={VEHICLE.table: repair_batteries},
 )
 
 # Clean first, then exactly one fact per complete session. This is the one to use for totals.

@@ -258,3 +258,14 @@ versions AS (
 SELECT user_id, version, user_type, valid_from,
     lead(valid_from) OVER (PARTITION BY user_id ORDER BY version) AS valid_to, sessions_count
 FROM versions"""
+
+_ADOPTED_KEYS = ", ".join(
+    f"""coalesce({d.table}.{d.key},
+        (SELECT min({d.key}) FROM {d.table} WHERE {" AND ".join(f"{c} IS NULL" for c in d.columns)}),
+        (SELECT least(min({d.key}), 0) - 1 FROM {d.table})) AS {d.key}"""
+    for d in DIMENSIONS
+)
+FACTS_WITH_UNKNOWN_MEMBERS = f"""
+SELECT session_key, {_ADOPTED_KEYS}, {", ".join(FACT_MEASURES)},
+    {" + ".join(f"({d.table}.{d.key} IS NULL)::INTEGER" for d in DIMENSIONS)} AS repaired_keys
+FROM {facts_with(*_DIMENSIONS, join="LEFT JOIN")}"""

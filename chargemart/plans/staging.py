@@ -61,7 +61,12 @@ def is_unloadable() -> Column:
 
 def clean_staging(staging: DataFrame) -> DataFrame:
     """Staging as the clean-first load sees it."""
-    return delete_where(repair_values(standardized_reports(staging)), is_beyond_repair())
+    return standardize_text(repaired_reports(staging), LABELS)
+
+
+def repaired_reports(staging: DataFrame) -> DataFrame:
+    """The cleaned rows with their labels still as reported; no rule depends on those."""
+    return delete_where(repair_values(latest_reports(staging)), is_beyond_repair())
 
 
 def check_staging(staging: DataFrame) -> DataFrame:

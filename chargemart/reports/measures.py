@@ -58,6 +58,20 @@ def parts_from_parts(measures: Iterable[str]) -> list[Column]:
     ]
 
 
+def negated_parts(measures: Iterable[str]) -> dict[str, Column]:
+    """The changes that make parts take their facts out again when they are added up."""
+    sums, counts = _parts(measures)
+    return {part: -F.col(part) for part in (*sums, *counts)}
+
+
+def emptied_sums(measures: Iterable[str]) -> dict[str, Column]:
+    """The changes that make a sum null again once its last value has been taken out."""
+    return {
+        part: F.when(F.col(f"{part.removesuffix('_sum')}_count") > 0, F.col(part))
+        for part in _parts(measures).sums
+    }
+
+
 def values_from_parts(measures: Iterable[str]) -> dict[str, Column]:
     """The columns to add to parts so that every measure is there under its own name."""
     return {
@@ -73,7 +87,7 @@ def _parts(measures: Iterable[str]) -> _Parts:
         if name == SESSIONS:
             counts[name] = "*"
         elif name in TOTALS:
-            sums[name] = TOTALS[name]
+            sums[name] = counts[f"{name}_count"] = TOTALS[name]
         elif name in MEANS:
             sums[f"{name}_sum"] = counts[f"{name}_count"] = MEANS[name]
         else:

@@ -4,52 +4,24 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import types as T
+from chargemart.model import SCHEMAS
+from chargemart.sources.warehouse import Warehouse
+from chargemart.summaries.definitions import SUMMARIES
 
-from chargemart.sources.files import hadoop_path
-from chargemart.sources.warehouse import LOAD_ID, Warehouse
+DECLARED_COLUMNS = {
+    **{name: schema.names for name, schema in SCHEMAS.items()},
+    **{name: summary.report.columns for name, summary in SUMMARIES.items()},
+}
 
 
 def register_database(warehouse: Warehouse, database: str | None = None) -> str:
-    """Create the database if absent and point its tables at the warehouse's present state.
+    """Create the database if absent, and show every table in it with its declared columns.
 
-    The tables are external, so the catalog never owns or removes their files. Each has the
-    extra column ``load_id``, the write that stored a row. Register again after a load.
-    Returns the name of the database, which by default is that of the warehouse's folder.
+    The warehouse remembers the name, so each later load, merge or refresh keeps it current by
+    itself. Returns the name, which by default is that of the warehouse's folder.
     """
-    spark = warehouse.spark
     database = database or re.sub(r"\W", "_", warehouse.location.rpartition("/")[2], flags=re.A)
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, _uri(warehouse)])
-    for name in filter(str.isidentifier, warehouse.tables):
-        _register_table(warehouse, name, f"{database}.{name}")
+    if not re.fullmatch(r"\w+", database, re.A):
+        raise ValueError(f"{database} is not a plain name for a database")
+    warehouse.show_as(database, DECLARED_COLUMNS)
     return database
-
-
-def _register_table(warehouse: Warehouse, name: str, identifier: str) -> None:
-    spark, table = warehouse.spark, warehouse.tables[name]
-    if spark.catalog.tableExists(identifier):
-        if spark.catalog.getTable(identifier).tableType != "EXTERNAL":
-            raise ValueError(f"{identifier} exists and is not an external table")
-        spark.sql("DROP TABLE IDENTIFIER(?)", [identifier])
-    columns = [*table.schema, T.StructField(LOAD_ID, T.StringType())]
-    declared = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
-    partition_by = ", ".join([LOAD_ID, *table.layout.partition_by])
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(?) ({declared}) USING parquet "
-        f"PARTITIONED BY ({partition_by}) LOCATION ?",
-        [identifier, f"{_uri(warehouse)}/{name}"],
-    )
-    if table.folders:
-        partitions = " ".join(map(_partition_clause, table.folders))
-        spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD {partitions}", [identifier])
-
-
-def _partition_clause(folder: str) -> str:
-    pairs = (level.split("=") for level in folder.split("/"))
-    return "PARTITION ({})".format(", ".join(f"{name} = '{value}'" for name, value in pairs))
-
-
-def _uri(warehouse: Warehouse) -> str:
-    """The full location; the catalog would resolve a relative one against its own folder."""
-    system, location = hadoop_path(warehouse.spark, warehouse.location)
-    return system.makeQualified(location).toString()

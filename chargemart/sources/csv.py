@@ -3,6 +3,10 @@
 A record has ``file_name``, ``line_no``, the twenty reported columns, and a ``reason`` that is
 null for a good line. A bad line also keeps its ``line_text``. Line 1 of a file is its header.
 
+A sender that renames files or cuts them into parts adds a Parquet table ``_manifest`` to the
+folder. For each ``part``, an entry of the folder, it gives the ``file_name`` that the lines belong
+to and the number of the ``first_line``. Records then bear those names and numbers.
+
 Spark's own CSV reader is too forgiving for a load that must quarantine bad lines: it reads
 "131,5" as 1315, closes an open quote by itself, shifts fields after a stray byte-order mark and
 cannot number lines. So a line is checked against a pattern built from the declared schema, split
@@ -18,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargemart.model import REPORTED_COLUMNS, TEXT_LIMITS, schema_of
-from chargemart.sources.files import hadoop_path
+from chargemart.sources.files import hadoop_path, list_hidden, list_names
 from chargemart.sources.scratch import materialize
+from chargemart.sources.states import export_state
 
 GOOD_LINE_COLUMNS = ("file_name", "line_no", *REPORTED_COLUMNS)
 BAD_LINE_COLUMNS = ("file_name", "line_no", "reason", "line_text")
@@ -33,7 +38,8 @@ _ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _PLAIN_DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
-_BLOCK = ("file_name", "block_start")
+MANIFEST = "_manifest"
+_BLOCK = ("file_name", "first_line", "block_start")
 
 
 def is_good_line() -> Column:
@@ -54,7 +60,21 @@ def bad_lines(records: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files in a folder and below it, not yet numbered."""
-    return locate_lines(spark.read.text(folder, **TEXT_OPTIONS), folder)
+    lines = locate_lines(spark.read.text(folder, **TEXT_OPTIONS), folder)
+    manifest_files = [f"{folder}/{MANIFEST}/{name}" for name in list_names(spark, f"{folder}/{MANIFEST}")]
+    if not manifest_files:
+        return lines
+    listed = spark.read.parquet(*manifest_files).select(
+        "part", F.struct("file_name", "first_line").alias("listed")
+    )
+    lines = with_positions(lines).withColumn("part", F.substring_index("file_name", "/", 1))
+    delivered = {name: F.coalesce(f"listed.{name}", name) for name in ("file_name", "first_line")}
+    return lines.join(listed, "part", "left").withColumns(delivered).drop("part", "listed")
+
+
+def skipped_files(spark: SparkSession, folder: str) -> list[str]:
+    """What ``read_lines`` cannot see, since Spark passes over names that begin with _ or a dot."""
+    return [path for path in list_hidden(spark, folder) if path != MANIFEST]
 
 
 def locate_lines(text: DataFrame, folder: str) -> DataFrame:
@@ -65,6 +85,7 @@ def locate_lines(text: DataFrame, folder: str) -> DataFrame:
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return text.select(
         F.substr(path, F.lit(len(root) + 2)).alias("file_name"),
+        F.lit(1).cast("long").alias("first_line"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.rtrim("value", F.lit("\r")).alias("line_text"),
     )
@@ -104,9 +125,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def folder_fingerprint(spark: SparkSession, folder: str) -> str:
     """A value that changes when a file is added, removed or rewritten. No content is read."""
-    listing = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return "{} files, digest {}".format(*listing.agg(F.count("*"), digest).first())
+    state = export_state(spark, folder)
+    return f"{state['files']} files, digest {state['digest']}, skipping {skipped_files(spark, folder)}"
 
 
 def _number_lines(records: DataFrame) -> DataFrame:
@@ -114,17 +134,17 @@ def _number_lines(records: DataFrame) -> DataFrame:
 
     The lines of a split have consecutive positions, so only the sizes of the splits are summed.
     """
-    earlier = Window.partitionBy("file_name").orderBy("block_start")
-    lines_before = F.sum("lines").over(earlier) - F.col("lines")
+    earlier = Window.partitionBy("file_name", "first_line").orderBy("block_start")
+    first_in_block = F.col("first_line") + F.sum("lines").over(earlier) - F.col("lines")
     shifts = materialize(
         records.groupBy(*_BLOCK)
         .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
-        .select(*_BLOCK, (lines_before + 1 - F.col("first_position")).alias("shift"))
+        .select(*_BLOCK, (first_in_block - F.col("first_position")).alias("shift"))
     )
     return (
         records.join(shifts, list(_BLOCK))
         .withColumn("line_no", F.col("position") + F.col("shift"))
-        .drop("block_start", "position", "shift")
+        .drop("first_line", "block_start", "position", "shift")
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -20,8 +22,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = hadoop_path(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    # One call to the JVM for all the names, not several for each.
+    jvm = spark.sparkContext._jvm
+    paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in joined.split("\0"))
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
+
+
+def list_hidden(spark: SparkSession, folder: str) -> list[str]:
+    """The relative paths, at any depth, that Spark's readers pass over for a leading _ or dot.
+
+    Empty markers and checksum files hold no data and are left out.
+    """
+    system, location = hadoop_path(spark, folder)
+    root = system.makeQualified(location).toString().rstrip("/")
+    level, hidden = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root), []
+
+    def matching(pattern: str) -> Sequence[JavaObject]:
+        return system.globStatus(hadoop_path(spark, pattern)[1]) or []
+
+    while len(matching(f"{level}/*")):
+        found = (status for status in matching(f"{level}/[_.]*") if status.isDirectory() or status.getLen())
+        hidden += (status.getPath().toString().removeprefix(f"{root}/") for status in found)
+        level += "/[^_.]*"
+    return sorted(path for path in hidden if not path.endswith(".crc"))
 
 
 def list_nested(spark: SparkSession, folder: str, depth: int) -> list[str]:

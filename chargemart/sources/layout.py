@@ -5,32 +5,44 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Parquet skips single pages, and a Z-order needs many of them to be selective in every key.
+_CLUSTERED_PAGE_ROWS = 512
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Three ways of letting a filter skip data, from coarse to fine.
+    """Ways of letting a filter skip data, from coarse to fine.
 
     ``partition_by`` makes a folder per value and is meant for integer periods.
-    ``sort_by`` gives each file and row group a narrow range of values; end it with a unique
-    column so that the rows of a hot value are spread over many tasks and files.
-    ``bloom_filters`` serve equality filters on columns that the sort does not lead with.
+    ``cluster_by`` interleaves integer keys in Z-order, so that files and pages hold a narrow
+    range of each of them at once.
+    ``sort_by`` orders the rows that are equal so far; end it with a unique column so that the rows
+    of a hot value are spread over many tasks and files.
+    ``bloom_filters`` serve equality filters on columns that the order does not lead with.
+    ``rows_per_file``, unless 0, bounds how much is rewritten to change one row.
     """
 
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     bloom_filters: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
+    rows_per_file: int = 0
 
     def __post_init__(self) -> None:
-        for name, columns in vars(self).items():
-            object.__setattr__(self, name, tuple(columns))
+        for name in ("partition_by", "sort_by", "bloom_filters", "cluster_by"):
+            object.__setattr__(self, name, tuple(getattr(self, name)))
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write rows to a folder that must not exist yet."""
         options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.bloom_filters}
+        if self.cluster_by:
+            options["parquet.page.row.count.limit"] = _CLUSTERED_PAGE_ROWS
+        if self.rows_per_file:
+            options["maxRecordsPerFile"] = self.rows_per_file
         writer = self._arrange(rows).write.options(**options)
         writer.option("parquet.bloom.filter.adaptive.enabled", "true")
         writer.partitionBy(*self.partition_by).parquet(folder)
@@ -47,8 +59,10 @@ class Layout:
         )
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        if self.sort_by:
-            order = [*self.partition_by, *self.sort_by]
+        if self.cluster_by or self.sort_by:
+            keys = self.cluster_by
+            order = [*self.partition_by, *(keys if len(keys) < 2 else [_z_order(rows, keys)])]
+            order += self.sort_by
             return rows.repartitionByRange(*order).sortWithinPartitions(*order)
         if self.partition_by:
             # Unlike a repartition, a rebalance splits a large period over several tasks.
@@ -56,5 +70,23 @@ class Layout:
         return rows
 
 
+def _z_order(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Interleave the bits of each key's place between its outer percentiles.
+
+    Surrogate keys are dense, so that is close to their rank, and stray keys do not distort it.
+    """
+    bits = min(63 // len(keys), 20)
+    bounds = rows.agg(*(F.percentile_approx(key, [0.01, 0.99], 200) for key in keys)).first()
+    terms = []
+    for number, (key, bound) in enumerate(zip(keys, bounds)):
+        low, high = bound or (0, 0)
+        margin = (high - low) / 98
+        fraction = f"(double({key}) - {low - margin}D) / {high - low + 2 * margin + 1}D"
+        place = f"bigint(least(greatest({fraction}, 0D), 1D) * {2**bits - 1})"
+        # Reading binary digits in a higher base spreads them apart.
+        terms.append(f"shiftleft(bigint(conv(bin({place}), {2 ** len(keys)}, 10)), {number})")
+    return F.expr(" + ".join(terms))
+
+
 AS_COMPUTED = Layout()
 BY_MONTH = Layout(partition_by=("year", "month"))

@@ -11,9 +11,11 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from chargemart.model import SCHEMAS, STAGING
+from chargemart.operators.relational import join_null_safe
 from chargemart.session import run_together
 from chargemart.sources.layout import Layout
 from chargemart.sources.scratch import new_folder
+from chargemart.sources.states import export_state
 from chargemart.sources.warehouse import Warehouse
 from chargemart.star import Star
 
@@ -22,12 +24,14 @@ def read_star(spark: SparkSession, source: str) -> Star:
     """The tables of a source. Exports are read with the declared schema, never an inferred one."""
     warehouse = Warehouse(spark, source)
 
-    def open_table(name: str) -> DataFrame:
-        if name in warehouse:
-            return warehouse.read(name)
-        return spark.read.schema(SCHEMAS[name]).parquet(f"{warehouse.location}/{name}.parquet")
+    def exported(name: str) -> str:
+        return f"{warehouse.location}/{name}.parquet"
 
-    return Star(open_table)
+    export = Star(
+        lambda name: spark.read.schema(SCHEMAS[name]).parquet(exported(name)),
+        lambda name: export_state(spark, exported(name)),
+    )
+    return export.overlaid(warehouse.star(), set(warehouse.tables))
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -70,12 +74,46 @@ def append_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None
 
 
 def merge_into(
-    warehouse: Warehouse, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    keys: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Upsert: ``combine`` reduces rows and the stored partitions they touch to new content."""
-    partitions = warehouse.layout(name).partitions_of(rows)
-    both = warehouse.read(name, partitions).select(*rows.columns).union(rows)
-    warehouse.replace_partitions(name, partitions, combine(both))
+    """Upsert: ``combine`` reduces rows, and the files that hold any of ``keys``, to new content.
+
+    Only the key columns of the rows' partitions are searched, and no other file is rewritten.
+    """
+    touched = warehouse.files_holding(name, keys, warehouse.layout(name).partitions_of(rows))
+    both = warehouse.read_files(name, touched).select(*rows.columns).union(rows)
+    warehouse.replace_files(name, touched, combine(both))
+
+
+def delete_from(warehouse: Warehouse, name: str, keys: DataFrame) -> None:
+    """Remove the rows that have any of ``keys``, rewriting only the files that hold them."""
+    if touched := warehouse.files_holding(name, keys):
+        kept = join_null_safe(warehouse.read_files(name, touched), keys, keys.columns, "anti")
+        warehouse.replace_files(name, touched, kept)
+
+
+def mirror(warehouse: Warehouse, origin: Star, layouts: Mapping[str, Layout]) -> Star:
+    """Make the named tables copies of the origin's, in these layouts; return the star with them.
+
+    A copy notes the state that it was taken from, and any write erases that note. So a table is
+    written again unless it is still such a copy, or is the origin's table itself.
+    """
+    own = warehouse.star()
+
+    def is_current(name: str) -> bool:
+        known = [warehouse.note(name, "copy_of"), own.state(name)] if name in warehouse else []
+        return origin.state(name) in filter(None, known) and warehouse.layout(name) == layouts[name]
+
+    stale = {name: origin.table(name) for name in layouts if not is_current(name)}
+    with warehouse.transaction():
+        replace_tables(warehouse, stale, layouts)
+        for name in stale:
+            warehouse.annotate(name, copy_of=origin.state(name))
+    return origin.overlaid(warehouse.star(), layouts)
 
 
 def working_copy(spark: SparkSession, source: str, target: str | None, *names: str) -> Warehouse:
@@ -95,5 +133,4 @@ def current_star(warehouse: Warehouse, source: str) -> Star:
 
     Jobs that rewrite a table whole start here, since a copy would only be replaced.
     """
-    own, names, origin = warehouse.star(), set(warehouse.tables), read_star(warehouse.spark, source)
-    return Star(lambda name: (own if name in names else origin).table(name))
+    return read_star(warehouse.spark, source).overlaid(warehouse.star(), set(warehouse.tables))

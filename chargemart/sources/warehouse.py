@@ -3,26 +3,29 @@
 Plain Parquet cannot overwrite a table that is being read, nor switch six tables together.
 So every write goes to a new folder, ``<table>/load_id=<id>/``, and a small JSON file in
 ``_versions/`` then names the folders that make up each table. A job that stops before that
-file appears has changed nothing. No data file is ever modified or deleted; see
+file appears has changed nothing. No file of a published table is ever modified or deleted; see
 ``Warehouse.unused_folders`` for retention. One job writes to a warehouse at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargemart.sources import files
+from chargemart.operators.relational import join_null_safe
+from chargemart.sources import files, views
 from chargemart.sources.layout import AS_COMPUTED, Layout
+from chargemart.sources.stored_table import LOAD_ID, StoredTable, folder_of
 from chargemart.star import Star
 
-LOAD_ID = "load_id"
+FILE = "stored_in"
 _DRAFT = "~draft"
 
 
@@ -31,28 +34,6 @@ def draft(name: str) -> str:
     return name + _DRAFT
 
 
-@dataclass(frozen=True)
-class StoredTable:
-    """The folders that hold a table, and notes that stay true until its next write."""
-
-    schema: T.StructType
-    layout: Layout = AS_COMPUTED
-    folders: Sequence[str] = ()
-    notes: dict[str, int | str] = field(default_factory=dict)
-
-    def to_json(self) -> dict:
-        return {**vars(self), "schema": self.schema.jsonValue(), "layout": asdict(self.layout)}
-
-    @classmethod
-    def from_json(cls, saved: dict) -> StoredTable:
-        schema, layout = T.StructType.fromJson(saved["schema"]), Layout(**saved["layout"])
-        return cls(schema, layout, saved["folders"], saved["notes"])
-
-    def folders_of(self, partitions: Iterable[Row]) -> set[str]:
-        wanted = {self.layout.folder_of(partition) for partition in partitions}
-        return {folder for folder in self.folders if folder.partition("/")[2] in wanted}
-
-
 class Warehouse:
     """The tables at a location, as published when this object was made or by it since."""
 
@@ -62,11 +43,14 @@ class Warehouse:
         self.tables: dict[str, StoredTable] = {}
         self.version = 0
         self._last_batches: dict[str, int] = {}
+        self._catalog: dict | None = None
+        self._own_loads: dict[str, str] = {}
         self._in_transaction = False
         self._versions = f"{self.location}/_versions"
         if published := files.list_names(spark, self._versions):
             state = json.loads(files.read_text(spark, f"{self._versions}/{published[-1]}"))
             self.version, self._last_batches = state["version"], state["last_batches"]
+            self._catalog = state.get("catalog")
             self.tables = {name: StoredTable.from_json(t) for name, t in state["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
@@ -75,34 +59,64 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.location}/{name.removesuffix(_DRAFT)}"
 
-    def read(self, name: str, partitions: Iterable[Row] | None = None) -> DataFrame:
-        """A table, or only some of its partitions. Later writes do not change the result."""
+    def read(
+        self, name: str, partitions: Iterable[Row] | None = None, located: bool = False
+    ) -> DataFrame:
+        """A table, or only some of its partitions. Later writes do not change the result.
+
+        If ``located``, the column ``FILE`` names each row's file as ``replace_files`` takes it.
+        """
         table = self._table(name)
-        if partitions is not None:
-            table = replace(table, folders=sorted(table.folders_of(partitions)))
-        return self._scan(name, table)
+        folders = table.folders if partitions is None else table.folders_of(partitions)
+        return self._scan(name, table, folders, located)
+
+    def read_files(self, name: str, names: Collection[str]) -> DataFrame:
+        return self._scan(name, self._table(name), sorted(names))
+
+    def files_holding(
+        self, name: str, keys: DataFrame, partitions: Iterable[Row] | None = None
+    ) -> list[str]:
+        """The files with a row that equals one of ``keys`` in all its columns, nulls included."""
+        found = join_null_safe(self.read(name, partitions, located=True), keys, keys.columns, "semi")
+        return [file for (file,) in found.select(FILE).distinct().collect()]
 
     def star(self) -> Star:
         """The six tables of the star in their present state."""
         tables = dict(self.tables)
-        return Star(lambda name: self._scan(name, tables[name]))
+
+        def state(name: str) -> dict:
+            listed = {"folders": list(tables[name].folders), "retired": list(tables[name].retired)}
+            return {"path": self.path(name), **listed}
+
+        return Star(lambda name: self._scan(name, tables[name], tables[name].folders), state)
 
     def layout(self, name: str) -> Layout:
         return self.tables[name].layout if name in self else AS_COMPUTED
 
-    def note(self, name: str, subject: str) -> int | str | None:
+    def note(self, name: str, subject: str) -> object:
         return self.tables[name].notes.get(subject) if name in self else None
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, for a retention policy to remove."""
-        used = {
-            f"{self.path(name)}/{folder.partition('/')[0]}"
-            for name, table in self.tables.items()
-            for folder in table.folders
-        }
+        """Folders and files of replaced or unfinished writes, for a retention policy to remove."""
+        used = {f"{self.path(n)}/{folder}" for n, table in self.tables.items() for folder in table.folders}
+        above = {folder[:at] for folder in used for at, mark in enumerate(folder) if mark == "/"}
+        unused = [f"{self.path(n)}/{file}" for n, table in self.tables.items() for file in table.retired]
         loads = files.list_nested(self.spark, self.location, 2)
-        written = {f"{self.location}/{load}" for load in loads if f"/{LOAD_ID}=" in load}
-        return sorted(written - used)
+        pending = [f"{self.location}/{load}" for load in loads if f"/{LOAD_ID}=" in load]
+        for folder in pending:
+            if folder in above:
+                pending += (f"{folder}/{name}" for name in files.list_names(self.spark, folder))
+            elif folder not in used:
+                unused.append(folder)
+        return sorted(unused)
+
+    def show_as(self, database: str, columns: Mapping[str, Sequence[str]]) -> None:
+        """Keep a catalog database current from now on, with only these columns of these tables."""
+        catalog = {"database": database, "columns": {n: list(c) for n, c in columns.items()}}
+        if catalog != self._catalog:
+            self._catalog = catalog
+            self._publish()
+        views.point_to(self.spark, self.location, self.tables, changed=self.tables, **catalog)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -121,6 +135,9 @@ class Warehouse:
             raise
         finally:
             self._in_transaction = False
+        changed = [n for n in self.tables | before[0] if self.tables.get(n) != before[0].get(n)]
+        if self._catalog and changed:
+            views.point_to(self.spark, self.location, self.tables, changed, **self._catalog)
 
     def apply_once(self, feed: str, batch_number: int, change: Callable[[], object]) -> bool:
         """Make the changes of a feed's batch unless they were made before; say if they were due.
@@ -152,11 +169,14 @@ class Warehouse:
         """Add rows, matching columns by name."""
         self._add(name, self._table(name), rows)
 
-    def replace_partitions(self, name: str, partitions: Iterable[Row], rows: DataFrame) -> None:
-        """Remove some partitions and add rows, to any partition. Nothing else is rewritten."""
+    def replace_files(self, name: str, names: Collection[str], rows: DataFrame) -> None:
+        """Retire some files and add rows, to any partition. Nothing else is rewritten."""
         table = self._table(name)
-        kept = sorted(set(table.folders) - table.folders_of(partitions))
-        self._add(name, replace(table, folders=kept), rows)
+        table = replace(table, retired=[*table.retired, *names])
+        spent = {folder for folder in set(map(folder_of, names)) if not self._paths(name, table, [folder])}
+        folders = [folder for folder in table.folders if folder not in spent]
+        retired = [file for file in table.retired if folder_of(file) not in spent]
+        self._add(name, replace(table, folders=folders, retired=retired), rows)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many small writes have scattered; its rows and notes stay."""
@@ -172,7 +192,7 @@ class Warehouse:
             schema = T.StructType([f for f in table.schema if f.name != column])
             self.tables[name] = replace(table, schema=schema)
 
-    def annotate(self, name: str, **notes: int | str) -> None:
+    def annotate(self, name: str, **notes: object) -> None:
         with self.transaction():
             table = self._table(name)
             self.tables[name] = replace(table, notes={**table.notes, **notes})
@@ -181,24 +201,46 @@ class Warehouse:
         """Make a table's draft its content."""
         with self.transaction():
             self.tables[name] = self.tables.pop(draft(name))
+            self._own_loads.pop(draft(name), None)
 
     def drop(self, name: str) -> None:
         """Forget a table if it exists. Its files stay."""
         with self.transaction():
             self.tables.pop(name, None)
 
+    def discard_draft(self, name: str) -> None:
+        """Forget a table's draft, and remove its files if this object wrote them."""
+        self.drop(draft(name))
+        if folder := self._own_loads.pop(draft(name), None):
+            system, location = files.hadoop_path(self.spark, folder)
+            system.delete(location, True)
+
     def _table(self, name: str) -> StoredTable:
         if name not in self:
             raise KeyError(f"no table {name} in the warehouse at {self.location}")
         return self.tables[name]
 
-    def _scan(self, name: str, table: StoredTable) -> DataFrame:
-        if not table.folders:
+    def _paths(self, name: str, table: StoredTable, entries: Iterable[str]) -> list[str]:
+        """Full paths, with its remaining files in the place of a folder that has lost some."""
+        root, retired = self.path(name), set(table.retired)
+        thinned, paths = set(map(folder_of, retired)), []
+        for entry in entries:
+            inside = files.list_names(self.spark, f"{root}/{entry}") if entry in thinned else None
+            paths += [entry] if inside is None else (f"{entry}/{file}" for file in inside)
+        return [f"{root}/{path}" for path in paths if path not in retired]
+
+    def _scan(
+        self, name: str, table: StoredTable, entries: Sequence[str], located: bool = False
+    ) -> DataFrame:
+        if entries:
+            reader = self.spark.read.schema(table.schema).option("basePath", self.path(name))
+            rows = reader.parquet(*self._paths(name, table, entries))
+            file = F.substring_index("_metadata.file_path", "/", -len(table.layout.partition_by) - 2)
+        else:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in table.schema]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        reader = self.spark.read.schema(table.schema).option("basePath", self.path(name))
-        rows = reader.parquet(*(f"{self.path(name)}/{folder}" for folder in table.folders))
-        return rows.selectExpr(*(f"`{column}`" for column in table.schema.names))
+            rows, file = self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0"), F.lit("")
+        columns = [f"`{column}`" for column in table.schema.names]
+        return rows.select(*columns, file.alias(FILE)) if located else rows.selectExpr(*columns)
 
     def _add(self, name: str, table: StoredTable, rows: DataFrame) -> None:
         declared = {(f.name, f.dataType.simpleString()) for f in table.schema}
@@ -206,6 +248,7 @@ class Warehouse:
             raise ValueError(f"rows do not fit the table {name}: {sorted(mismatch)}")
         load = f"{LOAD_ID}={self.version + 1:08d}_{uuid4().hex[:12]}"
         table.layout.write(rows.select(*table.schema.names), f"{self.path(name)}/{load}")
+        self._own_loads[name] = f"{self.path(name)}/{load}"
         added = [load]
         if depth := len(table.layout.partition_by):
             partitions = files.list_nested(self.spark, f"{self.path(name)}/{load}", depth)
@@ -218,6 +261,7 @@ class Warehouse:
         state = {
             "version": version,
             "last_batches": self._last_batches,
+            "catalog": self._catalog,
             "tables": {name: table.to_json() for name, table in self.tables.items()},
         }
         files.write_new_text(self.spark, self._versions, f"{version:012d}.json", json.dumps(state))

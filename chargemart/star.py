@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 
@@ -15,10 +16,16 @@ class Star:
     """One state of the six warehouse tables.
 
     Each table is opened on first use and then kept, so a query lists only the files it needs
-    and every query on the same star sees the same files.
+    and every query on the same star sees the same files. ``state`` describes those files (see
+    ``sources.states``), and is None for a table that is not simply what they hold.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        state: Callable[[str], dict | None] = lambda name: None,
+    ) -> None:
+        self.state = cache(state)
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
@@ -44,7 +51,14 @@ class Star:
 
     def with_table(self, name: str, rows: DataFrame) -> Star:
         """The same star with other rows in the place of one table."""
-        return Star(lambda wanted: rows if wanted == name else self.table(wanted))
+        return self.overlaid(Star(lambda _: rows), [name])
+
+    def overlaid(self, other: Star, names: Collection[str]) -> Star:
+        """The same star with the named tables taken from another."""
+        return Star(
+            lambda name: (other if name in names else self).table(name),
+            lambda name: (other if name in names else self).state(name),
+        )
 
     def where(self, condition: Column) -> Star:
         """The same star with only the facts that meet a condition on their own columns."""

@@ -1,7 +1,8 @@
 """The feeds: what each kind of stream does to the warehouse.
 
-Growing tables are kept in a folder per month of the session's start, and a batch reads and
-rewrites only the months that it touches. No result depends on the batches or their order.
+Growing tables are kept in a folder per month of the session's start, in files of bounded size. A
+batch searches only its own months, appends what is new, and rewrites only the files in which it
+changes a row. No result depends on the batches or their order.
 """
 
 from __future__ import annotations
@@ -15,12 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from chargemart.functions.times import hour_start
 from chargemart.model import FACTS, SESSION_IDENTITY, STAGING_COLUMNS, schema_of
 from chargemart.operators.dedup import keep_last_counting
-from chargemart.plans.merge import (
-    merge_sessions,
-    prepare_for_merges,
-    start_months,
-    with_start_month,
-)
+from chargemart.plans.filing import by_start, start_months, with_start_month
+from chargemart.plans.ingest import record_skipped_files
+from chargemart.plans.merge import merge_sessions, prepare_for_merges
 from chargemart.plans.staging import is_unloadable, standardized_reports
 from chargemart.session import run_together
 from chargemart.sources import csv
@@ -45,14 +43,24 @@ _USAGE_COUNTS = ("reports_count", "sessions_count")
 
 
 def ingest_lines(
-    lines: DataFrame, warehouse: Warehouse, every: str | None = None
+    lines: DataFrame, warehouse: Warehouse, every: str | None = None, inbox: str | None = None
 ) -> StreamingQuery:
-    """Append good CSV lines, typed, to ``ingested_lines`` and bad ones to their quarantine."""
+    """Append good CSV lines, typed, to ``ingested_lines`` and bad ones to their quarantine.
+
+    Files in ``inbox`` that the stream cannot see are recorded at the start and with every batch.
+    """
+
+    def note_skipped() -> None:
+        if inbox:
+            record_skipped_files(warehouse, inbox)
+
     with warehouse.transaction():
+        note_skipped()
         warehouse.create(INGESTED_LINES, schema_of(*csv.GOOD_LINE_COLUMNS))
         warehouse.create(INGESTED_BAD_LINES, schema_of(*csv.BAD_LINE_COLUMNS))
 
     def apply(batch: DataFrame) -> None:
+        note_skipped()
         records = csv.read_records(batch)
         good, bad = csv.good_lines(records), csv.bad_lines(records)
         append_tables(warehouse, {INGESTED_LINES: good, INGESTED_BAD_LINES: bad})
@@ -65,14 +73,14 @@ def keep_latest(
 ) -> StreamingQuery:
     """Keep in ``latest_sessions`` each session's last report and how many it has had."""
     schema = schema_of(*STAGING_COLUMNS, "reports_count", *_MONTH)
-    warehouse.create(LATEST_SESSIONS, schema, BY_MONTH)
+    warehouse.create(LATEST_SESSIONS, schema, by_start("start_time", "session_id"))
 
     def latest(versions: DataFrame) -> DataFrame:
         return keep_last_counting(versions, _IDENTITY, "session_id", "reports_count")
 
     def apply(batch: DataFrame) -> None:
         arrived = with_start_month(batch.withColumn("reports_count", F.lit(1)))
-        merge_into(warehouse, LATEST_SESSIONS, arrived, latest)
+        merge_into(warehouse, LATEST_SESSIONS, arrived, arrived.select(_IDENTITY).dropna(), latest)
 
     return start_feed(reports, warehouse, LATEST_SESSIONS, apply, every)
 
@@ -127,7 +135,7 @@ def count_hourly_usage(
     """
     schema = schema_of("station_id", "hour_start", *_USAGE_COUNTS, *_MONTH)
     with warehouse.transaction():
-        warehouse.create(HOURLY_USAGE, schema, BY_MONTH)
+        warehouse.create(HOURLY_USAGE, schema, by_start("hour_start", "station_id"))
         warehouse.create(COUNTED_SESSIONS, schema_of(*_IDENTITY, *_MONTH), BY_MONTH)
 
     def add_up(usage: DataFrame) -> DataFrame:
@@ -144,9 +152,10 @@ def count_hourly_usage(
             .fillna({"sessions_count": 1})
         )
         usage = sessions.withColumn("hour_start", hour_start(F.col("start_time")))
+        usage, hours = usage.select(*schema.names), usage.select("station_id", "hour_start")
         unseen = sessions.filter(F.col("sessions_count") == 1).select(*_IDENTITY, *_MONTH)
         changes = [
-            lambda: merge_into(warehouse, HOURLY_USAGE, usage.select(*schema.names), add_up),
+            lambda: merge_into(warehouse, HOURLY_USAGE, usage, hours, add_up),
             lambda: warehouse.append(COUNTED_SESSIONS, unseen),
         ]
         run_together(warehouse.spark, operator.call, changes)

@@ -28,7 +28,7 @@ def follow_csv_files(
     """Ingest CSV files as they are delivered, each line exactly once."""
     warehouse = open_target(spark, target)
     lines = csv_line_stream(spark, source, files_per_batch)
-    feeds.ingest_lines(lines, warehouse, every).awaitTermination()
+    feeds.ingest_lines(lines, warehouse, every, inbox=source).awaitTermination()
     return warehouse.read(feeds.INGESTED_LINES)
 
 

@@ -46,3 +46,5 @@ STATION_MONTHLY = Summary(
 SUMMARIES = {s.name: s for s in (MONTHLY_CITY, MONTHLY_USER_TYPE, STATION_MONTHLY)}
 # All grouping columns, in an order that agrees with each summary's own.
 GROUPING_ORDER = ("year", "month", "station_id", "location_city", "charger_type", "user_type")
+# All measures but the count of sessions.
+AMOUNTS = ("total_energy_kwh", "total_cost_usd", "avg_cost_usd", "avg_duration_min")

@@ -17,6 +17,7 @@ from chargemart.sources.tables import current_star, open_target, read_star
 from chargemart.sources.warehouse import Warehouse
 from chargemart.summaries import maintenance
 from chargemart.summaries.definitions import (
+    AMOUNTS,
     GROUPING_ORDER,
     MONTHLY_CITY,
     MONTHLY_USER_TYPE,
@@ -69,13 +70,16 @@ def summary_build_and_verify(
 
 
 def summary_preview(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """The first 50 rows of each stored summary, after storing those that are absent."""
+    """Store all three summaries in full, and return the first 50 rows of each."""
     warehouse = open_target(spark, target)
-    absent = [name for name in SUMMARIES if name not in warehouse]
-    maintenance.refresh_summaries(warehouse, read_star(spark, source), absent)
-    measures = [SESSIONS, "total_energy_kwh", "total_cost_usd", "avg_cost_usd", "avg_duration_min"]
-    previews = maintenance.previews(warehouse)
-    return previews.select("summary_name", "row_no", *GROUPING_ORDER, *measures)
+    maintenance.refresh_summaries(warehouse, read_star(spark, source))
+    return stored_summary_preview(spark, warehouse.location)
+
+
+def stored_summary_preview(spark: SparkSession, source: str) -> DataFrame:
+    """The first 50 rows of each summary as it is stored in the warehouse at ``source``."""
+    previews = maintenance.previews(Warehouse(spark, source))
+    return previews.select("summary_name", "row_no", *GROUPING_ORDER, SESSIONS, *AMOUNTS)
 
 
 def summary_station_read(
@@ -85,11 +89,15 @@ def summary_station_read(
     station_id: str = "ST-00000002",
     year: int = 2024,
 ) -> DataFrame:
-    """One station's year from the stored station summary, after storing it if it is absent."""
+    """Store the station summary in full, and read one station's year from it."""
     warehouse = open_target(spark, target)
-    if STATION_MONTHLY.name not in warehouse:
-        maintenance.refresh_summaries(warehouse, read_star(spark, source), [STATION_MONTHLY.name])
-    stored = maintenance.read_summary(warehouse, STATION_MONTHLY.name)
+    maintenance.refresh_summaries(warehouse, read_star(spark, source), [STATION_MONTHLY.name])
+    return stored_station_year(spark, warehouse.location, station_id, year)
+
+
+def stored_station_year(spark: SparkSession, source: str, station_id: str, year: int) -> DataFrame:
+    """One station's year from the summary as it is stored in the warehouse at ``source``."""
+    stored = maintenance.read_summary(Warehouse(spark, source), STATION_MONTHLY.name)
     return stored.filter((F.col("station_id") == station_id) & (F.col("year") == year))
 
 
@@ -114,7 +122,7 @@ def summary_incremental_merge(
     name: str = STATION_MONTHLY.name,
     batches: int = 3,
 ) -> DataFrame:
-    """Bring a summary up to date by merging in, batch by batch, the facts that it lacks."""
+    """Bring a summary up to date by merging, batch by batch, the facts that came and went."""
     warehouse = open_target(spark, target)
     maintenance.catch_up(warehouse, read_star(spark, source), name, batches)
     return maintenance.read_summary(warehouse, name)

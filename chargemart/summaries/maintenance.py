@@ -1,7 +1,8 @@
 """Keeping the stored summaries up to date, and checking them.
 
-A stored summary holds the additive parts of its means beside the means themselves, so any
-summary can be continued by merging new facts, however it was built.
+A stored summary holds the additive parts of its means beside the means themselves, and notes the
+state of the tables that it covers. So it can be continued by adding the facts that came since and
+taking out those that went.
 """
 
 from __future__ import annotations
@@ -13,18 +14,25 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargemart.model import TIME
+from chargemart.model import FACTS, TIME
 from chargemart.operators.constraints import repeated_keys, require_none
 from chargemart.operators.pruning import near_keys_of
 from chargemart.operators.reconcile import MATCH, reconcile
 from chargemart.operators.relational import sort_order, sort_rows, stack, top_rows
-from chargemart.reports.measures import parts_from_parts, values_from_parts
+from chargemart.reports.measures import (
+    SESSIONS,
+    emptied_sums,
+    negated_parts,
+    parts_from_parts,
+    values_from_parts,
+)
 from chargemart.reports.report import parts_together
 from chargemart.session import run_together
 from chargemart.sources.scratch import materialize, scratch_scope
 from chargemart.sources.tables import merge_into, replace_tables
 from chargemart.sources.warehouse import Warehouse
 from chargemart.star import Star
+from chargemart.summaries.changes import SIGN, changed_facts, coverage
 from chargemart.summaries.definitions import GROUPING_ORDER, SUMMARIES
 
 log = logging.getLogger(__name__)
@@ -40,10 +48,12 @@ def read_summary(warehouse: Warehouse, name: str) -> DataFrame:
 def refresh_summaries(warehouse: Warehouse, star: Star, names: Iterable[str] = SUMMARIES) -> None:
     """Recompute summaries in full and replace them together."""
     reports = {name: SUMMARIES[name].report for name in names}
-    with scratch_scope(warehouse.spark):
+    with scratch_scope(warehouse.spark), warehouse.transaction():
         parts = parts_together(star, reports)
         tables = {name: _storable(name, rows) for name, rows in parts.items()}
         replace_tables(warehouse, tables, {name: SUMMARIES[name].layout for name in tables})
+        for name, report in reports.items():
+            warehouse.annotate(name, covers=coverage(star, report))
 
 
 def rebuild_summaries(
@@ -63,9 +73,7 @@ def rebuild_summaries(
             create_summary(warehouse, star, name)
         refresh_summaries(warehouse, star, names)
         for name in verify:
-            comparison = compare_with_live(warehouse, star, name)
-            differing = comparison.filter(F.col("comparison_status") != MATCH)
-            require_none(differing, f"{name} differs from the live totals")
+            require_current(warehouse, star, name)
 
     def notice(name: str) -> int:
         repeated = repeated_keys(warehouse.read(name), SUMMARIES[name].intended_key)
@@ -88,45 +96,76 @@ def create_summary(warehouse: Warehouse, star: Star, name: str) -> None:
         warehouse.create(name, _storable(name, summary.report.parts(star)).schema, summary.layout)
 
 
-def merge_facts(warehouse: Warehouse, name: str, new_facts: Star) -> None:
-    """Add the facts of a star to a summary, rewriting only the periods that they fall into.
+def merge_facts(
+    warehouse: Warehouse, name: str, new_facts: Star, withdrawn: DataFrame | None = None
+) -> None:
+    """Add the facts of a star to a summary, and take ``withdrawn`` ones out; emptied groups vanish.
 
     The time dimension is as large as all the facts together, so only the batch's part is read.
+    Only the summary's files that hold one of the batch's groups are rewritten.
     """
     report = SUMMARIES[name].report
-    times = near_keys_of(new_facts.members(TIME), new_facts.facts, TIME.key)
-    added = report.parts(new_facts.with_table(TIME.table, times))
+    time_keys = new_facts.facts.select(TIME.key)
+    if withdrawn is not None:
+        time_keys = time_keys.union(withdrawn.select(TIME.key))
+    star = new_facts.with_table(TIME.table, near_keys_of(new_facts.members(TIME), time_keys, TIME.key))
+    difference = report.parts(star)
+    if withdrawn is not None:
+        gone = report.parts(star.with_table(FACTS, withdrawn))
+        difference = difference.union(gone.withColumns(negated_parts(report.measures)))
 
     def add_up(parts: DataFrame) -> DataFrame:
-        return _storable(name, parts.groupBy(*report.by).agg(*parts_from_parts(report.measures)))
+        groups = parts.groupBy(*report.by).agg(*parts_from_parts(report.measures))
+        left = groups.filter(F.col(SESSIONS) > 0).withColumns(emptied_sums(report.measures))
+        return _storable(name, left)
 
     with scratch_scope(warehouse.spark):
-        merge_into(warehouse, name, materialize(added), add_up)
+        difference = materialize(difference)
+        merge_into(warehouse, name, difference, difference.select(*report.by), add_up)
 
 
 def catch_up(warehouse: Warehouse, star: Star, name: str, batches: int = 1) -> int:
-    """Merge, in batches of rising ``session_key``, the facts that a summary has not seen.
+    """Make a summary equal to a rebuild by merging what has changed, in rising ``session_key``.
 
     Each batch is published together with its last key, so facts offered twice count once and a
-    restart continues after the last whole batch. This suits facts that are only ever added.
-    Returns the number of batches merged.
+    restart continues after the last whole batch. If the changes cannot be told, as after a reload,
+    the summary is refreshed in full. Returns the number of batches merged.
     """
     create_summary(warehouse, star, name)
-    seen = warehouse.note(name, "last_session_key")
-    if seen is None and warehouse.tables[name].folders:
-        raise ValueError(f"{name} was not built by catching up; drop it or refresh it in full")
-    key = F.col("session_key")
-    unseen = star.facts if seen is None else star.facts.filter(key > seen)
-    first, last = unseen.agg(F.min(key), F.max(key)).first()
-    if first is None:
+    report, key = SUMMARIES[name].report, F.col("session_key")
+    progress, aim = warehouse.tables[name].notes, coverage(star, report)
+    if not progress and not warehouse.tables[name].folders:
+        progress = {"began_empty": True}
+    seen = progress.get("last_session_key")
+    if aim is not None and seen is None and progress.get("covers") == aim:
         return 0
-    span = last - first + 1
-    bounds = sorted({first - 1 + span * part // batches for part in range(batches + 1)})
-    for before, end in pairwise(bounds):
-        with warehouse.transaction():
-            merge_facts(warehouse, name, star.where(key.between(before + 1, end)))
-            warehouse.annotate(name, last_session_key=end)
-    return len(bounds) - 1
+    with scratch_scope(warehouse.spark):
+        if seen is not None and (aim is None or progress.get("aim") != aim):
+            changes = None
+        elif progress.get("began_empty"):
+            changes = star.facts.withColumn(SIGN, F.lit(1))
+        else:
+            changes = changed_facts(star, report, progress.get("covers"))
+        if changes is None:
+            refresh_summaries(warehouse, star, [name])
+            return 0
+        ranges = _key_batches(changes if seen is None else changes.filter(key > seen), batches)
+        for first, last in ranges:
+            batch = changes.filter(key.between(first, last))
+            added, withdrawn = batch.filter(F.col(SIGN) > 0), batch.filter(F.col(SIGN) < 0)
+            with warehouse.transaction():
+                merge_facts(warehouse, name, star.with_table(FACTS, added), withdrawn)
+                warehouse.annotate(name, **progress | {"aim": aim, "last_session_key": last})
+    warehouse.annotate(name, covers=aim, began_empty=False, aim=None, last_session_key=None)
+    return len(ranges)
+
+
+def _key_batches(facts: DataFrame, count: int) -> list[tuple[int, int]]:
+    first, last = facts.agg(F.min("session_key"), F.max("session_key")).first()
+    if first is None:
+        return []
+    starts = sorted({first + (last - first + 1) * part // count for part in range(count + 1)})
+    return [(start, following - 1) for start, following in pairwise(starts)]
 
 
 def previews(warehouse: Warehouse, count: int = PREVIEW_ROWS) -> DataFrame:
@@ -148,6 +187,12 @@ def compare_with_live(
     return reconcile(report.run(star), stored, report.by, report.measures, pair_nulls)
 
 
+def require_current(warehouse: Warehouse, star: Star, name: str) -> None:
+    comparison = compare_with_live(warehouse, star, name)
+    differing = comparison.filter(F.col("comparison_status") != MATCH)
+    require_none(differing, f"{name} differs from the live totals")
+
+
 def staleness_report(warehouse: Warehouse, star: Star, name: str) -> DataFrame:
     """The comparison as a printable list: keys as text, sorted as text, null keys unpaired."""
     grain = SUMMARIES[name].report.by

@@ -138,3 +138,30 @@ def test_appending_continues_the_numbering_and_loads_no_file_twice(spark, wareho
     stored = Warehouse(spark, warehouse.location)
     assert rows_of(stored.read(STAGING), "session_id") == [(40,), (41,), (42,), (43,)]
     assert stored.read(ingest.REJECTED_LINES).count() == 1
+
+
+def test_files_that_spark_would_pass_over_are_reported(spark, tmp_path, caplog):
+    inbox, target = tmp_path / "inbox", str(tmp_path / "warehouse")
+    hidden = [".c.csv", "_b.csv", "week/_late"]
+    for name in ["a.csv", *hidden[:2], "week/_late/d.csv"]:
+        write_csv(inbox / name, [GOOD])
+    (inbox / "_SUCCESS").touch()
+    with pytest.raises(ValueError, match="cannot skip"):
+        jobs.csv_folder_load(spark, str(inbox), target, strict=True)
+    assert jobs.csv_folder_load(spark, str(inbox), target).count() == 1
+    assert rows_of(Warehouse(spark, target).read(ingest.SKIPPED_FILES)) == [(n,) for n in hidden]
+    assert "_b.csv" in caplog.text
+
+
+def test_a_file_delivered_in_parts_keeps_its_name_and_line_numbers(spark, tmp_path):
+    inbox, target = tmp_path / "inbox", str(tmp_path / "warehouse")
+    write_csv(inbox / "z1", [GOOD, "bad"])
+    write_csv(inbox / "plain.csv", ["bad", GOOD])
+    (inbox / "z0").write_text(f"{GOOD}\nworse\n")
+    parts = [("z1", "_long.csv", 1), ("z0", "_long.csv", 4)]
+    manifest = spark.createDataFrame(parts, "part string, file_name string, first_line long")
+    manifest.write.parquet(str(inbox / csv.MANIFEST))
+    ledger = jobs.csv_folder_append(spark, str(inbox), target)
+    assert rows_of(ledger) == [("_long.csv", 2, 2, 1, 2), ("plain.csv", 1, 1, 3, 3)]
+    rejected = Warehouse(spark, target).read(ingest.REJECTED_LINES).drop("reason")
+    assert rows_of(rejected) == [("_long.csv", 3, "bad"), ("_long.csv", 5, "worse"), ("plain.csv", 2, "bad")]

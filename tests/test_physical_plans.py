@@ -8,17 +8,22 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargemart import read_staging, read_star
+from chargemart import Star, read_staging, read_star
 from chargemart.analytics import jobs as analytics
 from chargemart.audits import dry_runs, raw_data
 from chargemart.audits import jobs as audits
 from chargemart.lookups import jobs as lookups
 from chargemart.lookups import listings, selective
-from chargemart.model import FACTS
+from chargemart.model import DIMENSIONS, FACTS, TIME
+from chargemart.operators.pruning import MAX_KEY_RANGES, key_ranges, near_keys_of
 from chargemart.plans import jobs as loads
+from chargemart.plans.dimensions import assign_keys
 from chargemart.plans.history import user_type_versions
+from chargemart.plans.rules import ETL, SINGLE_GRAIN
 from chargemart.reports import jobs as reports
 from chargemart.reports.standard import COST_BY_USER_TYPE
+from chargemart.sources.access_paths import declare_access_paths
+from chargemart.sources.layout import Layout
 from chargemart.sources.scratch import materialize
 from chargemart.summaries import jobs as summaries
 from tests.builders import rows_of
@@ -29,13 +34,17 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def facts_scanned(rows: DataFrame) -> int:
-    """How many fact rows Parquet handed to Spark. It needs a plan made without adaptation."""
+def rows_scanned(rows: DataFrame, column: str) -> int:
+    """How many rows with a column Parquet handed over. It needs a plan made without adaptation."""
     rows.collect()
     leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
     scans = [leaves.apply(index) for index in range(leaves.size())]
-    of_facts = [scan for scan in scans if "session_key" in scan.schema().simpleString()]
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in of_facts)
+    chosen = [scan for scan in scans if column in scan.schema().simpleString()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in chosen)
+
+
+def facts_scanned(rows: DataFrame) -> int:
+    return rows_scanned(rows, "session_key")
 
 
 @pytest.fixture(autouse=True)
@@ -101,6 +110,39 @@ def test_scattered_member_keys_lose_no_facts(spark, small):
     assert selective.facts_of_members(facts, members, "time_key").count() == members.count()
 
 
+def test_one_late_key_does_not_widen_the_scan_however_many_blocks_there_are(spark):
+    recent = spark.range(2**40, 2**40 + 300 * 2**20, 10_000)
+    selection = recent.union(spark.range(5, 6)).toDF("time_key")
+    ranges = key_ranges(selection, "time_key")
+    assert ranges[0] == (5, 5) and ranges[1][0] == 2**40 and len(ranges) == MAX_KEY_RANGES
+    assert near_keys_of(selection, selection, "time_key").count() == selection.count()
+
+
+def test_one_late_fact_does_not_widen_the_scan_of_the_times(spark, large, warehouse, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    times = read_star(spark, large).members(TIME)
+    times = warehouse.replace(TIME.table, times, Layout(cluster_by=[TIME.key]))
+    batch = times.orderBy(F.desc(TIME.key)).limit(1000).union(times.orderBy(TIME.key).limit(1))
+    assert rows_scanned(near_keys_of(times, batch, TIME.key), "start_time") < times.count() / 20
+
+
+def test_both_natural_ids_are_found_in_one_scan_of_few_facts(spark, large, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    found = lookups.sessions_by_natural_id(spark, large)
+    assert 0 < facts_scanned(found) < read_star(spark, large).facts.count() / 4
+    assert len(re.findall(r"ReadSchema: struct<session_key", final_plan(found))) == 1
+
+
+def test_four_access_paths_are_selective_at_once(spark, warehouse, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    sizes = {"user_key": 50_000, "vehicle_key": 600, "station_key": 10_000, "time_key": 10**6}
+    keys = [f"pmod(xxhash64(id, {size}), {size}) AS {key}" for key, size in sizes.items()]
+    warehouse.replace(FACTS, spark.range(10**6).selectExpr("id AS session_key", *keys))
+    declare_access_paths(warehouse, *sizes)
+    for key, size in sizes.items():
+        assert facts_scanned(warehouse.read(FACTS).filter(F.col(key) == size // 3)) < 10**6 / 3
+
+
 @pytest.mark.parametrize(
     ("strategy", "operator"),
     [
@@ -109,28 +151,26 @@ def test_scattered_member_keys_lose_no_facts(spark, small):
         ("broadcast", "BroadcastHashJoin"),
     ],
 )
-def test_a_join_strategy_applies_to_both_joins(spark, small, configure, strategy, operator):
+def test_no_hash_table_is_forced_on_a_growing_dimension(spark, small, configure, strategy, operator):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = final_plan(lookups.sessions_with_user_and_vehicle(spark, small, strategy))
-    assert re.findall(r"\w+Join", plan) == [operator] * 2
+    joins = re.findall(r"(\w+Join) \[(\w+)", plan)
+    assert joins == [(operator, "vehicle_key"), ("SortMergeJoin", "user_key")]
 
 
-def test_a_dimension_too_large_to_broadcast_is_merged(spark, small, monkeypatch):
-    monkeypatch.setattr(listings, "MAX_BROADCAST_BYTES", 10_000)
-    plan = final_plan(lookups.sessions_with_date_and_station(spark, small, "broadcast"))
-    assert re.findall(r"(\w+Join) \[(\w+)", plan) == [
-        ("BroadcastHashJoin", "station_key"),
-        ("SortMergeJoin", "time_key"),
-    ]
+@pytest.mark.parametrize("job", [lookups.sessions_by_hash_join, lookups.sessions_by_broadcast_join])
+def test_a_dimension_too_large_for_a_hash_table_fails_the_job(spark, small, monkeypatch, job):
+    monkeypatch.setattr(listings, "MAX_HASHED_BYTES", 1000)
+    with pytest.raises(ValueError, match="dim_vehicle is too large"):
+        job(spark, small)
 
 
-def test_all_join_strategies_agree(spark, odd):
-    compared = rows_of(lookups.join_strategy_comparison(spark, odd).drop("strategy"))
-    assert len(compared) == 2 * len(listings.STRATEGIES)
-    assert [row[:2] for row in sorted(set(compared))] == [
-        ("date_and_station", lookups.sessions_with_date_and_station(spark, odd).count()),
-        ("user_and_vehicle", lookups.sessions_with_user_and_vehicle(spark, odd).count()),
-    ]
+@pytest.mark.parametrize(
+    "job", [lookups.sessions_with_user_and_vehicle, lookups.sessions_with_date_and_station]
+)
+def test_all_join_strategies_agree(spark, odd, job):
+    first, *others = (rows_of(job(spark, odd, strategy)) for strategy in listings.STRATEGIES)
+    assert first and all(other == first for other in others)
 
 
 def test_a_preview_looks_further_when_the_first_facts_lack_members(spark, small):
@@ -172,3 +212,11 @@ def test_hot_values_are_split_in_every_key_lookup(spark, medium, as_if_large):
     staging = with_hot_value(staging, "session_id", *staging.columns[1:])
     plan = final_plan(dry_runs.resolve_keys(staging, read_star(spark, medium)))
     assert plan.count("skew=true") == 5
+
+
+@pytest.mark.parametrize("rules", [ETL, SINGLE_GRAIN], ids=lambda rules: rules.name)
+def test_hot_members_are_split_in_the_joins_of_a_load(spark, medium, as_if_large, rules):
+    sessions = read_staging(spark, medium)
+    sessions = with_hot_value(sessions, "session_id", *sessions.columns[1:])
+    members = {d.table: materialize(assign_keys(rules.members(sessions, d), d)) for d in DIMENSIONS}
+    assert final_plan(rules.match(sessions, Star.of(**members))).count("skew=true") == 5

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from chargemart import Warehouse
 from chargemart.sources.catalog import register_database
 from chargemart.sources.layout import Layout
-from chargemart.sources.scratch import materialize, scratch_scope, shared_root
+from chargemart.sources.scratch import materialize, scratch_scope, shared_root, supersede
+from chargemart.sources.tables import merge_into
 from tests.builders import rows_of
 
 BY_YEAR = Layout(partition_by=["year"])
@@ -56,15 +57,31 @@ def test_creating_keeps_an_existing_table_and_appending_checks_types(spark, ware
         warehouse.append("t", spark.range(1).withColumn("year", F.lit(2024)))
 
 
-def test_replacing_partitions_leaves_the_files_of_the_others(spark, warehouse):
+def test_replacing_all_files_of_partitions_leaves_those_of_the_others(spark, warehouse):
     before = warehouse.replace("t", dated(spark, (2023, 1), (2024, 2), (None, 3)), BY_YEAR)
     touched = BY_YEAR.partitions_of(before.filter("id > 1"))
     assert rows_of(warehouse.read("t", touched)) == [(2024, 2), (None, 3)]
-    warehouse.replace_partitions("t", touched, dated(spark, (None, 4), (2025, 5)))
+    files = warehouse.files_holding("t", before.select("year"), touched)
+    warehouse.replace_files("t", files, dated(spark, (None, 4), (2025, 5)))
     after = reopened(warehouse).read("t")
     assert rows_of(after) == [(2023, 1), (2025, 5), (None, 4)]
     [shared] = set(before.inputFiles()) & set(after.inputFiles())
     assert "year=2023" in shared
+    assert rows_of(spark.read.parquet(*warehouse.unused_folders())) == [(2,), (3,)]
+
+
+def test_a_merge_rewrites_only_the_file_of_a_changed_row(spark, warehouse):
+    layout = Layout(partition_by=["year"], sort_by=["id"], rows_per_file=2)
+    before = warehouse.replace("t", dated(spark, *((2024, n) for n in range(6))), layout)
+    database = register_database(warehouse, "merged_files")
+    for new_id, rewritten in [(9, []), (3, [(2,), (3,)])]:
+        rows = dated(spark, (2024, new_id))
+        merge_into(warehouse, "t", rows, rows.select("id"), lambda both: both.distinct())
+        gone = set(before.inputFiles()) - set(reopened(warehouse).read("t").inputFiles())
+        assert [row for file in gone for row in rows_of(spark.read.parquet(file))] == rewritten
+    assert len(warehouse.unused_folders()) == 1
+    expected = [(2024, n) for n in (0, 1, 2, 3, 4, 5, 9)]
+    assert rows_of(warehouse.read("t")) == rows_of(spark.table(f"{database}.t")) == expected
 
 
 def test_compacting_keeps_rows_and_notes(spark, warehouse):
@@ -101,11 +118,11 @@ def test_a_second_writer_fails_instead_of_undoing_the_first(spark, warehouse):
 def test_the_catalog_shows_the_published_state(spark, warehouse):
     warehouse.replace("t", dated(spark, (2020, 9)), BY_YEAR)
     register_database(warehouse, "catalog_test")
+    warehouse = reopened(warehouse)
     warehouse.replace("t", dated(spark, (2024, 1), (None, 2)))
     warehouse.append("t", dated(spark, (2024, 3)))
     warehouse.create("none_yet", dated(spark).schema)
-    register_database(warehouse, "catalog_test")
-    assert rows_of(spark.table("catalog_test.t"), "year", "id") == rows_of(warehouse.read("t"))
+    assert rows_of(spark.table("catalog_test.t")) == rows_of(warehouse.read("t"))
     assert spark.table("catalog_test.none_yet").count() == 0
 
 
@@ -126,3 +143,11 @@ def test_a_scratch_scope_removes_only_what_was_made_inside(spark):
         inside = file_of(materialize(spark.range(1)))
     assert outside.exists() and not inside.exists()
     assert outside.is_relative_to(shared_root(spark).removeprefix("file:"))
+
+    with scratch_scope(spark):
+        with scratch_scope(spark):
+            first = materialize(spark.range(1), outlive_scope=True)
+        assert file_of(first).exists()
+        second = supersede(first, first.union(first))
+        assert not file_of(first).exists() and second.count() == 2
+    assert not file_of(second).exists()
