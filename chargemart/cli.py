@@ -17,6 +17,7 @@ from chargemart.analytics import jobs as analytics
 from chargemart.audits import jobs as audits
 from chargemart.learning import jobs as learning
 from chargemart.lookups import jobs as lookups
+from chargemart.operations import jobs as operations
 from chargemart.plans import jobs as loads
 from chargemart.reports import jobs as reports
 from chargemart.session import build_session
@@ -25,7 +26,7 @@ from chargemart.summaries import jobs as summaries
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (loads, streams, reports, summaries, lookups, audits, analytics, learning)
+    for module in (loads, operations, streams, reports, summaries, lookups, audits, analytics, learning)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -13,6 +13,8 @@ from chargemart.audits import jobs as audits
 from chargemart.audits import sql as audits_sql
 from chargemart.lookups import jobs as lookups
 from chargemart.lookups import sql as lookups_sql
+from chargemart.operations import jobs as operations
+from chargemart.operations import sql as operations_sql
 from chargemart.plans import jobs as loads
 from chargemart.plans import sql as loads_sql
 from chargemart.reports import jobs as reports
@@ -45,6 +47,12 @@ STATEMENTS = {
     loads.dimension_duplicate_merge: loads_sql.REPOINTED_FACTS,
     loads.dim_user_merge: loads_sql.MERGED_USERS,
     loads.user_type_history: loads_sql.USER_TYPE_VERSIONS,
+    loads.unknown_member_repair: loads_sql.FACTS_WITH_UNKNOWN_MEMBERS,
+    operations.incremental_warehouse_run: operations_sql.SUMMARIES_AFTER_BOTH_BATCHES,
+    operations.fact_retention_archive: operations_sql.ROWS_AFTER_ARCHIVING,
+    operations.warehouse_sql_catalog: operations_sql.CATALOG_IN_EACH_PHASE,
+    operations.reload_keeps_access_paths: operations_sql.LOOKUPS_AROUND_RELOAD,
+    operations.warehouse_shared_lookups: operations_sql.LOOKUPS_AROUND_MERGE,
     reports.monthly_energy_by_city: reports_sql.ENERGY_BY_CITY,
     reports.monthly_cost_by_user_type: reports_sql.COST_BY_USER_TYPE,
     reports.top_stations_by_energy: reports_sql.TOP_STATIONS,
