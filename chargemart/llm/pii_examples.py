@@ -75,10 +75,14 @@ def _example(carrier: str, chance: random.Random) -> Example:
     plain = [*carrier.split(" "), *chance.sample(_FILLERS, 3)]
     phrases = [(words, "", "", None) for words in plain]
     additions = [(decoy, "", " and", None) for decoy in chance.sample(_DECOYS, 2)]
+    additions.append((_stray_cue(chance), "", " and", None))
     for kind in chance.choices(list(_INTRODUCTIONS), [3, 1, 1], k=chance.randint(0, 4)):
         group, before, after = chance.choice(_INTRODUCTIONS[kind])
         cue, value = chance.choice(CUES[group]), _value(kind, chance)
-        additions.append((chance.choice([cue, cue.title()]) + before, value, after + " and", kind))
+        # What follows a value that is closed off may look like anything.
+        closed = f"{after or '.'}{chance.choice(['', '', '!', ';', '!!'])} {_any_capital(chance)}"
+        lead = chance.choice([cue, cue.title(), cue.upper()]) + before
+        additions.append((lead, value, chance.choice([after, closed]) + " and", kind))
         for _ in range(chance.choice([0, 1, 1, 2, 4, 8])):
             again = chance.choice([value, value.upper(), *value.split(" ")])
             lead = chance.choice(["", "", "", ". ", ".\n", f". {chance.choice(_OPENERS)} "])
@@ -94,6 +98,18 @@ def _example(carrier: str, chance: random.Random) -> Example:
     return text, spans
 
 
+def _stray_cue(chance: random.Random) -> str:
+    """A cue in passing, before a capital that has nothing to do with it."""
+    cue = chance.choice([*CUES["naming"], *CUES["secret"], *CUES["account"], *CUES["greeting"]])
+    between = chance.choice([". ", ".\n", " of ", " for the ", " was lost. ", " again. "])
+    return cue + between + _any_capital(chance)
+
+
+def _any_capital(chance: random.Random) -> str:
+    word = chance.choice([chance.choice(_OPENERS), _value("name", chance), "A"])
+    return chance.choice([word, word, word.upper()])
+
+
 def _value(kind: str, chance: random.Random) -> str:
     def drawn(alphabet: str, shortest: int, longest: int) -> str:
         return "".join(chance.choices(alphabet, k=chance.randint(shortest, longest)))
@@ -105,9 +121,11 @@ def _value(kind: str, chance: random.Random) -> str:
         first, middle, last = word().title(), word().title(), word().title()
         full = f"{first} {last}"
         forms = [last, last, full, full, full, f"{first}-{middle} {last}", f"{first} {middle} {last}"]
+        forms += [f"{middle}-{last}", f"{first} O'{last}"]
     elif kind == "secret":
         mixed = drawn(string.ascii_letters + string.digits, 8, 40)
-        forms = [drawn("0123456789abcdef", 16, 64), mixed, word() + drawn(string.digits, 0, 3)]
+        hexadecimal = drawn("0123456789abcdef", 16, 64)
+        forms = [hexadecimal, hexadecimal.upper(), mixed, word() + drawn(string.digits, 0, 3)]
     else:
         groups = "-".join(drawn(string.digits, 2, 4) for _ in range(3))
         forms = [word() + drawn(string.digits, 0, 3), drawn(string.digits, 6, 12), groups]

@@ -25,14 +25,17 @@ CUES = {
     "account": "user username login account ssn passport iban benutzer utilisateur usuario".split(),
 }
 # Further tokens that the features tell apart, each group as one.
-_LINKS = [["is", "ist", "est", "es"], [":", "="], ["."], [","], ['"', "'"], ["-"], ["\n"]]
-# How many tokens before a node are looked at.
-REACH = 4
+_LINKS = ["is ist est es number id".split(), [":", "="], ["."], [","], ['"', "'"], ["-"], ["\n"]]
+# How many tokens before a node a cue may stand, and how many of them become features.
+REACH, _CONTEXT = 7, 3
 
 _LOWER, _UPPER, _DIGIT, _MARK = 1, 2, 4, 8
 _WORD = _LOWER | _UPPER | _DIGIT
 _STARTS_UPPER, _FIRST_CLASS = 16, 32
 _ASSIGNING = _FIRST_CLASS + len(CUES) + _LINKS.index([":", "="])
+_QUOTE = _FIRST_CLASS + len(CUES) + _LINKS.index(['"', "'"])
+# A node stands alone, has a twin that follows a cue, or follows one itself.
+_STANDINGS = 3
 _LENGTH_STEPS = [2, 3, 5, 8, 13, 20, 32]
 _MIN_STEM = 3
 
@@ -74,62 +77,79 @@ class MentionFinder:
 
     def find(self, texts: Sequence[str]) -> Mentions:
         """Line breaks between the texts keep every node's context within its own."""
-        gap = "\n" * REACH
-        points = _code_points(gap.join(["", *texts, ""]))
+        points = _code_points(("\n" * REACH).join(["", *texts, ""]))
+        offsets = REACH + offsets_of(np.array([len(text) + REACH for text in texts]))
         kinds, folded = self._kinds.take(points), self._folded.take(points)
-        in_word = (kinds & _WORD) > 0
-        joined = np.concatenate([[False], in_word[:-1] & in_word[1:], [False]])
-        starts = np.flatnonzero((kinds > 0) & ~joined[:-1])
-        ends = np.flatnonzero((kinds > 0) & ~joined[1:]) + 1
+
+        starts, ends = _token_spans(kinds)
         words = hash_spans(folded, starts, ends)
         shapes = np.bitwise_or.reduceat(kinds, starts) | (kinds[starts] == _UPPER) * _STARTS_UPPER
-        place = np.minimum(np.searchsorted(self._listed, words), len(self._listed) - 1)
-        classes = np.where(self._listed[place] == words, self._listed_classes[place], shapes)
-
-        is_quote = np.isin(points[starts], [ord('"'), ord("'")])
+        classes = self._classes(words, shapes)
         assigned = np.roll(classes == _ASSIGNING, 1)
-        assigned |= np.roll(assigned & is_quote, 1)
+        assigned |= np.roll(assigned & (classes == _QUOTE), 1)
         nodes = np.flatnonzero(((shapes & (_UPPER | _DIGIT)) > 0) | (assigned & (shapes == _LOWER)))
-        context = np.array([classes[nodes - back] for back in range(1, REACH + 1)])
-        is_cued = ((context >= _FIRST_CLASS) & (context < _FIRST_CLASS + len(CUES))).any(axis=0)
-        starts, ends = starts[nodes], ends[nodes]
-        features = _features(words[nodes], classes[nodes], context, classes[nodes + 1], ends - starts)
 
-        offsets = REACH + offsets_of(np.array([len(text) + REACH for text in texts]))
+        starts, ends, own = starts[nodes], ends[nodes], classes[nodes]
         owners = np.searchsorted(offsets, starts, "right") - 1
-        is_joiner = np.isin(points[ends[:-1]], [ord("-"), ord("'")]) & (starts[1:] == ends[:-1] + 1)
-        chained = np.flatnonzero((np.diff(nodes) == 1) | is_joiner)
+        before = np.array([classes[nodes - back] for back in range(1, REACH + 1)])
+        cue, distance = _nearest_cue(before)
+        is_cued = cue > 0
+        is_joined = np.isin(points[ends[:-1]], [ord("-"), ord("'")]) & (starts[1:] == ends[:-1] + 1)
+        chained = np.flatnonzero((np.diff(nodes) == 1) | is_joined)
         stems = hash_spans(folded, starts, _stem_ends(kinds, starts, ends))
         shares, skips = _skip_edges(stems + mix(owners), is_cued)
-        graph = TokenGraph(features, shares, [np.array([chained, chained + 1]), *skips])
+
+        templates = [
+            [words[nodes]],
+            [own, np.searchsorted(_LENGTH_STEPS, ends - starts, "right")],
+            [own, classes[nodes + 1]],
+            [own, cue],
+            [cue, distance, before[0]],
+            *([*before[:reach]] for reach in range(_CONTEXT + 1)),
+            *([own, *before[:reach]] for reach in range(_CONTEXT + 1)),
+        ]
+        features = _features(templates, standing=np.where(is_cued, 2, shares < 1))
+        graph = TokenGraph(features, shares, is_cued, [np.array([chained, chained + 1]), *skips])
         adjoins = np.isin(np.arange(len(nodes)), chained + 1)
         return Mentions(graph, owners, starts - offsets[owners], ends - offsets[owners], adjoins)
 
+    def _classes(self, words: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+        """A token's class is its group of listed words, or else its shape."""
+        place = np.minimum(np.searchsorted(self._listed, words), len(self._listed) - 1)
+        return np.where(self._listed[place] == words, self._listed_classes[place], shapes)
+
+
+def _token_spans(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens are runs of letters and digits, and single marks."""
+    in_word = (kinds & _WORD) > 0
+    joined = np.concatenate([[False], in_word[:-1] & in_word[1:], [False]])
+    in_token = kinds > 0
+    return np.flatnonzero(in_token & ~joined[:-1]), np.flatnonzero(in_token & ~joined[1:]) + 1
+
 
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-def _features(
-    words: np.ndarray, own: np.ndarray, before: np.ndarray, after: np.ndarray, lengths: np.ndarray
-) -> np.ndarray:
-    """Hash each template; a token's class is its group of listed words, or else its shape."""
-    length = np.searchsorted(_LENGTH_STEPS, lengths, "right")
-    templates = [
-        [words],
-        [own],
-        [own, length],
-        [own, after],
-        *([*before[:reach]] for reach in (1, 2, 3)),
-        *([own, *before[:reach]] for reach in (1, 2, 3)),
-    ]
+def _nearest_cue(before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class, or 0, and the distance of a cue with no ordinary lower-case word in between."""
+    is_cue = (before >= _FIRST_CLASS) & (before < _FIRST_CLASS + len(CUES))
+    is_cue &= ~np.logical_or.accumulate(before == _LOWER)
+    distance = is_cue.argmax(axis=0)
+    return (before * is_cue)[distance, np.arange(len(distance))], distance
+
+
+def _features(templates: list[list[np.ndarray]], standing: np.ndarray) -> np.ndarray:
+    """Hash each template into a range of its own for each standing, where no other can collide."""
+    size = 2**FEATURE_BITS // (_STANDINGS * len(templates))
     rows = []
-    for number, parts in enumerate(templates, 1):
-        key = np.full(len(own), number, np.uint64)
+    for number, parts in enumerate(templates):
+        key = np.zeros(len(standing), np.uint64)
         for part in parts:
             key = (key << 8) + part.astype(np.uint64)
-        rows.append(mix(key) >> (64 - FEATURE_BITS))
-    return np.array(rows, np.int64)
+        slot = ((mix(key) >> 32) * size >> 32).view(np.int64)
+        rows.append((number * _STANDINGS + standing) * size + slot)
+    return np.array(rows)
 
 
 def _stem_ends(kinds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -141,7 +161,7 @@ def _stem_ends(kinds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 def _skip_edges(keys: np.ndarray, is_cued: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Join each mention to the one before, and to the first one that follows a cue.
+    """Join each mention to the first one that follows a cue, and to the one before it.
 
     That takes two edges per mention at most, yet a cue reaches all mentions in one step. Those
     without a cue share one vote, so that a name is not outvoted for being used often.
@@ -158,4 +178,4 @@ def _skip_edges(keys: np.ndarray, is_cued: np.ndarray) -> tuple[np.ndarray, list
     anchored = (anchors < len(keys)) & (anchors != nodes)
     shares = np.where(anchored & ~is_cued, 1 / np.bincount(groups)[groups], 1).astype(np.float32)
     to_previous = np.array([order[later - 1], order[later]])
-    return shares, [to_previous, np.array([anchors[anchored], nodes[anchored]])]
+    return shares, [np.array([anchors[anchored], nodes[anchored]]), to_previous]

@@ -13,8 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-FEATURE_BITS = 16
+FEATURE_BITS = 17
 SWEEPS = 5
+# By this much at least, the own evidence of a token without a cue favours the first label.
+ORDINARY_LEAD = 2.0
 
 
 @dataclass(frozen=True)
@@ -22,11 +24,14 @@ class TokenGraph:
     """Nodes and edges of any number of documents; no edge joins two of them.
 
     ``features`` has a row per template and a column per node. ``shares`` scales each node's own
-    evidence. Each entry of ``edges`` has two rows of nodes: first the chain, then the skip edges.
+    evidence. The first label marks ordinary tokens, and only its edges can give another to a node
+    that is not cued. Each entry of ``edges`` has two rows of nodes: first the chain, then each
+    kind of skip edge.
     """
 
     features: np.ndarray
     shares: np.ndarray
+    is_cued: np.ndarray
     edges: list[np.ndarray]
 
 
@@ -65,7 +70,9 @@ class SkipChainCrf:
 
     def _propagate(self, graph: TokenGraph) -> tuple[np.ndarray, list[np.ndarray]]:
         """Sum-product in logarithms. Returns the beliefs, and what each end of each edge was told."""
-        beliefs = sum(self.weights.take(row, axis=1) for row in graph.features) * graph.shares
+        beliefs = sum(self.weights.take(row, axis=1) for row in graph.features)
+        np.minimum(beliefs[1:], beliefs[0] - ORDINARY_LEAD, out=beliefs[1:], where=~graph.is_cued)
+        beliefs *= graph.shares
         messages = [np.zeros((2, len(beliefs), ends.shape[1]), beliefs.dtype) for ends in graph.edges]
         tables = self._tables()
         for _ in range(SWEEPS):
@@ -84,21 +91,25 @@ def fit_crf(
     labels: np.ndarray,
     n_labels: int,
     steps: int = 60,
-    step_size: float = 0.5,
+    step_size: float = 0.8,
     penalty: float = 0.1,
 ) -> SkipChainCrf:
-    """Maximise the likelihood of the labels by AdaGrad, with an L2 penalty."""
+    """Maximise the likelihood of the labels with an L2 penalty, in shrinking, scaled steps."""
     shapes = [(n_labels, 2**FEATURE_BITS), (n_labels, n_labels), len(graph.edges) - 1]
     parameters = [np.zeros(shape, np.float32) for shape in shapes]
     squares = [np.ones(shape) for shape in shapes]
-    for _ in range(steps):
+    for step in np.linspace(step_size, 0, steps, endpoint=False):
         gradients = SkipChainCrf(*parameters).gradients(graph, labels)
         for values, history, gradient in zip(parameters, squares, gradients):
             gradient = gradient - penalty * values
             # Old gradients fade, or the large first ones would stall the common features.
             history *= 0.8
             history += gradient**2
-            values += step_size * gradient / np.sqrt(history + 1)
+            values += step * gradient / np.sqrt(history + 1)
+        # Edges only spread evidence: no run of labels beats ordinary text, and no skip edge repels.
+        _, transitions, agreements = parameters
+        np.minimum(transitions, transitions[0, 0], out=transitions)
+        np.maximum(agreements, 0, out=agreements)
     return SkipChainCrf(*parameters)
 
 
