@@ -117,7 +117,7 @@ def fit_language_filters(
     return LanguageFilters(languages, masks, false_positive_rates)
 
 
-def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.2) -> DataFrame:
+def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.3) -> DataFrame:
     """The rows whose language is identified with at least that score, with it as their ``lang``.
 
     Texts without a letter go. All other columns pass through, whatever their names.
