@@ -9,7 +9,8 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,17 +25,24 @@ from chargemart.session import build_session
 from chargemart.streaming import jobs as streams
 from chargemart.summaries import jobs as summaries
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (loads, operations, streams, reports, summaries, lookups, audits, analytics, learning)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    job, output, show = JOBS[options.pop("job")], options.pop("output"), options.pop("show")
+def jobs_in(*modules: ModuleType) -> Jobs:
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(loads, operations, streams, reports, summaries, lookups, audits, analytics, learning)
+
+
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    options = vars(_parser(jobs).parse_args(arguments))
+    job, output, show = jobs[options.pop("job")], options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chargemart").setLevel(logging.INFO)
     result = job(SparkSession.getActiveSession() or build_session(), **options)
@@ -44,10 +52,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="chargemart", description="Run one warehouse job.")
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="chargemart", description="Run one job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _, *parameters = inspect.signature(job).parameters.values()

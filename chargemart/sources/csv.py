@@ -125,8 +125,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def folder_fingerprint(spark: SparkSession, folder: str) -> str:
     """A value that changes when a file is added, removed or rewritten. No content is read."""
-    state = export_state(spark, folder)
-    return f"{state['files']} files, digest {state['digest']}, skipping {skipped_files(spark, folder)}"
+    return f"{export_state(spark, folder)}, skipping {skipped_files(spark, folder)}"
 
 
 def _number_lines(records: DataFrame) -> DataFrame:

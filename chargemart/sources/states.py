@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargemart.sources.files import list_names
+from chargemart.sources.files import hadoop_path, list_names
 from chargemart.sources.stored_table import folder_of
 
 
@@ -24,6 +24,10 @@ class FileChanges(NamedTuple):
 
 def export_state(spark: SparkSession, path: str) -> dict:
     """The state of a file, or of all files below a folder. No content is read."""
+    system, location = hadoop_path(spark, path)
+    status = system.getFileStatus(location)
+    if status.isFile():
+        return {"path": path, "files": 1, "newest": status.getModificationTime() * 1000, "digest": status.getLen()}
     return {"path": path, **_summary(_listing(spark, path))}
 
 
