@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from chargemart.lookups import listings, selective
 from chargemart.model import FACTS, STATION, TIME, USER, VEHICLE, Dimension
-from chargemart.operators.relational import stack
 from chargemart.sources.access_paths import layout_for
 from chargemart.sources.tables import mirror, open_target, read_star
 from chargemart.star import Star
@@ -35,8 +34,8 @@ def fact_layout_and_lookups(
     """A user's facts, and those with one vehicle, from facts arranged for both keys."""
     facts = _arranged(spark, source, target, facts_by=[USER, VEHICLE]).facts
     of_user = selective.facts_with_keys(facts, user_key=user_key)
-    with_vehicle = selective.facts_with_keys(of_user, vehicle_key=vehicle_key)
-    return stack("lookup", {"user": of_user, "user_vehicle": with_vehicle})
+    both = F.when(F.col(VEHICLE.key) == vehicle_key, F.lit(["user", "user_vehicle"]))
+    return of_user.select(F.explode(both.otherwise(F.lit(["user"]))).alias("lookup"), "*")
 
 
 def sessions_by_natural_id(

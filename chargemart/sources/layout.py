@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Parquet skips single pages, and a Z-order needs many of them to be selective in every key.
-_CLUSTERED_PAGE_ROWS = 512
+_CLUSTERED_PAGE_ROWS = 256
 
 
 @dataclass(frozen=True)
