@@ -34,7 +34,9 @@ def energy_limits(star: Star, max_passes: int = MAX_PASSES) -> DataFrame:
     for passes in range(1, max_passes + 1):
         survivors = join_null_safe(histogram, kept, ["vehicle_model"]).filter(_survives())
         removed_any = (F.sum("count") < F.max("n")).cast("int")
-        kept = supersede(kept, _describe(survivors, F.max("passes") + removed_any, F.max("initial")))
+        kept = supersede(
+            kept, _describe(survivors, F.max("passes") + removed_any, F.max("initial"))
+        )
         if kept.filter(F.col("passes") == passes).isEmpty():
             break
     mean = F.col("total").cast("double") / F.col("n") / 100

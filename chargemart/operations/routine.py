@@ -30,7 +30,9 @@ def run_routine_load(warehouse: Warehouse, staging: DataFrame, lines: DataFrame,
     they cover, so a run that stopped anywhere is continued by the next one with that name.
     """
     steps = [
-        lambda: warehouse.replace(COUNTS_BEFORE_RUN, _summaries(warehouse).select(*_GROUP, SESSIONS)),
+        lambda: warehouse.replace(
+            COUNTS_BEFORE_RUN, _summaries(warehouse).select(*_GROUP, SESSIONS)
+        ),
         lambda: upsert_staging(warehouse, staging),
         lambda: _merge_lines(warehouse, lines),
     ]

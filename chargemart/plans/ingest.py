@@ -40,7 +40,9 @@ def record_skipped_files(warehouse: Warehouse, folder: str) -> list[str]:
     """List in ``skipped_files``, with a warning, what cannot be loaded under its present name."""
     skipped = csv.skipped_files(warehouse.spark, folder)
     if skipped:
-        log.warning("skipping %d files whose names begin with _ or a dot: %s", len(skipped), skipped)
+        log.warning(
+            "skipping %d files whose names begin with _ or a dot: %s", len(skipped), skipped
+        )
     if skipped or SKIPPED_FILES in warehouse:
         names = F.explode(F.lit(skipped).cast("array<string>")).alias("file_name")
         warehouse.replace(SKIPPED_FILES, warehouse.spark.range(1, numPartitions=1).select(names))

@@ -261,7 +261,8 @@ FROM versions"""
 
 _ADOPTED_KEYS = ", ".join(
     f"""coalesce({d.table}.{d.key},
-        (SELECT min({d.key}) FROM {d.table} WHERE {" AND ".join(f"{c} IS NULL" for c in d.columns)}),
+        (SELECT min({d.key}) FROM {d.table}
+         WHERE {" AND ".join(f"{column} IS NULL" for column in d.columns)}),
         (SELECT least(min({d.key}), 0) - 1 FROM {d.table})) AS {d.key}"""
     for d in DIMENSIONS
 )

@@ -61,7 +61,9 @@ def bad_lines(records: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files in a folder and below it, not yet numbered."""
     lines = locate_lines(spark.read.text(folder, **TEXT_OPTIONS), folder)
-    manifest_files = [f"{folder}/{MANIFEST}/{name}" for name in list_names(spark, f"{folder}/{MANIFEST}")]
+    manifest_files = [
+        f"{folder}/{MANIFEST}/{name}" for name in list_names(spark, f"{folder}/{MANIFEST}")
+    ]
     if not manifest_files:
         return lines
     listed = spark.read.parquet(*manifest_files).select(

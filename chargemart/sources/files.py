@@ -43,7 +43,11 @@ def list_hidden(spark: SparkSession, folder: str) -> list[str]:
         return system.globStatus(hadoop_path(spark, pattern)[1]) or []
 
     while len(matching(f"{level}/*")):
-        found = (status for status in matching(f"{level}/[_.]*") if status.isDirectory() or status.getLen())
+        found = (
+            status
+            for status in matching(f"{level}/[_.]*")
+            if status.isDirectory() or status.getLen()
+        )
         hidden += (status.getPath().toString().removeprefix(f"{root}/") for status in found)
         level += "/[^_.]*"
     return sorted(path for path in hidden if not path.endswith(".crc"))

@@ -27,7 +27,12 @@ def export_state(spark: SparkSession, path: str) -> dict:
     system, location = hadoop_path(spark, path)
     status = system.getFileStatus(location)
     if status.isFile():
-        return {"path": path, "files": 1, "newest": status.getModificationTime() * 1000, "digest": status.getLen()}
+        return {
+            "path": path,
+            "files": 1,
+            "newest": status.getModificationTime() * 1000,
+            "digest": status.getLen(),
+        }
     return {"path": path, **_summary(_listing(spark, path))}
 
 

@@ -29,13 +29,15 @@ def point_to(
     if not all(map(spark.catalog.databaseExists, (database, backing))):
         changed = tables
         for name in (database, backing):
-            spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [name, f"{root}/_{name}"])
+            spark.sql(
+                "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [name, f"{root}/_{name}"]
+            )
     for name in filter(str.isidentifier, changed):
         view, external = f"{database}.{name}", f"{backing}.{name}"
         _drop_external(spark, external)
         if name in tables:
             _create_external(spark, external, tables[name], f"{root}/{name}")
-            _create_view(spark, view, external, tables[name], columns.get(name))
+            _create_view(spark, view, external, tables[name], columns.get(name, ()))
         else:
             spark.sql("DROP VIEW IF EXISTS IDENTIFIER(?)", [view])
 
@@ -61,9 +63,11 @@ def _create_external(spark: SparkSession, identifier: str, table: StoredTable, f
 
 
 def _create_view(
-    spark: SparkSession, view: str, external: str, table: StoredTable, declared: Sequence[str] | None
+    spark: SparkSession, view: str, external: str, table: StoredTable, declared: Sequence[str]
 ) -> None:
-    shown = ", ".join(f"`{name}`" for name in declared or table.schema.names if name in table.schema.names)
+    shown = ", ".join(
+        f"`{name}`" for name in declared or table.schema.names if name in table.schema.names
+    )
     query = f"SELECT {shown} FROM {external}"
     if table.retired:
         depth, retired = len(table.layout.partition_by) + 2, ", ".join(map(repr, table.retired))

@@ -77,7 +77,9 @@ class Warehouse:
         self, name: str, keys: DataFrame, partitions: Iterable[Row] | None = None
     ) -> list[str]:
         """The files with a row that equals one of ``keys`` in all its columns, nulls included."""
-        found = join_null_safe(self.read(name, partitions, located=True), keys, keys.columns, "semi")
+        found = join_null_safe(
+            self.read(name, partitions, located=True), keys, keys.columns, "semi"
+        )
         return [file for (file,) in found.select(FILE).distinct().collect()]
 
     def star(self) -> Star:
@@ -98,9 +100,15 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Folders and files of replaced or unfinished writes, for a retention policy to remove."""
-        used = {f"{self.path(n)}/{folder}" for n, table in self.tables.items() for folder in table.folders}
+        used = {
+            f"{self.path(n)}/{folder}"
+            for n, table in self.tables.items()
+            for folder in table.folders
+        }
         above = {folder[:at] for folder in used for at, mark in enumerate(folder) if mark == "/"}
-        unused = [f"{self.path(n)}/{file}" for n, table in self.tables.items() for file in table.retired]
+        unused = [
+            f"{self.path(n)}/{file}" for n, table in self.tables.items() for file in table.retired
+        ]
         loads = files.list_nested(self.spark, self.location, 2)
         pending = [f"{self.location}/{load}" for load in loads if f"/{LOAD_ID}=" in load]
         for folder in pending:
@@ -173,7 +181,11 @@ class Warehouse:
         """Retire some files and add rows, to any partition. Nothing else is rewritten."""
         table = self._table(name)
         table = replace(table, retired=[*table.retired, *names])
-        spent = {folder for folder in set(map(folder_of, names)) if not self._paths(name, table, [folder])}
+        spent = {
+            folder
+            for folder in set(map(folder_of, names))
+            if not self._paths(name, table, [folder])
+        }
         folders = [folder for folder in table.folders if folder not in spent]
         retired = [file for file in table.retired if folder_of(file) not in spent]
         self._add(name, replace(table, folders=folders, retired=retired), rows)
@@ -235,7 +247,9 @@ class Warehouse:
         if entries:
             reader = self.spark.read.schema(table.schema).option("basePath", self.path(name))
             rows = reader.parquet(*self._paths(name, table, entries))
-            file = F.substring_index("_metadata.file_path", "/", -len(table.layout.partition_by) - 2)
+            file = F.substring_index(
+                "_metadata.file_path", "/", -len(table.layout.partition_by) - 2
+            )
         else:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in table.schema]
             rows, file = self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0"), F.lit("")

@@ -46,14 +46,18 @@ def changed_facts(star: Star, report: Report, covered: dict[str, dict] | None) -
     if removed:
         # Most rows of a rewritten file are in both, and cancel out.
         both = signed.union(_read(facts, removed).withColumn(SIGN, F.lit(-1)))
-        signed = materialize(both.groupBy(*FACT_COLUMNS).agg(F.sum(SIGN).alias(SIGN)).filter("sign != 0"))
+        signed = materialize(
+            both.groupBy(*FACT_COLUMNS).agg(F.sum(SIGN).alias(SIGN)).filter("sign != 0")
+        )
     new_members = {d: changes[d.table].added for d in report.dimensions if changes[d.table].added}
     if any(_adopts_old_facts(star, d, files, signed) for d, files in new_members.items()):
         return None
     return signed
 
 
-def _adopts_old_facts(star: Star, dimension: Dimension, files: list[str], signed: DataFrame) -> bool:
+def _adopts_old_facts(
+    star: Star, dimension: Dimension, files: list[str], signed: DataFrame
+) -> bool:
     """Whether a new member has a key that an earlier fact pointed to in vain."""
     key = dimension.key
     members = _read(star.members(dimension).select(key), files)

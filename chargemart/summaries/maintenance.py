@@ -108,7 +108,9 @@ def merge_facts(
     time_keys = new_facts.facts.select(TIME.key)
     if withdrawn is not None:
         time_keys = time_keys.union(withdrawn.select(TIME.key))
-    star = new_facts.with_table(TIME.table, near_keys_of(new_facts.members(TIME), time_keys, TIME.key))
+    star = new_facts.with_table(
+        TIME.table, near_keys_of(new_facts.members(TIME), time_keys, TIME.key)
+    )
     difference = report.parts(star)
     if withdrawn is not None:
         gone = report.parts(star.with_table(FACTS, withdrawn))

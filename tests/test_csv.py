@@ -164,4 +164,6 @@ def test_a_file_delivered_in_parts_keeps_its_name_and_line_numbers(spark, tmp_pa
     ledger = jobs.csv_folder_append(spark, str(inbox), target)
     assert rows_of(ledger) == [("_long.csv", 2, 2, 1, 2), ("plain.csv", 1, 1, 3, 3)]
     rejected = Warehouse(spark, target).read(ingest.REJECTED_LINES).drop("reason")
-    assert rows_of(rejected) == [("_long.csv", 3, "bad"), ("_long.csv", 5, "worse"), ("plain.csv", 2, "bad")]
+    assert rows_of(rejected) == [
+        ("_long.csv", 3, "bad"), ("_long.csv", 5, "worse"), ("plain.csv", 2, "bad")
+    ]

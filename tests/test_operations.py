@@ -50,7 +50,9 @@ def stopping(monkeypatch, owner: object, name: str, at_call: int = 1):
             raise ConnectionError
         return calls[-1]
 
-    with monkeypatch.context() as patched, pytest.raises((ConnectionError, StreamingQueryException)):
+    with monkeypatch.context() as patched, pytest.raises(
+        (ConnectionError, StreamingQueryException)
+    ):
         patched.setattr(owner, name, stop)
         yield
 
@@ -71,7 +73,14 @@ def caught_up(warehouse: Warehouse, star=None) -> int:
 def test_a_summary_follows_upserts_by_merging_only_their_changes(warehouse, monkeypatch):
     monkeypatch.setattr(filing, "ROWS_PER_FILE", 2)
     no_energy = {"energy_consumed_kwh": None}
-    upsert(warehouse, report(1), report(2, **no_energy), report(3, station_id="S3"), report(4, station_id="S4"), report(40))
+    upsert(
+        warehouse,
+        report(1),
+        report(2, **no_energy),
+        report(3, station_id="S3"),
+        report(4, station_id="S4"),
+        report(40),
+    )
     assert caught_up(warehouse) == 1
     upsert(warehouse, correction(50, of=1, **no_energy))
     upsert(warehouse, correction(51, of=40, charger_type="level 1"), report(70, station_id="S9"))
@@ -96,9 +105,13 @@ def test_a_summary_is_right_after_a_refresh_an_append_a_purge_and_a_reload(spark
     warehouse = reopened()
     maintenance.refresh_summaries(warehouse, warehouse.star(), [SUMMARY])
     late = warehouse.read(FACTS).limit(50).withColumn("session_key", -F.col("session_key"))
-    warehouse.append(FACTS, late.withColumn(STATION.key, F.expr("if(session_key % 2 = 0, -7, station_key)")))
+    warehouse.append(
+        FACTS, late.withColumn(STATION.key, F.expr("if(session_key % 2 = 0, -7, station_key)"))
+    )
     assert caught_up(warehouse) == 1
-    warehouse.append(STATION.table, frame(spark, STATION.table, [{STATION.key: -7, "station_id": "S"}]))
+    warehouse.append(
+        STATION.table, frame(spark, STATION.table, [{STATION.key: -7, "station_id": "S"}])
+    )
     assert caught_up(warehouse) == 0
     for change in (loads.fact_efficiency_and_outlier_repair, loads.etl_warehouse_load):
         change(spark, small, str(tmp_path))
@@ -142,7 +155,9 @@ def test_a_reused_target_answers_from_the_changed_source(spark, small, medium, t
         (streams.follow_hourly_usage, feeds.HOURLY_USAGE),
     ],
 )
-def test_inserts_rewrite_nothing_and_a_correction_one_file(spark, tmp_path, monkeypatch, job, table):
+def test_inserts_rewrite_nothing_and_a_correction_one_file(
+    spark, tmp_path, monkeypatch, job, table
+):
     monkeypatch.setattr(filing, "ROWS_PER_FILE", 3)
     inbox, target = tmp_path / "inbox", str(tmp_path / "target")
 
@@ -162,7 +177,9 @@ def test_an_upsert_that_stops_midway_loses_and_doubles_nothing(spark, odd, tmp_p
     with stopping(monkeypatch, Warehouse, "replace_files"):
         loads.fact_session_upsert(spark, odd, str(tmp_path))
     for name, given in read_star(spark, odd).tables().items():
-        assert rows_of(read_star(spark, str(tmp_path)).table(name), *given.columns) == rows_of(given)
+        assert rows_of(
+            read_star(spark, str(tmp_path)).table(name), *given.columns
+        ) == rows_of(given)
     facts = loads.fact_session_upsert(spark, odd, str(tmp_path))
     assert_matches_sql(facts.drop("session_key"), odd, loads_sql.UPSERTED_FACTS)
 
@@ -200,16 +217,22 @@ def test_access_paths_and_sql_names_outlive_reloads_and_upserts(spark, small, tm
     upsert(warehouse, correction(3, of=1), report(4))
     assert warehouse.layout(FACTS) == layout
     assert rows_of(warehouse.read(FACTS), "session_key", "session_id") == [(1, 3), (2, 2), (3, 4)]
-    assert rows_of(spark.table(f"{database}.{FACTS}")) == rows_of(warehouse.read(FACTS), *FACT_COLUMNS)
+    assert rows_of(spark.table(f"{database}.{FACTS}")) == rows_of(
+        warehouse.read(FACTS), *FACT_COLUMNS
+    )
 
 
-def test_a_finished_reload_leaves_no_staging_copy_and_writes_the_times_once(spark, small, warehouse):
+def test_a_finished_reload_leaves_no_staging_copy_and_writes_the_times_once(
+    spark, small, warehouse
+):
     reload_star(warehouse, read_staging(spark, small), ELT)
     assert [Path(folder).parent.name for folder in warehouse.unused_folders()] == ["dim_vehicle"]
     assert len(os.listdir(warehouse.path(TIME.table))) == 1
 
 
-def test_a_routine_load_resumes_between_a_merge_and_its_summaries(spark, odd, tmp_path, monkeypatch):
+def test_a_routine_load_resumes_between_a_merge_and_its_summaries(
+    spark, odd, tmp_path, monkeypatch
+):
     def run() -> Warehouse:
         result = operations.incremental_warehouse_run(spark, odd, str(tmp_path))
         assert_matches_sql(result, odd, sql.SUMMARIES_AFTER_BOTH_BATCHES)
@@ -219,11 +242,14 @@ def test_a_routine_load_resumes_between_a_merge_and_its_summaries(spark, odd, tm
         run()
     finished = run()
     assert run().version == finished.version
-    bad_lines = f"SELECT file_name, line_no FROM ({loads_sql.CSV_RECORDS}) WHERE line_no > 1 AND NOT good"
+    bad_lines = f"""
+        SELECT file_name, line_no FROM ({loads_sql.CSV_RECORDS}) WHERE line_no > 1 AND NOT good"""
     assert_matches_sql(finished.read(REJECTED_LINES).select("file_name", "line_no"), odd, bad_lines)
 
 
-def test_archiving_resumes_after_a_stop_and_then_changes_nothing(spark, small, tmp_path, monkeypatch):
+def test_archiving_resumes_after_a_stop_and_then_changes_nothing(
+    spark, small, tmp_path, monkeypatch
+):
     live, archive = str(tmp_path / "live"), str(tmp_path / "archive")
 
     def run() -> list[int]:

@@ -151,7 +151,9 @@ def test_four_access_paths_are_selective_at_once(spark, warehouse, configure):
         ("broadcast", "BroadcastHashJoin"),
     ],
 )
-def test_no_hash_table_is_forced_on_a_growing_dimension(spark, small, configure, strategy, operator):
+def test_no_hash_table_is_forced_on_a_growing_dimension(
+    spark, small, configure, strategy, operator
+):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = final_plan(lookups.sessions_with_user_and_vehicle(spark, small, strategy))
     joins = re.findall(r"(\w+Join) \[(\w+)", plan)
