@@ -82,7 +82,8 @@ def _components(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> Data
 
     buckets, members = _shared_buckets(sets, minhash)
     suspect_ids = broadcast_if_small(stored(members.select("doc_id").distinct()))
-    texts = stored(texts.join(suspect_ids, "doc_id", "left_semi").distinct())
+    worded = texts.filter(F.col("text").rlike(r"[^ \t-\r]"))
+    texts = stored(worded.join(suspect_ids, "doc_id", "left_semi").distinct())
     suspects = sets.join(suspect_ids, "doc_id", "left_semi").drop("set_digest", "group_size")
 
     visits = stored(_visits_to_pivots(buckets, members, suspects, minhash))
@@ -126,7 +127,9 @@ def _visits_to_pivots(
     scored = spokes.select("doc_id", "pivot", agreement("signature", "pivot_signature").alias("n"))
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n"), "pivot"))
     best = scored.filter(F.col("n") >= minhash.min_agreement).withColumn("rank", rank)
-    return best.filter(F.col("rank") <= PIVOTS_TRIED).select("doc_id", F.col("pivot").alias("block"))
+    return best.filter(F.col("rank") <= PIVOTS_TRIED).select(
+        "doc_id", F.col("pivot").alias("block")
+    )
 
 
 def _place_in_blocks(suspects: DataFrame, stars: DataFrame) -> DataFrame:
@@ -148,7 +151,9 @@ def _place_in_blocks(suspects: DataFrame, stars: DataFrame) -> DataFrame:
 
 def _visits_across_components(members: DataFrame, placed: DataFrame, minhash: MinHash) -> DataFrame:
     """The blocks of other components in which a document has a bucket mate that looks alike."""
-    members = members.select("bucket", "doc_id").join(placed.select("doc_id", "component"), "doc_id")
+    members = members.select("bucket", "doc_id").join(
+        placed.select("doc_id", "component"), "doc_id"
+    )
     shares = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     tallies = shares.groupBy("bucket").agg(
         F.sum("n").alias("group_size"),
@@ -180,4 +185,6 @@ def _confirm(visits: DataFrame, hosts: DataFrame, texts: DataFrame, minhash: Min
         F.xxhash64("block", "number").alias("meeting"), "is_host", "doc_id"
     )
     seated = seats.join(texts, "doc_id").repartition("meeting")
-    return seated.sortWithinPartitions("meeting", F.desc("is_host")).mapInArrow(minhash.confirm, LINKS)
+    return seated.sortWithinPartitions(
+        "meeting", F.desc("is_host")
+    ).mapInArrow(minhash.confirm, LINKS)

@@ -70,6 +70,8 @@ def test_odd_rows_and_the_threshold_itself(spark):
     rows = samples.odd_rows() + [
         (200, "a b c d e"),
         (201, "A B C\nD E f"),
+        (200, None),
+        (201, " "),
         (210, "p q r s"),
         (211, "p q r s t"),
         (220, "X"),
@@ -79,10 +81,10 @@ def test_odd_rows_and_the_threshold_itself(spark):
     ]
     docs = samples.with_clashing_columns(documents(spark, rows))
     expected = brute_force(rows, 2)
-    assert [doc_id for doc_id, *_, kept in expected if not kept] == [201, 220, 221]
+    assert [doc_id for doc_id, *_, kept in expected if not kept] == [201, 201, 220, 221]
     assert bag(near_duplicates(docs, MinHash(2))) == bag(expected)
     kept = drop_near_duplicates(docs, MinHash(2))
-    assert kept.columns == docs.columns and kept.count() == len(rows) - 3
+    assert kept.columns == docs.columns and kept.count() == len(rows) - 4
 
 
 def test_signatures_estimate_the_similarity_with_binomial_error():
@@ -91,7 +93,9 @@ def test_signatures_estimate_the_similarity_with_binomial_error():
 
     def signatures(start: int, end: int) -> pa.Array:
         texts = [" ".join(text[start:end]) for text in words]
-        return next(minhash.sketch([pa.record_batch({"doc_id": range(500), "text": texts})]))["signature"]
+        return next(
+            minhash.sketch([pa.record_batch({"doc_id": range(500), "text": texts})])
+        )["signature"]
 
     agreement = np.array(count_equal_minima(signatures(0, 90), signatures(10, 100)))
     size = minhash.bands * minhash.band_rows
