@@ -27,7 +27,9 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def exact_duplicates(docs: DataFrame, bits_per_level: int = 3, digest: Digest = sha256) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, bits_per_level: int = 3, digest: Digest = sha256
+) -> DataFrame:
     """One row per input row: ``doc_id, keep_id, group_size, kept, text_digest`` (binary).
 
     Texts are equal if they are identical once each run of ASCII white space is one space. A level
@@ -62,7 +64,9 @@ def drop_exact_duplicates(docs: DataFrame, bits_per_level: int = 3) -> DataFrame
     winners = join_null_safe(copies, broadcast_if_small(kept), ["doc_id", "identity"], "left_semi")
     rank = F.row_number().over(Window.partitionBy("identity").orderBy(F.md5(F.to_json("row"))))
     one_of_each = winners.withColumn("rank", rank).filter("rank = 1").select("row.*")
-    return join_null_safe(rows, copy_ids, ["doc_id"], "left_anti").select("row.*").union(one_of_each)
+    return join_null_safe(
+        rows, copy_ids, ["doc_id"], "left_anti"
+    ).select("row.*").union(one_of_each)
 
 
 def merge_tree(leaves: DataFrame, bits_per_level: int) -> DataFrame:

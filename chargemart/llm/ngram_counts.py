@@ -130,7 +130,9 @@ def count_ngrams(
         stored(_totals(blocks, n, n_shards)).withColumn("n", F.lit(n)) for n in range(1, order + 1)
     ]
     vocabulary_size = answers[0].agg(F.sum("n_first_seen")).first()[0] or 0
-    return CountedCorpus(blocks, union_all(answers), order, train_docs, train_tokens, vocabulary_size)
+    return CountedCorpus(
+        blocks, union_all(answers), order, train_docs, train_tokens, vocabulary_size
+    )
 
 
 def _tokenize(rows: pa.Table) -> pa.RecordBatch:

@@ -29,7 +29,9 @@ def pattern_spans(text: str) -> list[Span]:
     if _DIGIT.search(text):
         checked = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
         for kind, pattern, is_valid in checked:
-            spans += [(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0])]
+            spans += [
+                (kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0])
+            ]
     return spans
 
 

@@ -42,7 +42,7 @@ _MIN_STEM = 3
 
 @dataclass(frozen=True)
 class Mentions:
-    """The nodes of a graph: each one's text, its span in code points, and if it adjoins the last."""
+    """For each node: its text, its span in code points, and whether it adjoins the one before."""
 
     graph: TokenGraph
     owners: np.ndarray

@@ -69,11 +69,13 @@ class SkipChainCrf:
         return [np.exp(self.transitions), *(np.exp(equal * reward) for reward in self.agreements)]
 
     def _propagate(self, graph: TokenGraph) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Sum-product in logarithms. Returns the beliefs, and what each end of each edge was told."""
+        """Sum-product in logarithms: the beliefs, and what each end of each edge was told."""
         beliefs = sum(self.weights.take(row, axis=1) for row in graph.features)
         np.minimum(beliefs[1:], beliefs[0] - ORDINARY_LEAD, out=beliefs[1:], where=~graph.is_cued)
         beliefs *= graph.shares
-        messages = [np.zeros((2, len(beliefs), ends.shape[1]), beliefs.dtype) for ends in graph.edges]
+        messages = [
+            np.zeros((2, len(beliefs), ends.shape[1]), beliefs.dtype) for ends in graph.edges
+        ]
         tables = self._tables()
         for _ in range(SWEEPS):
             for ends, table, inboxes in zip(graph.edges, tables, messages):

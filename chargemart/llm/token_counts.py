@@ -50,13 +50,19 @@ class BytePairCounter:
         if not _is_plain_byte_level(spec):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         symbols = spec["model"]["vocab"]
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
+        pairs = [
+            pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]
+        ]
         ranks: list[dict[int, int]] = [{} for _ in range(max(symbols.values()) + 1)]
         for rank, (left, right) in enumerate(pairs):
             ranks[symbols[left]][symbols[right]] = rank
         stand_ins = iter(range(0x100, 0x200))
-        letters = [chr(byte if byte in _PRINTABLE_BYTES else next(stand_ins)) for byte in range(256)]
-        special = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
+        letters = [
+            chr(byte if byte in _PRINTABLE_BYTES else next(stand_ins)) for byte in range(256)
+        ]
+        special = sorted(
+            (token["content"] for token in spec["added_tokens"]), key=len, reverse=True
+        )
         return cls(
             byte_symbols=[symbols[letter] for letter in letters],
             ranks=ranks,

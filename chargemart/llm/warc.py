@@ -92,7 +92,9 @@ def write_archives(
             {"value": gzip_member(record)[:-1]}
             for capture in _rows_of(batches)
             for record in segments(
-                _fields(capture, date), http_response(capture["payload"], chunk_bytes), segment_bytes
+                _fields(capture, date), http_response(
+                    capture["payload"], chunk_bytes
+                ), segment_bytes
             )
         )
         return _batches_of(members, pa.schema({"value": pa.binary()}), "value")
@@ -159,7 +161,9 @@ def index_pages(records: DataFrame) -> DataFrame:
         revisited = entries.groupBy("holder").agg(
             F.max("content").alias("original"), F.count_if(is_revisit).alias("group_size")
         )
-        joined = join_salted(entries, revisited.filter("group_size > 0"), "holder", "page_id", "left")
+        joined = join_salted(
+            entries, revisited.filter("group_size > 0"), "holder", "page_id", "left"
+        )
         full = F.when(is_revisit, F.col("original")).otherwise(F.col("content"))
         unresolved = F.when(F.isnull(full), "the revisited record cannot be read")
         index = joined.select(
@@ -213,7 +217,9 @@ def _fields(capture: dict, date: str) -> dict[str, object]:
         "WARC-Date": date,
         "WARC-Target-URI": url and re.sub(r"[\s\x00-\x1f\x7f]", lambda found: quote(found[0]), url),
         "WARC-Page-ID": capture["page_id"],
-        "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(capture["digest"])).decode(),
+        "WARC-Payload-Digest": "sha1:" + base64.b32encode(
+            bytes.fromhex(capture["digest"])
+        ).decode(),
         "WARC-Profile": refers_to and REVISIT_PROFILE,
         "WARC-Refers-To": refers_to,
         "Content-Type": "application/http; msgtype=response",

@@ -32,7 +32,7 @@ def http_response(payload: bytes | None, chunk_bytes: int) -> bytes:
 
 
 def http_payload(response: bytes) -> bytes:
-    """The body of a response without transfer framing. Chunk extensions and trailers are skipped."""
+    """The body of a response without its framing. Chunk extensions and trailers are skipped."""
     head, found, body = response.partition(CRLF * 2)
     if not found:
         raise DamagedRecord("the HTTP head has no end")
@@ -65,7 +65,9 @@ def segments(fields: Mapping[str, object], block: bytes, segment_bytes: int) ->
             "WARC-Target-URI": fields["WARC-Target-URI"],
             "WARC-Segment-Origin-ID": origin,
             "WARC-Segment-Number": number,
-            "WARC-Segment-Total-Length": len(block) if start + segment_bytes >= len(block) else None,
+            "WARC-Segment-Total-Length": len(
+                block
+            ) if start + segment_bytes >= len(block) else None,
         }
         yield _record(continuation, block[start : start + segment_bytes])
 

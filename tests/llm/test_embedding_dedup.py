@@ -25,7 +25,9 @@ def clustered(length: int) -> np.ndarray:
 
 
 def test_the_job_matches_its_sql(spark, tmp_path):
-    rows = table(spark, list(enumerate(clustered(64).tolist())), "vec_id long, embedding array<float>")
+    rows = table(
+        spark, list(enumerate(clustered(64).tolist())), "vec_id long, embedding array<float>"
+    )
     rows.write.parquet(str(tmp_path / "embeddings.parquet"))
     expected = sql_rows(str(tmp_path), "embeddings", sql.SIMILAR_VECTOR_GROUPS)
     assert bag(jobs.embedding_near_dedup(spark, str(tmp_path))) == expected

@@ -24,7 +24,11 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, configure, ho
     groups = rows.groupBy("key").agg(F.count("*").alias("group_size")).filter("key < 900")
     joined = join_salted(rows, groups, "key", "id", how)
     assert bag(joined) == bag(rows.join(groups, "key", how))
-    hot = [row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if not row.key]
+    hot = [
+        row.task
+        for row in joined.withColumn("task", F.spark_partition_id()).collect()
+        if not row.key
+    ]
     assert max(Counter(hot).values()) < len(hot) / 3
 
 
@@ -33,7 +37,9 @@ def test_every_probe_meets_every_member_in_exactly_one_bounded_tile(spark):
         "id", "1 AS group", "id < 30 AS is_probe", "30 AS n_probes", "100 AS group_size"
     )
     tiles = into_tiles(rows, "group", "id", side=16).groupBy("tile").agg(
-        F.collect_list(F.expr("if(is_probe, id, NULL)")), F.collect_list(F.expr("if(is_member, id, NULL)"))
+        F.collect_list(F.expr("if(is_probe, id, NULL)")), F.collect_list(
+            F.expr("if(is_member, id, NULL)")
+        )
     ).collect()
     met = Counter(pair for _, probes, members in tiles for pair in product(probes, members))
     assert met == Counter(product(range(30), range(100)))
@@ -61,5 +67,7 @@ def test_packed_integers_come_back(values):
 
 def test_blocks_do_not_depend_on_the_batches():
     rows = pa.table({"text": ["x" * (n * 37 % 400) for n in range(200)]})
-    cuts = [[len(block) for block in arrays.blocks_of(rows.to_batches(n), 1000)] for n in (1, 7, 200)]
+    cuts = [
+        [len(block) for block in arrays.blocks_of(rows.to_batches(n), 1000)] for n in (1, 7, 200)
+    ]
     assert cuts[0] == cuts[1] == cuts[2] and sum(cuts[0]) == 200

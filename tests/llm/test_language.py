@@ -42,9 +42,13 @@ def test_held_out_documents_are_identified(spark, large):
 
 def test_held_out_labels_are_never_read(spark, tmp_path):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    docs = corpus(spark, seed=2).withColumn("lang", F.when(held_out, "leak").otherwise(F.col("lang")))
+    docs = corpus(spark, seed=2).withColumn(
+        "lang", F.when(held_out, "leak").otherwise(F.col("lang"))
+    )
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    assert {row.lang_pred for row in jobs.language_id(spark, str(tmp_path)).collect()} == set(ALPHABETS)
+    assert {
+        row.lang_pred for row in jobs.language_id(spark, str(tmp_path)).collect()
+    } == set(ALPHABETS)
 
 
 def test_many_languages_are_told_apart(spark, filters):
@@ -74,7 +78,9 @@ def test_a_crowded_filter_gains_nothing_from_its_false_positives(spark, filters)
 
 def test_odd_rows(spark):
     rows = [*odd_rows(), (200, "12 + 34 = 46 …")]
-    docs = with_clashing_columns(documents(spark, [*rows, (201, "twice", None), (202, "ጽሑፍ", None)]))
+    docs = with_clashing_columns(
+        documents(spark, [*rows, (201, "twice", None), (202, "ጽሑፍ", None)])
+    )
     filters = fit_language_filters(docs)
     for text, found in docs.select("text", filters.predict("text")).collect():
         has_letter = any(letter.isalpha() for letter in text or "")

@@ -12,9 +12,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargemart.llm import jobs
-from chargemart.llm.lm_scoring import BUCKETS_PER_ORDER, fit_weights, mixture_weights, score_documents
+from chargemart.llm.lm_scoring import (
+    BUCKETS_PER_ORDER,
+    fit_weights,
+    mixture_weights,
+    score_documents,
+)
 from chargemart.llm.ngram_counts import count_ngrams
-from tests.llm.samples import bag, documents, odd_rows, stored_texts, with_clashing_columns, words_of
+from tests.llm.samples import (
+    bag,
+    documents,
+    odd_rows,
+    stored_texts,
+    with_clashing_columns,
+    words_of,
+)
 
 BEGIN, END = " begin", " end"
 
@@ -104,7 +116,9 @@ def test_held_out_counts_reveal_which_order_to_trust(spark):
 def test_expectation_maximisation_recovers_a_mixture():
     estimates = np.array([[0.7, 0.1], [0.2, 0.1], [0.1, 0.8]])
     counts = 1e6 * estimates @ [0.3, 0.7]
-    assert mixture_weights(estimates, counts, np.full(2, 0.5)) == pytest.approx([0.3, 0.7], abs=1e-4)
+    assert mixture_weights(
+        estimates, counts, np.full(2, 0.5)
+    ) == pytest.approx([0.3, 0.7], abs=1e-4)
 
 
 def test_no_training_rows_and_no_rows(spark):

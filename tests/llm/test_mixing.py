@@ -45,7 +45,9 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, max_epochs, wei
 
 
 def test_the_standard_mixture_meets_its_total_and_its_domain_weights(spark, medium):
-    total = round(0.8 * sum(len(samples.words_of(text)) for _, text in samples.stored_texts(medium)))
+    total = round(
+        0.8 * sum(len(samples.words_of(text)) for _, text in samples.stored_texts(medium))
+    )
     taken = dict(jobs.source_mixing(spark, medium).groupBy("domain").sum("tokens_taken").collect())
     assert sum(taken.values()) == total
     shares = {domain: tokens / total for domain, tokens in taken.items()}
@@ -54,7 +56,9 @@ def test_the_standard_mixture_meets_its_total_and_its_domain_weights(spark, medi
 
 def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark, monkeypatch):
     chance = random.Random(1)
-    rows = [(n, "w " * chance.randint(1, 30), "en", "hot" if n % 5 else "rare") for n in range(1500)]
+    rows = [
+        (n, "w " * chance.randint(1, 30), "en", "hot" if n % 5 else "rare") for n in range(1500)
+    ]
     recipe = Recipe(total_tokens=22_000, max_epochs=3)
     draws = draw_mixture(documents(spark, rows), recipe).orderBy("source", "token_offset").collect()
     for source, stream in groupby(draws, lambda draw: draw.source):
@@ -62,14 +66,18 @@ def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark, monkeypatch):
         offsets = [*accumulate((draw.tokens_taken for draw in stream), initial=0)]
         assert [draw.token_offset for draw in stream] + [11_000] == offsets
         assert all(draw.tokens_taken == draw.n_tokens for draw in stream[:-1])
-        *whole, last = [[d.doc_id for d in epoch] for _, epoch in groupby(stream, lambda d: d.epoch)]
+        *whole, last = [
+            [d.doc_id for d in epoch] for _, epoch in groupby(stream, lambda d: d.epoch)
+        ]
         assert len(whole) == len(set(map(tuple, whole))) == (2 if source == "rare" else 0)
         assert all(sorted(epoch) == members for epoch in whole) and len(set(last)) == len(last)
 
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
     uses = Counter((draw.doc_id,) for draw in draws)
     assert bag(mix_documents(documents(spark, rows, partitions=7), recipe).select("doc_id")) == uses
-    assert bag(mix_documents(documents(spark, rows), replace(recipe, seed=2)).select("doc_id")) != uses
+    assert bag(
+        mix_documents(documents(spark, rows), replace(recipe, seed=2)).select("doc_id")
+    ) != uses
 
 
 def test_odd_rows(spark):

@@ -60,7 +60,9 @@ def test_the_job_has_the_plain_patterns_spans_and_leaves_clean_texts_alone(spark
     for row in rows:
         text = texts[row.doc_id]
         base = plain_spans(text)
-        secrets = [("secret", *match.span(1)) for match in re.finditer('token = "(\\w+)"', text, re.I)]
+        secrets = [
+            ("secret", *match.span(1)) for match in re.finditer('token = "(\\w+)"', text, re.I)
+        ]
         assert list(row[1:5]) == [sum(span[0] == kind for span in base) for kind in KINDS]
         assert row.base_sha256 == sha256(",".join("%s:%d:%d" % span for span in base))
         assert row.spans.startswith(",".join("%s:%d:%d" % span for span in base))
@@ -70,7 +72,9 @@ def test_the_job_has_the_plain_patterns_spans_and_leaves_clean_texts_alone(spark
 
 def test_the_fast_patterns_match_the_plain_ones():
     chance = random.Random(1)
-    parts = [*"ab@@...-- +()019é😀_", "255", "256", "1.2", "4111 1111 1111 1111", "x.org", "555-0100"]
+    parts = [
+        *"ab@@...-- +()019é😀_", "255", "256", "1.2", "4111 1111 1111 1111", "x.org", "555-0100"
+    ]
     for _ in range(30_000):
         text = "".join(chance.choices(parts, k=chance.randint(1, 20)))
         assert pattern_spans(text) == plain_spans(text), text
@@ -111,7 +115,8 @@ def test_a_name_is_not_outvoted_by_its_own_mentions(spark, tagger):
 
 
 def test_secrets_and_accounts_are_added_beside_the_patterns(spark, tagger):
-    text = '😀 password: hunter22 for username: zorbik7 at zorbik7@example.org, account: 4111111111111111'
+    text = "😀 password: hunter22 for username: zorbik7 at zorbik7@example.org"
+    text += ", account: 4111111111111111"
     assert mask(spark, tagger, text, "Dear Customer, the name of the game is Chess.") == [
         "😀 password: [SECRET] for username: [ACCOUNT] at [EMAIL], account: [CARD]",
         "Dear Customer, the name of the game is Chess.",
@@ -123,7 +128,9 @@ def test_message_passing_matches_enumeration_on_a_tree_and_nearly_on_a_loop(skip
     chance = np.random.default_rng(1)
     chain = np.array([[0, 1, 3], [1, 2, 4]])
     graph = TokenGraph(np.arange(5)[None], np.ones(5), np.ones(5, bool), [chain, np.array(skips)])
-    crf = SkipChainCrf(chance.normal(size=(3, 2**FEATURE_BITS)), chance.normal(size=(3, 3)), np.ones(1))
+    crf = SkipChainCrf(
+        chance.normal(size=(3, 2**FEATURE_BITS)), chance.normal(size=(3, 3)), np.ones(1)
+    )
     labellings = np.array(list(product(range(3), repeat=5)))
     agreeing = (labellings[:, skips[0]] == labellings[:, skips[1]]).sum(axis=1)
     odds = np.exp(

@@ -42,7 +42,9 @@ def test_the_job_matches_its_sql(spark, medium, tmp_path, monkeypatch, broadcast
     pages = spark.read.parquet(f"{medium}/pages.parquet")
     copies = pages.filter("page_id % 3 = 0").withColumn("page_id", -F.col("page_id") - 1)
     at_limit = [(n, "u", "é" * 499 + ("é" if n % 2 else "e")) for n in range(1000, 1300)]
-    pages.union(copies).union(table(spark, at_limit, PAGES)).write.parquet(f"{tmp_path}/pages.parquet")
+    pages.union(copies).union(
+        table(spark, at_limit, PAGES)
+    ).write.parquet(f"{tmp_path}/pages.parquet")
     expected = sql_rows(str(tmp_path), "pages", sql.ARCHIVED_PAGES)
     assert sum(row[3] == "revisit" for row in expected) > 200
     assert bag(jobs.warc_archive(spark, str(tmp_path))) == expected
@@ -63,12 +65,16 @@ def test_odd_pages_come_back_whole_from_segments_in_many_files(spark, tmp_path):
 
     files = [gzip.decompress(path.read_bytes()) for path in Path(folder).glob("*.warc.gz")]
     assert any(file.startswith(b"WARC/1.1\r\nWARC-Type: continuation") for file in files)
-    assert max(int(n) for file in files for n in re.findall(rb"Content-Length: (\d+)", file)) == 3000
+    assert max(
+        int(n) for file in files for n in re.findall(rb"Content-Length: (\d+)", file)
+    ) == 3000
 
 
 def test_null_ids_revisit_and_ties_are_responses(spark, tmp_path):
     rows = [(None, "a"), (1, "b"), (2, "c"), (2, "d")]
-    warc.write_archives(table(spark, [(*row, "x" * 1000) for row in rows], PAGES), f"{tmp_path}/out")
+    warc.write_archives(
+        table(spark, [(*row, "x" * 1000) for row in rows], PAGES), f"{tmp_path}/out"
+    )
     index = warc.index_pages(warc.read_archives(spark, f"{tmp_path}/out"))
     assert bag(index.select("page_id", "payload_bytes", "record_type", "refers_to")) == {
         (None, 1000, "revisit", 2): 1,
