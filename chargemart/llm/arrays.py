@@ -67,6 +67,14 @@ def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, cuts, pa.py_buffer(values)])
 
 
+def code_by_frequency(values: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values, commonest first, and each value's place among them; it packs well."""
+    coded = values.dictionary_encode().combine_chunks()
+    codes = coded.indices.to_numpy()
+    order = np.argsort(-np.bincount(codes), kind="stable")
+    return coded.dictionary.take(order), np.argsort(order).astype(np.int32)[codes]
+
+
 def pack(codes: np.ndarray) -> bytes:
     """Compress small integers. Their high bytes, mostly zero, are stored apart from the low."""
     planes = codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()

@@ -56,7 +56,9 @@ def language_id(spark: SparkSession, source: str) -> DataFrame:
     docs, held_out = _read(spark, source, "documents"), _in_fold(0, of=5)
     found = fit_language_filters(docs.filter(~held_out)).predict("text")
     judged = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
-    return judged.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+    return judged.select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
 
 
 def minhash_near_dedup(spark: SparkSession, source: str) -> DataFrame:
@@ -81,7 +83,7 @@ def sentencepiece_coding(
 ) -> DataFrame:
     """Encode and decode each document, and return digests by which two runs can be compared."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    decoded = pieces.decode(pieces.encode(_read(spark, source, "documents"), model), model)
+    decoded = pieces.encode(_read(spark, source, "documents"), model, with_decoded=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -13,6 +13,7 @@ run of markers, and each such *chunk* is segmented the same way wherever it stan
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,7 @@ from sentencepiece import SentencePieceProcessor
 from chargemart.llm.arrays import (
     blocks_of,
     bytes_of,
+    code_by_frequency,
     hash_spans,
     offsets_of,
     pack,
@@ -44,6 +46,7 @@ TEXT_BYTES_PER_SHARD = 8 << 20
 # No UTF-8 text has this byte.
 _SEPARATOR = b"\xff"
 _CHUNKS_PER_CALL = 20_000
+_CHUNKS_PER_BATCH = 200_000
 _IDS = pa.list_(pa.int32())
 # A row is a block's layout, addressed to the block (below 0), or chunks addressed to a shard.
 _MAIL = pa.schema(
@@ -57,13 +60,18 @@ _MAIL = pa.schema(
         "shard_of_chunk": pa.binary(),
     }
 )
-_REPLIES = pa.schema({"recipient": pa.int64(), "shard": pa.int64(), "n_ids": _IDS, "ids": _IDS})
+_REPLIES = pa.schema(
+    {"recipient": pa.int64(), "shard": pa.int64(), "n_ids": _IDS, "ids": pa.binary()}
+)
 _ENCODED = pa.schema({"doc_id": pa.int64(), "ids": _IDS})
 
 
-def encode(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES, with_decoded: bool = False
+) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``ids`` of its text, without begin or end ids.
 
+    ``with_decoded`` adds what ``decode`` would, without sending the ids to Python a second time.
     The ids are those of the ``sentencepiece`` library, however long a text or word is. Null and
     empty texts have none. Document ids may be null or repeated. No rows give no rows. Other
     columns are ignored. A model whose pieces span words, or that rewrites its input beyond
@@ -71,6 +79,7 @@ def encode(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES) ->
     """
     model = _load(model_path)
     _require_independent_chunks(model)
+    schema = _ENCODED.append(pa.field("decoded", pa.string())) if with_decoded else _ENCODED
     texts = ids_and_texts(docs)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = text_bytes // min(TEXT_BYTES_PER_SHARD, block_bytes) + 1
@@ -83,12 +92,20 @@ def encode(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES) ->
     def segment(mail: pa.Table) -> pa.Table:
         return _segment_shard(mail, model)
 
+    def join(mail: pa.Table, replies: pa.Table) -> pa.Table:
+        batches = _join_by_position(mail, replies, _id_type(model))
+        if with_decoded:
+            batches = (
+                rows.append_column("decoded", _decode(rows["ids"], model)) for rows in batches
+            )
+        return pa.Table.from_batches(batches, schema)
+
     # The sort makes a task that is run again cut the same blocks. Shards and blocks both read
     # this one shuffle, so the texts are split only once.
     ordered = texts.sortWithinPartitions("doc_id", "text")
     mail = ordered.mapInArrow(split, from_arrow_schema(_MAIL)).groupBy("address")
     replies = mail.applyInArrow(segment, from_arrow_schema(_REPLIES)).groupBy("recipient")
-    return mail.cogroup(replies).applyInArrow(_join_by_position, from_arrow_schema(_ENCODED))
+    return mail.cogroup(replies).applyInArrow(join, from_arrow_schema(schema))
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -99,8 +116,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     model = _load(model_path)
 
     def decode_batch(rows: pa.Array) -> pa.Array:
-        texts = (model.decode(ids.values.drop_null().to_numpy().tolist()) for ids in rows)
-        return pa.array(texts, pa.string(), size=len(rows))
+        return _decode(rows, model)
 
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
     return encoded.withColumn("decoded", F.arrow_udf(decode_batch, "string")(ids))
@@ -110,6 +126,15 @@ def _load(model_path: str) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=Path(model_path).read_bytes())
 
 
+def _decode(rows: pa.Array, model: SentencePieceProcessor) -> pa.Array:
+    texts = (model.decode(ids.values.drop_null().to_numpy().tolist()) for ids in rows)
+    return pa.array(texts, pa.string(), size=len(rows))
+
+
+def _id_type(model: SentencePieceProcessor) -> np.dtype:
+    return np.min_scalar_type(model.get_piece_size())
+
+
 def _require_independent_chunks(model: SentencePieceProcessor) -> None:
     pieces = map(model.id_to_piece, range(model.get_piece_size()))
     if any(MARKER in piece.lstrip(MARKER) for piece in pieces):
@@ -122,19 +147,19 @@ def _require_independent_chunks(model: SentencePieceProcessor) -> None:
 
 def _split_block(block: pa.Table, address: int, n_shards: int) -> Iterator[pa.RecordBatch]:
     chunks, counts = zip(*map(_cut_into_chunks, slices_of(block["text"])))
-    coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
-    data, offsets = bytes_of(coded.dictionary)
+    distinct, codes = code_by_frequency(pa.chunked_array(chunks))
+    data, offsets = bytes_of(distinct)
     shards = (hash_spans(data, offsets[:-1], offsets[1:]) % n_shards).astype(np.int64)
     yield _mail(
         address=[address],
         doc_ids=[block["doc_id"].to_pylist()],
         chunks_per_doc=[pack(np.concatenate(counts))],
-        chunk_at_position=[pack(coded.indices.to_numpy())],
+        chunk_at_position=[pack(codes)],
         shard_of_chunk=[pack(shards)],
     )
     order = np.argsort(shards, kind="stable")
     bounds = run_offsets(shards[order])
-    by_shard = pa.ListArray.from_arrays(bounds, coded.dictionary.take(order))
+    by_shard = pa.ListArray.from_arrays(bounds, distinct.take(order))
     yield _mail(
         address=shards[order[bounds[:-1]]],
         block=np.full(len(by_shard), address),
@@ -169,7 +194,8 @@ def _segment_shard(mail: pa.Table, model: SentencePieceProcessor) -> pa.Table:
     )
     answers = table.take(coded.indices)
     n_ids = pa.ListArray.from_arrays(asked.offsets, answers.value_lengths())
-    ids = pa.ListArray.from_arrays(answers.offsets.take(asked.offsets), answers.values)
+    bounds = answers.offsets.take(asked.offsets).to_numpy()
+    ids = to_binary(answers.values.to_numpy().astype(_id_type(model)), bounds)
     return pa.table([mail["block"], mail["address"], n_ids, ids], schema=_REPLIES)
 
 
@@ -180,19 +206,25 @@ def _segment(chunks: pa.Array, model: SentencePieceProcessor) -> pa.Array:
     return pa.array([ids or lone_marker for ids in model.encode(words, num_threads=1)], _IDS)
 
 
-def _join_by_position(mail: pa.Table, replies: pa.Table) -> pa.Table:
+def _join_by_position(
+    mail: pa.Table, replies: pa.Table, id_type: np.dtype
+) -> Iterator[pa.RecordBatch]:
     if mail["address"][0].as_py() >= 0:
-        return _ENCODED.empty_table()
+        return
     chunks_per_doc, chunk_at_position, shard_of_chunk = (
         unpack(mail[name][0].as_py())
         for name in ("chunks_per_doc", "chunk_at_position", "shard_of_chunk")
     )
     replies = replies.sort_by("shard")
-    n_ids, ids = (replies[name].combine_chunks().flatten() for name in ("n_ids", "ids"))
+    n_ids = replies["n_ids"].combine_chunks().flatten().to_numpy()
     if len(n_ids) != len(shard_of_chunk):
         raise RuntimeError("the documents changed while they were being encoded")
-    table = pa.ListArray.from_arrays(offsets_of(n_ids.to_numpy()), ids)
-    row_of_chunk = np.argsort(np.argsort(shard_of_chunk, kind="stable")).astype(np.int32)
-    placed = table.take(row_of_chunk[chunk_at_position])
-    per_doc = pa.ListArray.from_arrays(placed.offsets.take(offsets_of(chunks_per_doc)), placed.values)
-    return pa.table([mail["doc_ids"][0].values, per_doc], schema=_ENCODED)
+    ids = bytes_of(replies["ids"])[0].view(id_type).astype(np.int32)
+    table = pa.ListArray.from_arrays(offsets_of(n_ids), ids)
+    row_of_chunk = np.argsort(np.argsort(shard_of_chunk, kind="stable"))
+    starts = offsets_of(chunks_per_doc)
+    for first, end in pairwise(run_offsets(starts[:-1] // _CHUNKS_PER_BATCH)):
+        placed = table.take(row_of_chunk[chunk_at_position[starts[first] : starts[end]]])
+        bounds = placed.offsets.take(starts[first : end + 1] - starts[first])
+        per_doc = pa.ListArray.from_arrays(bounds, placed.values)
+        yield pa.record_batch([mail["doc_ids"][0].values[first:end], per_doc], schema=_ENCODED)
