@@ -63,9 +63,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no ids.
     """
-    model = tokenizer_file(PIECE_MODEL)
-    encoded = pieces.encode(docs, model).withColumn("n_tokens", F.size("ids").cast("long"))
-    return pieces.decode(encoded, model)
+    encoded = pieces.encode(docs, tokenizer_file(PIECE_MODEL), with_decoded=True)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "decoded")
 
 
 STAGES = [
