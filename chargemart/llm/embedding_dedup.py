@@ -79,9 +79,8 @@ def _with_digests(embeddings: DataFrame) -> DataFrame:
     def is_finite(component: Column) -> Column:
         return F.abs(component) < float("inf")
 
-    usable = F.isnotnull("vec_id") & F.forall(vector, is_finite) & F.exists(
-        vector, lambda x: x != 0
-    )
+    has_direction = F.forall(vector, is_finite) & F.exists(vector, lambda x: x != 0)
+    usable = F.isnotnull("vec_id") & has_direction
     too_long = F.raise_error(f"vectors may have {MAX_LENGTH} components at most")
     digest = F.unhex(F.sha2(vector.cast("string"), 256))
     digest = F.when(usable, F.when(F.size(vector) > MAX_LENGTH, too_long).otherwise(digest))

@@ -64,9 +64,8 @@ def drop_exact_duplicates(docs: DataFrame, bits_per_level: int = 3) -> DataFrame
     winners = join_null_safe(copies, broadcast_if_small(kept), ["doc_id", "identity"], "left_semi")
     rank = F.row_number().over(Window.partitionBy("identity").orderBy(F.md5(F.to_json("row"))))
     one_of_each = winners.withColumn("rank", rank).filter("rank = 1").select("row.*")
-    return join_null_safe(
-        rows, copy_ids, ["doc_id"], "left_anti"
-    ).select("row.*").union(one_of_each)
+    unique = join_null_safe(rows, copy_ids, ["doc_id"], "left_anti")
+    return unique.select("row.*").union(one_of_each)
 
 
 def merge_tree(leaves: DataFrame, bits_per_level: int) -> DataFrame:

@@ -50,9 +50,8 @@ class MinHash:
         """The fewest equal minima at which a pair's full sets are still compared."""
         n, p, below = self.bands * self.band_rows, self.threshold_percent / 100, 0.0
         for k in range(n):
-            below += math.exp(
-                math.log(math.comb(n, k)) + k * math.log(p) + (n - k) * math.log1p(-p)
-            )
+            log_chance = math.log(math.comb(n, k)) + k * math.log(p) + (n - k) * math.log1p(-p)
+            below += math.exp(log_chance)
             if below > self.miss_rate:
                 return k
         return n

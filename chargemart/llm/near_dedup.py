@@ -126,10 +126,8 @@ def _visits_to_pivots(
     agreement = F.arrow_udf(count_equal_minima, "long").asNondeterministic()
     scored = spokes.select("doc_id", "pivot", agreement("signature", "pivot_signature").alias("n"))
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n"), "pivot"))
-    best = scored.filter(F.col("n") >= minhash.min_agreement).withColumn("rank", rank)
-    return best.filter(F.col("rank") <= PIVOTS_TRIED).select(
-        "doc_id", F.col("pivot").alias("block")
-    )
+    ranked = scored.filter(F.col("n") >= minhash.min_agreement).withColumn("rank", rank)
+    return ranked.filter(F.col("rank") <= PIVOTS_TRIED).selectExpr("doc_id", "pivot AS block")
 
 
 def _place_in_blocks(suspects: DataFrame, stars: DataFrame) -> DataFrame:
@@ -151,9 +149,7 @@ def _place_in_blocks(suspects: DataFrame, stars: DataFrame) -> DataFrame:
 
 def _visits_across_components(members: DataFrame, placed: DataFrame, minhash: MinHash) -> DataFrame:
     """The blocks of other components in which a document has a bucket mate that looks alike."""
-    members = members.select("bucket", "doc_id").join(
-        placed.select("doc_id", "component"), "doc_id"
-    )
+    members = members.drop("pivot").join(placed.select("doc_id", "component"), "doc_id")
     shares = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     tallies = shares.groupBy("bucket").agg(
         F.sum("n").alias("group_size"),
@@ -185,6 +181,5 @@ def _confirm(visits: DataFrame, hosts: DataFrame, texts: DataFrame, minhash: Min
         F.xxhash64("block", "number").alias("meeting"), "is_host", "doc_id"
     )
     seated = seats.join(texts, "doc_id").repartition("meeting")
-    return seated.sortWithinPartitions(
-        "meeting", F.desc("is_host")
-    ).mapInArrow(minhash.confirm, LINKS)
+    hosts_first = seated.sortWithinPartitions("meeting", F.desc("is_host"))
+    return hosts_first.mapInArrow(minhash.confirm, LINKS)

@@ -47,10 +47,9 @@ def bootstrap_tagger(
 
     The sample has at most ``sample_documents`` texts, of at most ``sample_bytes`` each.
     """
-    texts = docs.select(text_or_empty().alias("text")).filter(
-        F.octet_length("text") <= sample_bytes
-    )
-    sample = texts.orderBy(F.xxhash64("text", F.lit(seed))).take(sample_documents)
+    texts = docs.select(text_or_empty().alias("text"))
+    short = texts.filter(F.octet_length("text") <= sample_bytes)
+    sample = short.orderBy(F.xxhash64("text", F.lit(seed))).take(sample_documents)
     carriers = list(dict.fromkeys(row.text for row in sample))
     return fit_tagger(invent_examples(carriers, sample_documents, seed))
 
@@ -85,9 +84,7 @@ def masked(text: Column | str, spans: Column | str) -> Column:
     """The text with ``[KIND]`` for each span; overlapping spans are masked as the first of them."""
 
     def mask(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array(
-            map(_mask, texts.to_pylist(), found.to_pylist()), pa.string(), size=len(texts)
-        )
+        return pa.array([*map(_mask, texts.to_pylist(), found.to_pylist())], pa.string())
 
     return F.arrow_udf(mask, "string")(text_or_empty(text), spans)
 
@@ -117,7 +114,6 @@ def _spans(
     for label, kind in enumerate(LABELS[1:], 1):
         chosen = labels[firsts] == label
         for first, last in zip(firsts[chosen], lasts[chosen]):
-            found[mentions.owners[first]].append(
-                (kind, mentions.starts[first], mentions.ends[last])
-            )
+            span = kind, mentions.starts[first], mentions.ends[last]
+            found[mentions.owners[first]].append(span)
     return found

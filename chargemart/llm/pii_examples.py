@@ -30,7 +30,10 @@ _INTRODUCTIONS = {
         ("introducing", " ", ""),
     ],
     "secret": [
-        ("secret", ": ", ""), ("secret", "=", ""), ("secret", ' = "', '"'), ("secret", " is ", "")
+        ("secret", ": ", ""),
+        ("secret", "=", ""),
+        ("secret", ' = "', '"'),
+        ("secret", " is ", ""),
     ],
     "account": [("account", ": ", ""), ("account", ' = "', '"'), ("account", " is ", "")],
 }
@@ -122,10 +125,8 @@ def _value(kind: str, chance: random.Random) -> str:
     if kind == "name":
         first, middle, last = word().title(), word().title(), word().title()
         full = f"{first} {last}"
-        forms = [
-            last, last, full, full, full, f"{first}-{middle} {last}", f"{first} {middle} {last}"
-        ]
-        forms += [f"{middle}-{last}", f"{first} O'{last}"]
+        forms = [last, last, full, full, full, f"{first}-{middle} {last}"]
+        forms += [f"{first} {middle} {last}", f"{middle}-{last}", f"{first} O'{last}"]
     elif kind == "secret":
         mixed = drawn(string.ascii_letters + string.digits, 8, 40)
         hexadecimal = drawn("0123456789abcdef", 16, 64)

@@ -15,7 +15,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -86,17 +86,14 @@ def write_archives(
         raise ValueError("sizes must be positive")
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
+    def members_of(capture: dict) -> Iterator[dict]:
+        block = http_response(capture["payload"], chunk_bytes)
+        for record in segments(_fields(capture, date), block, segment_bytes):
+            # The text writer ends every row with the separator, which restores the final zero.
+            yield {"value": gzip_member(record)[:-1]}
+
     def serialise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The text writer ends every row with the separator, which restores the final zero byte.
-        members = (
-            {"value": gzip_member(record)[:-1]}
-            for capture in _rows_of(batches)
-            for record in segments(
-                _fields(capture, date), http_response(
-                    capture["payload"], chunk_bytes
-                ), segment_bytes
-            )
-        )
+        members = chain.from_iterable(map(members_of, _rows_of(batches)))
         return _batches_of(members, pa.schema({"value": pa.binary()}), "value")
 
     spark = pages.sparkSession
@@ -211,15 +208,14 @@ def _urn(name: Column) -> Column:
 
 def _fields(capture: dict, date: str) -> dict[str, object]:
     url, refers_to = capture["url"], capture["refers_to"]
+    digest = base64.b32encode(bytes.fromhex(capture["digest"])).decode()
     return {
         "WARC-Type": "revisit" if refers_to else "response",
         "WARC-Record-ID": capture["record_id"],
         "WARC-Date": date,
         "WARC-Target-URI": url and re.sub(r"[\s\x00-\x1f\x7f]", lambda found: quote(found[0]), url),
         "WARC-Page-ID": capture["page_id"],
-        "WARC-Payload-Digest": "sha1:" + base64.b32encode(
-            bytes.fromhex(capture["digest"])
-        ).decode(),
+        "WARC-Payload-Digest": f"sha1:{digest}",
         "WARC-Profile": refers_to and REVISIT_PROFILE,
         "WARC-Refers-To": refers_to,
         "Content-Type": "application/http; msgtype=response",

@@ -58,6 +58,7 @@ def segments(fields: Mapping[str, object], block: bytes, segment_bytes: int) ->
     origin = fields["WARC-Record-ID"]
     yield _record({**fields, "WARC-Segment-Number": 1}, block[:segment_bytes])
     for number, start in enumerate(range(segment_bytes, len(block), segment_bytes), 2):
+        is_last = start + segment_bytes >= len(block)
         continuation = {
             "WARC-Type": "continuation",
             "WARC-Record-ID": f"{origin.removesuffix('>')}#segment-{number}>",
@@ -65,9 +66,7 @@ def segments(fields: Mapping[str, object], block: bytes, segment_bytes: int) ->
             "WARC-Target-URI": fields["WARC-Target-URI"],
             "WARC-Segment-Origin-ID": origin,
             "WARC-Segment-Number": number,
-            "WARC-Segment-Total-Length": len(
-                block
-            ) if start + segment_bytes >= len(block) else None,
+            "WARC-Segment-Total-Length": len(block) if is_last else None,
         }
         yield _record(continuation, block[start : start + segment_bytes])
 

@@ -46,9 +46,8 @@ def test_held_out_labels_are_never_read(spark, tmp_path):
         "lang", F.when(held_out, "leak").otherwise(F.col("lang"))
     )
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    assert {
-        row.lang_pred for row in jobs.language_id(spark, str(tmp_path)).collect()
-    } == set(ALPHABETS)
+    predicted = {row.lang_pred for row in jobs.language_id(spark, str(tmp_path)).collect()}
+    assert predicted == set(ALPHABETS)
 
 
 def test_many_languages_are_told_apart(spark, filters):

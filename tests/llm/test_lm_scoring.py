@@ -116,9 +116,8 @@ def test_held_out_counts_reveal_which_order_to_trust(spark):
 def test_expectation_maximisation_recovers_a_mixture():
     estimates = np.array([[0.7, 0.1], [0.2, 0.1], [0.1, 0.8]])
     counts = 1e6 * estimates @ [0.3, 0.7]
-    assert mixture_weights(
-        estimates, counts, np.full(2, 0.5)
-    ) == pytest.approx([0.3, 0.7], abs=1e-4)
+    fitted = mixture_weights(estimates, counts, np.full(2, 0.5))
+    assert fitted == pytest.approx([0.3, 0.7], abs=1e-4)
 
 
 def test_no_training_rows_and_no_rows(spark):

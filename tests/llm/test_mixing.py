@@ -75,9 +75,8 @@ def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
     uses = Counter((draw.doc_id,) for draw in draws)
     assert bag(mix_documents(documents(spark, rows, partitions=7), recipe).select("doc_id")) == uses
-    assert bag(
-        mix_documents(documents(spark, rows), replace(recipe, seed=2)).select("doc_id")
-    ) != uses
+    reseeded = mix_documents(documents(spark, rows), replace(recipe, seed=2))
+    assert bag(reseeded.select("doc_id")) != uses
 
 
 def test_odd_rows(spark):

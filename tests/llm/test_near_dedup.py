@@ -93,9 +93,8 @@ def test_signatures_estimate_the_similarity_with_binomial_error():
 
     def signatures(start: int, end: int) -> pa.Array:
         texts = [" ".join(text[start:end]) for text in words]
-        return next(
-            minhash.sketch([pa.record_batch({"doc_id": range(500), "text": texts})])
-        )["signature"]
+        [sketches] = minhash.sketch([pa.record_batch({"doc_id": range(500), "text": texts})])
+        return sketches["signature"]
 
     agreement = np.array(count_equal_minima(signatures(0, 90), signatures(10, 100)))
     size = minhash.bands * minhash.band_rows

@@ -83,9 +83,8 @@ def test_another_kind_of_vocabulary_is_refused():
 
 
 def test_no_rows_give_no_rows(spark, piece_model, vocabulary):
-    assert pieces.decode(
-        pieces.encode(documents(spark, []), piece_model), piece_model
-    ).collect() == []
+    encoded = pieces.encode(documents(spark, []), piece_model)
+    assert pieces.decode(encoded, piece_model).collect() == []
     assert token_counts(documents(spark, []), vocabulary, 512).collect() == []
 
 

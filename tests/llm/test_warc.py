@@ -42,9 +42,8 @@ def test_the_job_matches_its_sql(spark, medium, tmp_path, monkeypatch, broadcast
     pages = spark.read.parquet(f"{medium}/pages.parquet")
     copies = pages.filter("page_id % 3 = 0").withColumn("page_id", -F.col("page_id") - 1)
     at_limit = [(n, "u", "é" * 499 + ("é" if n % 2 else "e")) for n in range(1000, 1300)]
-    pages.union(copies).union(
-        table(spark, at_limit, PAGES)
-    ).write.parquet(f"{tmp_path}/pages.parquet")
+    pages = pages.union(copies).union(table(spark, at_limit, PAGES))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
     expected = sql_rows(str(tmp_path), "pages", sql.ARCHIVED_PAGES)
     assert sum(row[3] == "revisit" for row in expected) > 200
     assert bag(jobs.warc_archive(spark, str(tmp_path))) == expected
