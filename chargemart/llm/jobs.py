@@ -7,8 +7,6 @@ of its table. The operators' docstrings say how nulls, repeats and empty tables
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +20,9 @@ from chargemart.llm.mixing import Recipe, draw_mixture
 from chargemart.llm.near_dedup import near_duplicates
 from chargemart.llm.pii_patterns import KINDS
 from chargemart.llm.token_counts import token_counts
+from chargemart.llm.vocabularies import BYTE_PAIR_VOCABULARY, PIECE_MODEL, tokenizer_file
 from chargemart.sources.scratch import new_folder
 
-PIECE_MODEL = "piece_bpe_32k.model"
-BYTE_PAIR_VOCABULARY = "byte_bpe_50k.json"
-
 # The standard mixture: which numbered sources make up each domain, and the target weights.
 _DOMAIN_SOURCES = {"web": range(0, 10), "books": range(10, 16), "science": range(16, 20)}
 _DOMAIN_WEIGHTS = {"web": 5, "books": 3, "science": 2}
@@ -46,17 +42,12 @@ STANDARD_RECIPE = Recipe(
 )
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary, by default in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
 def language_id(spark: SparkSession, source: str) -> DataFrame:
     """Each document's language. A fifth of them is held out of training, to measure it by."""
     docs, held_out = _read(spark, source, "documents"), _in_fold(0, of=5)
     found = fit_language_filters(docs.filter(~held_out)).predict("text")
-    judged = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
-    return judged.select(
+    labelled = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return labelled.select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
     )
 

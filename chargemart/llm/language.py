@@ -122,10 +122,10 @@ def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float
 
     Texts without a letter go. All other columns pass through, whatever their names.
     """
-    judged = boxed(docs, filters.predict("text").alias("found"))
+    labelled = boxed(docs, filters.predict("text").alias("found"))
     accepted = (F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= min_score)
     relabelled = F.col("row").withField("lang", F.col("found.lang"))
-    return judged.filter(accepted).select(relabelled.alias("row")).select("row.*")
+    return labelled.filter(accepted).select(relabelled.alias("row")).select("row.*")
 
 
 def _typical_ngrams(sample: DataFrame, min_ratio: float) -> DataFrame:

@@ -51,8 +51,8 @@ def test_held_out_labels_are_never_read(spark, tmp_path):
 
 
 def test_many_languages_are_told_apart(spark, filters):
-    judged = corpus(spark, seed=3).select("lang", filters.predict("text").alias("found"))
-    assert all(row.found.lang == row.lang for row in judged.collect())
+    labelled = corpus(spark, seed=3).select("lang", filters.predict("text").alias("found"))
+    assert all(row.found.lang == row.lang for row in labelled.collect())
 
 
 def test_the_whole_text_decides(spark, filters):
@@ -68,8 +68,8 @@ def test_a_crowded_filter_gains_nothing_from_its_false_positives(spark, filters)
     rates[0] = (masks[0] & 1).mean() ** PROBES
 
     def accuracy(model) -> float:
-        judged = corpus(spark, seed=5).select(model.predict("text")["lang"] == F.col("lang"))
-        return np.mean(judged.collect())
+        labelled = corpus(spark, seed=5).select(model.predict("text")["lang"] == F.col("lang"))
+        return np.mean(labelled.collect())
 
     assert accuracy(replace(filters, masks=masks)) < 0.2
     assert accuracy(replace(filters, masks=masks, false_positive_rates=rates)) == 1

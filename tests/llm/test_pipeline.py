@@ -5,8 +5,8 @@ from __future__ import annotations
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from chargemart.llm import jobs
 from chargemart.llm.frames import stored
+from chargemart.llm.vocabularies import PIECE_MODEL, tokenizer_file
 from tests.llm import samples
 from tests.llm.samples import bag, documents
 from tests.llm.test_near_dedup import brute_force
@@ -37,7 +37,7 @@ def test_every_stage_takes_effect(spark, medium):
     assert len(dissimilar) < len(distinct) < len(identified)
 
     assert set(mixed) < set(dissimilar) and set(bag(mixed).values()) == {1, 2}
-    library = SentencePieceProcessor(model_file=jobs.tokenizer_file(jobs.PIECE_MODEL))
+    library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     expected = [(row.doc_id, ids := library.encode(row.text), len(ids), row.text) for row in mixed]
     assert bag(encoded) == bag(expected) == bag(corpus_pipeline.run(spark, medium))
 

@@ -8,8 +8,10 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from chargemart.cli import jobs_in, main
 from chargemart.llm import jobs, pieces
 from chargemart.llm.token_counts import BytePairCounter, token_counts
+from chargemart.llm.vocabularies import BYTE_PAIR_VOCABULARY, PIECE_MODEL, tokenizer_file
 from tests.llm.samples import bag, documents, odd_rows, sha256, stored_texts, with_clashing_columns
 
 FRAGMENTS = [*"  \n\r\t▁aeT'1.-é漢😀 ࢏", "the", "ing", "'s", "<|endoftext|>", "    ", "\r\n"]
@@ -17,12 +19,12 @@ FRAGMENTS = [*"  \n\r\t▁aeT'1.-é漢😀 ࢏", "the", "ing", "'s", "<|endofte
 
 @pytest.fixture(scope="module")
 def piece_model() -> str:
-    return jobs.tokenizer_file(jobs.PIECE_MODEL)
+    return tokenizer_file(PIECE_MODEL)
 
 
 @pytest.fixture(scope="module")
 def vocabulary() -> str:
-    return jobs.tokenizer_file(jobs.BYTE_PAIR_VOCABULARY)
+    return tokenizer_file(BYTE_PAIR_VOCABULARY)
 
 
 @pytest.fixture(scope="module")
@@ -68,8 +70,10 @@ def test_texts_without_any_chunk_and_null_ids_are_coded(spark, piece_model):
     assert bag(pieces.decode(given, piece_model).select("decoded")) == bag([("",), ("the",)])
 
 
-def test_the_counting_job_matches_the_library(spark, medium, vocabulary):
-    assert bag(jobs.token_count(spark, medium)) == counted(stored_texts(medium), vocabulary, 512)
+def test_the_counting_command_matches_the_library(spark, medium, vocabulary, tmp_path):
+    main(["token_count", medium, "--output", f"{tmp_path}/counts"], jobs_in(jobs))
+    expected = counted(stored_texts(medium), vocabulary, 512)
+    assert bag(spark.read.parquet(f"{tmp_path}/counts")) == expected
 
 
 def test_odd_rows_are_counted_as_by_the_library(spark, rows, vocabulary):
@@ -79,7 +83,7 @@ def test_odd_rows_are_counted_as_by_the_library(spark, rows, vocabulary):
 
 def test_another_kind_of_vocabulary_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        BytePairCounter.from_file(jobs.tokenizer_file("word_bpe_49k.json"))
+        BytePairCounter.from_file(tokenizer_file("word_bpe_49k.json"))
 
 
 def test_no_rows_give_no_rows(spark, piece_model, vocabulary):
