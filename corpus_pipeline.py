@@ -20,11 +20,12 @@ from chargemart import build_session
 from chargemart.llm import pieces
 from chargemart.llm.exact_dedup import drop_exact_duplicates
 from chargemart.llm.frames import stored
-from chargemart.llm.jobs import PIECE_MODEL, STANDARD_RECIPE, tokenizer_file
+from chargemart.llm.jobs import STANDARD_RECIPE
 from chargemart.llm.language import fit_language_filters, keep_identified
 from chargemart.llm.minhash import MinHash
 from chargemart.llm.mixing import mix_documents
 from chargemart.llm.near_dedup import drop_near_duplicates
+from chargemart.llm.vocabularies import PIECE_MODEL, tokenizer_file
 from chargemart.sources.scratch import scratch_scope
 
 
