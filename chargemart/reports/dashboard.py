@@ -30,9 +30,9 @@ def trend(star: Star, grains: Sequence[str] = GRAINS) -> DataFrame:
         )
         for grain in grains
     ]
-    days = Report(["date"], _USAGE).run(star).filter(F.col("date").isNotNull())
+    days = Report(["date"], _USAGE).parts(star).filter(F.col("date").isNotNull())
     return (
-        days.select(F.inline(F.array(*periods)), *_USAGE)
+        days.select(F.inline(F.array(*periods)), "*")
         .groupBy("grain", "period_start")
         .agg(*parts_from_parts(_USAGE))
         .select("grain", "period_start", *_USAGE)

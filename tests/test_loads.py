@@ -170,12 +170,12 @@ def test_the_chain_resumes_after_any_stage_and_notices_new_files(spark, tmp_path
     with pytest.raises(ConnectionError):
         run("reload_star")
     with pytest.raises(ConnectionError):
-        run("load_staging", "rebuild_summaries")
+        run("load_folder", "rebuild_summaries")
     january = [
         (2024, 1, "New Harbour", Decimal("991.01"), 1230.5, 19),
         (2024, 1, "O'Darrow", 30, 12, 1),
     ]
-    assert run("load_staging", "reload_star") == january
+    assert run("load_folder", "reload_star") == january
     write_csv(inbox / "third.csv", [csv_line(report(40))])
     assert run() == [*january, (2024, 2, "New Harbour", 30, 12, 1)]
 
