@@ -2,7 +2,7 @@
 
 Those with a ``target`` answer from copies there that are arranged for their kind of read. A copy
 is written again when its source has changed, and otherwise only read. One access path never
-displaces another.
+displaces another. Give a warehouse as both source and target to arrange it in place.
 """
 
 from __future__ import annotations

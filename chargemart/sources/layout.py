@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Parquet skips single pages, and a Z-order needs many of them to be selective in every key.
 _CLUSTERED_PAGE_ROWS = 256
+_QUANTILES = 32
+_Z_ORDER = "z_order"
 
 
 @dataclass(frozen=True)
@@ -59,11 +62,12 @@ class Layout:
         )
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        if self.cluster_by or self.sort_by:
-            keys = self.cluster_by
-            order = [*self.partition_by, *(keys if len(keys) < 2 else [_z_order(rows, keys)])]
-            order += self.sort_by
-            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        keys = self.cluster_by
+        if len(keys) > 1:
+            rows, keys = rows.withColumn(_Z_ORDER, _z_order(rows, keys)), [_Z_ORDER]
+        if keys or self.sort_by:
+            order = [*self.partition_by, *keys, *self.sort_by]
+            return rows.repartitionByRange(*order).sortWithinPartitions(*order).drop(_Z_ORDER)
         if self.partition_by:
             # Unlike a repartition, a rebalance splits a large period over several tasks.
             return rows.hint("rebalance", *self.partition_by)
@@ -71,20 +75,22 @@ class Layout:
 
 
 def _z_order(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Interleave the bits of each key's place between its outer percentiles.
+    """Interleave the bits of each key's approximate rank.
 
-    Surrogate keys are dense, so that is close to their rank, and stray keys do not distort it.
+    The rank is interpolated between quantiles, so a hot or stray key does not crowd the others.
     """
     bits = min(63 // len(keys), 20)
-    bounds = rows.agg(*(F.percentile_approx(key, [0.01, 0.99], 200) for key in keys)).first()
+    fractions = [step / _QUANTILES for step in range(_QUANTILES + 1)]
+    quantiles = rows.agg(*(F.percentile_approx(key, fractions, 500) for key in keys)).first()
     terms = []
-    for number, (key, bound) in enumerate(zip(keys, bounds)):
-        low, high = bound or (0, 0)
-        margin = (high - low) / 98
-        fraction = f"(double({key}) - {low - margin}D) / {high - low + 2 * margin + 1}D"
-        place = f"bigint(least(greatest({fraction}, 0D), 1D) * {2**bits - 1})"
+    for number, (key, cuts) in enumerate(zip(keys, quantiles)):
+        passed = " + ".join(
+            f"least(greatest(({key} + 0.5D - {low}D) / {high - low + 1}D, 0D), 1D)"
+            for low, high in pairwise(cuts or [0, 0])
+        )
+        rank = f"bigint(({passed}) / {_QUANTILES} * {2**bits - 1})"
         # Reading binary digits in a higher base spreads them apart.
-        terms.append(f"shiftleft(bigint(conv(bin({place}), {2 ** len(keys)}, 10)), {number})")
+        terms.append(f"shiftleft(bigint(conv(bin({rank}), {2 ** len(keys)}, 10)), {number})")
     return F.expr(" + ".join(terms))
 
 
