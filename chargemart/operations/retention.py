@@ -39,9 +39,8 @@ def archive_before(live: Warehouse, archive: Warehouse, cutoff: str) -> None:
 
 
 def _with_keys_of(rows: DataFrame, selection: DataFrame, key: str) -> DataFrame:
-    return near_keys_of(rows, selection, key).join(
-        selection.select(key).distinct(), key, "semi"
-    ).select(rows.columns)
+    keys = selection.select(key).distinct()
+    return near_keys_of(rows, selection, key).join(keys, key, "semi").select(rows.columns)
 
 
 def _add_missing(archive: Warehouse, name: str, rows: DataFrame) -> None:

@@ -102,9 +102,7 @@ def _merged(sessions: str, staging: str) -> str:
     UNION ALL BY NAME FROM batch"""
 
 
-_GROUP = [
-    "summary_name", "year", "month", "station_id", "location_city", "charger_type", "user_type"
-]
+_GROUP = "summary_name year month station_id location_city charger_type user_type".split()
 SUMMARIES_AFTER_BOTH_BATCHES = f"""
 WITH stored AS ({_STORED_SESSIONS}),
 delivered AS (

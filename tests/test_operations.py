@@ -26,7 +26,7 @@ from chargemart.plans.reload import reload_star
 from chargemart.plans.rules import ELT
 from chargemart.sources.access_paths import declare_access_paths
 from chargemart.sources.catalog import register_database
-from chargemart.sources.tables import working_copy
+from chargemart.sources.tables import append_tables, working_copy
 from chargemart.streaming import feeds
 from chargemart.streaming import jobs as streams
 from chargemart.summaries import jobs as summaries
@@ -176,10 +176,9 @@ def test_inserts_rewrite_nothing_and_a_correction_one_file(
 def test_an_upsert_that_stops_midway_loses_and_doubles_nothing(spark, odd, tmp_path, monkeypatch):
     with stopping(monkeypatch, Warehouse, "replace_files"):
         loads.fact_session_upsert(spark, odd, str(tmp_path))
+    stored = read_star(spark, str(tmp_path))
     for name, given in read_star(spark, odd).tables().items():
-        assert rows_of(
-            read_star(spark, str(tmp_path)).table(name), *given.columns
-        ) == rows_of(given)
+        assert rows_of(stored.table(name), *given.columns) == rows_of(given)
     facts = loads.fact_session_upsert(spark, odd, str(tmp_path))
     assert_matches_sql(facts.drop("session_key"), odd, loads_sql.UPSERTED_FACTS)
 
@@ -276,3 +275,11 @@ def test_a_second_unknown_member_repair_changes_no_table(spark, odd, tmp_path):
     again = loads.unknown_member_repair(spark, odd, str(tmp_path))
     assert rows_of(again.select("repaired_keys").distinct()) == [(0,)]
     assert Warehouse(spark, str(tmp_path)).version == repaired.version
+
+
+def test_only_scattered_tables_are_compacted(spark, warehouse):
+    for names in (["busy", "quiet"], ["busy", "quiet"], ["busy"]):
+        append_tables(warehouse, dict.fromkeys(names, spark.range(2)))
+    unused = operations.warehouse_compact(spark, warehouse.location, max_writes=2)
+    assert [Path(path).parent.name for (path,) in rows_of(unused)] == ["busy"] * 3
+    assert Warehouse(spark, warehouse.location).read("busy").count() == 6

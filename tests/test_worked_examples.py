@@ -74,9 +74,8 @@ def test_a_cohort_is_followed_through_a_month_without_sessions(spark, tmp_path):
 def test_a_type_that_returns_starts_a_new_version(spark):
     typed = [(1, "fleet"), (2, " FLEET"), (3, "taxi"), (3, "commuter"), (4, None), (5, "fleet")]
     reports = [
-        report(
-            n, user_id="U", start_time=at(day), user_type=kind
-        ) for n, (day, kind) in enumerate(typed)
+        report(n, user_id="U", start_time=at(day), user_type=kind)
+        for n, (day, kind) in enumerate(typed)
     ]
     assert rows_of(user_type_versions(frame(spark, STAGING, reports))) == [
         ("U", 1, "Fleet", at(1), at(3), 2),
@@ -92,9 +91,8 @@ def test_a_redelivery_has_the_same_data_lines_in_the_same_order(spark):
         for name, texts in files.items()
         for number, text in enumerate(texts, 1)
     ]
-    assert rows_of(
-        redelivered_files(frame(spark, CSV_LINES, lines))
-    ) == [("b", "a", 2), ("g", "a", 2)]
+    repeats = redelivered_files(frame(spark, CSV_LINES, lines))
+    assert rows_of(repeats) == [("b", "a", 2), ("g", "a", 2)]
 
 
 @pytest.mark.parametrize("max_training_rows", [900, 10**6])
@@ -104,6 +102,5 @@ def test_thirty_separable_user_types_are_all_predicted(spark, max_training_rows)
         for n in range(1800)
     ]
     suggested = suggest_user_types(frame(spark, STAGING, reports), "2024-03-02", max_training_rows)
-    assert set(
-        rows_of(suggested, "label", "predicted_label")
-    ) == {(f"t{n}",) * 2 for n in range(30)}
+    pairs = rows_of(suggested, "label", "predicted_label")
+    assert set(pairs) == {(f"t{n}", f"t{n}") for n in range(30)}
