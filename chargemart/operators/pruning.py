@@ -34,7 +34,7 @@ def key_ranges(selection: DataFrame, key: str) -> list[tuple[int, int]]:
     keys = selection.select(key).dropna()
     for bits in range(0, 64, 8):
         blocks = keys.groupBy(F.shiftright(key, bits).alias("block")).agg(F.min(key), F.max(key))
-        spans = blocks.orderBy("block").drop("block").take(_MAX_BLOCKS + 1)
+        spans = sorted(blocks.drop("block").take(_MAX_BLOCKS + 1))
         if len(spans) <= _MAX_BLOCKS:
             break
     inner = range(1, len(spans))
