@@ -9,7 +9,7 @@ from chargemart.sources.scratch import materialize
 
 # Only rows of a few fixed-width columns are broadcast, so this bounds a broadcast to about 50 MB.
 BROADCAST_ROWS = 250_000
-# The largest groups are split. Any other holds less than one part in this many of all rows.
+# A group is split if it holds over one part in this many of all rows, so fewer than this are.
 SALTED_GROUPS = 10_000
 ROWS_PER_SALT = 64
 MAX_SALTS = 10_000
@@ -56,7 +56,8 @@ def join_salted(
     The rows of a large group are dealt by ``spread_by`` to many copies of the group's row.
     """
     size = F.col("group_size")
-    largest = groups.filter(size > ROWS_PER_SALT).orderBy(size.desc(), key).limit(SALTED_GROUPS)
+    hot = groups.filter(size > ROWS_PER_SALT)
+    largest = hot.filter(size > hot.agg(F.sum(size) / SALTED_GROUPS).scalar())
     n_salts = F.least(F.ceil(size / ROWS_PER_SALT), F.lit(MAX_SALTS))
     split = F.broadcast(largest.select(key, n_salts.alias("n_salts")))
     salts = F.coalesce("n_salts", F.lit(1))
