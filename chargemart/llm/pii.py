@@ -49,9 +49,11 @@ def bootstrap_tagger(
     """
     texts = docs.select(text_or_empty().alias("text"))
     short = texts.filter(F.octet_length("text") <= sample_bytes)
-    sample = short.orderBy(F.xxhash64("text", F.lit(seed))).take(sample_documents)
-    carriers = list(dict.fromkeys(row.text for row in sample))
-    return fit_tagger(invent_examples(carriers, sample_documents, seed))
+    draw = F.xxhash64("text", F.lit(seed)) / 2.0**64 + 0.5
+    # A generous cut first, or every partition would send in a full sample of its own.
+    rate = 2 * sample_documents / max(short.agg(F.approx_count_distinct("text")).first()[0], 1)
+    sample = short.filter(draw < rate).distinct().orderBy(draw).take(sample_documents)
+    return fit_tagger(invent_examples([row.text for row in sample], sample_documents, seed))
 
 
 def find_personal_data(
