@@ -20,6 +20,7 @@ from chargemart.llm.arrays import (
     blocks_of,
     bytes_of,
     changes,
+    code_by_frequency,
     hash_words,
     mix,
     offsets_of,
@@ -126,10 +127,11 @@ def count_ngrams(
     sums = blocks.agg(F.count("*"), *map(F.sum, ["n_tokens", "train_docs", "train_tokens"])).first()
     n_blocks, n_tokens, train_docs, train_tokens = (value or 0 for value in sums)
     n_shards = max(n_tokens // TOKENS_PER_SHARD, n_blocks)
+    # The highest order has the largest shuffle, so it goes first, while the least is stored.
     answers = [
-        stored(_totals(blocks, n, n_shards)).withColumn("n", F.lit(n)) for n in range(1, order + 1)
+        stored(_totals(blocks, n, n_shards)).withColumn("n", F.lit(n)) for n in range(order, 0, -1)
     ]
-    vocabulary_size = answers[0].agg(F.sum("n_first_seen")).first()[0] or 0
+    vocabulary_size = answers[-1].agg(F.sum("n_first_seen")).first()[0] or 0
     return CountedCorpus(
         blocks, union_all(answers), order, train_docs, train_tokens, vocabulary_size
     )
@@ -137,7 +139,8 @@ def count_ngrams(
 
 def _tokenize(rows: pa.Table) -> pa.RecordBatch:
     words, counts = map(np.concatenate, zip(*map(hash_words, slices_of(rows["text"]))))
-    coded = pa.array(np.insert(words, np.cumsum(counts), _END)).dictionary_encode()
+    tokens = np.insert(words, np.cumsum(counts), _END)
+    vocabulary, codes = code_by_frequency(pa.chunked_array([tokens]))
     lengths, is_training = counts + 1, rows["is_training"].to_numpy()
     columns = {
         "doc_ids": pa.array([rows["doc_id"].to_pylist()], pa.list_(pa.int64())),
@@ -146,8 +149,8 @@ def _tokenize(rows: pa.Table) -> pa.RecordBatch:
         "n_tokens": [lengths.sum()],
         "train_tokens": [lengths[is_training].sum()],
         "train_docs": [is_training.sum()],
-        "vocabulary": [coded.dictionary.to_numpy().tobytes()],
-        "codes": [pack(coded.indices.to_numpy())],
+        "vocabulary": [vocabulary.to_numpy().tobytes()],
+        "codes": [pack(codes)],
     }
     return pa.record_batch(columns)
 
