@@ -10,7 +10,6 @@ from chargemart.operators.relational import join_null_safe, stack
 from chargemart.plans.ingest import REJECTED_LINES, number_sessions
 from chargemart.plans.merge import upsert_staging
 from chargemart.reports.measures import SESSIONS
-from chargemart.session import run_together
 from chargemart.sources import csv
 from chargemart.sources.scratch import scratch_scope
 from chargemart.sources.tables import append_tables
@@ -36,11 +35,11 @@ def run_routine_load(warehouse: Warehouse, staging: DataFrame, lines: DataFrame,
         lambda: upsert_staging(warehouse, staging),
         lambda: _merge_lines(warehouse, lines),
     ]
-    _update_summaries(warehouse)
+    maintenance.catch_up_all(warehouse, warehouse.star())
     for number, step in enumerate(steps):
         with scratch_scope(warehouse.spark):
             warehouse.apply_once(f"routine load {run}", number, step)
-        _update_summaries(warehouse)
+        maintenance.catch_up_all(warehouse, warehouse.star())
     maintenance.require_current(warehouse, warehouse.star(), MONTHLY_CITY.name)
 
 
@@ -56,13 +55,6 @@ def _summaries(warehouse: Warehouse) -> DataFrame:
     return stack("summary_name", {n: maintenance.read_summary(warehouse, n) for n in SUMMARIES})
 
 
-def _update_summaries(warehouse: Warehouse) -> None:
-    star = warehouse.star()
-    with warehouse.transaction():
-        maintenance.refresh_summaries(warehouse, star, [n for n in SUMMARIES if n not in warehouse])
-        run_together(warehouse.spark, lambda n: maintenance.catch_up(warehouse, star, n), SUMMARIES)
-
-
 def _merge_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     tables = number_sessions(csv.read_records(lines), after=0)
     bad = tables[REJECTED_LINES]

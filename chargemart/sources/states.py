@@ -18,8 +18,8 @@ from chargemart.sources.stored_table import folder_of
 class FileChanges(NamedTuple):
     """Full paths. The removed files can still be read."""
 
-    added: list[str]
-    removed: list[str]
+    added: tuple[str, ...] = ()
+    removed: tuple[str, ...] = ()
 
 
 def export_state(spark: SparkSession, path: str) -> dict:
@@ -39,7 +39,7 @@ def export_state(spark: SparkSession, path: str) -> dict:
 def file_changes(spark: SparkSession, old: dict, new: dict) -> FileChanges | None:
     """What leads from one state to another; None if the table was rewritten or is another one."""
     if old == new:
-        return FileChanges([], [])
+        return FileChanges()
     if old["path"] != new["path"]:
         return None
     return (_stored_changes if "folders" in new else _exported_changes)(spark, old, new)
@@ -52,10 +52,10 @@ def _stored_changes(spark: SparkSession, old: dict, new: dict) -> FileChanges |
     others = set(old["folders"]) ^ set(new["folders"])
     inside = {folder: list_names(spark, f"{root}/{folder}") for folder in others}
 
-    def only_in(state: dict, other: dict) -> list[str]:
+    def only_in(state: dict, other: dict) -> tuple[str, ...]:
         own = {f"{folder}/{name}" for folder in state["folders"] for name in inside.get(folder, ())}
         own |= {file for file in other["retired"] if folder_of(file) in common}
-        return sorted(f"{root}/{file}" for file in own - set(state["retired"]))
+        return tuple(f"{root}/{file}" for file in sorted(own - set(state["retired"])))
 
     removed = only_in(old, new)
     # A retention policy may have taken whole folders or single files since.
@@ -70,7 +70,7 @@ def _exported_changes(spark: SparkSession, old: dict, new: dict) -> FileChanges
     listing, is_old = _listing(spark, new["path"]), F.col("modified") <= (old["newest"] or 0)
     if {"path": old["path"], **_summary(listing.filter(is_old))} != old:
         return None
-    return FileChanges([row.path for row in listing.filter(~is_old).collect()], [])
+    return FileChanges(tuple(sorted(row.path for row in listing.filter(~is_old).collect())))
 
 
 def _listing(spark: SparkSession, path: str) -> DataFrame:

@@ -6,16 +6,18 @@ gives the files that differ, and only those are read.
 
 from __future__ import annotations
 
+from functools import cache
+from threading import Lock
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.model import FACT_COLUMNS, FACTS, Dimension
 from chargemart.operators.pruning import near_keys_of
-from chargemart.operators.relational import union_all
 from chargemart.reports.report import Report
 from chargemart.session import run_together
 from chargemart.sources.scratch import materialize
-from chargemart.sources.states import file_changes
+from chargemart.sources.states import FileChanges, file_changes
 from chargemart.star import Star
 
 SIGN = "sign"
@@ -28,44 +30,54 @@ def coverage(star: Star, report: Report) -> dict[str, dict] | None:
     return None if None in states else dict(zip(names, states))
 
 
-def changed_facts(star: Star, report: Report, covered: dict[str, dict] | None) -> DataFrame | None:
-    """The facts to add (``SIGN`` 1) and to take out (-1), or None if those would not be enough.
+class ChangeTracker:
+    """Finds the changes that led to one star. Summaries that ask alike share the work."""
+
+    def __init__(self, star: Star) -> None:
+        self.star = star
+        self._lock = Lock()
+        self._signed_facts = cache(self._signed_facts)
+        self._adopts_old_facts = cache(self._adopts_old_facts)
+
+    def since(self, covered: dict[str, dict] | None, report: Report) -> DataFrame | None:
+        """The facts to add (``SIGN`` 1) and to take out (-1), or None if those are not enough.
 
-    They are not if the facts were rewritten as a whole, or members that they point to changed.
-    """
-    spark, present = star.facts.sparkSession, coverage(star, report)
-    if covered is None or present is None:
-        return None
-    changes = {name: file_changes(spark, covered[name], state) for name, state in present.items()}
-    if None in changes.values() or any(changes[d.table].removed for d in report.dimensions):
-        return None
+        They are not if the facts were rewritten as a whole, or members that they point to changed.
+        """
+        spark, present = self.star.facts.sparkSession, coverage(self.star, report)
+        if covered is None or present is None:
+            return None
+        changes = {name: file_changes(spark, covered[name], present[name]) for name in present}
+        if None in changes.values() or any(changes[d.table].removed for d in report.dimensions):
+            return None
+        with self._lock:
+            for dimension in report.dimensions:
+                added = changes[dimension.table].added
+                if added and self._adopts_old_facts(dimension, added, changes[FACTS]):
+                    return None
+            return self._signed_facts(changes[FACTS])
 
-    facts = star.facts.select(*FACT_COLUMNS)
-    added, removed = changes[FACTS]
-    signed = _read(facts, added).withColumn(SIGN, F.lit(1))
-    if removed:
+    def _signed_facts(self, files: FileChanges) -> DataFrame:
+        facts = self.star.facts.select(*FACT_COLUMNS)
+        signed = _read(facts, files.added).withColumn(SIGN, F.lit(1))
+        if not files.removed:
+            return signed
         # Most rows of a rewritten file are in both, and cancel out.
-        both = signed.union(_read(facts, removed).withColumn(SIGN, F.lit(-1)))
-        signed = materialize(
-            both.groupBy(*FACT_COLUMNS).agg(F.sum(SIGN).alias(SIGN)).filter("sign != 0")
-        )
-    new_members = {d: changes[d.table].added for d in report.dimensions if changes[d.table].added}
-    if any(_adopts_old_facts(star, d, files, signed) for d, files in new_members.items()):
-        return None
-    return signed
-
-
-def _adopts_old_facts(
-    star: Star, dimension: Dimension, files: list[str], signed: DataFrame
-) -> bool:
-    """Whether a new member has a key that an earlier fact pointed to in vain."""
-    key = dimension.key
-    members = _read(star.members(dimension).select(key), files)
-    present = near_keys_of(star.facts, members, key).select(key, F.lit(1).alias(SIGN))
-    earlier = union_all([present, signed.select(key, (-F.col(SIGN)).alias(SIGN))])
-    return bool(earlier.join(members, key, "semi").agg(F.sum(SIGN)).first()[0])
-
-
-def _read(like: DataFrame, files: list[str]) -> DataFrame:
+        both = signed.union(_read(facts, files.removed).withColumn(SIGN, F.lit(-1)))
+        net = both.groupBy(*FACT_COLUMNS).agg(F.sum(SIGN).alias(SIGN))
+        return materialize(net.filter(F.col(SIGN) != 0))
+
+    def _adopts_old_facts(
+        self, dimension: Dimension, member_files: tuple[str, ...], fact_files: FileChanges
+    ) -> bool:
+        """Whether a new member has a key that an earlier fact pointed to in vain."""
+        key = dimension.key
+        members = _read(self.star.members(dimension).select(key), member_files)
+        present = near_keys_of(self.star.facts, members, key).select(key, F.lit(1).alias(SIGN))
+        earlier = present.union(self._signed_facts(fact_files).select(key, -F.col(SIGN)))
+        return bool(earlier.join(members, key, "semi").agg(F.sum(SIGN)).first()[0])
+
+
+def _read(like: DataFrame, files: tuple[str, ...]) -> DataFrame:
     reader = like.sparkSession.read.schema(like.schema).option("recursiveFileLookup", True)
     return reader.parquet(*files) if files else like.limit(0)

@@ -32,7 +32,7 @@ from chargemart.sources.scratch import materialize, scratch_scope
 from chargemart.sources.tables import merge_into, replace_tables
 from chargemart.sources.warehouse import Warehouse
 from chargemart.star import Star
-from chargemart.summaries.changes import SIGN, changed_facts, coverage
+from chargemart.summaries.changes import SIGN, ChangeTracker, coverage
 from chargemart.summaries.definitions import GROUPING_ORDER, SUMMARIES
 
 log = logging.getLogger(__name__)
@@ -133,31 +133,44 @@ def catch_up(warehouse: Warehouse, star: Star, name: str, batches: int = 1) -> i
     restart continues after the last whole batch. If the changes cannot be told, as after a reload,
     the summary is refreshed in full. Returns the number of batches merged.
     """
+    with scratch_scope(warehouse.spark):
+        return _catch_up(warehouse, ChangeTracker(star), name, batches)
+
+
+def catch_up_all(warehouse: Warehouse, star: Star) -> None:
+    """Bring all summaries up to date together, building those that are absent."""
+    tracker = ChangeTracker(star)
+    with scratch_scope(warehouse.spark), warehouse.transaction():
+        refresh_summaries(warehouse, star, [name for name in SUMMARIES if name not in warehouse])
+        run_together(warehouse.spark, lambda name: _catch_up(warehouse, tracker, name), SUMMARIES)
+
+
+def _catch_up(warehouse: Warehouse, tracker: ChangeTracker, name: str, batches: int = 1) -> int:
+    """Between batches, the notes also hold the state aimed at and the last key merged."""
+    star, report, key = tracker.star, SUMMARIES[name].report, F.col("session_key")
     create_summary(warehouse, star, name)
-    report, key = SUMMARIES[name].report, F.col("session_key")
     progress, aim = warehouse.tables[name].notes, coverage(star, report)
     if not progress and not warehouse.tables[name].folders:
         progress = {"began_empty": True}
     seen = progress.get("last_session_key")
     if aim is not None and seen is None and progress.get("covers") == aim:
         return 0
-    with scratch_scope(warehouse.spark):
-        if seen is not None and (aim is None or progress.get("aim") != aim):
-            changes = None
-        elif progress.get("began_empty"):
-            changes = star.facts.withColumn(SIGN, F.lit(1))
-        else:
-            changes = changed_facts(star, report, progress.get("covers"))
-        if changes is None:
-            refresh_summaries(warehouse, star, [name])
-            return 0
-        ranges = _key_batches(changes if seen is None else changes.filter(key > seen), batches)
-        for first, last in ranges:
-            batch = changes.filter(key.between(first, last))
-            added, withdrawn = batch.filter(F.col(SIGN) > 0), batch.filter(F.col(SIGN) < 0)
-            with warehouse.transaction():
-                merge_facts(warehouse, name, star.with_table(FACTS, added), withdrawn)
-                warehouse.annotate(name, **progress | {"aim": aim, "last_session_key": last})
+    if seen is not None and (aim is None or progress.get("aim") != aim):
+        changes = None
+    elif progress.get("began_empty"):
+        changes = star.facts.withColumn(SIGN, F.lit(1))
+    else:
+        changes = tracker.since(progress.get("covers"), report)
+    if changes is None:
+        refresh_summaries(warehouse, star, [name])
+        return 0
+    ranges = _key_batches(changes if seen is None else changes.filter(key > seen), batches)
+    for first, last in ranges:
+        batch = changes.filter(key.between(first, last))
+        added, withdrawn = batch.filter(F.col(SIGN) > 0), batch.filter(F.col(SIGN) < 0)
+        with warehouse.transaction():
+            merge_facts(warehouse, name, star.with_table(FACTS, added), withdrawn)
+            warehouse.annotate(name, **progress | {"aim": aim, "last_session_key": last})
     warehouse.annotate(name, covers=aim, began_empty=False, aim=None, last_session_key=None)
     return len(ranges)
 
