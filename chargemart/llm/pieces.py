@@ -40,7 +40,7 @@ from chargemart.llm.arrays import (
 from chargemart.llm.frames import ids_and_texts
 
 MARKER = "▁"
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 TEXT_BYTES_PER_SHARD = 8 << 20
 
 # No UTF-8 text has this byte.
@@ -88,11 +88,14 @@ def encode(
         first = TaskContext.get().partitionId() << 32
         for number, block in enumerate(blocks_of(batches, block_bytes), first):
             yield from _split_block(block, ~number, n_shards)
+            pa.default_memory_pool().release_unused()
 
     def segment(mail: pa.Table) -> pa.Table:
         return _segment_shard(mail, model)
 
     def join(mail: pa.Table, replies: pa.Table) -> pa.Table:
+        # Workers are reused, and Arrow would hold on to the buffers of their earlier blocks.
+        pa.default_memory_pool().release_unused()
         batches = _join_by_position(mail, replies, _id_type(model))
         if with_decoded:
             batches = (
