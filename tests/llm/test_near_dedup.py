@@ -28,7 +28,7 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
     roots = samples.smallest_reachable(
         (one, other)
         for (one, a), (other, b) in combinations(linkable, 2)
-        if 100 * len(a & b) >= 80 * len(a | b)
+        if (shared := len(a & b)) and 100 * shared >= 80 * len(a | b)
     )
     return [(n, len(found), roots.get(n, n), roots.get(n, n) == n) for n, found in sets]
 
