@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -64,7 +63,7 @@ class Layout:
     def _arrange(self, rows: DataFrame) -> DataFrame:
         keys = self.cluster_by
         if len(keys) > 1:
-            rows, keys = rows.withColumn(_Z_ORDER, _z_order(rows, keys)), [_Z_ORDER]
+            rows, keys = _with_z_order(rows, keys), [_Z_ORDER]
         if keys or self.sort_by:
             order = [*self.partition_by, *keys, *self.sort_by]
             return rows.repartitionByRange(*order).sortWithinPartitions(*order).drop(_Z_ORDER)
@@ -74,24 +73,33 @@ class Layout:
         return rows
 
 
-def _z_order(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Interleave the bits of each key's approximate rank.
-
-    The rank is interpolated between quantiles, so a hot or stray key does not crowd the others.
-    """
+def _with_z_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a column that interleaves the bits of each key's approximate rank."""
     bits = min(63 // len(keys), 20)
-    fractions = [step / _QUANTILES for step in range(_QUANTILES + 1)]
-    quantiles = rows.agg(*(F.percentile_approx(key, fractions, 500) for key in keys)).first()
-    terms = []
-    for number, (key, cuts) in enumerate(zip(keys, quantiles)):
-        passed = " + ".join(
-            f"least(greatest(({key} + 0.5D - {low}D) / {high - low + 1}D, 0D), 1D)"
-            for low, high in pairwise(cuts or [0, 0])
-        )
-        rank = f"bigint(({passed}) / {_QUANTILES} * {2**bits - 1})"
+    fractions = ", ".join(str(step / _QUANTILES) for step in range(_QUANTILES + 1))
+    quantiles = (f"percentile_approx({key}, array({fractions}), 500)" for key in keys)
+    ranked, terms = rows, []
+    for number, (key, cuts) in enumerate(zip(keys, rows.selectExpr(*quantiles).first())):
+        ranked = _with_rank(ranked, key, cuts or [0])
         # Reading binary digits in a higher base spreads them apart.
-        terms.append(f"shiftleft(bigint(conv(bin({rank}), {2 ** len(keys)}, 10)), {number})")
-    return F.expr(" + ".join(terms))
+        spread = f"conv(bin(bigint({key}_rank * {2**bits - 1})), {2 ** len(keys)}, 10)"
+        terms.append(f"shiftleft(bigint({spread}), {number})")
+    return ranked.select(*rows.columns, F.expr(" + ".join(terms)).alias(_Z_ORDER))
+
+
+def _with_rank(rows: DataFrame, key: str, cuts: Sequence[int]) -> DataFrame:
+    """Add ``<key>_rank`` from 0 to 1, by a binary search among quantiles and interpolation.
+
+    A hot or stray key thus does not crowd the others together.
+    """
+    table, below = "array({})".format(", ".join(f"{cut}D" for cut in cuts)), "0"
+    for shift in reversed(range(_QUANTILES.bit_length() - 1)):
+        further = f"{below} + {1 << shift}"
+        step = f"if({key} >= get({table}, {further}), {further}, {below})"
+        rows, below = rows.withColumn(f"{key}_rank", F.expr(step)), f"{key}_rank"
+    low, high = f"get({table}, {below})", f"get({table}, {below} + 1)"
+    within = f"least(greatest(({key} - {low}) / ({high} - {low} + 1), 0D), 1D)"
+    return rows.withColumn(f"{key}_rank", F.expr(f"({below} + {within}) / {_QUANTILES}"))
 
 
 AS_COMPUTED = Layout()
