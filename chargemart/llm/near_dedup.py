@@ -27,7 +27,14 @@ from chargemart.llm.frames import (
     join_salted,
     stored,
 )
-from chargemart.llm.minhash import LINKS, SKETCHES, VISITS, MinHash, count_equal_minima
+from chargemart.llm.minhash import (
+    LINKS,
+    SKETCHES,
+    VISITS,
+    MinHash,
+    count_equal_minima,
+    drop_lone_members,
+)
 from chargemart.operators.components import connected_components
 from chargemart.sources.scratch import scratch_scope
 
@@ -99,18 +106,24 @@ def _components(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> Data
 
 
 def _shared_buckets(sets: DataFrame, minhash: MinHash) -> tuple[DataFrame, DataFrame]:
-    """The buckets with several documents, and their members as ``bucket, doc_id, pivot``."""
+    """The buckets with several documents, and their members as ``bucket, doc_id, pivot``.
+
+    Nearly all buckets hold one document, and one sort of the band keys weeds those out. Its
+    ranges end between any two documents, so a large bucket is spread over many tasks.
+    """
     rows = minhash.band_rows
     keys = [
         F.xxhash64(F.lit(band), F.substring("signature", band * rows + 1, rows))
         for band in range(minhash.bands)
     ]
     banded = sets.select(F.explode(F.array(*keys)).alias("bucket"), "doc_id")
-    sizes = banded.groupBy("bucket").agg(
+    in_order = banded.repartitionByRange("bucket", "doc_id").sortWithinPartitions("bucket")
+    shared = stored(in_order.mapInArrow(drop_lone_members, banded.schema))
+    sizes = shared.groupBy("bucket").agg(
         F.min("doc_id").alias("pivot"), F.count("*").alias("group_size")
     )
     buckets = stored(sizes.filter("group_size > 1"))
-    return buckets, stored(join_salted(banded, buckets, "bucket", "doc_id").drop("group_size"))
+    return buckets, stored(join_salted(shared, buckets, "bucket", "doc_id").drop("group_size"))
 
 
 def _visits_to_pivots(

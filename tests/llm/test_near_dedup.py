@@ -8,9 +8,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, strategies
 
 from chargemart.llm import frames, jobs, near_dedup, sql
-from chargemart.llm.minhash import MinHash, count_equal_minima
+from chargemart.llm.minhash import MinHash, count_equal_minima, drop_lone_members
 from chargemart.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tests.llm import samples
 from tests.llm.samples import bag, documents, prose
@@ -103,5 +104,15 @@ def test_signatures_estimate_the_similarity_with_binomial_error():
     assert agreement.min() > minhash.min_agreement
 
 
+@given(strategies.lists(strategies.integers(0, 20), min_size=1), strategies.integers(1, 10))
+def test_shared_buckets_lose_no_member_wherever_a_task_ends(buckets, rows_per_task):
+    buckets = sorted(buckets)
+    tasks = pa.table({"bucket": buckets, "doc_id": range(len(buckets))}).to_batches(rows_per_task)
+    left = pa.Table.from_batches(rows for task in tasks for rows in drop_lone_members([task]))
+    sharing = {doc_id for doc_id, bucket in enumerate(buckets) if buckets.count(bucket) > 1}
+    assert sharing <= set(left["doc_id"].to_pylist())
+    assert len(left) <= len(sharing) + 2 * len(tasks)
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
