@@ -14,6 +14,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from itertools import chain, groupby
 from operator import itemgetter
@@ -40,6 +41,7 @@ from chargemart.sources.scratch import scratch_scope
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _BATCH_BYTES = 4 << 20
+_RENAMES_AT_ONCE = 16
 _DESCRIPTION = {
     "record_id": pa.string(),
     "record_type": pa.string(),
@@ -101,10 +103,7 @@ def write_archives(
         members = _captures(pages, min_revisit_bytes).mapInArrow(serialise, "value binary")
         writer = members.select(F.col("value").cast("string")).write
         writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
-    for name in list_names(spark, folder):
-        system, written = hadoop_path(spark, f"{folder}/{name}")
-        _, final = hadoop_path(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
-        system.rename(written, final)
+    _name_as_archives(spark, folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,6 +199,19 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
 
 
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Replace the text writer's suffix. A rename waits on the store, so many run at once."""
+
+    def rename(name: str) -> None:
+        system, written = hadoop_path(spark, f"{folder}/{name}")
+        _, final = hadoop_path(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+        if not system.rename(written, final):
+            raise OSError(f"{folder}/{name} could not be renamed")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, list_names(spark, folder)))
+
+
 def _urn(name: Column) -> Column:
     """A name-based UUID, so that a task which is run again writes the same ids."""
     layout = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"

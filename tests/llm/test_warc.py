@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,6 +111,13 @@ def test_scattered_segments_are_joined_and_damage_is_reported(spark, tmp_path):
     assert bag(readable) == {(hashlib.sha1(b"Hello, archive!").hexdigest(),): 1}
 
 
+def test_a_store_that_refuses_a_rename_fails_the_write(spark, tmp_path, monkeypatch):
+    store = SimpleNamespace(rename=lambda written, final: False)
+    monkeypatch.setattr(warc, "hadoop_path", lambda spark, path: (store, path))
+    with pytest.raises(OSError, match="could not be renamed"):
+        warc.write_archives(table(spark, [(1, "u", "page")], PAGES), f"{tmp_path}/out")
+
+
 def test_a_huge_record_still_ends_in_a_zero_byte():
     member = gzip_member(bytes(2**24))
     assert member[-1] == 0 and gzip.decompress(member) == bytes(2**24)
