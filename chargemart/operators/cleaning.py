@@ -25,10 +25,16 @@ def fill_with_zero(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     )
 
 
-def replace_with_mean(rows: DataFrame, column: str, where: Column | None = None) -> DataFrame:
-    """Put the mean of the whole column in the place of its nulls, or of the values ``where``."""
+def replace_with_mean(
+    rows: DataFrame, column: str, where: Column | None = None, over: DataFrame | None = None
+) -> DataFrame:
+    """Put the mean of the whole column in the place of its nulls, or of the values ``where``.
+
+    The mean is taken ``over`` other rows with that column if they are given.
+    """
     where = F.col(column).isNull() if where is None else where
-    mean = rows.agg(exact_mean(column).cast(rows.schema[column].dataType)).scalar()
+    over = rows if over is None else over
+    mean = over.agg(exact_mean(column).cast(rows.schema[column].dataType)).scalar()
     return rows.withColumn(column, F.when(where, mean).otherwise(F.col(column)))
 
 

@@ -24,6 +24,12 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return ranked.filter(F.col("recency") == 1).drop("recency")
 
 
+def last_values(rows: DataFrame, keys: Sequence[str], order: str, column: str) -> DataFrame:
+    """One column of the rows that ``keep_last`` keeps. If it is a number, nothing is sorted."""
+    versions = rows.groupBy(*keys, _apart_if_null(keys, order))
+    return versions.agg(F.max_by(column, order).alias(column)).select(column)
+
+
 def keep_last_counting(rows: DataFrame, keys: Sequence[str], order: str, count: str) -> DataFrame:
     """Like ``keep_last``, but the column ``count`` becomes its sum over all the versions."""
     values = [name for name in rows.columns if name not in (*keys, count)]

@@ -24,7 +24,7 @@ from chargemart.operators.cleaning import (
     replace_with_mean,
     standardize_text,
 )
-from chargemart.operators.dedup import keep_last
+from chargemart.operators.dedup import keep_last, last_values
 
 
 def latest_reports(staging: DataFrame) -> DataFrame:
@@ -37,15 +37,16 @@ def standardized_reports(staging: DataFrame) -> DataFrame:
     return standardize_text(latest_reports(staging), LABELS)
 
 
-def repair_values(reports: DataFrame) -> DataFrame:
+def repair_values(reports: DataFrame, temperatures: DataFrame | None = None) -> DataFrame:
     """Rescale costs that are in cents and fill missing numbers.
 
     It runs before any report is rejected, so the mean temperature includes rejected reports.
+    ``temperatures`` supplies that column of the reports, where it is cheaper to compute alone.
     """
     return (
         reports.withColumn("charging_cost_usd", rescale_cost(F.col("charging_cost_usd")))
         .transform(fill_with_zero, [*NEVER_NEGATIVE, *STATES_OF_CHARGE, "battery_capacity_kwh"])
-        .transform(replace_with_mean, "temperature_c")
+        .transform(replace_with_mean, "temperature_c", over=temperatures)
     )
 
 
@@ -66,7 +67,8 @@ def clean_staging(staging: DataFrame) -> DataFrame:
 
 def repaired_reports(staging: DataFrame) -> DataFrame:
     """The cleaned rows with their labels still as reported; no rule depends on those."""
-    return delete_where(repair_values(latest_reports(staging)), is_beyond_repair())
+    temperatures = last_values(staging, SESSION_IDENTITY, "session_id", "temperature_c")
+    return delete_where(repair_values(latest_reports(staging), temperatures), is_beyond_repair())
 
 
 def check_staging(staging: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from chargemart.model import TEXT_LIMITS, schema_of
 from chargemart.operators.cleaning import conform, delete_where
 from chargemart.operators.components import connected_components
 from chargemart.operators.constraints import IntegrityError, repeated_keys, require_primary_keys
-from chargemart.operators.dedup import keep_last, keep_last_counting, superseded_rows
+from chargemart.operators.dedup import keep_last, keep_last_counting, last_values, superseded_rows
 from chargemart.operators.numbering import fill_numbers, number_rows, running_total
 from chargemart.operators.reconcile import reconcile
 from chargemart.operators.relational import sort_rows, top_rows
@@ -40,10 +40,16 @@ def test_the_last_row_of_each_complete_key_survives(spark, pairs):
 
     table = spark.createDataFrame(rows, "a int, b int, id int").withColumn("n", F.lit(1))
     assert rows_of(keep_last(table, "ab", "id"), "id") == [row[:1] for row in last]
+    assert rows_of(last_values(table, "ab", "id", "id"), "id") == [row[:1] for row in last]
     assert rows_of(keep_last_counting(table, "ab", "id", "n"), "id", "n") == last
     assert rows_of(superseded_rows(table, "ab", "id"), "id", "kept.id") == replaced
 
 
+def test_a_null_in_the_last_version_hides_earlier_values(spark):
+    rows = spark.createDataFrame([(1, 1, 10), (1, 2, None)], "key int, id int, value int")
+    assert last_values(rows, ["key"], "id", "value").collect() == [(None,)]
+
+
 def test_a_group_large_enough_to_be_salted_loses_no_row(spark):
     rows = spark.range(35_000).withColumn("key", F.lit("hot"))
     found = superseded_rows(rows, ["key"], "id")

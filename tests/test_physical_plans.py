@@ -20,6 +20,7 @@ from chargemart.plans import jobs as loads
 from chargemart.plans.dimensions import assign_keys
 from chargemart.plans.history import user_type_versions
 from chargemart.plans.rules import ETL, SINGLE_GRAIN
+from chargemart.plans.staging import clean_staging
 from chargemart.reports import jobs as reports
 from chargemart.reports.standard import COST_BY_USER_TYPE
 from chargemart.sources.access_paths import declare_access_paths
@@ -70,6 +71,12 @@ def with_hot_value(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     return materialize(changed.repartition(8))
 
 
+def test_cleaning_does_not_sort_staging_again_for_the_mean(spark, small, capsys):
+    clean_staging(read_staging(spark, small)).explain("formatted")
+    mean = capsys.readouterr().out.partition("===== Subqueries =====")[2]
+    assert "partial_max_by" in mean and "Sort" not in mean
+
+
 def test_a_report_reads_only_its_columns_and_dimensions(spark, small):
     plan = final_plan(reports.monthly_energy_by_city(spark, small))
     read = [re.findall(r"(\w+):", schema) for schema in re.findall(r"ReadSchema: (\S+)", plan)]
