@@ -122,18 +122,6 @@ class MinHash:
                 yield visitor, ids[similar.argmax()]
 
 
-def drop_lone_members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows in the order of ``bucket``, leave out those that are surely alone in theirs.
-
-    The rows at either end of a batch stay, since their buckets may go on in another batch or task.
-    """
-    for batch in batches:
-        buckets, stays = batch["bucket"].to_numpy(), np.ones(len(batch), bool)
-        equals_next = buckets[:-1] == buckets[1:]
-        stays[1:-1] = equals_next[:-1] | equals_next[1:]
-        yield batch.filter(stays)
-
-
 def count_equal_minima(left: pa.Array, right: pa.Array) -> pa.Array:
     """The agreement of two columns of signatures, row by row."""
     return pa.array((_matrix(left) == _matrix(right)).sum(axis=1))
