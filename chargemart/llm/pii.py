@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from chargemart.llm.arrays import changes, slices_of
 from chargemart.llm.frames import ids_and_texts, text_or_empty
-from chargemart.llm.pii_examples import Example, invent_examples
+from chargemart.llm.pii_examples import Example, invent_examples, invent_introductions
 from chargemart.llm.pii_patterns import Span, pattern_spans
 from chargemart.llm.pii_tokens import MentionFinder, Mentions
 from chargemart.llm.skip_chain import SkipChainCrf, fit_crf
@@ -53,7 +53,8 @@ def bootstrap_tagger(
     # A generous cut first, or every partition would send in a full sample of its own.
     rate = 2 * sample_documents / max(short.agg(F.approx_count_distinct("text")).first()[0], 1)
     sample = short.filter(draw < rate).distinct().orderBy(draw).take(sample_documents)
-    return fit_tagger(invent_examples([row.text for row in sample], sample_documents, seed))
+    examples = invent_examples([row.text for row in sample], sample_documents, seed)
+    return fit_tagger([*examples, *invent_introductions(4 * sample_documents, seed)])
 
 
 def find_personal_data(

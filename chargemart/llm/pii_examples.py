@@ -65,6 +65,7 @@ _FILLERS = [
     "Please send the file before noon.",
 ]
 _OPENERS = ["Yesterday", "Then", "Later", "When", "But", "And", "Ask", "Today", "If", "Thanks"]
+_REMARKS = ["required", "not set", "the same", "wrong", "too short", "still valid"]
 _ANY_CUE = re.compile(rf"\b(?:{'|'.join(chain(*CUES.values()))})\b", re.IGNORECASE)
 
 
@@ -72,26 +73,39 @@ def invent_examples(texts: Sequence[str], count: int, seed: int) -> list[Example
     """Texts that have a cue of their own might hide unlabelled data, and are passed over."""
     chance = random.Random(seed)
     carriers = chain((text for text in texts if not _ANY_CUE.search(text)), repeat(""))
-    return [_example(next(carriers), chance) for _ in range(count)]
+    plain = ([*next(carriers).split(" "), *chance.sample(_FILLERS, 3)] for _ in range(count))
+    return [_example(words, [0, 1, 1, 2, 4, 8], chance) for words in plain]
 
 
-def _example(carrier: str, chance: random.Random) -> Example:
+def invent_introductions(count: int, seed: int) -> list[Example]:
+    """Short texts of cues and decoys alone, in which no value is repeated.
+
+    Repeats confirm each other however weak their cue is, so they teach little about its weight.
+    """
+    chance = random.Random(f"introductions {seed}")
+    return [_example([], [0], chance) for _ in range(count)]
+
+
+def _example(plain: list[str], repeats: list[int], chance: random.Random) -> Example:
     """A phrase is what comes before, the value, what comes after, and the value's kind."""
-    plain = [*carrier.split(" "), *chance.sample(_FILLERS, 3)]
     phrases = [(words, "", "", None) for words in plain]
-    additions = [(decoy, "", " and", None) for decoy in chance.sample(_DECOYS, 2)]
-    additions.append((_stray_cue(chance), "", " and", None))
+    decoys = [*chance.sample(_DECOYS, 2), _stray_cue(chance), _cue_in_prose(chance)]
+    additions = [(decoy, "", chance.choice([" and", " and", ". And"]), None) for decoy in decoys]
     for kind in chance.choices(list(_INTRODUCTIONS), [3, 1, 1], k=chance.randint(0, 4)):
         group, before, after = chance.choice(_INTRODUCTIONS[kind])
         cue, value = chance.choice(CUES[group]), _value(kind, chance)
+        if (group == "naming" or before == ". ") and " " not in value and chance.random() < 0.5:
+            value = value.lower()
         # What follows a value that is closed off may look like anything.
         closed = f"{after or '.'}{chance.choice(['', '', '!', ';', '!!'])} {_any_capital(chance)}"
         lead = chance.choice([cue, cue.title(), cue.upper()]) + before
-        additions.append((lead, value, chance.choice([after, closed]) + " and", kind))
-        for _ in range(chance.choice([0, 1, 1, 2, 4, 8])):
-            again = chance.choice([value, value.upper(), *value.split(" ")])
+        tail = f"{chance.choice([after, closed])} {_any_lower(chance)}"
+        additions.append((lead, value, tail, kind))
+        for _ in range(chance.choice(repeats)):
+            again = chance.choice([value, value.upper(), value.lower(), *value.split(" ")])
             lead = chance.choice(["", "", "", ". ", ".\n", f". {chance.choice(_OPENERS)} "])
-            additions.append((lead, again, chance.choice([" and", ",", ".", "'s"]), kind))
+            tail = chance.choice([f" {_any_lower(chance)}", ",", ".", "'s"])
+            additions.append((lead, again, tail, kind))
     for addition in additions:
         phrases.insert(chance.randint(0, len(phrases)), addition)
     text, spans = "", []
@@ -110,6 +124,19 @@ def _stray_cue(chance: random.Random) -> str:
     return cue + between + _any_capital(chance)
 
 
+def _cue_in_prose(chance: random.Random) -> str:
+    """A cue before lower-case words that are no value."""
+    if chance.random() < 0.4:
+        cue = chance.choice([*CUES["naming"], *CUES["secret"], *CUES["account"]])
+        return f"{cue} is {chance.choice(_REMARKS)}"
+    cue = chance.choice([*chain(*CUES.values())])
+    return cue + chance.choice([" ", " ", " ", ", ", "-", "'s "]) + _value("name", chance).lower()
+
+
+def _any_lower(chance: random.Random) -> str:
+    return chance.choice(["and", "is", "for", _value("name", chance).lower()])
+
+
 def _any_capital(chance: random.Random) -> str:
     word = chance.choice([chance.choice(_OPENERS), _value("name", chance), "A"])
     return chance.choice([word, word, word.upper()])
@@ -131,7 +158,10 @@ def _value(kind: str, chance: random.Random) -> str:
         mixed = drawn(string.ascii_letters + string.digits, 8, 40)
         hexadecimal = drawn("0123456789abcdef", 16, 64)
         forms = [hexadecimal, hexadecimal.upper(), mixed, word() + drawn(string.digits, 0, 3)]
+        parts = [word() for _ in range(chance.randint(1, 3))]
+        forms += [word(), chance.choice("--./").join([*parts, chance.choice([word(), *forms])])]
     else:
         groups = "-".join(drawn(string.digits, 2, 4) for _ in range(3))
         forms = [word() + drawn(string.digits, 0, 3), drawn(string.digits, 6, 12), groups]
+        forms += [word(), word() + chance.choice("-.") + word()]
     return chance.choice(forms)

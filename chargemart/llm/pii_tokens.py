@@ -1,7 +1,7 @@
 """Turning texts into the graph that the personal-data field labels.
 
-Only tokens that could be a name, a secret or an account are nodes: those with a capital or a
-digit, and words after a colon or an equals sign. The others only serve as context.
+Every word is a node; marks only serve as context. Words that single marks join into a compound,
+such as a key with hyphens, are judged as one after a cue, however many they are.
 """
 
 from __future__ import annotations
@@ -26,15 +26,27 @@ CUES = {
 }
 # Further tokens that the features tell apart, each group as one.
 _LINKS = ["is ist est es number id".split(), [":", "="], ["."], [","], ['"', "'"], ["-"], ["\n"]]
+# Lower-case words that say something about a value and are none, as in "the password is wrong".
+_REMARKS = """a an the not no now still also only just very too so in on at of to for by from with
+    being your my his her its our their this that what required optional missing empty wrong
+    incorrect correct invalid valid expired locked blocked disabled enabled active inactive closed
+    open set used stored sent saved changed created deleted logged needed unknown weak strong
+    nicht kein keine ein eine der die das falsch ungültig gesperrt abgelaufen erforderlich
+    un une le la les pas en requis invalide obligatoire el una muy incorrecta incorrecto
+    obligatorio obligatoria""".split()
+_JOINERS = "-./+@$#%*!~"
 # How many tokens before a node a cue may stand, and how many of them become features.
 REACH, _CONTEXT = 7, 3
 
 _LOWER, _UPPER, _DIGIT, _MARK = 1, 2, 4, 8
 _WORD = _LOWER | _UPPER | _DIGIT
 _STARTS_UPPER, _FIRST_CLASS = 16, 32
-_ASSIGNING = _FIRST_CLASS + len(CUES) + _LINKS.index([":", "="])
-_QUOTE = _FIRST_CLASS + len(CUES) + _LINKS.index(['"', "'"])
-# A node stands alone, has a twin that follows a cue, or follows one itself.
+_TITLE, _FIRST_LINK = _FIRST_CLASS + list(CUES).index("title"), _FIRST_CLASS + len(CUES)
+_STATING, _ASSIGNING, _POINT, _QUOTE, _BREAK = (
+    _FIRST_LINK + [link[0] for link in _LINKS].index(first) for first in ("is", ":", ".", '"', "\n")
+)
+_REMARK = _FIRST_LINK + len(_LINKS)
+# A node stands alone, has a twin that a cue introduces, or is introduced itself.
 _STANDINGS = 3
 _LENGTH_STEPS = [2, 3, 5, 8, 13, 20, 32]
 _MIN_STEM = 3
@@ -68,7 +80,7 @@ class MentionFinder:
         points[is_upper] = [ord(chr(point).lower()[0]) for point in points[is_upper]]
         # One byte per lower-cased character is enough to tell the words of a text apart.
         self._folded = np.where(points < 128, points, points % 127 + 128).astype(np.uint8)
-        groups = [*CUES.values(), *_LINKS]
+        groups = [*CUES.values(), *_LINKS, _REMARKS]
         listed = [word for group in groups for word in group]
         bounds = offsets_of(np.array([len(word) for word in listed]))
         hashes = hash_spans(self._folded[_code_points("".join(listed))], bounds[:-1], bounds[1:])
@@ -85,38 +97,61 @@ class MentionFinder:
         words = hash_spans(folded, starts, ends)
         shapes = np.bitwise_or.reduceat(kinds, starts) | (kinds[starts] == _UPPER) * _STARTS_UPPER
         classes = self._classes(words, shapes)
-        assigned = np.roll(classes == _ASSIGNING, 1)
-        assigned |= np.roll(assigned & (classes == _QUOTE), 1)
-        nodes = np.flatnonzero(((shapes & (_UPPER | _DIGIT)) > 0) | (assigned & (shapes == _LOWER)))
+        nodes = np.flatnonzero(shapes & _WORD)
 
-        starts, ends, own = starts[nodes], ends[nodes], classes[nodes]
+        starts, ends, is_lower = starts[nodes], ends[nodes], shapes[nodes] == _LOWER
         owners = np.searchsorted(offsets, starts, "right") - 1
+        gaps = np.where(starts == np.roll(ends, 1) + 1, points[starts - 1], 0)
+        continues = np.isin(gaps, _code_points(_JOINERS))
+        continues &= (gaps != ord(".")) | (classes[nodes - 2] != _TITLE)
+        adjoins = continues | (gaps == ord("'")) | (nodes == np.roll(nodes, 1) + 1)
+
+        heads, compounds = np.flatnonzero(~continues), np.cumsum(~continues) - 1
+        first, last = heads[compounds], np.append(heads[1:], len(nodes))[compounds] - 1
+        is_part = first < last
+        whole_shapes = np.bitwise_or.reduceat(shapes[nodes], heads)[compounds]
+        is_reshaped = is_part & _is_plain(classes[nodes])
+        classes[nodes[is_reshaped]] = whole_shapes[is_reshaped]
         before = np.array([classes[nodes - back] for back in range(1, REACH + 1)])
         cue, distance = _nearest_cue(before)
-        is_cued = cue > 0
-        is_joined = np.isin(points[ends[:-1]], [ord("-"), ord("'")]) & (starts[1:] == ends[:-1] + 1)
-        chained = np.flatnonzero((np.diff(nodes) == 1) | is_joined)
-        stems = hash_spans(folded, starts, _stem_ends(kinds, starts, ends))
-        shares, skips = _skip_edges(stems + mix(owners), is_cued)
+
+        as_one = is_part & (cue[first] > 0)
+        first, last = (np.where(as_one, end, np.arange(len(nodes))) for end in (first, last))
+        own = np.where(as_one, whole_shapes, classes[nodes])
+        before, cue, distance = before.take(first, axis=1), cue[first], distance[first]
+        is_introduced = (cue > 0) & ((whole_shapes != _LOWER) | _announces_value(before))
+
+        keys = hash_spans(folded, starts, _stem_ends(kinds, starts, ends)) + mix(owners)
+        # The "live" inside a key says nothing about the word "live" where it stands alone.
+        telling = keys[is_introduced & ~(is_lower & continues)]
+        keys += is_lower & ~is_part & ~np.isin(keys, telling)
+        shares, skips = _skip_edges(keys, is_introduced)
+        # A repeat leaves the decision to its introduced twin. Chained to its lower-case
+        # neighbours, it would pass on a vote from each, and a frequent name would lose.
+        is_repeat = shares < 1
+        is_cued = (cue > 0) & ~is_repeat
+        outvotes = (is_repeat | np.roll(is_repeat, 1)) & (is_lower | np.roll(is_lower, 1))
+        chained = np.flatnonzero(adjoins & ~outvotes)
 
         templates = [
-            [words[nodes]],
-            [own, np.searchsorted(_LENGTH_STEPS, ends - starts, "right")],
-            [own, classes[nodes + 1]],
+            [words[nodes[first]]],
+            [own, np.searchsorted(_LENGTH_STEPS, ends[last] - starts[first], "right")],
+            [own, classes[nodes[last] + 1]],
             [own, cue],
             [cue, distance, before[0]],
             *([*before[:reach]] for reach in range(_CONTEXT + 1)),
             *([own, *before[:reach]] for reach in range(_CONTEXT + 1)),
         ]
-        features = _features(templates, standing=np.where(is_cued, 2, shares < 1))
-        graph = TokenGraph(features, shares, is_cued, [np.array([chained, chained + 1]), *skips])
-        adjoins = np.isin(np.arange(len(nodes)), chained + 1)
+        features = _features(templates, standing=np.where(is_introduced, 2, is_repeat))
+        graph = TokenGraph(features, shares, is_cued, [np.array([chained - 1, chained]), *skips])
         return Mentions(graph, owners, starts - offsets[owners], ends - offsets[owners], adjoins)
 
     def _classes(self, words: np.ndarray, shapes: np.ndarray) -> np.ndarray:
         """A token's class is its group of listed words, or else its shape."""
         place = np.minimum(np.searchsorted(self._listed, words), len(self._listed) - 1)
-        return np.where(self._listed[place] == words, self._listed_classes[place], shapes)
+        groups = self._listed_classes[place].astype(np.uint8)
+        is_listed = (self._listed[place] == words) & ((groups != _REMARK) | (shapes == _LOWER))
+        return np.where(is_listed, groups, shapes)
 
 
 def _token_spans(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,10 +166,21 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
+def _is_plain(classes: np.ndarray) -> np.ndarray:
+    return (classes == _LOWER) | (classes == _REMARK)
+
+
+def _announces_value(before: np.ndarray) -> np.ndarray:
+    """Whether even a lower-case word is likely a value: after "is", ":", "=" or a short title."""
+    assigns = np.isin(before[:2], [_STATING, _ASSIGNING])
+    titled = (before[0] == _POINT) & (before[1] == _TITLE)
+    return assigns[0] | (assigns[1] & np.isin(before[0], [_QUOTE, _BREAK])) | titled
+
+
 def _nearest_cue(before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The class, or 0, and the distance of a cue with no ordinary lower-case word in between."""
     is_cue = (before >= _FIRST_CLASS) & (before < _FIRST_CLASS + len(CUES))
-    is_cue &= ~np.logical_or.accumulate(before == _LOWER)
+    is_cue &= ~np.logical_or.accumulate(_is_plain(before))
     distance = is_cue.argmax(axis=0)
     return (before * is_cue)[distance, np.arange(len(distance))], distance
 

@@ -123,6 +123,37 @@ def test_secrets_and_accounts_are_added_beside_the_patterns(spark, tagger):
     ]
 
 
+def test_lower_case_values_and_repeats_are_masked(spark, tagger):
+    # These credentials and names are made up for the test.
+    cases = {
+        f"username: zorbik {FILLER}then zorbik logged in": (
+            "username: [ACCOUNT] ~ then [ACCOUNT] logged in"
+        ),
+        f"password: swordfish {FILLER}type swordfish": "password: [SECRET] ~ type [SECRET]",
+        f"Dr. Torbeck came. {FILLER}so torbeck left": "Dr. [NAME] came. ~ so [NAME] left",
+        "the user zorbik has username: zorbik": "the user [ACCOUNT] has username: [ACCOUNT]",
+        "my password is swordfish": "my password is [SECRET]",
+    }
+    assert mask(spark, tagger, *cases) == list(cases.values())
+    clean = ["then zorbik ate swordfish", "the password is wrong, so the user tried a new login"]
+    assert mask(spark, tagger, *clean) == clean
+    [text] = mask(spark, tagger, "username: zorbik and " + "then zorbik said so, " * 500)
+    assert text.count("[ACCOUNT]") == 501
+
+
+def test_a_value_of_several_parts_is_masked_whole(spark, tagger):
+    # These credentials are made up for the test.
+    cases = {
+        "api_key = sk-live-9f8a7b6c": "api_key = [SECRET]",
+        "api_key = sk-live-9f8a7b6c went live, so use sk-live-9f8a7b6c now": (
+            "api_key = [SECRET] went live, so use [SECRET] now"
+        ),
+        "token: ab-cd-ef-gh.ij-kl/mn-op-q7 expires soon": "token: [SECRET] expires soon",
+        "login: ilvane.torbeck. Ask ilvane.torbeck": "login: [ACCOUNT]. Ask [ACCOUNT]",
+    }
+    assert mask(spark, tagger, *cases) == list(cases.values())
+
+
 @pytest.mark.parametrize("skips, tolerance", [([[0], [3]], 1e-9), ([[0, 1], [3, 4]], 0.03)])
 def test_message_passing_matches_enumeration_on_a_tree_and_nearly_on_a_loop(skips, tolerance):
     chance = np.random.default_rng(1)
