@@ -30,6 +30,12 @@ CAPACITY = 1_000_000
 MAX_LANGUAGES = 512
 
 _WINDOW = 1 << 15
+# Shorter n-grams are common to all languages of an alphabet, so they do not tell them apart.
+_TELLING_ORDER = 3
+# So many known n-grams are added to them, as a few rare words are too little to reject a text on.
+_BENEFIT_OF_DOUBT = 5
+# From here on lie the East Asian scripts, where one character is a syllable or a word.
+_FIRST_IDEOGRAPH = 0x2E80
 _TRAINING_BLOCK_BYTES = 1 << 20
 # An odd 64-bit multiplier: the golden ratio.
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -43,37 +49,54 @@ class LanguageFilters:
     masks: np.ndarray
     false_positive_rates: np.ndarray
 
-    def predict(self, text: Column | str) -> Column:
+    def predict(self, text: Column | str, strict: bool = False) -> Column:
         """A struct of ``lang`` and ``score``, the share of the text's n-grams that it contains.
 
         The whole text counts, however long. A text that is null or has no letter gets ``und`` and
         0, as does any text if no language was learned. Ties go to the commoner language.
+
+        ``strict`` adds ``strict_score``, the best share of the telling n-grams: those of three or
+        more characters, and all East Asian ones. A known alphabet alone earns little there.
         """
 
         def predict_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             letters = _letter_table()
             for texts in batches:
-                yield pa.concat_arrays([self._decide(part, letters) for part in slices_of(texts)])
+                parts = slices_of(texts)
+                yield pa.concat_arrays([self._decide(part, letters, strict) for part in parts])
 
-        function = F.arrow_udf(predict_batches, "lang string, score double")
+        fields = "lang string, score double" + (", strict_score double" if strict else "")
+        function = F.arrow_udf(predict_batches, fields)
         # Marked so that the optimizer does not evaluate it a second time for a filter.
         return function.asNondeterministic()(text_or_empty(text))
 
-    def _decide(self, texts: pa.Array, letters: np.ndarray) -> pa.Array:
-        hits, n_grams = self._popcounts(texts, letters)
-        chance = self.false_positive_rates
-        shares = np.clip((hits / np.maximum(n_grams, 1)[:, None] - chance) / (1 - chance), 0, 1)
+    def _decide(self, texts: pa.Array, letters: np.ndarray, strict: bool) -> pa.Array:
+        shares, n_grams = self._shares(texts, letters, telling_only=False)
         ranking = np.column_stack([shares, np.where(n_grams == 0, 2, -1)])
         names = pa.array([*self.languages, UNDETERMINED]).take(ranking.argmax(axis=1))
-        scores = pa.array(shares.max(axis=1, initial=0))
-        return pa.StructArray.from_arrays([names, scores], ["lang", "score"])
+        fields = {"lang": names, "score": pa.array(shares.max(axis=1, initial=0))}
+        if strict:
+            telling, n_telling = self._shares(texts, letters, telling_only=True)
+            known = telling.max(axis=1, initial=0) * n_telling + _BENEFIT_OF_DOUBT
+            fields["strict_score"] = pa.array(known / (n_telling + _BENEFIT_OF_DOUBT))
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    def _shares(
+        self, texts: pa.Array, letters: np.ndarray, telling_only: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        hits, n_grams = self._popcounts(texts, letters, telling_only)
+        chance = self.false_positive_rates
+        shares = np.clip((hits / np.maximum(n_grams, 1)[:, None] - chance) / (1 - chance), 0, 1)
+        return shares, n_grams
 
-    def _popcounts(self, texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _popcounts(
+        self, texts: pa.Array, letters: np.ndarray, telling_only: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Per text, the n-grams that each language's filter reports, and all its n-grams."""
         bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
         hits = np.zeros((len(texts), len(self.masks), 8), np.int64)
         n_grams = np.zeros(len(texts), np.int64)
-        for owners, grams in _ngrams(texts, letters):
+        for owners, grams in _ngrams(texts, letters, telling_only):
             first, end = owners[0], owners[-1] + 1
             n_grams[first:end] += np.diff(np.searchsorted(owners, np.arange(first, end + 1)))
             cells, slots = (owners - first) << 8, _slots(grams)
@@ -120,10 +143,14 @@ def fit_language_filters(
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.3) -> DataFrame:
     """The rows whose language is identified with at least that score, with it as their ``lang``.
 
-    Texts without a letter go. All other columns pass through, whatever their names.
+    Unless a row's own label agrees, its strict score must be as high too, so a text that only
+    shares an alphabet with a learned language goes. Texts without a letter go. All other columns
+    pass through, whatever their names.
     """
-    labelled = boxed(docs, filters.predict("text").alias("found"))
+    labelled = boxed(docs, filters.predict("text", strict=True).alias("found"))
     accepted = (F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= min_score)
+    label = F.col("row.lang").cast("string") if "lang" in docs.columns else F.lit(None)
+    accepted &= F.col("found.lang").eqNullSafe(label) | (F.col("found.strict_score") >= min_score)
     relabelled = F.col("row").withField("lang", F.col("found.lang"))
     return labelled.filter(accepted).select(relabelled.alias("row")).select("row.*")
 
@@ -170,7 +197,9 @@ def _letter_table() -> np.ndarray:
     return np.where(np.strings.isalpha(points.view("U1")), points, ord(" "))
 
 
-def _ngrams(texts: pa.Array, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _ngrams(
+    texts: pa.Array, letters: np.ndarray, telling_only: bool = False
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Text numbers (ascending) and hashes of all n-grams, a window at a time.
 
     N-grams are taken from lower-cased words with a space on either side, and never span two.
@@ -191,5 +220,8 @@ def _ngrams(texts: pa.Array, letters: np.ndarray) -> Iterator[tuple[np.ndarray,
             else:
                 in_one_word &= is_letter[last - 1 : last - 1 + size]
             chosen = np.flatnonzero(in_one_word)
+            if telling_only and last + 1 < _TELLING_ORDER:
+                highest = np.maximum(window.take(chosen), window.take(chosen + last))
+                chosen = chosen[highest >= _FIRST_IDEOGRAPH]
             if len(chosen):
                 yield owners.take(chosen), grams.take(chosen)

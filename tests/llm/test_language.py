@@ -91,6 +91,25 @@ def test_odd_rows(spark):
     assert bag(kept.filter("doc_id >= 100").select("doc_id", "lang")) == bag(expected)
 
 
+def test_unlearned_languages_in_a_learned_alphabet_go_and_clean_documents_stay(spark, medium):
+    # Italian, Dutch and Portuguese sentences, made up for the test.
+    foreign = [
+        "Ieri sera siamo andati al mercato della città vecchia per comprare frutta e verdura.",
+        "Gisteravond zijn we naar de markt in de oude stad gegaan om groente en fruit te kopen.",
+        "Ontem à noite fomos ao mercado da cidade velha para comprar frutas e legumes.",
+    ]
+    unlabelled = documents(spark, [(-n, text, None) for n, text in enumerate(foreign, 1)])
+    clean = spark.read.parquet(f"{medium}/documents.parquet").select(*unlabelled.columns)
+    docs = clean.union(unlabelled)
+    kept = keep_identified(docs, fit_language_filters(docs))
+    assert bag(kept.select("doc_id")) == bag(clean.select("doc_id"))
+
+
+def test_a_new_text_of_known_ideographs_stays(spark):
+    docs = documents(spark, [(1, "我们今天喜欢学习", "zh"), (2, "今天我们学习", None)])
+    assert bag(keep_identified(docs, fit_language_filters(docs)).select("lang")) == {("zh",): 2}
+
+
 def test_a_tie_goes_to_the_commoner_language(spark):
     docs = documents(spark, [(1, "same", "a"), (2, "same", "b"), (3, "same same", "b")])
     assert bag(keep_identified(docs, fit_language_filters(docs)).select("lang")) == {("b",): 3}
