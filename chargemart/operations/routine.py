@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.model import STAGING
 from chargemart.operators.relational import join_null_safe, stack
 from chargemart.plans.ingest import REJECTED_LINES, number_sessions
-from chargemart.plans.merge import upsert_staging
+from chargemart.plans.merge import Merge, merge_staging
 from chargemart.reports.measures import SESSIONS
 from chargemart.sources import csv
 from chargemart.sources.scratch import scratch_scope
 from chargemart.sources.tables import append_tables
 from chargemart.sources.warehouse import Warehouse
 from chargemart.summaries import maintenance
+from chargemart.summaries.changes import FactChanges
 from chargemart.summaries.definitions import AMOUNTS, GROUPING_ORDER, MONTHLY_CITY, SUMMARIES
 
 COUNTS_BEFORE_RUN = "summary_counts_before_run"
@@ -29,17 +32,13 @@ def run_routine_load(warehouse: Warehouse, staging: DataFrame, lines: DataFrame,
     they cover, so a run that stopped anywhere is continued by the next one with that name.
     """
     steps = [
-        lambda: warehouse.replace(
-            COUNTS_BEFORE_RUN, _summaries(warehouse).select(*_GROUP, SESSIONS)
-        ),
-        lambda: upsert_staging(warehouse, staging),
+        lambda: _store_counts(warehouse),
+        lambda: merge_staging(warehouse, staging),
         lambda: _merge_lines(warehouse, lines),
     ]
     maintenance.catch_up_all(warehouse, warehouse.star())
     for number, step in enumerate(steps):
-        with scratch_scope(warehouse.spark):
-            warehouse.apply_once(f"routine load {run}", number, step)
-        maintenance.catch_up_all(warehouse, warehouse.star())
+        _take_step(warehouse, f"routine load {run}", number, step)
     maintenance.require_current(warehouse, warehouse.star(), MONTHLY_CITY.name)
 
 
@@ -51,14 +50,34 @@ def summaries_with_previous_counts(warehouse: Warehouse) -> DataFrame:
     return groups.select(*_GROUP, SESSIONS, previous, *AMOUNTS)
 
 
+def _take_step(
+    warehouse: Warehouse, feed: str, number: int, step: Callable[[], Merge | None]
+) -> None:
+    """Publish a step if it is due, and hand the facts that it changed on to the summaries."""
+    known = None
+
+    def apply() -> None:
+        nonlocal known
+        if merge := step():
+            known = FactChanges(merge.before, merge.written, merge.removed)
+
+    with scratch_scope(warehouse.spark):
+        warehouse.apply_once(feed, number, apply)
+        maintenance.catch_up_all(warehouse, warehouse.star(), known)
+
+
+def _store_counts(warehouse: Warehouse) -> None:
+    warehouse.replace(COUNTS_BEFORE_RUN, _summaries(warehouse).select(*_GROUP, SESSIONS))
+
+
 def _summaries(warehouse: Warehouse) -> DataFrame:
     return stack("summary_name", {n: maintenance.read_summary(warehouse, n) for n in SUMMARIES})
 
 
-def _merge_lines(warehouse: Warehouse, lines: DataFrame) -> None:
+def _merge_lines(warehouse: Warehouse, lines: DataFrame) -> Merge:
     tables = number_sessions(csv.read_records(lines), after=0)
     bad = tables[REJECTED_LINES]
     if REJECTED_LINES in warehouse:
         bad = bad.join(warehouse.read(REJECTED_LINES), ["file_name", "line_no"], "anti")
     append_tables(warehouse, {REJECTED_LINES: bad})
-    upsert_staging(warehouse, tables[STAGING])
+    return merge_staging(warehouse, tables[STAGING])

@@ -1,13 +1,15 @@
 """Which facts have come and gone since a summary was computed.
 
 A summary notes the state of the tables that it covers. Comparing that with their present state
-gives the files that differ, and only those are read.
+gives the files that differ, and only those are read. If the writer of the facts tells what it
+changed, the files need no comparing.
 """
 
 from __future__ import annotations
 
 from functools import cache
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,14 @@ from chargemart.star import Star
 SIGN = "sign"
 
 
+class FactChanges(NamedTuple):
+    """The facts that came and went between the state ``since`` and the present one."""
+
+    since: dict
+    added: DataFrame
+    removed: DataFrame
+
+
 def coverage(star: Star, report: Report) -> dict[str, dict] | None:
     """The states of the tables that a report reads, unless one of them is unknown."""
     names = [FACTS, *(dimension.table for dimension in report.dimensions)]
@@ -33,8 +43,9 @@ def coverage(star: Star, report: Report) -> dict[str, dict] | None:
 class ChangeTracker:
     """Finds the changes that led to one star. Summaries that ask alike share the work."""
 
-    def __init__(self, star: Star) -> None:
+    def __init__(self, star: Star, known: FactChanges | None = None) -> None:
         self.star = star
+        self._known = known
         self._lock = Lock()
         self._signed_facts = cache(self._signed_facts)
         self._adopts_old_facts = cache(self._adopts_old_facts)
@@ -50,34 +61,42 @@ class ChangeTracker:
         changes = {name: file_changes(spark, covered[name], present[name]) for name in present}
         if None in changes.values() or any(changes[d.table].removed for d in report.dimensions):
             return None
+        is_known = self._known is not None and self._known.since == covered[FACTS]
         with self._lock:
+            signed = self._signed_facts(changes[FACTS], is_known)
             for dimension in report.dimensions:
                 added = changes[dimension.table].added
-                if added and self._adopts_old_facts(dimension, added, changes[FACTS]):
+                if added and self._adopts_old_facts(dimension, added, signed):
                     return None
-            return self._signed_facts(changes[FACTS])
+            return signed
 
-    def _signed_facts(self, files: FileChanges) -> DataFrame:
+    def _signed_facts(self, files: FileChanges, is_known: bool) -> DataFrame:
+        if is_known:
+            return _signed(self._known.added, 1).union(_signed(self._known.removed, -1))
         facts = self.star.facts.select(*FACT_COLUMNS)
-        signed = _read(facts, files.added).withColumn(SIGN, F.lit(1))
+        signed = _signed(_read(facts, files.added), 1)
         if not files.removed:
             return signed
         # Most rows of a rewritten file are in both, and cancel out.
-        both = signed.union(_read(facts, files.removed).withColumn(SIGN, F.lit(-1)))
+        both = signed.union(_signed(_read(facts, files.removed), -1))
         net = both.groupBy(*FACT_COLUMNS).agg(F.sum(SIGN).alias(SIGN))
         return materialize(net.filter(F.col(SIGN) != 0))
 
     def _adopts_old_facts(
-        self, dimension: Dimension, member_files: tuple[str, ...], fact_files: FileChanges
+        self, dimension: Dimension, member_files: tuple[str, ...], signed: DataFrame
     ) -> bool:
         """Whether a new member has a key that an earlier fact pointed to in vain."""
         key = dimension.key
         members = _read(self.star.members(dimension).select(key), member_files)
         present = near_keys_of(self.star.facts, members, key).select(key, F.lit(1).alias(SIGN))
-        earlier = present.union(self._signed_facts(fact_files).select(key, -F.col(SIGN)))
+        earlier = present.union(signed.select(key, -F.col(SIGN)))
         return bool(earlier.join(members, key, "semi").agg(F.sum(SIGN)).first()[0])
 
 
+def _signed(facts: DataFrame, sign: int) -> DataFrame:
+    return facts.select(*FACT_COLUMNS, F.lit(sign).alias(SIGN))
+
+
 def _read(like: DataFrame, files: tuple[str, ...]) -> DataFrame:
     reader = like.sparkSession.read.schema(like.schema).option("recursiveFileLookup", True)
     return reader.parquet(*files) if files else like.limit(0)

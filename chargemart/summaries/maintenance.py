@@ -32,7 +32,7 @@ from chargemart.sources.scratch import materialize, scratch_scope
 from chargemart.sources.tables import merge_into, replace_tables
 from chargemart.sources.warehouse import Warehouse
 from chargemart.star import Star
-from chargemart.summaries.changes import SIGN, ChangeTracker, coverage
+from chargemart.summaries.changes import SIGN, ChangeTracker, FactChanges, coverage
 from chargemart.summaries.definitions import GROUPING_ORDER, SUMMARIES
 
 log = logging.getLogger(__name__)
@@ -137,9 +137,9 @@ def catch_up(warehouse: Warehouse, star: Star, name: str, batches: int = 1) -> i
         return _catch_up(warehouse, ChangeTracker(star), name, batches)
 
 
-def catch_up_all(warehouse: Warehouse, star: Star) -> None:
+def catch_up_all(warehouse: Warehouse, star: Star, known: FactChanges | None = None) -> None:
     """Bring all summaries up to date together, building those that are absent."""
-    tracker = ChangeTracker(star)
+    tracker = ChangeTracker(star, known)
     with scratch_scope(warehouse.spark), warehouse.transaction():
         refresh_summaries(warehouse, star, [name for name in SUMMARIES if name not in warehouse])
         run_together(warehouse.spark, lambda name: _catch_up(warehouse, tracker, name), SUMMARIES)
