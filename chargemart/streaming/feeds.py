@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chargemart.functions.times import hour_start
-from chargemart.model import FACTS, SESSION_IDENTITY, STAGING_COLUMNS, schema_of
+from chargemart.model import FACTS, LABELS, SESSION_IDENTITY, STAGING_COLUMNS, schema_of
+from chargemart.operators.cleaning import standardize_text
 from chargemart.operators.dedup import keep_last_counting
+from chargemart.operators.key_filter import KeyFilter
 from chargemart.plans.filing import by_start, start_months, with_start_month
 from chargemart.plans.ingest import record_skipped_files
 from chargemart.plans.merge import merge_sessions, prepare_for_merges
-from chargemart.plans.staging import is_unloadable, standardized_reports
+from chargemart.plans.staging import is_unloadable, latest_reports
 from chargemart.session import run_together
 from chargemart.sources import csv
 from chargemart.sources.layout import BY_MONTH
@@ -100,11 +102,8 @@ def load_star(reports: DataFrame, warehouse: Warehouse, every: str | None = None
     def apply(batch: DataFrame) -> None:
         identified = batch.dropna(subset=_IDENTITY)
         months = start_months(identified)
-        arrived = standardized_reports(identified)
-        decided = warehouse.read(DECIDING_REPORTS, months)
-        outranked = [arrived[name] == decided[name] for name in _IDENTITY]
-        outranked.append(arrived["session_id"] <= decided["session_id"])
-        deciding = materialize(with_start_month(arrived.join(decided, outranked, "anti")))
+        arrived = deciding_reports(identified, warehouse.read(DECIDING_REPORTS, months))
+        deciding = materialize(with_start_month(standardize_text(arrived, LABELS)))
         changes = [
             lambda: warehouse.append(DECIDING_REPORTS, deciding.select(*schema.names)),
             lambda: merge_sessions(warehouse, deciding, months, retracts=is_unloadable()),
@@ -114,6 +113,20 @@ def load_star(reports: DataFrame, warehouse: Warehouse, every: str | None = None
     return start_feed(reports, warehouse, FACTS, apply, every)
 
 
+def deciding_reports(reports: DataFrame, decided: DataFrame) -> DataFrame:
+    """Each session's last report, unless one at least as late has ``decided`` the session.
+
+    A session's only report decides it, and stays where it lies.
+    """
+    repeats = KeyFilter.of_repeats([reports, decided], _IDENTITY)
+    contested, single = repeats.split(reports)
+    latest = latest_reports(contested).alias("latest")
+    rivals = repeats.split(decided).candidates.alias("rivals")
+    outranked = [F.col(f"latest.{name}") == F.col(f"rivals.{name}") for name in _IDENTITY]
+    outranked.append(F.col("latest.session_id") <= F.col("rivals.session_id"))
+    return single.unionByName(latest.join(rivals, outranked, "anti"))
+
+
 def keep_summary(
     facts: DataFrame, dimensions: Star, warehouse: Warehouse, name: str, every: str | None = None
 ) -> StreamingQuery:
