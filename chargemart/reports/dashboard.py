@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import combinations
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from chargemart.star import Star
 
 GRAINS = ("day", "month", "year")
 CUBE_AXES = ("year", "location_city", "charger_type", "user_type")
+# A fact makes up to sixteen of its user's cells, all of which one task holds in memory.
+CUBE_FACTS_PER_TASK = 50_000
 
 _USAGE = [SESSIONS, "total_energy_kwh", "total_cost_usd"]
 
@@ -45,14 +48,19 @@ def cube(star: Star) -> DataFrame:
     Spark's own ``cube`` with a distinct count would shuffle every user sixteen times. Here each
     user's cells, of which even the busiest has few, meet in one task and are rolled up there.
     Only totals per cell are shuffled after that, and the users in them simply add up.
+
+    The number of those tasks follows the number of facts. Spark would size them by the shuffled
+    bytes, which say nothing of the sixteenfold growth that comes after.
     """
+    cores = star.facts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(star.facts.count() / CUBE_FACTS_PER_TASK), cores)
     subsets = [",".join(axes) or "all" for n in range(5) for axes in combinations(CUBE_AXES, n)]
     cell = ["grouped_by", *CUBE_AXES]
     per_user = (
         star.join(TIME, USER, STATION)
         .groupBy("user_id", *CUBE_AXES)
         .agg(*parts_from_facts(_USAGE))
-        .repartition("user_id")
+        .repartition(tasks, "user_id")
         .withColumn("grouped_by", F.explode(F.lit(subsets)))
         .withColumns({a: F.when(F.col("grouped_by").contains(a), F.col(a)) for a in CUBE_AXES})
         .groupBy("user_id", *cell)
