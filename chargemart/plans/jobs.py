@@ -32,10 +32,11 @@ from chargemart.model import (
     VEHICLE,
     Dimension,
 )
-from chargemart.operators.cleaning import standardize_text
+from chargemart.operators.cleaning import delete_where, standardize_text
+from chargemart.operators.key_filter import left_join_few
 from chargemart.plans import consolidation, ingest, merge, repairs, staging
 from chargemart.plans.chain import run_chain
-from chargemart.plans.dimensions import add_members, assign_keys
+from chargemart.plans.dimensions import add_members, assign_keys, last_key
 from chargemart.plans.history import user_type_versions
 from chargemart.plans.importing import import_star
 from chargemart.plans.orphans import REPAIRED_KEYS, adopt_orphans
@@ -264,9 +265,14 @@ def dim_user_merge(spark: SparkSession, source: str, target: str | None = None)
 def fact_session_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge staging into the star; returns every fact as 'inserted', 'updated' or 'kept'."""
     warehouse = merge.mergeable_copy(spark, source, target)
+    is_new = F.col("session_key") > last_key(warehouse, FACTS, "session_key")
     changes = merge.upsert_staging(warehouse, read_staging(spark, source))
     kept, inserted = F.col("session_id").isNull(), F.col("previous_key").isNull()
-    facts = warehouse.read(FACTS).drop("session_id").join(changes, "session_key", "left")
+    # Inserted facts are known by their keys, so only the updated ones have to be looked up.
+    stored = warehouse.read(FACTS)
+    earlier = delete_where(stored, is_new).drop("session_id")
+    earlier = left_join_few(earlier, changes.filter(~inserted), ["session_key"])
+    facts = earlier.unionByName(stored.filter(is_new), allowMissingColumns=True)
     return facts.select(
         "session_key",
         F.when(kept | ~inserted, F.col("session_key")).alias("previous_key"),
