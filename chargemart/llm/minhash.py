@@ -6,7 +6,7 @@ import hashlib
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -94,10 +94,11 @@ class MinHash:
         """Compare signatures across components in each ``tile``, and return ``VISITS``.
 
         Of two similar documents, that of the smaller component visits the other one's block.
+        They meet in the bucket of every ``band`` that they share, but count only in the first.
         """
         floor = self.min_agreement
-        tiles = groups_of(batches, "tile")
-        return _batched((visit for tile in tiles for visit in _visits(tile, floor)), "block")
+        found = (_visits(tile, floor, self.band_rows) for tile in groups_of(batches, "tile"))
+        return _batched(chain.from_iterable(found), "block")
 
     def confirm(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare full sets in each ``meeting``, and return ``LINKS``.
@@ -131,15 +132,18 @@ def _matrix(signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return bytes_of(signatures)[0].reshape(len(signatures), -1)
 
 
-def _visits(tile: pa.Table, min_agreement: int) -> set[tuple[int, int]]:
+def _visits(tile: pa.Table, min_agreement: int, band_rows: int) -> set[tuple[int, int]]:
     ids, blocks, components, sizes = (
         tile[name].to_numpy() for name in ("doc_id", "block", "component", "component_size")
     )
     signatures, is_member = _matrix(tile["signature"]), tile["is_member"].to_numpy()
+    earlier = tile["band"][0].as_py() * band_rows
     visits = set()
     for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
         others = np.flatnonzero(is_member & (components != components[probe]))
-        others = others[(signatures[others] == signatures[probe]).sum(axis=1) >= min_agreement]
+        equal = signatures[others] == signatures[probe]
+        alike = equal.sum(axis=1) >= min_agreement
+        others = others[alike][~_whole_bands(equal[alike, :earlier], band_rows).any(axis=1)]
         tied = (sizes[others] == sizes[probe]) & (components[others] < components[probe])
         hosts = (sizes[others] > sizes[probe]) | tied
         visits.update((ids[probe], block) for block in set(blocks[others[hosts]].tolist()))
@@ -147,6 +151,11 @@ def _visits(tile: pa.Table, min_agreement: int) -> set[tuple[int, int]]:
     return visits
 
 
+def _whole_bands(equal: np.ndarray, band_rows: int) -> np.ndarray:
+    """For each row of equal minima, the bands in which all are equal."""
+    return equal.reshape(len(equal), equal.shape[1] // band_rows, band_rows).all(axis=2)
+
+
 def _batched(pairs: Iterable[tuple[int, int]], second: str) -> Iterator[pa.RecordBatch]:
     for rows in batched(pairs, _OUTPUT_ROWS):
         yield pa.record_batch(list(np.array(rows, np.int64).T), names=["doc_id", second])

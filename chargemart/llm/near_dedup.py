@@ -99,13 +99,18 @@ def _components(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> Data
 
 
 def _shared_buckets(sets: DataFrame, minhash: MinHash) -> tuple[DataFrame, DataFrame]:
-    """The buckets with several documents, and their members as ``bucket, doc_id, pivot``."""
+    """The buckets with several documents, and their members as ``bucket, doc_id, pivot``.
+
+    A bucket's number, divided by the number of bands, leaves its band as the remainder.
+    """
     rows = minhash.band_rows
     keys = [
         F.xxhash64(F.lit(band), F.substring("signature", band * rows + 1, rows))
         for band in range(minhash.bands)
     ]
-    banded = sets.select(F.explode(F.array(*keys)).alias("bucket"), "doc_id")
+    hashed = sets.select(F.posexplode(F.array(*keys)).alias("band", "hash"), "doc_id")
+    bucket = f"(hash div {2 * minhash.bands}) * {minhash.bands} + band AS bucket"
+    banded = hashed.selectExpr(bucket, "doc_id")
     sizes = banded.groupBy("bucket").agg(
         F.min("doc_id").alias("pivot"), F.count("*").alias("group_size")
     )
@@ -148,8 +153,11 @@ def _place_in_blocks(suspects: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _visits_across_components(members: DataFrame, placed: DataFrame, minhash: MinHash) -> DataFrame:
-    """The blocks of other components in which a document has a bucket mate that looks alike."""
-    members = members.drop("pivot").join(placed.select("doc_id", "component"), "doc_id")
+    """The blocks of other components in which a document has a bucket mate that looks alike.
+
+    A block's members share their tiles, so that a visit is not found anew in tile after tile.
+    """
+    members = members.drop("pivot").join(placed.select("doc_id", "component", "block"), "doc_id")
     shares = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     tallies = shares.groupBy("bucket").agg(
         F.sum("n").alias("group_size"),
@@ -158,8 +166,9 @@ def _visits_across_components(members: DataFrame, placed: DataFrame, minhash: Mi
     )
     mixed = join_salted(members, stored(tallies.filter("n_probes > 0")), "bucket", "doc_id")
     mixed = mixed.withColumn("is_probe", F.col("component") != F.col("largest"))
-    tiles = into_tiles(mixed, "bucket", "doc_id", TILE_SIDE)
-    tiles = tiles.select("tile", "doc_id", "is_probe", "is_member").join(placed, "doc_id")
+    tiles = into_tiles(mixed, "bucket", "doc_id", TILE_SIDE, members_by="block")
+    band = F.pmod("bucket", F.lit(minhash.bands)).alias("band")
+    tiles = tiles.select("tile", band, "doc_id", "is_probe", "is_member").join(placed, "doc_id")
     together = tiles.repartition("tile").sortWithinPartitions("tile")
     return together.mapInArrow(minhash.screen, VISITS).distinct()
 

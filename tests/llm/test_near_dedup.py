@@ -103,5 +103,21 @@ def test_signatures_estimate_the_similarity_with_binomial_error():
     assert agreement.min() > minhash.min_agreement
 
 
+def test_a_visit_is_found_once_however_many_bands_and_tiles_its_block_fills(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE_SIDE", 8)
+    minhash = MinHash()
+    common = bytes(minhash.bands * minhash.band_rows)
+    group = [(n, common, 0, 100, n % 2) for n in range(100)]
+    placed = spark.createDataFrame(
+        [*group, (100, b"\x01" + common[1:], 100, 1, 2)],
+        "doc_id long, signature binary, component long, component_size long, block long",
+    )
+    members = placed.selectExpr("explode(sequence(0, 5)) AS bucket", "doc_id", "0 AS pivot")
+    members = members.filter("bucket > 0 OR doc_id < 100")
+    monkeypatch.setattr(type(placed), "distinct", lambda rows: rows)
+    visits = near_dedup._visits_across_components(members, placed, minhash)
+    assert bag(visits) == bag([(100, 0), (100, 1)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
